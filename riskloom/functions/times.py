@@ -50,6 +50,11 @@ def date_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def start_of_hour(time: ColumnOrName) -> Column:
+    """The first instant of the clock hour. `date_trunc` would go through the session's time zone."""
+    return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def hour_of_day(time: ColumnOrName) -> Column:
     """The hour, 0 to 23."""
     return F.hour(time)

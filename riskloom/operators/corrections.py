@@ -38,7 +38,7 @@ def as_stored(payments: DataFrame, origin: str = "'kept'") -> DataFrame:
 
 
 def delivery_changes(stored: DataFrame, delivery: DataFrame) -> Changes:
-    """Work out an upsert by transaction id. `removed` has the key, `transaction_id` and `user_id`.
+    """Work out an upsert by transaction id. `removed` has the key, the id, the user and the time.
 
     The update of an id with the greatest `seq` replaces all stored rows of that id, unless that update or a
     later one is stored already. An update without an id matches nothing and is added once.
@@ -46,7 +46,8 @@ def delivery_changes(stored: DataFrame, delivery: DataFrame) -> Changes:
     latest = delivery.groupBy(*transaction_identity()).agg(F.max_by(F.struct("*"), "seq").alias("update"))
     updates = pin(latest.select("update.*"))
     wanted = updates.where("transaction_id IS NOT NULL").selectExpr("transaction_id", "seq AS update_seq")
-    matches = lookup(stored.select(*STORED_KEY, "transaction_id", "user_id"), wanted, ["transaction_id"], "inner")
+    candidates = stored.select(*STORED_KEY, "transaction_id", "user_id", "event_time")
+    matches = lookup(candidates, wanted, ["transaction_id"], "inner")
     matches = pin(matches.withColumn("is_outdated", F.expr("origin = 'kept' OR seq < update_seq")))
 
     matched_ids = matches.groupBy("transaction_id").agg(F.bool_and("is_outdated").alias("replaces"))

@@ -10,6 +10,7 @@ from riskloom.functions.rules import POINT_COLUMNS
 from riskloom.functions.times import date_of
 from riskloom.functions.values import is_finite, is_labelled
 from riskloom.operators.alerts import is_alert
+from riskloom.operators.features import select_model_features
 from riskloom.operators.metrics import (
     add_precision_recall,
     curve_confusion,
@@ -151,11 +152,12 @@ def rule_performance(scored: DataFrame, rules: Sequence[str] = (*POINT_COLUMNS,
     )
 
 
-def input_separation(features: DataFrame, inputs: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
-    """For each numeric input: its mean in both classes, and its ROC area if it were the score."""
-    values = long_values(features.where(is_labelled()), inputs, ["is_fraud"], "feature")
+def input_separation(features: DataFrame) -> DataFrame:
+    """For each numeric model input: its mean in both classes, and its ROC area if it were the score."""
+    inputs = select_model_features(features.where(is_labelled()), keep=["is_fraud"])
+    values = long_values(inputs, NUMERIC_INPUTS, ["is_fraud"], "feature")
     curve = score_curve(values.withColumnRenamed("value", "model_score"), ["feature"])
-    return pad_groups(curve, "feature", inputs).groupBy("feature").agg(
+    return pad_groups(curve, "feature", NUMERIC_INPUTS).groupBy("feature").agg(
         F.expr("try_divide(sum(model_score * frauds), sum(frauds)) AS fraud_mean"),
         F.expr("try_divide(sum(model_score * others), sum(others)) AS other_mean"),
         roc_area(),

@@ -34,6 +34,12 @@ def missing_by_column(df: DataFrame) -> DataFrame:
     return column_profile(df).where("missing > 0").select("column_name", "missing")
 
 
+def columns_with_missing_values(df: DataFrame) -> Column:
+    """Aggregate of `df`: an array with the names of the columns that have missing values."""
+    named = F.zip_with(F.lit(df.columns), F.expr(_missing_per_column(df)), lambda name, cells: F.when(cells > 0, name))
+    return F.array_compact(named).alias("columns_with_missing_values")
+
+
 def missing_totals(df: DataFrame) -> DataFrame:
     """One row: the missing cells of the whole table, and the number of columns that have any."""
     return df.agg(*_missing_totals(df))

@@ -16,6 +16,8 @@ from riskloom.sources.files import glob
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _BATCH, _REMOVED = "batch_no", "is_removed"
+# A keyed table is compacted after this many batches, which bounds the versions of a row that a reader merges.
+_BATCHES_PER_SNAPSHOT = 32
 
 
 class BatchTable:
@@ -25,9 +27,10 @@ class BatchTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | str | None = None
     ) -> None:
-        self.spark, self.path, self.key, self._schema = spark, path, list(key), schema
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self) -> list[int]:
         """Return the numbers of the complete batches, ascending."""
@@ -37,34 +40,35 @@ class BatchTable:
         """Return the number that follows the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> bool:
-        """Store a batch, unless it is stored already, and tell whether it was written.
+    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store a batch, unless it is stored already.
 
         `removed` lists keys to take out of the table. A key may occur once in a batch.
         """
         self._schema = rows.schema
         stored = self.batches()
         if batch in stored:
-            return False
+            return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {stored[-1]} in {self.path}")
         if removed is not None:
             rows = stack(rows, removed.select(*self.key, F.lit(True).alias(_REMOVED)))
         self._store(rows, _CHANGES, batch)
-        return True
+        if self.key and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
+            self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, as one new batch."""
         self._schema = rows.schema
         self._store(rows, _SNAPSHOTS, self.next_batch())
 
-    def compact(self, if_batches_exceed: int = 0) -> None:
+    def compact(self) -> None:
         """Rewrite the table as one snapshot, so that readers need not merge the batches before it.
 
         The superseded folders stay; removing them is left to the storage's retention rules.
         """
         _, changes = self._current_folders(None)
-        if len(changes) > if_batches_exceed:
+        if changes:
             self._store(self.read(), _SNAPSHOTS, changes[-1])
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -5,17 +5,19 @@ They go through Hadoop's file-system layer, so they work for every path that Spa
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return Hadoop's file system for a path, and the path in its terms."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def _statuses(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or ()
 
 
@@ -31,13 +33,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether a path names one ordinary file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 

@@ -1,7 +1,8 @@
 """Writing results. Each writer replaces earlier output at its path and returns what it wrote, read back."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from riskloom.functions.times import date_of
 from riskloom.functions.values import quoted
 from riskloom.operators.ordering import sort_by_time
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS
+from riskloom.session import side_by_side
 from riskloom.sources.files import exists
 from riskloom.sources.workspace import pin
 
@@ -30,6 +32,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+    """Build and write several tables side by side, each into the subfolder of its name."""
+
+    def build_and_write(name: str) -> DataFrame:
+        return write_table(builders[name](), f"{folder}/{name}")
+
+    return side_by_side(spark, {name: partial(build_and_write, name) for name in builders})
+
+
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
     """Write payments as a Parquet table partitioned by `event_date`."""
     return _write_days(df, path, "static")

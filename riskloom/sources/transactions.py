@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.cleaning import clean_payments, parse_cells
 from riskloom.operators.reshape import stack
 from riskloom.schema import RECORD_COLUMNS
-from riskloom.sources.csv_files import EXTRA_FIELDS, CsvFiles, expand_extra_fields
+from riskloom.sources.csv_files import POSITION, CsvFiles, expand_extra_fields
 from riskloom.sources.files import find_data_files
 
 FORMATS = ("parquet", "csv")
@@ -19,7 +19,7 @@ class Transactions(NamedTuple):
     """The cleaned payments of an input, each with its `source_format`.
 
     If the input has CSV files, `surplus` holds the lines that were set aside and `header_names` every
-    column name of those files; their payments also have `file_name` and `EXTRA_FIELDS`.
+    column name of those files; their payments also have `file_name`, `EXTRA_FIELDS` and `POSITION`.
     """
 
     payments: DataFrame
@@ -32,15 +32,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, mergeSchema=True)
 
 
-def read_csv(spark: SparkSession, path: str, keep_extras: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files, each by its own header, with typed payment columns and no filling.
 
     Missing and unreadable values are null. Other columns stay text.
     """
     files = CsvFiles.open(spark, path)
-    if not keep_extras:
-        return files.read(lambda cells: parse_cells(cells.drop(EXTRA_FIELDS))).records
-    return expand_extra_fields(files.read(parse_cells).records, files.header_names())
+    return expand_extra_fields(files.read(parse_cells).records.drop(POSITION), files.header_names())
 
 
 def read_transactions(spark: SparkSession, path: str, run_time: datetime) -> Transactions:

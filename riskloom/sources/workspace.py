@@ -40,7 +40,8 @@ def pin(df: DataFrame) -> DataFrame:
     if df in _stored_rows:
         return df
     shared_folder(df.sparkSession)
-    counted, counter = _counting(df)
+    # Fresh column identities keep the optimizer from confusing the checkpoint with its source in a join.
+    counted, counter = _counting(df.toDF(*df.columns))
     pinned = counted.checkpoint()
     _stored_rows[pinned] = counter.get["rows"]
     return pinned
