@@ -14,6 +14,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _SATURDAY = 5
 
 
@@ -36,13 +37,12 @@ def micros(width: timedelta) -> int:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970, exactly."""
-    seconds = (column(time) - instant(_EPOCH)).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", column(time) - instant(_EPOCH), F.expr(_MICROSECOND))
 
 
 def utc_clock(zoned_time: ColumnOrName) -> Column:
     """A `timestamp` with a zone as the `timestamp_ntz` that a UTC clock shows at that moment."""
-    return instant(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(column(zoned_time))
+    return instant(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(column(zoned_time))
 
 
 def date_of(time: ColumnOrName) -> Column:

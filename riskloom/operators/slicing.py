@@ -60,7 +60,7 @@ class Slices:
         return F.expr(f"{_group_hash(self.keys)} IN ({groups})")
 
     def assign(self, df: DataFrame, first_at: str | None = None, bounds: tuple[str, str] | None = None) -> DataFrame:
-        """Add the column `SLICE`. It is constant in an ordinary group and never falls along a busy one.
+        """Add the column `SLICE`. It is null in an ordinary group and never falls along a busy one.
 
         With `first_at`, a row is placed before all rows whose first sort column equals that SQL expression.
         With `bounds`, two more columns of those names give the first sort column of the cuts before and
@@ -74,16 +74,17 @@ class Slices:
         cuts = F.sort_array(F.from_json(listed, ArrayType(self.point_type), _JSON_OPTIONS))
 
         # A binary search for the number of cuts at or before the row, with one column per step.
-        steps, passed = {"_point": _point(self.keys, position)}, "0"
+        point = F.when(self.is_busy(), F.expr(_point(self.keys, position)).cast(self.point_type))
+        steps, passed = {}, "0"
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = f"{passed} | {1 << bit}"
             steps[f"_passed_{bit}"] = f"if(try_element_at(_cuts, {further}) <= _point, {further}, {passed})"
             passed = f"_passed_{bit}"
-        results = {SLICE: passed}
+        results = {SLICE: f"if(_point IS NULL, NULL, {passed})"}
         for name, cut in zip(bounds or (), (f"get(_cuts, {passed} - 1)", f"get(_cuts, {passed})")):
             results[name] = f"if({cut}.group = _point.group, {cut}.sort_0, NULL)"
         added = [f"{sql} AS {name}" for name, sql in {**steps, **results}.items()]
-        return df.withColumn("_cuts", cuts).selectExpr("*", *added).drop("_cuts", *steps)
+        return df.withColumns({"_cuts": cuts, "_point": point}).selectExpr("*", *added).drop("_cuts", "_point", *steps)
 
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Sequence[int] = ()) -> Slices:
@@ -112,7 +113,7 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts
         .where(f"sampled > {_BUSY_SLICES * samples_per_slice} AND place % {samples_per_slice} = 0")
         .select("point.group", F.to_json("point", _JSON_OPTIONS))
     )
-    return Slices(keys, order, sorted(set(map(tuple, cuts.collect()))), points.schema["point"].dataType)
+    return Slices(keys, order, sorted(set(map(tuple, cuts.collect()))), points.schema["point"].dataType.toNullable())
 
 
 def slice_rows(spark: SparkSession, rows: int) -> int:

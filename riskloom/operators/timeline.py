@@ -22,8 +22,8 @@ MICROS = "_micros"
 # Stands for the columns of the window partition in the SQL of a value that looks at other rows.
 PARTITION = "<partition>"
 
-_IS_ROW = "_is_row"
-_IS_BUSY = "_is_busy"
+# On the extra entries of a slice, a struct with their share of each total; null on ordinary rows.
+_HANDED = "_handed"
 _SLICE_BOUNDS = ("_slice_start", "_slice_end")
 _BEFORE_ALL_TIME = -(1 << 62)
 
@@ -43,6 +43,11 @@ class Value:
     sql: str
     marks: Marks | None = None
 
+    @property
+    def on_row(self) -> str:
+        """SQL for the value, once those that look at other rows have been computed under their names."""
+        return self.name if self.marks else self.sql
+
 
 @dataclass(frozen=True)
 class Total:
@@ -63,14 +68,15 @@ def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals
     """Add one column per total to `rows`, which hold their time in the column `MICROS`."""
     slices = plan_slices(rows, keys, [MICROS, *ties], shifts=_ages(totals))
     if not slices:
-        shares = {total: total.value.sql for total in totals}
-        return _sum_along(rows, keys, ties, shares)
+        return _sum_along(rows, keys, ties, {total: total.value.on_row for total in totals})
 
-    placed = slices.assign(rows, bounds=_SLICE_BOUNDS).withColumns({_IS_ROW: F.lit(True), _IS_BUSY: slices.is_busy()})
-    timeline = stack(placed, _handed_over(placed.where(_IS_BUSY), slices, totals))
-    shares = {total: f"if({_IS_ROW}, {_own_share(total)}, {_handed(total)})" for total in totals}
-    summed = _sum_along(timeline, [*keys, SLICE], ties, shares)
-    return summed.where(_IS_ROW).drop(_IS_ROW, _IS_BUSY, SLICE, *_SLICE_BOUNDS, *map(_handed, totals))
+    placed = slices.assign(rows, bounds=_SLICE_BOUNDS)
+    handed = _handed_over(placed.where(slices.is_busy()), slices, totals).select(
+        *keys, SLICE, MICROS, F.struct(*map(str, totals)).alias(_HANDED)
+    )
+    shares = {total: f"if({_HANDED} IS NULL, {_own_share(total)}, {_HANDED}.{total})" for total in totals}
+    summed = _sum_along(stack(placed, handed), [*keys, SLICE], ties, shares)
+    return summed.where(f"{_HANDED} IS NULL").drop(_HANDED, SLICE, *_SLICE_BOUNDS)
 
 
 def _sum_along(
@@ -80,21 +86,22 @@ def _sum_along(
     columns = ", ".join(map(quoted, partition))
     by_time = f"PARTITION BY {columns} ORDER BY {MICROS}"
     by_row = ", ".join([by_time, *map(quoted, ties)])
-    share_names = {sql: f"_share_{index}" for index, sql in enumerate(dict.fromkeys(shares.values()))}
+    from_neighbours = {total.value.name: total.value.sql.replace(PARTITION, columns) for total in shares if total.value.marks}
 
     def summed(total: Total) -> str:
         window = f"{by_row} ROWS UNBOUNDED PRECEDING"
         if total.age is not None:
             window = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {total.age}L PRECEDING"
-        return f"coalesce(sum({share_names[shares[total]]}) OVER ({window}), 0) AS {total}"
+        return f"coalesce(sum({shares[total]}) OVER ({window}), 0) AS {total}"
 
     # Sorting by the finer of the two orders lets one sort serve both kinds of total.
     return (
         timeline.repartition(*partition)
-        .selectExpr("*", *[f"{sql.replace(PARTITION, columns)} AS {name}" for sql, name in share_names.items()])
+        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in from_neighbours.items()])
         .sortWithinPartitions(*partition, MICROS, *ties)
-        .selectExpr("*", *map(summed, shares))
-        .drop(*share_names.values())
+        .selectExpr("*", *[summed(total) for total in shares if total.age is None])
+        .selectExpr("*", *[summed(total) for total in shares if total.age is not None])
+        .drop(*from_neighbours)
     )
 
 
@@ -102,11 +109,6 @@ def _ages(totals: Sequence[Total]) -> list[int]:
     return sorted({total.age for total in totals if total.age is not None})
 
 
-def _handed(total: Total) -> str:
-    """The column in which a slice is handed shares of a total from elsewhere."""
-    return f"{total}_handed"
-
-
 def _ages_in_slice(age: str) -> str:
     """SQL that is true if a row certainly reaches this age within its own slice."""
     start, end = _SLICE_BOUNDS
@@ -116,7 +118,7 @@ def _ages_in_slice(age: str) -> str:
 def _own_share(total: Total) -> str:
     """SQL for what a row adds to a total in its own slice. All else that it adds is handed over."""
     if total.value.marks is not None:
-        return f"if({_IS_BUSY}, NULL, {total.value.sql})"
+        return f"if({SLICE} IS NULL, {total.value.on_row}, NULL)"
     if total.age is not None:
         return f"if({_ages_in_slice(f'{total.age}L')}, {total.value.sql}, NULL)"
     return total.value.sql
@@ -130,18 +132,19 @@ def _handed_over(busy_rows: DataFrame, slices: Slices, totals: Sequence[Total])
     """
     keys = slices.keys
     own = [total for total in totals if total.value.marks is None]
-    staying = busy_rows.selectExpr(*map(quoted, keys), SLICE, *[f"{_own_share(t)} AS {_handed(t)}" for t in own])
+    staying = busy_rows.selectExpr(*map(quoted, keys), SLICE, *[f"{_own_share(total)} AS {total}" for total in own])
     if not _ages(totals):
         return _opening_balances(staying, keys, totals)
 
     arriving = slices.assign(_departures(busy_rows, keys, totals), first_at=f"{MICROS} + _age")
     sums = [
-        F.expr(f"sum(if(_age = {total.age}L, {total.value.name}, NULL)) AS {_handed(total)}")
+        F.expr(f"sum(if(_age = {total.age}L, {total.value.name}, NULL)) AS {total}")
         for total in totals
         if total.age is not None
     ]
     travelling = arriving.groupBy(*keys, SLICE, MICROS).agg(*sums)
-    return stack(travelling, _opening_balances(stack(staying, travelling), keys, totals))
+    # With its columns in the same order in both places, Spark shuffles `travelling` only once.
+    return stack(travelling, _opening_balances(stack(travelling, staying), keys, totals))
 
 
 def _departures(busy_rows: DataFrame, keys: Sequence[str], totals: Sequence[Total]) -> DataFrame:
@@ -155,13 +158,14 @@ def _departures(busy_rows: DataFrame, keys: Sequence[str], totals: Sequence[Tota
             leaving = busy_rows.withColumn("_age", each_age).where(f"NOT ({_ages_in_slice('_age')})")
             departures.append(leaving.selectExpr(*map(quoted, keys), MICROS, "_age", *values))
         else:
-            departures.append(marks(busy_rows, keys).withColumn("_age", each_age))
+            adds_any = " OR ".join(f"_age = {total.age}L AND {total.value.name} != 0" for total in aged)
+            departures.append(marks(busy_rows, keys).withColumn("_age", each_age).where(adds_any))
     return stack(*departures)
 
 
 def _opening_balances(shares: DataFrame, keys: Sequence[str], totals: Sequence[Total]) -> DataFrame:
     """One entry per slice, dated before all others, with the shares of the key's earlier slices."""
-    names = [_handed(total) for total in totals]
+    names = list(map(str, totals))
     earlier = (
         f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {SLICE}"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

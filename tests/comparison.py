@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, or with expected rows, regardless of row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,7 +24,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not differing, f"{len(differing)} rows differ; the first, then what was expected: {differing[0]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
     """The result must have the columns, types and rows that the SQL gives over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -30,7 +32,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         types = [_DUCKDB_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result, expected.fetchall(), tolerance)
+
+
+@contextmanager
+def run_ahead(checks: Mapping[str, Callable[[], None]]) -> Iterator[dict[str, Future]]:
+    """Start checks a few at a time, for tests to wait on. On small tables, one query leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(check) for name, check in checks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
