@@ -16,13 +16,14 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_MARKER_ARRAY = f"array({', '.join(map(repr, MISSING_MARKERS))})"
 _NUMBER = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_INTEGER = r"^ *+([+-]?\d++)(?:\.0)? *+\z"
+_INTEGER = r"^ *+[+-]?\d++(?:\.0)? *+\z"
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = (
-    r"^ *+(?!0000)\d{4}-\d\d-\d\d"
-    rf"(?:[ T]{_HOURS_MINUTES}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOURS_MINUTES})?)? *+\z"
-)
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = rf"[ T]{_HOURS_MINUTES}:[0-5]\d(?:\.\d{{1,6}})?"
+_UTC_TIME = rf"^ *+{_DATE}(?:{_CLOCK}Z?)? *+\z"
+_OFFSET_TIME = rf"^ *+{_DATE}{_CLOCK}[+-]{_HOURS_MINUTES} *+\z"
 _OFFSET_LENGTH = len("+05:30")
 
 # A field and the comma before it. The quantifiers are possessive, so long fields need no backtracking.
@@ -32,18 +33,19 @@ _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 def marker_to_null(text: ColumnOrName) -> Column:
     """The text unchanged, or null if it is exactly one of the missing markers."""
     text = column(text)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(_MARKER_ARRAY), text), text)
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
     text = column(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """A 64-bit integer. It may end in `.0`, as ids do after a trip through a floating-point column."""
-    return F.regexp_extract(column(text), _INTEGER, 1).try_cast("bigint")
+    text = column(text)
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_label(text: ColumnOrName) -> Column:
@@ -55,13 +57,11 @@ def parse_label(text: ColumnOrName) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """An ISO date, with an optional clock time and an optional `Z` or offset, on the UTC clock."""
     text = column(text)
-    trimmed = F.btrim(text, F.lit(" Z"))
+    trimmed = F.trim(text)
     local = F.left(trimmed, F.length(trimmed) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
     offset = F.right(trimmed, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
-    return F.when(
-        text.rlike(_TIME),
-        F.when(trimmed.rlike(r"[+-]\d\d:\d\d\z"), local - offset).otherwise(trimmed.try_cast("timestamp_ntz")),
-    )
+    in_utc = F.when(text.rlike(_UTC_TIME), trimmed.try_cast("timestamp_ntz"))
+    return in_utc.when(text.rlike(_OFFSET_TIME), local - offset)
 
 
 def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
@@ -71,17 +71,16 @@ def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
 
 
 def split_csv_line(line: ColumnOrName) -> Column:
-    """The fields of a comma-separated line as an array, quoted fields still in their quotes.
+    """The fields of a comma-separated line as an array. They may be quoted, with inner quotes doubled.
 
     Unlike `from_csv`, this needs no schema and keeps the true number of fields, empty ones included.
     """
     line = column(line)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    in_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(in_quotes, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquote_csv_field(field: ColumnOrName) -> Column:
-    """A field without its enclosing quotes and with doubled inner quotes made single."""
-    field = column(field)
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

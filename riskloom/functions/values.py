@@ -1,6 +1,7 @@
 """Small building blocks for missing, non-finite and unlabelled values."""
 
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def double_sql(number: float) -> str:
+    """Return a finite number as an SQL literal that reads back as the same double."""
+    return f"{float(number)!r}D"
+
+
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of finite numbers, built in one call however long it is."""
+    return F.expr(f"CAST(array({', '.join(map(double_sql, numbers))}) AS array<double>)")
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for ordinary numbers. Written as a range so that Parquet scans can apply it."""
     return column(value).between(-sys.float_info.max, sys.float_info.max)

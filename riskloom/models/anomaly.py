@@ -12,9 +12,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import finite
-from riskloom.models.forest import double_sql
+from riskloom.functions.values import finite, number_array
 from riskloom.operators.reshape import literal_table, long_values
+from riskloom.operators.sketches import estimated_quantiles
 from riskloom.sources.sinks import write_table
 
 # The signals, and whether unusually low values count as well as unusually high ones.
@@ -29,7 +29,6 @@ SIGNALS = {
 
 _BITS_PER_STEP = 0.5
 _TAIL_SHARES = [2 ** -(step * _BITS_PER_STEP) for step in range(1, 25)]
-_QUANTILE_ACCURACY = 50_000
 _SCHEMA = "signal string, low_limits array<double>, high_limits array<double>"
 
 
@@ -45,7 +44,7 @@ class UsualBehaviour:
         halves = [share / 2 for share in _TAIL_SHARES]
         shares = [*halves, *(1 - share for share in halves), *(1 - share for share in _TAIL_SHARES)]
         values = long_values(signals, list(SIGNALS)).groupBy("column_name")
-        quantiles = dict(values.agg(F.percentile_approx("value", shares, _QUANTILE_ACCURACY)).collect())
+        quantiles = dict(values.agg(estimated_quantiles("value", shares)).collect())
         steps = len(_TAIL_SHARES)
         limits = {}
         for signal, two_sided in SIGNALS.items():
@@ -78,7 +77,7 @@ class UsualBehaviour:
         )
 
     def _surprise(self, signal: str) -> Column:
-        low, high = (F.expr(f"array({', '.join(map(double_sql, side))})") for side in self.limits[signal])
+        low, high = map(number_array, self.limits[signal])
         value = finite(signal)
-        passed = F.size(F.filter(low, lambda limit: value < limit)) + F.size(F.filter(high, lambda limit: value > limit))
-        return passed * _BITS_PER_STEP
+        passed = F.concat(F.filter(low, lambda limit: value < limit), F.filter(high, lambda limit: value > limit))
+        return F.size(passed) * _BITS_PER_STEP

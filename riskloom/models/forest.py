@@ -12,12 +12,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.values import double_sql
 from riskloom.operators.features import model_input_sql
 from riskloom.operators.reshape import literal_table
 from riskloom.schema import MODEL_INPUTS
 from riskloom.sources.sinks import write_table
 
-LEAVES = "leaves"
+MARGIN, LEAVES = "_margin", "_leaves"
 TREE_SCHEMA = (
     "tree_id bigint, nodes array<struct<feature string, threshold double, category string,"
     " yes_child int, no_child int, leaf_value double>>"
@@ -87,25 +88,27 @@ class Forest:
         distinct = dict.fromkeys(node.question for tree in self.trees for node in tree if not node.is_leaf)
         return {question: f"_answer_{index}" for index, question in enumerate(distinct)}
 
-    def score(self, df: DataFrame, with_leaves: bool = False) -> DataFrame:
-        """Add the fraud probability as `model_score` to rows that have the model inputs.
+    def margin_range(self) -> float:
+        """Return how far apart the margins of two rows can be at most."""
+        leaves = [[node.leaf_value for node in tree if node.is_leaf] for tree in self.trees]
+        return sum(max(values) - min(values) for values in leaves)
 
-        `with_leaves` also adds the array `LEAVES`: the position of the leaf reached in each tree.
-        """
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add the fraud probability as `model_score` to rows that have the model inputs."""
+        return self.trace(df).drop(MARGIN)
+
+    def trace(self, df: DataFrame, with_leaves: bool = False) -> DataFrame:
+        """Add `model_score` and its `MARGIN`; and with `with_leaves`, `LEAVES`: the position reached in each tree."""
         answers = self.questions()
         values = [_walk_sql(tree, answers, lambda _, leaf: double_sql(leaf.leaf_value)) for tree in self.trees]
-        outputs = {"model_score": f"1 / (1 + exp(-({_sum_sql(values)})))"}
+        outputs = {MARGIN: _sum_sql(values)}
         if with_leaves:
             positions = [_walk_sql(tree, answers, lambda position, _: str(position)) for tree in self.trees]
             outputs[LEAVES] = f"CAST(array({', '.join(positions)}) AS array<int>)"
         # Every question is answered once per row, however many splits ask it.
-        answered = df.drop(*outputs).selectExpr("*", *[f"{asked.sql()} AS {name}" for asked, name in answers.items()])
-        return _add_large_expressions(answered, outputs).drop(*answers.values())
-
-
-def double_sql(number: float) -> str:
-    """Return a finite number as an SQL literal that reads back as the same double."""
-    return f"{float(number)!r}D"
+        answered = df.selectExpr("*", *[f"{question.sql()} AS {name}" for question, name in answers.items()])
+        traced = _add_large_expressions(answered, outputs).drop(*answers.values())
+        return traced.withColumn("model_score", F.expr(f"1 / (1 + exp(-{MARGIN}))"))
 
 
 def _walk_sql(tree: Tree, answers: Mapping[Question, str], at_leaf: Callable[[int, Node], str], position: int = 0) -> str:

@@ -46,7 +46,7 @@ def device_history(payments: DataFrame) -> DataFrame:
     )
     shared = uses.groupBy("device_id").agg(F.count("*").alias("device_users")).where("device_users > 1")
     described = lookup(uses, shared, ["device_id"], spread_by="user_id").withColumn("undated", F.isnull("first_seen"))
-    return running_totals(described, ["undated", "first_seen", "device_id"], by=["user_id"]).selectExpr(
+    return running_totals(pin(described), ["undated", "first_seen", "device_id"], by=["user_id"]).selectExpr(
         *ENTITY_IDS,
         "place AS device_no",
         "first_seen",

@@ -30,10 +30,11 @@ def running_totals(
     the row, and `<value>_in_all`. `order` should tell all rows of a group apart. `limit` maps the size of a
     group to the number of its first rows to keep; slices beyond those are dropped before the shuffle.
     Without `by`, the result is in order across its partitions.
+
+    `df` is read several times, so `pin` it unless it is a plain scan.
     """
-    rows = pin(df)
-    slices = plan_slices(rows, by, order)
-    rows = rows.withColumn(_ROWS, F.lit(1))
+    slices = plan_slices(df, by, order)
+    rows = df.withColumn(_ROWS, F.lit(1))
     sums = {_ROWS: ("place", "group_rows"), **{value: (f"{value}_so_far", f"{value}_in_all") for value in values}}
     if slices:
         rows = _join_other_slices(slices.assign(rows), slices, list(sums))
@@ -66,8 +67,8 @@ def rank_by_score(
     score: str = "model_score",
     ties: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """`running_totals` from the highest score down, with equal scores in the order of `ties`."""
-    descending = df.withColumn(_DESCENDING, -F.col(score))
+    """`running_totals` from the highest score down, with equal scores in the order of `ties`. Reads `df` once."""
+    descending = pin(df.withColumn(_DESCENDING, -F.col(score)))
     return running_totals(descending, [_DESCENDING, *ties], values, by, limit).drop(_DESCENDING)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import date_of
-from riskloom.functions.values import is_labelled
+from riskloom.functions.values import is_labelled, number_array
 from riskloom.operators.metrics import curve_sizes, pr_area, roc_area, score_counts
 from riskloom.operators.reshape import long_values, pad_groups
 from riskloom.sources.workspace import pin
@@ -19,6 +19,11 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 20_000
 
 
+def estimated_quantiles(value: str, shares: Sequence[float]) -> Column:
+    """Aggregate: an array with an observed value for each share of the rows; null without rows."""
+    return F.percentile_approx(value, number_array(shares), _QUANTILE_ACCURACY)
+
+
 def distinct_entities_by_period(payments: DataFrame) -> DataFrame:
     """Rows, and estimated distinct users and devices, per day, per month and for 'all', from one pass."""
     days = payments.groupBy(date_of("event_time").cast("string").alias("day")).agg(
@@ -50,7 +55,7 @@ def quantiles_by_label(df: DataFrame, columns: Sequence[str], pcts: Sequence[int
     values = long_values(df.where(is_labelled()), columns, ["is_fraud"])
     sketched = values.groupBy("column_name", "is_fraud").agg(
         F.count("*").alias("value_count"),
-        F.percentile_approx("value", [pct / 100 for pct in pcts], _QUANTILE_ACCURACY).alias("estimates"),
+        estimated_quantiles("value", [pct / 100 for pct in pcts]).alias("estimates"),
     )
     each_pct = F.explode(F.map_from_arrays(F.lit(list(pcts)), "estimates")).alias("pct", "estimate")
     return sketched.select("*", each_pct).select("column_name", "is_fraud", "pct", "value_count", "estimate")
@@ -68,7 +73,7 @@ def top_threshold(scored: DataFrame, fraction: float = 0.01) -> DataFrame:
     )
 
 
-def binned_ranking_areas(scored: DataFrame, steps: int = 2000) -> DataFrame:
+def binned_ranking_areas(scored: DataFrame, steps: int = 500) -> DataFrame:
     """Both ranking areas from a fixed number of score bins instead of a sort.
 
     The bins follow the quantiles of the frauds' scores, and each quantile is a bin of its own. A bin that
@@ -76,8 +81,8 @@ def binned_ranking_areas(scored: DataFrame, steps: int = 2000) -> DataFrame:
     for any distribution of scores.
     """
     labelled = pin(scored.where(is_labelled()).selectExpr("model_score + 0D AS raw_score", "is_fraud"))
-    shares = [step / steps for step in range(steps + 1)]
-    edges = labelled.where("is_fraud = 1").approxQuantile("raw_score", shares, 1 / _QUANTILE_ACCURACY)
+    quantiles = estimated_quantiles("raw_score", [step / steps for step in range(steps + 1)])
+    edges = labelled.where("is_fraud = 1").agg(quantiles).first()[0] or []
     splits = {-math.inf, 0.0, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)}
     binned = Bucketizer(splits=sorted(splits), inputCol="raw_score", outputCol="model_score").transform(labelled)
     from_top = Window.orderBy(F.desc("model_score"))

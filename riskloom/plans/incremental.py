@@ -11,7 +11,8 @@ from riskloom.models.scoring import Model
 from riskloom.operators.cleaning import clean_payments
 from riskloom.schema import ALERT_THRESHOLD
 from riskloom.sources.batch_table import BatchTable
-from riskloom.sources.files import glob, touch
+from riskloom.sources.files import list_names, touch
+from riskloom.sources.workspace import staging_scope
 
 
 def scored_table(spark: SparkSession, state: str) -> BatchTable:
@@ -35,7 +36,9 @@ def score_load(
     scored = scored_table(spark, state)
     first_unscored = scored.next_batch()
     for batch in payments.batches():
-        if batch >= first_unscored:
+        if batch < first_unscored:
+            continue
+        with staging_scope(spark):
             revised = rescore_affected(payments.read(before=batch), payments.read_batch(batch), model, threshold)
             scored.write(batch, revised.withColumn("event_date", date_of("event_time")))
     return scored.read()
@@ -44,7 +47,7 @@ def score_load(
 def _store_once(load: DataFrame, load_id: str, payments: BatchTable, ledger: str) -> None:
     """Store a load unless it is stored. The ledger has an empty file `<batch>-<load id>` for every attempt."""
     spark, name = load.sparkSession, quote(load_id, safe="")
-    entries = [path.rpartition("/")[2].split("-", 1) for path in glob(spark, f"{ledger}/*-*")]
+    entries = [entry.split("-", 1) for entry in list_names(spark, ledger)]
     attempts = {int(batch): loaded for batch, loaded in entries}
     if not any(attempts.get(batch) == name for batch in payments.batches()):
         batch = max(attempts, default=-1) + 1

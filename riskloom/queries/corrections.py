@@ -1,5 +1,7 @@
 """What later deliveries of payments and verdicts change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.corrections import as_stored, delivery_changes, with_current_labels
@@ -7,6 +9,7 @@ from riskloom.operators.monitoring import compare_label_sets
 from riskloom.plans.corrections import AlertBook, PaymentStore
 from riskloom.queries.tables import RUN_TIME, logged_scores, raw_payments, read_table, stored_model
 from riskloom.schema import PAYMENT_COLUMNS
+from riskloom.session import side_by_side
 from riskloom.sources.workspace import scratch_path
 
 
@@ -28,8 +31,9 @@ def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that corrected and late payments raise or withdraw, on their users' other payments too."""
     stored = as_stored(raw_payments(spark, data_dir))
     book = AlertBook(spark, scratch_path(spark, "alert-book"), stored_model(spark, data_dir), RUN_TIME)
-    book.build(stored)
-    return book.revise(stored, delivery_changes(stored, read_table(spark, data_dir, "payment_updates")))
+    delivery = read_table(spark, data_dir, "payment_updates")
+    steps = {"alerts": partial(book.build, stored), "changes": partial(delivery_changes, stored, delivery)}
+    return book.revise(stored, side_by_side(spark, steps)["changes"])
 
 
 def metrics_after_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:

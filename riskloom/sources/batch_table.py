@@ -1,8 +1,8 @@
 """Parquet tables that grow and change in numbered batches, safely across stops and reruns.
 
-Each batch is a folder of its own, which counts only once Spark has marked it complete. Nothing is changed
-in place: a reader sees a table before or after a batch, never in between, and a batch costs only as much
-as the rows that it changes. A table takes one writer at a time.
+Each batch is a folder of its own, which counts only once an empty file in `commits` marks it complete.
+Nothing is changed in place: a reader sees a table before or after a batch, never in between, and a batch
+costs only as much as the rows that it changes. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from riskloom.operators.reshape import stack
-from riskloom.sources.files import glob
+from riskloom.sources.files import list_names, touch
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _BATCH, _REMOVED = "batch_no", "is_removed"
@@ -101,15 +101,14 @@ class BatchTable:
         return snapshots[-1:], [batch for batch in changes if not snapshots or batch > snapshots[-1]]
 
     def _complete(self, kind: str) -> list[int]:
-        markers = glob(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+        return sorted(map(int, list_names(self.spark, f"{self.path}/commits/{kind}")))
 
     def _folder(self, kind: str, batch: int | str) -> str:
         return f"{self.path}/{kind}/{_BATCH}={batch}"
 
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, batch))
+        rows.write.mode("overwrite").parquet(self._folder(kind, batch))
+        touch(self.spark, f"{self.path}/commits/{kind}/{batch}")
 
     def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self._columns(), StructField(_REMOVED, BooleanType()), StructField(_BATCH, LongType())])

@@ -5,20 +5,14 @@ They go through Hadoop's file-system layer, so they work for every path that Spa
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system for a path, and the path in its terms."""
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
-def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    file_system, location = locate(spark, pattern)
-    return file_system.globStatus(location) or ()
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -26,9 +20,15 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_statuses(spark, pattern)) > 0
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the full paths that match a glob, in name order."""
-    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # Joining the paths in the JVM saves a call per name.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -70,3 +70,12 @@ def _is_partitioned_parquet(spark: SparkSession, path: str) -> bool:
     if not partitions:
         return exists(spark, f"{path}/*.parquet")
     return _is_partitioned_parquet(spark, partitions[0].getPath().toString())
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, name)

@@ -5,15 +5,22 @@ The folder is the one that the cluster names in `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources.files import locate
+
 _FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The DataFrames that `pin` and `stage` returned, with the number of rows seen while they were written.
 _stored_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# The folders that `stage` has created inside the current `staging_scope`.
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +66,26 @@ def stage(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     counted, counter = _counting(df)
     counted.write.parquet(path)
+    _staged_in_scope.get([]).append(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _stored_rows[staged] = counter.get["rows"]
     return staged
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `stage` created in it. A stream would otherwise pile them up."""
+    created: list[str] = []
+    token = _staged_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+    for path in created:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def row_count(df: DataFrame) -> int:
     """Return the number of rows, at no cost if `df` came from `pin` or `stage`."""
     return _stored_rows[df] if df in _stored_rows else df.count()

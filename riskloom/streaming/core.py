@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from riskloom.schema import ddl
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import locate_lines
+from riskloom.sources.workspace import staging_scope
 
 
 class LiveTable(NamedTuple):
@@ -51,7 +52,8 @@ def keep_current(
         if batch < table.next_batch():
             # The table has this batch from before a stop. Spark still needs it read to commit its state.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with staging_scope(table.spark):
             write_batch(rows, batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")

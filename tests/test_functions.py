@@ -86,7 +86,7 @@ def test_csv_fields(spark):
         '5" nail, b': ['5" nail', " b"],
         '1,"' + long_text.replace('"', '""') + '"': ["1", long_text],
     }
-    assert_maps(spark, lambda line: F.transform(parsing.split_csv_line(line), parsing.unquote_csv_field), expected)
+    assert_maps(spark, parsing.split_csv_line, expected)
 
 
 def test_calendar_features_ignore_the_session_zone(spark):

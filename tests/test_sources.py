@@ -12,7 +12,7 @@ from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.sinks import read_alerts, write_alerts
 from riskloom.sources.transactions import read_csv, read_transactions
-from riskloom.sources.workspace import pin, scratch_path, shared_folder
+from riskloom.sources.workspace import pin, scratch_path, shared_folder, stage, staging_scope
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, odd_payments, payment, write_parquet
 
@@ -139,6 +139,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "test").startswith(folder)
 
 
+def test_a_staging_scope_removes_only_what_was_staged_in_it(spark):
+    folder = Path(shared_folder(spark))
+    outside = stage(spark.range(3))
+    before = set(folder.iterdir())
+    with staging_scope(spark):
+        assert stage(outside.where("id > 0")).count() == 2
+    assert set(folder.iterdir()) == before
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
