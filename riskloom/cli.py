@@ -38,7 +38,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder for the results"},
     "--model": {"required": True, "help": "table of boosted trees, or saved Spark ML pipeline"},
     "--score-log": {"required": True, "help": "Parquet log of an outside scorer"},
-    "--threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "score that raises an alert (default: %(default)s)"},
+    "--threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "lowest alerting score (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time for payments without one (default: now)"},
     "--load-id": {"required": True, "help": "name of the load; a load is taken only once"},
     "--first-day": {"type": date.fromisoformat, "required": True},

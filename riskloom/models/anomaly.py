@@ -1,6 +1,6 @@
 """Unusual behaviour, learnt without labels.
 
-Each signal is judged by how far out in its own distribution it lies, as in ECOD (Li et al., TKDE 2022).
+Each signal is measured by how far out in its own distribution it lies, as in ECOD (Li et al., TKDE 2022).
 A value beyond which only one payment in 2^b lies carries b bits of surprise, and a payment's anomaly score
 is the sum over its signals. Quantiles are robust, so the fraud in the data hardly moves what counts as usual.
 """

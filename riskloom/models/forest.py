@@ -80,7 +80,9 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing an earlier one."""
-        rows = [{"tree_id": number, "nodes": [node._asdict() for node in tree]} for number, tree in enumerate(self.trees)]
+        rows = [
+            {"tree_id": number, "nodes": [node._asdict() for node in tree]} for number, tree in enumerate(self.trees)
+        ]
         write_table(literal_table(spark, rows, TREE_SCHEMA), path)
 
     def questions(self) -> dict[Question, str]:
@@ -111,7 +113,9 @@ class Forest:
         return traced.withColumn("model_score", F.expr(f"1 / (1 + exp(-{MARGIN}))"))
 
 
-def _walk_sql(tree: Tree, answers: Mapping[Question, str], at_leaf: Callable[[int, Node], str], position: int = 0) -> str:
+def _walk_sql(
+    tree: Tree, answers: Mapping[Question, str], at_leaf: Callable[[int, Node], str], position: int = 0
+) -> str:
     """SQL that follows a tree by the answer columns and yields `at_leaf` of the position and leaf reached."""
     node = tree[position]
     if node.is_leaf:

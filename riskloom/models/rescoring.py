@@ -48,8 +48,8 @@ def _condensed(payments: DataFrame, start: Column) -> DataFrame:
     time = F.col("event_time")
     in_reach = time >= start - F.lit(LOOKBACK)
     recent = payments.where(in_reach).withColumns({_WEIGHT: F.expr("1L"), _WANTED: time >= start})
-    older = payments.where(~in_reach).groupBy("user_id").agg(F.max(time).alias("event_time"), F.count("*").alias(_WEIGHT))
-    return stack(recent, older)
+    older = payments.where(~in_reach).groupBy("user_id")
+    return stack(recent, older.agg(F.max(time).alias("event_time"), F.count("*").alias(_WEIGHT)))
 
 
 def _score_wanted(rows: DataFrame, model: Model, threshold: float, ties: Sequence[str]) -> DataFrame:

@@ -31,7 +31,9 @@ def weekly_pattern(payments: DataFrame) -> DataFrame:
 
 def totals_by(payments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Volume, money and fraud rate of each group."""
-    return payments.groupBy(*by).agg(F.count("*").alias("row_count"), amount_sum().alias("amount_sum"), *label_breakdown())
+    return payments.groupBy(*by).agg(
+        F.count("*").alias("row_count"), amount_sum().alias("amount_sum"), *label_breakdown()
+    )
 
 
 def segment_totals(payments: DataFrame, dimensions: Sequence[str] = TEXT_INPUTS) -> DataFrame:

@@ -73,7 +73,9 @@ def parse_event_time(df: DataFrame, fill: datetime | None = None, pattern: str |
 def coerce_numeric(df: DataFrame, columns: Sequence[str] = MEASURES, fill: float | None = 0.0) -> DataFrame:
     """Make the columns doubles, with `fill` in place of missing, unreadable and non-finite values."""
     stored = dict(df.dtypes)
-    numbers = {name: parse_number(name) if stored[name] == "string" else column(name).cast("double") for name in columns}
+    numbers = {
+        name: parse_number(name) if stored[name] == "string" else column(name).cast("double") for name in columns
+    }
     return df.withColumns({name: finite(number, fill) for name, number in numbers.items()})
 
 
@@ -102,10 +104,10 @@ def parse_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: _PARSERS.get(name, marker_to_null)(name) for name in present})
 
 
-def judge_cells(cells: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+def classify_cells(cells: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """One row per cell of the typed columns: its `original_text` and whether it is missing, readable or not."""
 
-    def judged(name: str) -> Column:
+    def classified(name: str) -> Column:
         text = F.col(name)
         status = (
             F.when(marker_to_null(text).isNull(), "missing")
@@ -114,7 +116,7 @@ def judge_cells(cells: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
         )
         return F.struct(F.lit(name).alias("column_name"), text.alias("original_text"), status.alias("status"))
 
-    return cells.select(*keep, F.inline(F.array(*map(judged, _PARSERS))))
+    return cells.select(*keep, F.inline(F.array(*map(classified, _PARSERS))))
 
 
 def typed_columns() -> list[str]:

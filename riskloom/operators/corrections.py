@@ -80,6 +80,6 @@ def relabelled_rows(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def with_current_labels(scored: DataFrame, payments: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give logged scores two labels: the `logged` one, and the `current` one after their payment's verdict."""
-    judged = attach_verdicts(payments.select("seq", "transaction_id"), verdicts, "inner").select("seq", "verdict")
+    decided = attach_verdicts(payments.select("seq", "transaction_id"), verdicts, "inner").select("seq", "verdict")
     labels = {"logged": F.col("is_fraud"), "current": F.coalesce("verdict.is_fraud", "is_fraud")}
-    return scored.join(judged, "seq", "left").withColumns(labels).drop("verdict", "is_fraud")
+    return scored.join(decided, "seq", "left").withColumns(labels).drop("verdict", "is_fraud")

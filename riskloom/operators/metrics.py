@@ -16,6 +16,15 @@ from riskloom.operators.ordering import rank_by_score, share_of
 from riskloom.operators.reshape import pad_groups, stack
 from riskloom.schema import ALERT_THRESHOLD
 
+# What the running totals at the last of the first k rows say about all k.
+_AT_LAST_PLACE = (
+    "place AS k",
+    "is_fraud_so_far AS frauds",
+    "is_fraud_so_far / place AS precision_at_k",
+    "try_divide(is_fraud_so_far, is_fraud_in_all) AS recall_at_k",
+    "model_score AS top_k_threshold",
+)
+
 
 def score_counts(scored: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
     """One row per group and distinct score, with its `frauds`, its `others` and the aggregates in `more`."""
@@ -37,25 +46,33 @@ def curve_sizes() -> list[Column]:
 def curve_confusion(threshold: float = ALERT_THRESHOLD) -> list[Column]:
     """Aggregates of a `score_curve`: `tn`, `fp`, `fn` and `tp` at the threshold."""
     flagged = is_alert(threshold)
-    cells = {"tn": ("others", ~flagged), "fp": ("others", flagged), "fn": ("frauds", ~flagged), "tp": ("frauds", flagged)}
-    return [total(counted, where).alias(name) for name, (counted, where) in cells.items()]
+    return [
+        total("others", ~flagged).alias("tn"),
+        total("others", flagged).alias("fp"),
+        total("frauds", ~flagged).alias("fn"),
+        total("frauds", flagged).alias("tp"),
+    ]
 
 
 def roc_area() -> Column:
     """Aggregate of a `score_curve`: the share of fraud and non-fraud pairs ranked rightly, ties counting half."""
-    return F.expr("try_divide(sum(others * (frauds_so_far - frauds / 2)), double(sum(frauds)) * sum(others)) AS roc_auc")
+    ranked_rightly = "sum(others * (frauds_so_far - frauds / 2))"
+    return F.expr(f"try_divide({ranked_rightly}, double(sum(frauds)) * sum(others)) AS roc_auc")
 
 
 def pr_area() -> Column:
     """Aggregate of a `score_curve`: the trapezoid area under precision over recall, starting at precision 1."""
     here = "frauds_so_far / (frauds_so_far + others_so_far)"
     before = "coalesce(try_divide(frauds_so_far - frauds, frauds_so_far + others_so_far - frauds - others), 1)"
-    return F.expr(f"if(sum(others) > 0, try_divide(sum(frauds * ({here} + {before}) / 2), sum(frauds)), NULL) AS pr_auc")
+    area = f"try_divide(sum(frauds * ({here} + {before}) / 2), sum(frauds))"
+    return F.expr(f"if(sum(others) > 0, {area}, NULL) AS pr_auc")
 
 
 def add_precision_recall(counts: DataFrame) -> DataFrame:
     """Add `alert_precision` and `alert_recall` to confusion counts."""
-    return counts.selectExpr("*", "try_divide(tp, tp + fp) AS alert_precision", "try_divide(tp, tp + fn) AS alert_recall")
+    return counts.selectExpr(
+        "*", "try_divide(tp, tp + fp) AS alert_precision", "try_divide(tp, tp + fn) AS alert_recall"
+    )
 
 
 def ranking_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +102,8 @@ def pr_curve(scored: DataFrame) -> DataFrame:
         "try_divide(others_so_far, others_in_all) AS false_positive_rate",
     )
     start = scored.sparkSession.sql(
-        "SELECT 0L AS point_no, 0L AS tp, 0L AS fp, 1D AS alert_precision, 0D AS alert_recall, 0D AS false_positive_rate"
+        "SELECT 0L AS point_no, 0L AS tp, 0L AS fp,"
+        " 1D AS alert_precision, 0D AS alert_recall, 0D AS false_positive_rate"
     )
     return stack(points, start)
 
@@ -121,10 +139,13 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     counts = pad_groups(steps, "threshold_pct", range(101)).groupBy("threshold_pct").agg(
         F.expr("count_if(is_fraud = 1) AS frauds"), F.expr("count_if(is_fraud = 0) AS others")
     )
+    # There are at most 102 steps, so one window partition holds them easily.
     rising = Window.orderBy("threshold_pct")
     below = rising.rowsBetween(Window.unboundedPreceding, -1)
     at_or_above = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    cells = {"tn": ("others", below), "fp": ("others", at_or_above), "fn": ("frauds", below), "tp": ("frauds", at_or_above)}
+    cells = {
+        "tn": ("others", below), "fp": ("others", at_or_above), "fn": ("frauds", below), "tp": ("frauds", at_or_above)
+    }
     sums = [F.coalesce(F.sum(counted).over(frame), F.lit(0)).alias(name) for name, (counted, frame) in cells.items()]
     return add_precision_recall(counts.select("threshold_pct", *sums).where("threshold_pct >= 0"))
 
@@ -139,11 +160,13 @@ def threshold_for_precision(scored: DataFrame, target_pcts: Sequence[int] = (50,
         F.expr("max(frauds_so_far) AS tp"),
         F.expr("max(frauds_in_all) AS frauds"),
     )
-    return lowest.selectExpr("* EXCEPT (frauds)", "tp / alerts AS alert_precision", "try_divide(tp, frauds) AS alert_recall")
+    return lowest.selectExpr(
+        "* EXCEPT (frauds)", "tp / alerts AS alert_precision", "try_divide(tp, frauds) AS alert_recall"
+    )
 
 
 def precision_at_k(scored: DataFrame, k: int | None = None, fraction: float = 0.01) -> DataFrame:
-    """One row on the first `k` rows by score, or on that `fraction` of all: their precision, recall and lowest score."""
+    """One row with the precision, recall and lowest score of the first `k` rows, or of that `fraction` of all."""
 
     def budget(rows: Column) -> Column:
         return share_of(rows, fraction) if k is None else F.least(rows, F.lit(k))
@@ -159,14 +182,14 @@ def top_k_threshold(scored: DataFrame, k: int | None = None, fraction: float = 0
 
 def precision_by_budget(scored: DataFrame, per_milles: Sequence[int] = (1, 5, 10, 50, 100)) -> DataFrame:
     """`precision_at_k` for several review budgets, in thousandths of all rows, from one ranking."""
-    ranked = rank_by_score(_ranking_input(scored), ["is_fraud"], limit=lambda rows: share_of(rows, max(per_milles) / 1000))
+    largest = max(per_milles) / 1000
+    ranked = rank_by_score(_ranking_input(scored), ["is_fraud"], limit=lambda rows: share_of(rows, largest))
     budgets = ranked.withColumn("per_mille", F.explode(F.lit(list(per_milles))))
-    return budgets.where("place = greatest(group_rows * per_mille DIV 1000, 1)").selectExpr("per_mille", *_AT_LAST_PLACE)
+    last_places = budgets.where("place = greatest(group_rows * per_mille DIV 1000, 1)")
+    return last_places.selectExpr("per_mille", *_AT_LAST_PLACE)
 
 
-def ranking_summary(
-    scored: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
+def ranking_summary(scored: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One row per group: sizes, confusion counts, both areas, and precision and lowest score of its top 1%."""
     in_top = F.col("place") <= share_of(F.col("group_rows"), 0.01)
     ranked = rank_by_score(_ranking_input(scored, by), ["is_fraud"], by)
@@ -199,14 +222,5 @@ def gains_table(scored: DataFrame) -> DataFrame:
     )
 
 
-_AT_LAST_PLACE = (
-    "place AS k",
-    "is_fraud_so_far AS frauds",
-    "is_fraud_so_far / place AS precision_at_k",
-    "try_divide(is_fraud_so_far, is_fraud_in_all) AS recall_at_k",
-    "model_score AS top_k_threshold",
-)
-
-
 def _ranking_input(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.where(is_labelled()).select(*by, "seq", "model_score", "is_fraud")

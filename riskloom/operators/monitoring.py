@@ -43,9 +43,8 @@ def segment_metrics(
 def daily_metrics(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The ranking metrics of each date of `scored_at`, from that day's rows alone."""
     summary = ranking_summary(scored.withColumn("score_date", date_of("scored_at")), ["score_date"], threshold)
-    return summary.selectExpr(
-        "score_date", "row_count", "frauds", "tp + fp AS alerts", "roc_auc", "pr_auc", "precision_at_1pct", "top_k_threshold"
-    )
+    measures = ("roc_auc", "pr_auc", "precision_at_1pct", "top_k_threshold")
+    return summary.selectExpr("score_date", "row_count", "frauds", "tp + fp AS alerts", *measures)
 
 
 def review_queue(scored: DataFrame, payments: DataFrame, fraction: float = 0.01) -> DataFrame:

@@ -72,10 +72,10 @@ def quality_summary(df: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     )
 
 
-def cell_status_counts(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, how many of its judged cells are missing, unreadable and readable."""
+def cell_status_counts(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, how many of its classified cells are missing, unreadable and readable."""
     counts = [F.expr(f"count_if(status = '{status}') AS {status}") for status in ("missing", "unreadable", "readable")]
-    return pad_groups(judged, "column_name", columns).groupBy("column_name").agg(*counts)
+    return pad_groups(classified, "column_name", columns).groupBy("column_name").agg(*counts)
 
 
 def daily_quality(payments: DataFrame, monitored: Sequence[str] = _MONITORED) -> DataFrame:
@@ -84,9 +84,8 @@ def daily_quality(payments: DataFrame, monitored: Sequence[str] = _MONITORED) ->
     Repeats are a day's rows with an id, less the ids that first arrived on it, which needs no join.
     """
     dated = payments.withColumn("event_date", date_of("event_time"))
-    gaps = {
-        f"missing_{name}": F.count_if((finite(name) if name in MEASURES else F.col(name)).isNull()) for name in monitored
-    }
+    values = {name: finite(name) if name in MEASURES else F.col(name) for name in monitored}
+    gaps = {f"missing_{name}": F.count_if(value.isNull()) for name, value in values.items()}
     counts = {"row_count": F.count("*"), **gaps, "repeated_ids": F.count("transaction_id")}
     days = dated.groupBy("event_date").agg(*[count.alias(name) for name, count in counts.items()])
     first_arrivals = (

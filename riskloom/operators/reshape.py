@@ -37,7 +37,9 @@ def pad_groups(df: DataFrame, key: str, values: Sequence) -> DataFrame:
     return stack(df, keys)
 
 
-def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name") -> DataFrame:
+def long_values(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "column_name"
+) -> DataFrame:
     """One row per finite value of the numeric `columns`: the `keep` columns, its column's name and `value`."""
     doubles = [F.expr(f"double({source}) AS {source}") for source in map(quoted, columns)]
     return df.unpivot(list(keep), doubles, name, "value").where(is_finite("value"))

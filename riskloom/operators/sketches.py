@@ -86,8 +86,8 @@ def binned_ranking_areas(scored: DataFrame, steps: int = 500) -> DataFrame:
     splits = {-math.inf, 0.0, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)}
     binned = Bucketizer(splits=sorted(splits), inputCol="raw_score", outputCol="model_score").transform(labelled)
     from_top = Window.orderBy(F.desc("model_score"))
-    curve = score_counts(binned).withColumns({f"{name}_so_far": F.sum(name).over(from_top) for name in ("frauds", "others")})
-    return curve.agg(*curve_sizes(), roc_area(), pr_area())
+    so_far = {f"{name}_so_far": F.sum(name).over(from_top) for name in ("frauds", "others")}
+    return score_counts(binned).withColumns(so_far).agg(*curve_sizes(), roc_area(), pr_area())
 
 
 def busiest_entities(payments: DataFrame, share: float = 0.001) -> DataFrame:
@@ -98,7 +98,8 @@ def busiest_entities(payments: DataFrame, share: float = 0.001) -> DataFrame:
     """
     listed, tracked = math.ceil(2 / share), math.ceil(12 / share)
     ids = payments.selectExpr("stack(2, 'user', user_id, 'device', device_id) AS (entity, id)").where("id IS NOT NULL")
-    sketched = ids.groupBy("entity").agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k(id, {listed}, {tracked}) AS top"))
+    most_frequent = F.expr(f"approx_top_k(id, {listed}, {tracked})")
+    sketched = ids.groupBy("entity").agg(F.count("*").alias("rows"), most_frequent.alias("top"))
     candidates = sketched.selectExpr("entity", "rows", "inline(top) AS (entity_id, estimated_rows)")
     return candidates.where(F.col("estimated_rows") >= F.col("rows") * (0.75 * share)).drop("rows")
 

@@ -86,7 +86,8 @@ def _sum_along(
     columns = ", ".join(map(quoted, partition))
     by_time = f"PARTITION BY {columns} ORDER BY {MICROS}"
     by_row = ", ".join([by_time, *map(quoted, ties)])
-    from_neighbours = {total.value.name: total.value.sql.replace(PARTITION, columns) for total in shares if total.value.marks}
+    values = [total.value for total in shares]
+    from_neighbours = {value.name: value.sql.replace(PARTITION, columns) for value in values if value.marks}
 
     def summed(total: Total) -> str:
         window = f"{by_row} ROWS UNBOUNDED PRECEDING"

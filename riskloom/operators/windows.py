@@ -24,7 +24,6 @@ LOOKBACK = 30 * DAY
 Closed = Literal["right", "both"]
 
 _ONE = Value("_one", "1L")
-_FRACTION_UNITS = "1e12D"
 _OUTSIZED = "1e9D"
 # Outsized values are divided by this power of two while they are summed, which rules out overflow.
 _OUTSIZED_SCALE = f"{2.0**64}D"
@@ -83,32 +82,38 @@ def window_size(value: str, width: timedelta, closed: Closed = "right") -> Histo
     return _in_window(Value(f"_{value}_count", f"if(abs({quoted(value)}) < double('inf'), 1L, 0L)"), width, closed)
 
 
-def window_sum(value: str, width: timedelta, closed: Closed = "right") -> HistoryFeature:
-    """The sum of the values that `window_size` counts, exact to twelve decimals.
+def window_sum(value: str, width: timedelta, closed: Closed = "right", divisor: str = "1") -> HistoryFeature:
+    """The sum of the values that `window_size` counts, exact to twelve decimals, over the SQL `divisor`.
 
     Whole units and fractions are summed apart, both as whole numbers, so the order of summation does not
     matter and an expired value leaves no error behind. Outsized values have a sum of their own, which
     counts only while the window holds one of them.
     """
     number = f"double({quoted(value)})"
+    rest = f"({number} - rint({number}))"
+    # Money has few decimals. Reading just those keeps the binary error of a large amount out of its fraction.
+    fraction = f"if(rint({number} * 1e6D) / 1e6D = {number}, rint({rest} * 1e6D) * 1e6D, rint({rest} * 1e12D))"
     is_ordinary = f"abs({number}) < {_OUTSIZED}"
     is_outsized = f"abs({number}) >= {_OUTSIZED} AND abs({number}) < double('inf')"
     parts = {
         "whole": f"if({is_ordinary}, rint({number}), 0D)",
-        "fraction": f"if({is_ordinary}, rint(({number} - rint({number})) * {_FRACTION_UNITS}), 0D)",
+        "fraction": f"if({is_ordinary}, {fraction}, 0D)",
         "outsized": f"if({is_outsized}, {number} / {_OUTSIZED_SCALE}, 0D)",
         "outsized_count": f"if({is_outsized}, 1L, 0L)",
     }
     sums = [_in_window(Value(f"_{value}_{part}", sql), width, closed) for part, sql in parts.items()]
-    whole, fraction, outsized, outsized_count = (part.formula for part in sums)
-    formula = f"({whole} + {fraction} / {_FRACTION_UNITS} + if({outsized_count} > 0, {outsized} * {_OUTSIZED_SCALE}, 0D))"
-    return HistoryFeature(formula, tuple(total for part in sums for total in part.totals))
+    wholes, fractions, outsized, outsized_count = (part.formula for part in sums)
+    ordinary_part = f"({wholes} * 1e12D + {fractions}) / ({divisor} * 1e12D)"
+    outsized_part = f"if({outsized_count} > 0, {outsized} / {divisor} * {_OUTSIZED_SCALE}, 0D)"
+    totals = tuple(total for part in sums for total in part.totals)
+    return HistoryFeature(f"({ordinary_part} + {outsized_part})", totals)
 
 
 def window_mean(value: str, width: timedelta, closed: Closed = "right") -> HistoryFeature:
     """The mean of the values that `window_size` counts; 0 if there are none."""
-    summed, size = window_sum(value, width, closed), window_size(value, width, closed)
-    return HistoryFeature(f"{summed.formula} / greatest({size.formula}, 1)", summed.totals + size.totals)
+    size = window_size(value, width, closed)
+    mean = window_sum(value, width, closed, divisor=f"greatest({size.formula}, 1)")
+    return HistoryFeature(mean.formula, mean.totals + size.totals)
 
 
 def window_distinct(value: str, width: timedelta, closed: Closed = "both") -> HistoryFeature:

@@ -31,6 +31,8 @@ def behaviour_signals(payments: DataFrame, run_time: datetime) -> DataFrame:
     """The signals of each payment. Unknown ones stay null, where the zeros of cleaning would look unusual."""
     placed = payments.withColumn("_is_placed", F.expr("user_id IS NOT NULL AND event_time IS NOT NULL"))
     with_history = add_history(parse_event_time(placed, run_time), {**MEAN_AMOUNT, **VELOCITIES})
-    from_history = {"amount_over_user_avg": amount_ratio("amount", "avg_amount_30d"), "velocity_1h": F.col("velocity_1h")}
+    from_history = {
+        "amount_over_user_avg": amount_ratio("amount", "avg_amount_30d"), "velocity_1h": F.col("velocity_1h")
+    }
     known = {name: F.when(F.col("_is_placed"), value) for name, value in from_history.items()}
     return with_history.withColumns(known).select("seq", "user_id", *SIGNALS)

@@ -66,7 +66,8 @@ class AlertBook:
         """Score all stored payments and list their alerts."""
         scored = score_payments(self._cleaned(stored), self._model, self._threshold, _TIES)
         self.scores.replace(scored.select(*_SCORE_COLUMNS))
-        self.alerts.replace(self.scores.read().where(is_alert(self._threshold)).select("transaction_id").dropna().distinct())
+        flagged = self.scores.read().where(is_alert(self._threshold))
+        self.alerts.replace(flagged.select("transaction_id").dropna().distinct())
 
     def revise(self, stored: DataFrame, changes: Changes) -> DataFrame:
         """Rescore what the changes to `stored` affect, and return the ids 'raised' and 'withdrawn' by that."""
@@ -77,7 +78,8 @@ class AlertBook:
         )
         batch = self.alerts.next_batch()
         self.scores.write(batch, revised.select(*_SCORE_COLUMNS), removed)
-        self.change_log.write(batch, self._flips(self.scores.read(before=batch), self.scores.read_batch(batch), removed))
+        old_scores, new_scores = self.scores.read(before=batch), self.scores.read_batch(batch)
+        self.change_log.write(batch, self._flips(old_scores, new_scores, removed))
         flips = self.change_log.read_batch(batch)
         is_raised = F.col("alert_change") == "raised"
         self.alerts.write(batch, flips.where(is_raised).select("transaction_id"), flips.where(~is_raised))
@@ -97,6 +99,7 @@ class AlertBook:
         highest = stack(carried_over, new_rows).groupBy("transaction_id").agg(
             F.max("old_score").alias("old_score"), F.max("new_score").alias("new_score")
         )
-        was_on, is_on = (F.coalesce(F.col(name) >= self._threshold, F.lit(False)) for name in ("old_score", "new_score"))
+        was_on = (F.col("old_score") >= self._threshold).eqNullSafe(True)
+        is_on = (F.col("new_score") >= self._threshold).eqNullSafe(True)
         change = F.when(is_on, "raised").otherwise("withdrawn").alias("alert_change")
         return highest.where(was_on != is_on).select("transaction_id", change, "old_score", "new_score")

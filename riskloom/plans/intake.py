@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import amount_sum
-from riskloom.operators.cleaning import judge_cells, typed_columns
+from riskloom.operators.cleaning import classify_cells, typed_columns
 from riskloom.operators.quality import cell_status_counts
 from riskloom.sources.csv_files import POSITION
 from riskloom.sources.sinks import write_by_day, write_table
@@ -28,12 +28,14 @@ def consolidate(spark: SparkSession, input_path: str, output: str, run_time: dat
 def daily_intake(consolidated: DataFrame) -> DataFrame:
     """Rows, distinct users and money per day and source format, to reconcile a consolidated table with its sources."""
     return consolidated.groupBy("event_date", "source_format").agg(
-        F.count("*").alias("row_count"), F.count_distinct("user_id").alias("unique_users"), amount_sum().alias("amount_sum")
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("unique_users"),
+        amount_sum().alias("amount_sum"),
     )
 
 
 def audit_coercion(cells: DataFrame, side_table: str) -> DataFrame:
     """Count per column what typing would replace or lose, and keep the unreadable cells in `side_table`."""
-    judged = judge_cells(cells)
-    write_table(judged.where("status = 'unreadable'").drop("status"), side_table)
-    return cell_status_counts(judged, typed_columns())
+    classified = classify_cells(cells)
+    write_table(classified.where("status = 'unreadable'").drop("status"), side_table)
+    return cell_status_counts(classified, typed_columns())

@@ -37,7 +37,7 @@ SECTION_KEYS = {
     "correlation_matrix": ("column_a", "column_b"),
     "feature_correlations": ("column_a", "column_b"),
 }
-# These judge the state of an input, which says little about alerts: they have been cleaned.
+# These describe the state of an input, which says little about alerts: they have been cleaned.
 _INPUT_CHECKS = ("summary", "column_profile", "describe_numeric")
 
 Builders = dict[str, Callable[[], DataFrame]]
@@ -64,9 +64,7 @@ def section_builders(payments: DataFrame) -> Builders:
         return [name for name in names if name in payments.columns]
 
     builders = {
-        "summary": lambda: payments.agg(
-            F.count("*").alias("total_records"), fraud_share().alias("fraud_rate"), columns_with_missing_values(payments)
-        ),
+        "summary": lambda: _summary(payments),
         "column_profile": lambda: column_profile(payments),
         "describe_numeric": lambda: describe(payments, numeric_columns(payments)),
         "class_balance": lambda: class_balance(payments),
@@ -89,7 +87,8 @@ def stack_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
         keys = SECTION_KEYS[name]
         item = f"concat_ws('|', {', '.join(f'string({key})' for key in keys)})" if keys else "'all'"
         numbers = ", ".join(f"'{statistic}', double({statistic})" for statistic in numeric_columns(table, keys))
-        return table.selectExpr(f"'{name}' AS section", f"{item} AS item", f"explode(map({numbers})) AS (statistic, stat_value)")
+        each_number = f"explode(map({numbers})) AS (statistic, stat_value)"
+        return table.selectExpr(f"'{name}' AS section", f"{item} AS item", each_number)
 
     return stack(*[cells(name, table) for name, table in sections.items()])
 
@@ -124,3 +123,9 @@ def profile_alert_files(spark: SparkSession, path: str, reports: str) -> Profile
     """Profile exported alerts. Their derived columns are taken as written: alerts alone lack the history."""
     alerts = stage(clean_for_profiling(read_alerts(spark, path)))
     return write_profile(alerts, preview(alerts, order=["event_time", "transaction_id"]), reports, _INPUT_CHECKS)
+
+
+def _summary(payments: DataFrame) -> DataFrame:
+    return payments.agg(
+        F.count("*").alias("total_records"), fraud_share().alias("fraud_rate"), columns_with_missing_values(payments)
+    )

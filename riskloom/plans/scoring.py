@@ -36,7 +36,9 @@ class ScoringRun(NamedTuple):
     report: dict[str, DataFrame]
 
 
-def alert_pipeline(payments: DataFrame, model: Model, run_time: datetime, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def alert_pipeline(
+    payments: DataFrame, model: Model, run_time: datetime, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """Clean raw payments, derive their features, score them and flag the alerts. Every row comes back once."""
     return score_payments(clean_payments(payments, run_time), model, threshold)
 

@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.queries import corrections, entities, estimates, evaluation, features, intake, learning, profiling, scoring
+from riskloom.queries import (
+    corrections,
+    entities,
+    estimates,
+    evaluation,
+    features,
+    intake,
+    learning,
+    profiling,
+    scoring,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

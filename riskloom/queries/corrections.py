@@ -24,7 +24,8 @@ def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored payment's label before and after late verdicts are merged, and the verdict that decided it."""
     store = _new_store(spark, data_dir)
     store.merge_verdicts(read_table(spark, data_dir, "label_updates"))
-    return store.read().select("seq", "transaction_id", "previous_label", "is_fraud", "fraud_type", "update_id", "decided_at")
+    verdict = ("is_fraud", "fraud_type", "update_id", "decided_at")
+    return store.read().select("seq", "transaction_id", "previous_label", *verdict)
 
 
 def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,11 @@ def _highest_scores(source: str) -> str:
 
 
 RESCORE_AFTER_UPDATES = f"""
-    SELECT raw_id AS transaction_id, if(n.score >= 85e-2, 'raised', 'withdrawn') AS alert_change,
+    SELECT raw_id AS transaction_id, if(n.score >= 0.85, 'raised', 'withdrawn') AS alert_change,
            o.score AS old_score, n.score AS new_score
     FROM ({_highest_scores("SELECT *, 'kept' AS origin FROM payments")}) o
     FULL JOIN ({_highest_scores(MERGE_PAYMENT_UPDATES)}) n USING (raw_id)
-    WHERE coalesce(o.score >= 85e-2, false) != coalesce(n.score >= 85e-2, false)"""
+    WHERE coalesce(o.score >= 0.85, false) != coalesce(n.score >= 0.85, false)"""
 
 _CURRENT_LABELS = f"""
     SELECT s.seq, s.model_score, if(m.update_id IS NULL, s.is_fraud, m.is_fraud) AS is_fraud

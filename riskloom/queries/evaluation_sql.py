@@ -11,8 +11,10 @@ LABEL_BREAKDOWN = """
     count(*) FILTER (is_fraud IN (0, 1)) AS labelled, count(*) FILTER (is_fraud = 1) AS frauds,
     avg(is_fraud) FILTER (is_fraud IN (0, 1)) AS fraud_rate"""
 CONFUSION = """
-    count(*) FILTER (model_score < 85e-2 AND is_fraud = 0) AS tn, count(*) FILTER (model_score >= 85e-2 AND is_fraud = 0) AS fp,
-    count(*) FILTER (model_score < 85e-2 AND is_fraud = 1) AS fn, count(*) FILTER (model_score >= 85e-2 AND is_fraud = 1) AS tp"""
+    count(*) FILTER (model_score < 0.85 AND is_fraud = 0) AS tn,
+    count(*) FILTER (model_score >= 0.85 AND is_fraud = 0) AS fp,
+    count(*) FILTER (model_score < 0.85 AND is_fraud = 1) AS fn,
+    count(*) FILTER (model_score >= 0.85 AND is_fraud = 1) AS tp"""
 RATES = "tp / nullif(tp + fp, 0) AS alert_precision, tp / nullif(tp + fn, 0) AS alert_recall"
 
 
@@ -25,40 +27,47 @@ def measured(source: str, by: str = "") -> str:
     return f"""
         SELECT {by and by + ","} count(*) AS row_count, count(*) FILTER (is_fraud = 1) AS frauds, {CONFUSION},
                tp + fp AS alerts, {RATES},
-               (sum(mid_rank * is_fraud) - frauds * (frauds + 1) / 2) / nullif(frauds * (row_count - frauds), 0) AS roc_auc,
-               if(frauds < row_count, avg((precision_here + precision_above) / 2) FILTER (is_fraud = 1), NULL) AS pr_auc,
+               (sum(mid_rank * is_fraud) - frauds * (frauds + 1) / 2) / nullif(frauds * (row_count - frauds), 0)
+                   AS roc_auc,
+               if(frauds < row_count, avg((precision_here + precision_above) / 2) FILTER (is_fraud = 1), NULL)
+                   AS pr_auc,
                avg(is_fraud) FILTER (in_top) AS precision_at_1pct, min(model_score) FILTER (in_top) AS top_k_threshold
         FROM (
             SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
-                   avg(is_fraud) OVER ({group} ORDER BY model_score DESC) AS precision_here,
-                   coalesce(avg(is_fraud) OVER ({group} ORDER BY model_score DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 1)
-                       AS precision_above,
-                   row_number() OVER ({group} ORDER BY model_score DESC, seq) <= greatest(1, count(*) OVER ({group}) // 100)
-                       AS in_top
+                   avg(is_fraud) OVER falling AS precision_here,
+                   coalesce(avg(is_fraud) OVER (falling RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 1) AS precision_above,
+                   row_number() OVER ranked <= greatest(1, count(*) OVER ({group}) // 100) AS in_top
             FROM ({source})
             WHERE is_fraud IN (0, 1)
-            WINDOW rising AS ({group} ORDER BY model_score)
+            WINDOW rising AS ({group} ORDER BY model_score),
+                   falling AS ({group} ORDER BY model_score DESC),
+                   ranked AS ({group} ORDER BY model_score DESC, seq)
         ) {by and "GROUP BY " + by}"""
 
 
 def by_segment(source: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS dimension, {name} AS segment, * FROM ({source})" for name in TEXT_INPUTS)
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS dimension, {name} AS segment, * FROM ({source})" for name in TEXT_INPUTS
+    )
 
 
 _SCORED_PAYMENTS = f"SELECT p.*, s.model_score FROM payments p LEFT JOIN ({LOGGED}) s USING (seq)"
-_RANKED = f"SELECT *, row_number() OVER (ORDER BY model_score DESC, seq) AS place, count(*) OVER () AS n FROM ({LABELLED})"
+_RANKED = f"""
+    SELECT *, row_number() OVER (ORDER BY model_score DESC, seq) AS place, count(*) OVER () AS n FROM ({LABELLED})"""
 _CURVE = f"""
     SELECT DISTINCT dense_rank() OVER falling AS point_no, model_score AS threshold,
            count(*) FILTER (is_fraud = 1) OVER falling AS tp, count(*) FILTER (is_fraud = 0) OVER falling AS fp,
-           nullif(count(*) FILTER (is_fraud = 1) OVER (), 0) AS frauds, nullif(count(*) FILTER (is_fraud = 0) OVER (), 0) AS others
+           nullif(count(*) FILTER (is_fraud = 1) OVER (), 0) AS frauds,
+           nullif(count(*) FILTER (is_fraud = 0) OVER (), 0) AS others
     FROM ({LABELLED})
     WINDOW falling AS (ORDER BY model_score DESC)"""
 
-EXPORT_LOGGED_ALERTS = f"SELECT *, 1 AS selected_flag FROM ({_SCORED_PAYMENTS}) WHERE model_score >= 85e-2"
+EXPORT_LOGGED_ALERTS = f"SELECT *, 1 AS selected_flag FROM ({_SCORED_PAYMENTS}) WHERE model_score >= 0.85"
 
 ALERT_CASES = f"""
     WITH gaps AS (
-        SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 1 HOUR AS opens
+        SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 1 HOUR
+            AS opens
         FROM ({EXPORT_LOGGED_ALERTS})
         WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     )
@@ -68,8 +77,8 @@ ALERT_CASES = f"""
     GROUP BY user_id, case_no"""
 
 RISK_TIERS = f"""
-    SELECT CASE WHEN model_score IS NULL THEN 'unscored' WHEN model_score >= 85e-2 THEN 'high'
-                WHEN model_score >= 5e-1 THEN 'medium' ELSE 'low' END AS tier,
+    SELECT CASE WHEN model_score IS NULL THEN 'unscored' WHEN model_score >= 0.85 THEN 'high'
+                WHEN model_score >= 0.5 THEN 'medium' ELSE 'low' END AS tier,
            count(*) AS row_count, {AMOUNT_SUM} AS amount_sum, {LABEL_BREAKDOWN}
     FROM ({_SCORED_PAYMENTS})
     GROUP BY tier"""
@@ -104,7 +113,8 @@ PR_CURVE = f"""
 
 RANKING_AREAS = f"SELECT row_count, frauds, roc_auc, pr_auc FROM ({measured(LOGGED)})"
 
-CONFUSION_AT_THRESHOLD = f"SELECT count(*) FILTER (model_score >= 85e-2) AS alerts, {CONFUSION}, {RATES} FROM ({LOGGED})"
+CONFUSION_AT_THRESHOLD = f"""
+    SELECT count(*) FILTER (model_score >= 0.85) AS alerts, {CONFUSION}, {RATES} FROM ({LOGGED})"""
 
 _SWEPT_COUNTS = f"""
     WITH labelled AS ({LABELLED})
@@ -124,7 +134,8 @@ THRESHOLD_FOR_PRECISION = f"""
 SCORE_DECILES = f"""
     SELECT *, sum(frauds) OVER (ORDER BY decile) / nullif(sum(frauds) OVER (), 0) AS captured
     FROM (
-        SELECT (10 * (place - 1) // n + 1)::INT AS decile, count(*) AS row_count, count(*) FILTER (is_fraud = 1) AS frauds,
+        SELECT (10 * (place - 1) // n + 1)::INT AS decile, count(*) AS row_count,
+               count(*) FILTER (is_fraud = 1) AS frauds,
                min(model_score) AS min_score, avg(model_score) AS mean_score, avg(is_fraud) AS fraud_rate
         FROM ({_RANKED})
         GROUP BY decile
@@ -146,7 +157,7 @@ CHAMPION_CHALLENGER = f"""
         UNION ALL SELECT 'challenger', seq, is_fraud, challenger_score, model_score FROM paired
     ), alone AS (
         SELECT scorer, count(*) AS sole_alerts, count(*) FILTER (is_fraud = 1) AS sole_caught
-        FROM sides WHERE model_score >= 85e-2 AND rival < 85e-2 GROUP BY scorer
+        FROM sides WHERE model_score >= 0.85 AND rival < 0.85 GROUP BY scorer
     )
     SELECT scorer, coalesce(row_count, 0) AS row_count, coalesce(alerts, 0) AS alerts, coalesce(tp, 0) AS caught,
            coalesce(sole_alerts, 0) AS sole_alerts, coalesce(sole_caught, 0) AS sole_caught, roc_auc, pr_auc
@@ -155,26 +166,28 @@ CHAMPION_CHALLENGER = f"""
 
 SCORE_DRIFT = f"""
     WITH binned AS (
-        SELECT date_trunc('week', scored_at)::DATE AS week_start, model_score >= 85e-2 AS flagged,
+        SELECT date_trunc('week', scored_at)::DATE AS week_start, model_score >= 0.85 AS flagged,
                date_trunc('month', scored_at) = min(date_trunc('month', scored_at)) OVER () AS in_baseline,
-               {" + ".join(f"(model_score >= {cut}e-1)::INT" for cut in range(1, 10))} AS own_bin
+               {" + ".join(f"(model_score >= 0.{cut})::INT" for cut in range(1, 10))} AS own_bin
         FROM ({LOGGED})
     ), tried AS (SELECT *, unnest(range(10)) AS bin FROM binned), weekly AS (
         SELECT week_start, bin, count(*) AS row_count, avg(flagged::INT) AS alert_rate,
-               (count(*) FILTER (own_bin = bin) + 5e-1) / (count(*) + 5) AS p
+               (count(*) FILTER (own_bin = bin) + 0.5) / (count(*) + 5) AS p
         FROM tried GROUP BY week_start, bin
     ), baseline AS (
-        SELECT bin, (count(*) FILTER (own_bin = bin) + 5e-1) / (count(*) + 5) AS q FROM tried WHERE in_baseline GROUP BY bin
+        SELECT bin, (count(*) FILTER (own_bin = bin) + 0.5) / (count(*) + 5) AS q FROM tried WHERE in_baseline
+        GROUP BY bin
     )
     SELECT week_start, max(row_count) AS row_count, max(alert_rate) AS alert_rate, sum((p - q) * ln(p / q)) AS psi
     FROM weekly JOIN baseline USING (bin)
     GROUP BY week_start"""
 
 RECALL_BY_FRAUD_TYPE = f"""
-    SELECT fraud_type, count(*) AS frauds, count(model_score) AS scored, count(*) FILTER (model_score >= 85e-2) AS caught,
+    SELECT fraud_type, count(*) AS frauds, count(model_score) AS scored,
+           count(*) FILTER (model_score >= 0.85) AS caught,
            caught / nullif(scored, 0) AS alert_recall,
-           coalesce({AMOUNT_SUM} FILTER (model_score >= 85e-2), 0) AS caught_amount,
-           coalesce({AMOUNT_SUM} FILTER (model_score IS NULL OR model_score < 85e-2), 0) AS missed_amount
+           coalesce({AMOUNT_SUM} FILTER (model_score >= 0.85), 0) AS caught_amount,
+           coalesce({AMOUNT_SUM} FILTER (model_score IS NULL OR model_score < 0.85), 0) AS missed_amount
     FROM ({_SCORED_PAYMENTS})
     WHERE is_fraud = 1
     GROUP BY fraud_type"""

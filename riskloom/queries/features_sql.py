@@ -26,7 +26,8 @@ def featured(source: str, ties: str = "seq") -> str:
         WITH history AS (
             SELECT *, hour(event_time)::INT AS hour, (isodow(event_time) - 1)::INT AS dayofweek,
                    (isodow(event_time) > 5)::INT AS is_weekend,
-                   if(user_id IS NULL, NULL, row_number() OVER (PARTITION BY user_id ORDER BY event_time, {ties})) AS tx_count_1d,
+                   if(user_id IS NULL, NULL, row_number() OVER (PARTITION BY user_id ORDER BY event_time, {ties}))
+                       AS tx_count_1d,
                    if(user_id IS NULL, 0, (coalesce(fsum(amount) OVER earlier, 0) + fsum(amount) OVER tied)
                                           / (count(*) OVER earlier + count(*) OVER tied)) AS avg_amount_30d,
                    if(user_id IS NULL, 0, count(DISTINCT device_id) OVER closed_month) AS unique_devices_30d,
@@ -43,7 +44,7 @@ def featured(source: str, ties: str = "seq") -> str:
                    if(amount_over_user_avg > 5, 1, 0) AS is_amount_5x_user_avg,
                    if(amount > -1, ln(1 + amount), NULL) AS log_amount,
                    (typing_speed NOT BETWEEN 2 AND 4)::INT + (typing_speed NOT BETWEEN 1 AND 6)::INT AS typing_points,
-                   (nav_speed NOT BETWEEN 3e-1 AND 6e-1)::INT + (nav_speed NOT BETWEEN 1e-1 AND 1)::INT AS nav_points,
+                   (nav_speed NOT BETWEEN 0.3 AND 0.6)::INT + (nav_speed NOT BETWEEN 0.1 AND 1)::INT AS nav_points,
                    (geo_distance_km > 50)::INT + (geo_distance_km > 1000)::INT AS geo_points,
                    coalesce((amount_over_user_avg > 1)::INT + (amount_over_user_avg > 2)::INT, 0) AS amount_points,
                    (velocity_1h > 2)::INT + (velocity_1h > 5)::INT AS velocity_1h_points,
@@ -61,7 +62,8 @@ CALENDAR_FEATURES = f"SELECT seq, hour, dayofweek, is_weekend FROM ({FEATURED_PA
 RUNNING_COUNTS = f"SELECT seq, user_id, tx_count_1d, tx_count_7d FROM ({FEATURED_PAYMENTS})"
 
 AMOUNT_ANOMALY = f"""
-    SELECT seq, amount, avg_amount_30d, amount_over_user_avg, amount_over_user_avg_log1p, is_amount_5x_user_avg, log_amount
+    SELECT seq, amount, avg_amount_30d, amount_over_user_avg, amount_over_user_avg_log1p, is_amount_5x_user_avg,
+           log_amount
     FROM ({FEATURED_PAYMENTS})"""
 
 ROLLING_DEVICE_COUNTS = f"SELECT seq, user_id, unique_devices_30d FROM ({FEATURED_PAYMENTS})"

@@ -49,7 +49,8 @@ def attach_login_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment once, with the number and the mean of the login signals of its user and instant."""
     signals = read_table(spark, data_dir, "login_signals")
     (sharing,) = repeated_keys(signals, _USER_AND_TIME).agg(total("group_size")).first()
-    log.log(logging.WARNING if sharing else logging.INFO, "%d signal rows share their user and time with another", sharing)
+    level = logging.WARNING if sharing else logging.INFO
+    log.log(level, "%d signal rows share their user and time with another", sharing)
     payments = raw_payments(spark, data_dir).select("seq", *_USER_AND_TIME)
     return attach_features(payments, signals, _USER_AND_TIME, count_as="signal_rows")
 

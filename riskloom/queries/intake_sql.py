@@ -40,9 +40,10 @@ def _time(name: str) -> str:
     pattern = rf" *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{_CLOCK}:[0-5][0-9](\.[0-9]{{1,6}})?(Z|[+-]{_CLOCK})?)? *"
     text = f"trim({name}, ' ')"
     offset = f"regexp_extract({text}, '[+-]{_CLOCK}$')"
-    minutes = f"coalesce(if({offset}[1] = '-', -1, 1) * (try_cast({offset}[2:3] AS INT) * 60 + try_cast({offset}[5:6] AS INT)), 0)"
+    minutes = f"try_cast({offset}[2:3] AS INT) * 60 + try_cast({offset}[5:6] AS INT)"
+    shift = f"to_minutes(if({offset}[1] = '-', -1, 1) * coalesce({minutes}, 0))"
     local = f"try_cast(regexp_replace({text}, '(Z|[+-]{_CLOCK})$', '') AS TIMESTAMP)"
-    return f"if(regexp_full_match({name}, '{pattern}') AND {text}[1:4] != '0000', {local} - to_minutes({minutes}), NULL)"
+    return f"if(regexp_full_match({name}, '{pattern}') AND {text}[1:4] != '0000', {local} - {shift}, NULL)"
 
 
 _TYPED = {

@@ -52,18 +52,23 @@ def _class_balance(table: str) -> str:
 
 
 def _hourly_volume(table: str) -> str:
-    return f"SELECT hour(event_time)::INT AS hour, count(*) AS row_count FROM {table} WHERE event_time IS NOT NULL GROUP BY 1"
+    return f"""
+        SELECT hour(event_time)::INT AS hour, count(*) AS row_count
+        FROM {table} WHERE event_time IS NOT NULL GROUP BY 1"""
 
 
 def _histogram(values: str, bins: int) -> str:
     return f"""
         WITH ranged AS (
-            SELECT x, least_x - if(least_x = greatest_x, 5e-1, 0) AS lo, greatest_x + if(least_x = greatest_x, 5e-1, 0) AS hi
+            SELECT x, least_x - if(least_x = greatest_x, 0.5, 0) AS lo,
+                   greatest_x + if(least_x = greatest_x, 0.5, 0) AS hi
             FROM (SELECT x, min(x) OVER () AS least_x, max(x) OVER () AS greatest_x FROM {values})
         ), counts AS (
-            SELECT least({bins - 1}, floor({bins} * (x - lo) / (hi - lo)))::INT AS bin_no, count(*) AS n FROM ranged GROUP BY 1
+            SELECT least({bins - 1}, floor({bins} * (x - lo) / (hi - lo)))::INT AS bin_no, count(*) AS n FROM ranged
+            GROUP BY 1
         )
-        SELECT bin_no, lo + bin_no * (hi - lo) / {bins} AS lower_edge, lo + (bin_no + 1) * (hi - lo) / {bins} AS upper_edge,
+        SELECT bin_no, lo + bin_no * (hi - lo) / {bins} AS lower_edge,
+               lo + (bin_no + 1) * (hi - lo) / {bins} AS upper_edge,
                coalesce(n, 0) AS row_count
         FROM (SELECT lo, hi, unnest(range({bins}))::INT AS bin_no FROM (SELECT DISTINCT lo, hi FROM ranged))
         LEFT JOIN counts USING (bin_no)"""
@@ -71,7 +76,9 @@ def _histogram(values: str, bins: int) -> str:
 
 def _log_histogram(table: str) -> str:
     logarithms = f"(SELECT log10(amount) AS x FROM {table} WHERE isfinite(amount) AND amount > 0)"
-    return f"SELECT * REPLACE (10 ** lower_edge AS lower_edge, 10 ** upper_edge AS upper_edge) FROM ({_histogram(logarithms, 50)})"
+    return f"""
+        SELECT * REPLACE (10 ** lower_edge AS lower_edge, 10 ** upper_edge AS upper_edge)
+        FROM ({_histogram(logarithms, 50)})"""
 
 
 def _velocity_histograms(table: str) -> str:
@@ -103,7 +110,8 @@ def _correlations(table: str, names: Sequence[str]) -> str:
             SELECT column_a, unnest({list(names)}) AS column_b, a, unnest(numbers) AS b
             FROM (SELECT unnest({list(names)}) AS column_a, unnest({numbers}) AS a, {numbers} AS numbers FROM {table})
         ), found AS (
-            SELECT column_a, column_b, count(*) AS n, if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation
+            SELECT column_a, column_b, count(*) AS n,
+                   if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation
             FROM pairs WHERE isfinite(a) AND isfinite(b) GROUP BY column_a, column_b
         )
         SELECT column_a, column_b, coalesce(n, 0) AS pair_count, correlation
@@ -112,7 +120,8 @@ def _correlations(table: str, names: Sequence[str]) -> str:
 
 
 def _input_correlations(table: str) -> str:
-    calendar = "hour(event_time) AS hour, isodow(event_time) - 1 AS dayofweek, if(isodow(event_time) > 5, 1, 0) AS is_weekend"
+    calendar = """
+        hour(event_time) AS hour, isodow(event_time) - 1 AS dayofweek, if(isodow(event_time) > 5, 1, 0) AS is_weekend"""
     return _correlations(f"(SELECT *, {calendar} FROM {table})", (*MEASURES, "is_fraud", *_CALENDAR))
 
 
@@ -140,7 +149,7 @@ def _chart_sections(table: str) -> dict[str, str]:
 def input_profile(source: str) -> str:
     """Every number of the profile of the typed payments in `source`."""
     sections = {
-        "summary": "SELECT count(*) AS total_records, avg(is_fraud) FILTER (is_fraud IN (0, 1)) AS fraud_rate FROM profiled",
+        "summary": f"SELECT total_records, fraud_rate FROM (SELECT {quality(['amount'])} FROM profiled)",
         "column_profile": f"SELECT * EXCLUDE (data_type) FROM ({_column_profile('profiled')})",
         "describe_numeric": _describe("profiled"),
         **_chart_sections("profiled"),
@@ -152,7 +161,8 @@ def input_profile(source: str) -> str:
 _PROFILED = f"({with_filled_amount('FROM payments')})"
 _WITH_FEATURES = f"WITH features AS MATERIALIZED ({FEATURED_PAYMENTS})"
 
-TABLE_SHAPE = "SELECT count(*) AS total_records, (SELECT count(*) FROM (DESCRIBE payments))::INT AS total_columns FROM payments"
+TABLE_SHAPE = """
+    SELECT count(*) AS total_records, (SELECT count(*) FROM (DESCRIBE payments))::INT AS total_columns FROM payments"""
 
 FIRST_PAYMENTS = "SELECT * FROM payments ORDER BY seq LIMIT 5"
 
@@ -167,18 +177,21 @@ MISSING_BY_COLUMN = f"SELECT column_name, missing FROM ({COLUMN_PROFILE}) WHERE
 DAILY_QUALITY_MONITOR = """
     SELECT event_time::DATE AS event_date, count(*) AS row_count,
            row_count - count(user_id) AS missing_user_id, row_count - count(device_id) AS missing_device_id,
-           row_count - count(*) FILTER (isfinite(amount)) AS missing_amount, row_count - count(country) AS missing_country,
+           row_count - count(*) FILTER (isfinite(amount)) AS missing_amount,
+           row_count - count(country) AS missing_country,
            row_count - count(*) FILTER (isfinite(typing_speed)) AS missing_typing_speed,
            row_count - count(*) FILTER (isfinite(nav_speed)) AS missing_nav_speed,
            row_count - count(*) FILTER (isfinite(geo_distance_km)) AS missing_geo_distance_km,
-           row_count - count(is_fraud) AS missing_is_fraud, count(transaction_id) FILTER (seq > first_seq) AS repeated_ids
+           row_count - count(is_fraud) AS missing_is_fraud,
+           count(transaction_id) FILTER (seq > first_seq) AS repeated_ids
     FROM (SELECT *, min(seq) OVER (PARTITION BY transaction_id) AS first_seq FROM payments)
     GROUP BY event_date"""
 
 DESCRIBE_NUMERIC = _describe(_PROFILED)
 
 FEATURE_RANGES = _WITH_FEATURES + _each(
-    f"SELECT '<name>' AS column_name, min(x) AS min_value, max(x) AS max_value, favg(x) AS mean_value FROM {_finite_values('features')}",
+    f"""SELECT '<name>' AS column_name, min(x) AS min_value, max(x) AS max_value, favg(x) AS mean_value
+        FROM {_finite_values("features")}""",
     (*MEASURES, RULE_SCORE),
 )
 
@@ -187,7 +200,8 @@ CLASS_BALANCE = _class_balance("payments")
 HOURLY_VOLUME = _hourly_volume("payments")
 
 FRAUD_BY_WEEKDAY_HOUR = f"""
-    SELECT (isodow(event_time) - 1)::INT AS dayofweek, hour(event_time)::INT AS hour, (isodow(event_time) > 5)::INT AS is_weekend,
+    SELECT (isodow(event_time) - 1)::INT AS dayofweek, hour(event_time)::INT AS hour,
+           (isodow(event_time) > 5)::INT AS is_weekend,
            count(*) AS row_count, {LABEL_BREAKDOWN}
     FROM payments WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
 
@@ -207,7 +221,8 @@ CORRELATION_MATRIX = _input_correlations(_PROFILED)
 
 FEATURE_CORRELATIONS = _correlations(f"({FEATURED_PAYMENTS})", _FEATURES)
 
-FEATURE_SEPARATION = f"WITH inputs AS MATERIALIZED (SELECT seq, is_fraud, {MODEL_INPUTS} FROM ({FEATURED_PAYMENTS}))" + _each(
+_WITH_INPUTS = f"WITH inputs AS MATERIALIZED (SELECT seq, is_fraud, {MODEL_INPUTS} FROM ({FEATURED_PAYMENTS}))"
+FEATURE_SEPARATION = _WITH_INPUTS + _each(
     f"""SELECT '<name>' AS feature, favg(<name>) FILTER (is_fraud = 1) AS fraud_mean,
                favg(<name>) FILTER (is_fraud = 0) AS other_mean,
                (SELECT roc_auc FROM ({measured("SELECT seq, is_fraud, <name> AS model_score FROM inputs")})) AS roc_auc
@@ -216,7 +231,8 @@ FEATURE_SEPARATION = f"WITH inputs AS MATERIALIZED (SELECT seq, is_fraud, {MODEL
 )
 
 _RULE_LEVELS = _each(
-    f"SELECT '<name>' AS rule_name, <name> AS points, count(*) AS row_count, {LABEL_BREAKDOWN} FROM features GROUP BY 2",
+    f"""SELECT '<name>' AS rule_name, <name> AS points, count(*) AS row_count, {LABEL_BREAKDOWN}
+        FROM features GROUP BY points""",
     (*POINT_COLUMNS, RULE_SCORE),
 )
 RULE_HIT_RATES = f"""

@@ -68,7 +68,8 @@ def backfill_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """December 2023, rescored with its full history into a table that is stored by day."""
     payments, model = raw_payments(spark, data_dir), stored_model(spark, data_dir)
     days = date(2023, 12, 1), date(2023, 12, 31)
-    return backfill_days(payments, model, scratch_path(spark, "scored-by-day"), *days, RUN_TIME).select(*SCORED_TABLE_VIEW)
+    stored = backfill_days(payments, model, scratch_path(spark, "scored-by-day"), *days, RUN_TIME)
+    return stored.select(*SCORED_TABLE_VIEW)
 
 
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from riskloom.queries.intake_sql import finite_or_zero
 from riskloom.queries.scoring import SCORED_TABLE_VIEW
 from riskloom.schema import DERIVED_COLUMNS, MODEL_INPUTS, NUMERIC_INPUTS, PAYMENT_COLUMNS, TEXT_INPUTS
 
-_NUMBER_ASKED = "CASE n.feature " + " ".join(f"WHEN '{name}' THEN {finite_or_zero(name)}" for name in NUMERIC_INPUTS) + " END"
-_TEXT_ASKED = "CASE n.feature " + " ".join(f"WHEN '{name}' THEN {name}" for name in TEXT_INPUTS) + " END"
+_NUMBER_CASES = " ".join(f"WHEN '{name}' THEN {finite_or_zero(name)} < n.threshold" for name in NUMERIC_INPUTS)
+_TEXT_CASES = " ".join(f"WHEN '{name}' THEN {name} = n.category" for name in TEXT_INPUTS)
 _ALL_COLUMNS = [*PAYMENT_COLUMNS, *DERIVED_COLUMNS]
 
 
@@ -22,14 +22,16 @@ def _walked(source: str) -> str:
             FROM inputs
             UNION ALL
             SELECT row_key, tree_id,
-                   if({_NUMBER_ASKED} < n.threshold OR {_TEXT_ASKED} = n.category, n.yes_child, n.no_child), node::INT
+                   if(CASE n.feature {_NUMBER_CASES} {_TEXT_CASES} END, n.yes_child, n.no_child), node::INT
             FROM steps JOIN tree_nodes n USING (tree_id, node) JOIN inputs USING (row_key)
             WHERE n.feature IS NOT NULL
         ), leaves AS (
             SELECT row_key, tree_id, leaf_value FROM steps JOIN tree_nodes USING (tree_id, node) WHERE feature IS NULL
         ), scored AS (
-            SELECT inputs.*, 1 / (1 + exp(-coalesce(margin, 0))) AS model_score, (model_score >= 85e-2)::INT AS selected_flag
-            FROM inputs LEFT JOIN (SELECT row_key, fsum(leaf_value) AS margin FROM leaves GROUP BY row_key) USING (row_key)
+            SELECT inputs.*, 1 / (1 + exp(-coalesce(margin, 0))) AS model_score,
+                   (model_score >= 0.85)::INT AS selected_flag
+            FROM inputs
+            LEFT JOIN (SELECT row_key, fsum(leaf_value) AS margin FROM leaves GROUP BY row_key) USING (row_key)
         )"""
 
 
@@ -39,7 +41,8 @@ def scored(source: str) -> str:
 
 SCORED_PAYMENTS = f"SELECT {', '.join(_ALL_COLUMNS)} FROM ({scored(FEATURED_PAYMENTS)})"
 
-SCORED_TABLE = f"SELECT {', '.join(SCORED_TABLE_VIEW)} FROM (SELECT *, event_time::DATE AS event_date FROM ({SCORED_PAYMENTS}))"
+SCORED_TABLE = f"""
+    SELECT {", ".join(SCORED_TABLE_VIEW)} FROM (SELECT *, event_time::DATE AS event_date FROM ({SCORED_PAYMENTS}))"""
 
 STORED_MODEL_SCORES = f"SELECT seq, model_score, selected_flag FROM ({SCORED_PAYMENTS})"
 
@@ -52,7 +55,8 @@ TOP_ALERTS = f"""
     QUALIFY alert_rank <= 5"""
 
 ALERT_SUMMARY = f"""
-    SELECT count(*) AS alerts, avg(is_fraud) FILTER (is_fraud IN (0, 1)) AS alert_fraud_rate FROM ({SCORE_AND_ALERT_JOB})"""
+    SELECT count(*) AS alerts, avg(is_fraud) FILTER (is_fraud IN (0, 1)) AS alert_fraud_rate
+    FROM ({SCORE_AND_ALERT_JOB})"""
 
 BACKFILL_SCORES_JOB = f"{SCORED_TABLE} WHERE event_date BETWEEN DATE '2023-12-01' AND DATE '2023-12-31'"
 
@@ -76,8 +80,9 @@ SCORING_RUN_REPORT = f"""
 
 ALERT_EXPLANATIONS = f"""
     {_walked(FEATURED_PAYMENTS)},
-    means AS (SELECT tree_id, node, avg(leaf_value) AS mean FROM steps JOIN leaves USING (row_key, tree_id) GROUP BY ALL),
-    credits AS (
+    means AS (
+        SELECT tree_id, node, avg(leaf_value) AS mean FROM steps JOIN leaves USING (row_key, tree_id) GROUP BY ALL
+    ), credits AS (
         SELECT s.row_key, n.feature, fsum(child.mean - own.mean) AS contribution
         FROM steps s
         JOIN means child ON (child.tree_id, child.node) = (s.tree_id, s.node)
@@ -85,6 +90,7 @@ ALERT_EXPLANATIONS = f"""
         JOIN tree_nodes n ON n.tree_id = s.tree_id AND n.node = s.parent
         GROUP BY ALL
     )
-    SELECT seq, feature, coalesce(contribution, 0) AS contribution, (SELECT fsum(mean) FROM means WHERE node = 0) AS base_margin
+    SELECT seq, feature, coalesce(contribution, 0) AS contribution,
+           (SELECT fsum(mean) FROM means WHERE node = 0) AS base_margin
     FROM (SELECT seq, row_key, unnest({list(MODEL_INPUTS)}) AS feature FROM scored WHERE selected_flag = 1)
     LEFT JOIN credits USING (row_key, feature)"""

@@ -32,7 +32,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
+def write_tables(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
     """Build and write several tables side by side, each into the subfolder of its name."""
 
     def build_and_write(name: str) -> DataFrame:

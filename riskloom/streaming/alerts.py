@@ -68,8 +68,8 @@ def follow_alert_outcomes(
     def write_batch(rows: DataFrame, batch: int) -> None:
         events = pin(rows)
         verdict_log.write(batch, winning_verdicts(events))
-        newly_judged = lookup(outcomes.read(), verdict_log.read_batch(batch), ["transaction_id"], "semi")
-        candidates = stack(events.where("seq IS NOT NULL"), newly_judged)
+        newly_decided = lookup(outcomes.read(), verdict_log.read_batch(batch), ["transaction_id"], "semi")
+        candidates = stack(events.where("seq IS NOT NULL"), newly_decided)
         alerts = pin(candidates.select("seq", "transaction_id", "model_score").distinct())
         relevant = verdict_log.read().join(alerts.select("transaction_id").distinct(), "transaction_id", "semi")
         decided = attach_verdicts(alerts, relevant).selectExpr(

@@ -29,7 +29,9 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
-def watch_parquet(spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that appear in a folder, oldest first, with a declared schema."""
     return _file_reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 

@@ -44,7 +44,8 @@ def track_new_devices(payments: DataFrame, output: str, every: str | None = None
         first_uses = pin(rows)
         known = lookup(table.read(), first_uses.select("user_id").distinct(), ["user_id"], "semi")
         # With no `seq`, the row that counts a user's known devices sorts before the new ones.
-        counted = stack(first_uses.withColumn("devices", F.expr("1L")), known.groupBy("user_id").agg(F.count("*").alias("devices")))
+        known_counts = known.groupBy("user_id").agg(F.count("*").alias("devices"))
+        counted = stack(first_uses.withColumn("devices", F.expr("1L")), known_counts)
         numbered = running_totals(pin(counted), ["seq"], ["devices"], by=["user_id"])
         table.write(batch, numbered.where("seq IS NOT NULL").select(*first_uses.columns, "devices_so_far"))
 

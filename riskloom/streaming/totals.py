@@ -50,7 +50,8 @@ def _keep_totals(events: DataFrame, period: str, sums: Sequence[Column], output:
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         increments = rows.groupBy(period).agg(*sums, F.lit(True).alias("is_touched"))
-        totals = stack(increments, table.read()).groupBy(period).agg(*added_up, F.bool_or("is_touched").alias("is_touched"))
+        old_and_new = stack(increments, table.read()).groupBy(period)
+        totals = old_and_new.agg(*added_up, F.bool_or("is_touched").alias("is_touched"))
         table.write(batch, totals.where("is_touched").drop("is_touched"))
 
     return keep_current(events, table, write_batch, every)

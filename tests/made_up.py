@@ -50,7 +50,9 @@ SMALL_MODEL = Forest(
     ]
 )
 
-ODD_TEXT = (None, "", " ", "web", "Web", " web ", "NA", "null", "café", "雑貨", 'a,"b"', "it's \\ \"odd\"", "#1", "two\nlines")
+ODD_TEXT = (
+    None, "", " ", "web", "Web", " web ", "NA", "null", "café", "雑貨", 'a,"b"', "it's \\ \"odd\"", "#1", "two\nlines"
+)
 
 
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
@@ -81,9 +83,17 @@ def odd_payments(count: int, seed: int = 0) -> list[dict]:
     """Payments with gaps and extremes in every column, times on window edges, and one very common value in each key."""
     draw = random.Random(seed)
     gaps = (None, math.nan, math.inf, -math.inf)
-    edges = [whole + tick for whole in (0 * HOUR, HOUR, DAY, 7 * DAY, 30 * DAY, 60 * DAY) for tick in (-TICK, 0 * TICK, TICK)]
+    edges = [
+        whole + tick for whole in (0 * HOUR, HOUR, DAY, 7 * DAY, 30 * DAY, 60 * DAY) for tick in (-TICK, 0 * TICK, TICK)
+    ]
     # The second and third of these do not exist, or exist twice, on a New York clock.
-    anchors = (RUN_TIME, datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 5, 1, 30), datetime(2023, 12, 31), datetime(1970, 1, 2))
+    anchors = (
+        RUN_TIME,
+        datetime(2023, 3, 12, 2, 30),
+        datetime(2023, 11, 5, 1, 30),
+        datetime(2023, 12, 31),
+        datetime(1970, 1, 2),
+    )
 
     def mostly(common: object, others: Iterable) -> object:
         return common if draw.random() < 0.35 else draw.choice(list(others))
@@ -95,7 +105,9 @@ def odd_payments(count: int, seed: int = 0) -> list[dict]:
             "event_time": mostly(None, (anchor - edge for anchor in anchors for edge in edges)),
             "user_id": mostly(7, (None, -1, 0, *range(100, 112))),
             "device_id": mostly(5, (None, None, -2, *range(200, 225))),
-            "amount": draw.choice((*gaps, 0.0, -0.0, -1.0, -0.5, -40.25, 990000.0, *(draw.randrange(1, 800) / 4 for _ in range(20)))),
+            "amount": draw.choice(
+                (*gaps, 0.0, -0.0, -1.0, -0.5, -40.25, 990000.0, *(draw.randrange(1, 800) / 4 for _ in range(20)))
+            ),
             **{name: draw.choice(ODD_TEXT) for name in ("merchant_category", "channel", "payment_method", "country")},
             "typing_speed": draw.choice((*gaps, 1.0, 2.0, 3.0, 3.5, 4.0, 6.0, 6.01)),
             "nav_speed": draw.choice((*gaps, 0.1, 0.3, 0.4, 0.5, 0.6, 1.0, 1.5)),
@@ -111,10 +123,16 @@ def odd_tables(count: int, seed: int = 0) -> dict[str, list[dict]]:
     """All tables of a data folder, with repeated rows, unmatched keys and unreadable text."""
     draw = random.Random(seed)
     payments, others = odd_payments(count, seed), odd_payments(count // 3, seed + 1)
-    scores = (None, math.nan, math.inf, -0.25, -0.0, 0.0, 0.1, 0.29, 0.3, 0.5, 0.5, 0.5, 0.57, 0.85, 0.85, 0.9, 1.0, 1.5)
+    scores = (
+        None, math.nan, math.inf, -0.25, -0.0, 0.0, 0.1, 0.29, 0.3, 0.5, 0.5, 0.5, 0.57, 0.85, 0.85, 0.9, 1.0, 1.5
+    )
     moments = [START + offset * 9 * DAY for offset in range(-2, 5)]
-    garbage = ("", "NA", " nan", "17d", "2,450", "1e999", " 1e3 ", "+.5", "1.0", "1.00", "007", "9223372036854775808", "４２")
-    bad_times = ("2023-02-29", "2023-08-01T10:00:00Z", " 2023-08-01 00:10:00.5+05:30 ", "2023-08-01 24:00:00", "05/08/2023")
+    garbage = (
+        "", "NA", " nan", "17d", "2,450", "1e999", " 1e3 ", "+.5", "1.0", "1.00", "007", "9223372036854775808", "４２"
+    )
+    bad_times = (
+        "2023-02-29", "2023-08-01T10:00:00Z", " 2023-08-01 00:10:00.5+05:30 ", "2023-08-01 24:00:00", "05/08/2023"
+    )
 
     def repeated(rows: list[dict]) -> list[dict]:
         return rows + rows[:1] * (len(rows) // 2) + rows[::7]
@@ -127,11 +145,15 @@ def odd_tables(count: int, seed: int = 0) -> dict[str, list[dict]]:
     return {
         "payments": payments,
         "payment_updates": repeated(others),
-        "payments_text": [{**{name: as_text(name, value) for name, value in row.items()}, "seq": row["seq"]} for row in payments],
+        "payments_text": [
+            {**{name: as_text(name, value) for name, value in row.items()}, "seq": row["seq"]} for row in payments
+        ],
         "label_updates": repeated(
             [{**row, "update_id": row["seq"], "decided_at": draw.choice((None, *moments[:2]))} for row in others]
         ),
-        "login_signals": repeated([{**row, "failed_logins": draw.choice((None, -3, 0, 1, 4))} for row in payments[::2] * 2]),
+        "login_signals": repeated(
+            [{**row, "failed_logins": draw.choice((None, -3, 0, 1, 4))} for row in payments[::2] * 2]
+        ),
         "score_log": repeated(
             [
                 {

@@ -43,7 +43,8 @@ def test_gaps_are_filled_for_scoring_but_stay_visible_for_profiling(spark):
 
 
 def test_columns_of_other_types_are_converted(spark):
-    schema = "transaction_id int, event_time timestamp, user_id string, amount string, nav_speed float, is_fraud boolean"
+    schema = """
+        transaction_id int, event_time timestamp, user_id string, amount string, nav_speed float, is_fraud boolean"""
     raw = frame(spark, [(7, datetime(2023, 11, 5, 6, 30, tzinfo=UTC), "u-1", "12d", 0.5, True)], schema)
     cleaned = clean_payments(raw, RUN_TIME).select(*raw.columns)
     assert tuple(cleaned.first()) == ("7", datetime(2023, 11, 5, 6, 30), "u-1", 0.0, 0.5, 1)

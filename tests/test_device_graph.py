@@ -21,7 +21,10 @@ def tangled_payments():
     uses += [(user, 7) for user in range(200, 240)] + [(239, 8), (300, 8), (300, 9), (301, 9)]
     uses += [(400, 40), (401, 40), (401, 41), (-5, 41), (500, None), (501, None), (502, 50), (None, 50), (None, 7)]
     frauds = {chain[0], chain[-1], 210, 205, 500, None}
-    return [payment(seq, user_id=user, device_id=device, is_fraud=1 if user in frauds else None) for seq, (user, device) in enumerate(uses * 2)]
+    return [
+        payment(seq, user_id=user, device_id=device, is_fraud=1 if user in frauds else None)
+        for seq, (user, device) in enumerate(uses * 2)
+    ]
 
 
 def expected_rings_and_distances(payments):
@@ -29,7 +32,9 @@ def expected_rings_and_distances(payments):
     rings, distances = [], []
     for user, hops in hops_between_users(payments).items():
         rings.append((user, min(hops), len(hops), len(sources & hops.keys())))
-        distances.append((user, *min(((hops[source], source) for source in sources & hops.keys()), default=(None, None))))
+        distances.append(
+            (user, *min(((hops[source], source) for source in sources & hops.keys()), default=(None, None)))
+        )
     return rings, distances
 
 

@@ -13,7 +13,9 @@ from tests.made_up import frame
 
 
 def test_quartiles_are_interpolated(spark, whole_or_sliced):
-    values = frame(spark, [(1, 1, None), (2, 2, None), (3, 3, None), (4, 4, None), (None, 100, None)], "a int, b int, c int")
+    values = frame(
+        spark, [(1, 1, None), (2, 2, None), (3, 3, None), (4, 4, None), (None, 100, None)], "a int, b int, c int"
+    )
     expected = [
         ("a", 4, 2.5, 1.290994, 1.0, 1.75, 2.5, 3.25, 4.0),
         ("b", 5, 22.0, 43.617657, 1.0, 2.0, 3.0, 4.0, 100.0),
@@ -50,7 +52,7 @@ def test_correlations_skip_gaps_pair_by_pair(spark):
 
 def test_correlations_are_symmetric_and_survive_a_large_offset(spark):
     generator = np.random.default_rng(0)
-    values = np.round(generator.normal(size=(30_000, 3)) @ generator.normal(size=(3, 3)) * 64) / 64
+    values = np.rint(generator.normal(size=(30_000, 3)) @ generator.normal(size=(3, 3)) * 64) / 64
     values[generator.random(values.shape) < 0.1] = np.nan
     shifted = frame(spark, (values + 1e12).tolist(), "a double, b double, c double").repartition(2)
 

@@ -62,13 +62,19 @@ def test_top_threshold(spark, medium_data):
 
 @pytest.mark.parametrize(
     "score",
-    ["rand(1) + 0.3 * is_fraud", "0.5 + (rand(1) + 0.3 * is_fraud) * 1e-9", "if(id % 3 = 0, -0D, floor(rand(1) * 4 + is_fraud))"],
+    [
+        "rand(1) + 0.3 * is_fraud",
+        "0.5 + (rand(1) + 0.3 * is_fraud) * 1e-9",
+        "if(id % 3 = 0, -0D, floor(rand(1) * 4 + is_fraud))",
+    ],
     ids=["spread", "crowded", "tied"],
 )
 def test_ranking_areas_for_any_distribution(spark, score):
     labelled = spark.range(0, 100_000, 1, 4).selectExpr("id", "int(rand(0) < 0.1) AS is_fraud")
     scored = labelled.selectExpr("is_fraud", f"double({score}) AS model_score")
-    assert tuple(sketches.binned_ranking_areas(scored).first()) == pytest.approx(tuple(ranking_areas(scored).first()), abs=0.002)
+    assert tuple(sketches.binned_ranking_areas(scored).first()) == pytest.approx(
+        tuple(ranking_areas(scored).first()), abs=0.002
+    )
 
 
 def test_ranking_areas_of_the_log(spark, medium_data):
@@ -93,7 +99,9 @@ def test_busiest_entities_of_the_payments(spark, medium_data, payments):
 
 def test_nothing_to_count(spark):
     no_ids = frame(spark, [payment(0, device_id=None), payment(1, event_time=None, user_id=None, device_id=None)])
-    assert_same_rows(sketches.distinct_entities_by_period(no_ids), [("2024-01-01", 1, 1, 0), ("2024-01", 1, 1, 0), ("all", 2, 1, 0)])
+    assert_same_rows(
+        sketches.distinct_entities_by_period(no_ids), [("2024-01-01", 1, 1, 0), ("2024-01", 1, 1, 0), ("all", 2, 1, 0)]
+    )
     assert_same_rows(sketches.rolling_devices_by_day(no_ids), [(1, START.date(), 0)])
     assert_same_rows(sketches.distinct_entities_by_period(frame(spark, [])), [("all", 0, 0, 0)])
     assert sketches.busiest_entities(frame(spark, [])).collect() == []

@@ -39,12 +39,16 @@ def test_rule_limits_belong_to_the_milder_side(spark, rule, values_by_points):
 def test_numbers(spark):
     readable = {"1e3": 1000, " -9.25 ": -9.25, "+.5": 0.5, "5.": 5, "1E-2": 0.01, "0": 0}
     # Made-up corrupt cells.
-    unreadable = (None, "", "x", "NaN", "inf", "Infinity", "1,200", "12d", "1f", "0x10", "$4", "1e999", "４２", ".", "1\n", "\t1")
+    unreadable = (
+        None, "", "x", "NaN", "inf", "Infinity", "1,200", "12d", "1f", "0x10", "$4", "1e999", "４２", ".", "1\n", "\t1"
+    )
     assert_maps(spark, parsing.parse_number, {**readable, **dict.fromkeys(unreadable)})
 
 
 def test_integers_and_labels(spark):
-    readable = {"1001.0": 1001, " 001001 ": 1001, "+7": 7, "-9223372036854775808": -(2**63), "9007199254740993.0": 2**53 + 1}
+    readable = {
+        "1001.0": 1001, " 001001 ": 1001, "+7": 7, "-9223372036854775808": -(2**63), "9007199254740993.0": 2**53 + 1
+    }
     unreadable = (None, "", "1.5", "1.00", "1e3", "9223372036854775808", "unknown", "１")
     assert_maps(spark, parsing.parse_integer, {**readable, **dict.fromkeys(unreadable)})
     assert_maps(spark, parsing.parse_label, {"0": 0, "1.0": 1, "-0": 0, "2": None, "4294967297": None, "true": None})
@@ -90,7 +94,9 @@ def test_csv_fields(spark):
 
 
 def test_calendar_features_ignore_the_session_zone(spark):
-    moments = [datetime(2023, 3, 12, 2, 30), datetime(2024, 1, 1, 23, 59, 59, 999999), datetime(1969, 12, 27, 0, 0, 0, 1), None]
+    moments = [
+        datetime(2023, 3, 12, 2, 30), datetime(2024, 1, 1, 23, 59, 59, 999999), datetime(1969, 12, 27, 0, 0, 0, 1), None
+    ]
     assert evaluate(spark, times.hour_of_day, moments, "timestamp_ntz") == [2, 23, 0, None]
     assert evaluate(spark, times.day_of_week, moments, "timestamp_ntz") == [6, 0, 5, None]
     assert evaluate(spark, times.is_weekend, moments, "timestamp_ntz") == [1, 0, 1, 0]

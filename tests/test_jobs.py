@@ -18,7 +18,17 @@ from riskloom.queries.tables import RUN_TIME, TABLE_COLUMNS
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS, RECORD_COLUMNS, VERDICT_COLUMNS, ddl
 from riskloom.sources.sinks import read_alerts
 from tests.comparison import assert_same_rows
-from tests.made_up import DAY, HOUR, SMALL_MODEL, START, THIRD_PAYMENT_MODEL, frame, odd_payments, payment, write_parquet
+from tests.made_up import (
+    DAY,
+    HOUR,
+    SMALL_MODEL,
+    START,
+    THIRD_PAYMENT_MODEL,
+    frame,
+    odd_payments,
+    payment,
+    write_parquet,
+)
 from tests.stopping import Stopped, stop_before_writing
 
 SCORED_COLUMNS = [*PAYMENT_COLUMNS, *DERIVED_COLUMNS]
@@ -35,7 +45,9 @@ def test_scoring_from_the_command_line_needs_neither_labels_nor_seq(spark, model
     columns = {name: data_type for name, data_type in RECORD_COLUMNS.items() if name != "is_fraud"}
     write_parquet(tmp_path / "in" / "payments.parquet", [payment(seq) for seq in range(5)], ddl(columns))
 
-    arguments = ["score", str(tmp_path / "in"), "--model", model_path, "--output", str(tmp_path), "--run-time", "2024-02-01"]
+    arguments = [
+        "score", str(tmp_path / "in"), "--model", model_path, "--output", str(tmp_path), "--run-time", "2024-02-01"
+    ]
     assert main(arguments) == 0
 
     (alert,) = read_alerts(spark, str(tmp_path / "alerts")).collect()
@@ -92,7 +104,11 @@ def test_consolidating_again_replaces_the_table(spark, tmp_path):
 
 
 def test_unreadable_cells_are_kept_for_inspection(spark, tmp_path):
-    cells = frame(spark, [{"seq": 1, "amount": "17d", "is_fraud": "2", "user_id": "NA", "nav_speed": "0"}], ddl(TABLE_COLUMNS["payments_text"]))
+    cells = frame(
+        spark,
+        [{"seq": 1, "amount": "17d", "is_fraud": "2", "user_id": "NA", "nav_speed": "0"}],
+        ddl(TABLE_COLUMNS["payments_text"]),
+    )
     audit_coercion(cells, str(tmp_path / "unreadable"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable")), [(1, "amount", "17d"), (1, "is_fraud", "2")])
 
@@ -119,11 +135,16 @@ def test_loads_add_up_to_one_full_run_despite_stops_and_repeats(spark, tmp_path)
     run("wed")
     run("tue *")
 
-    assert_same_rows(run("mon/1").select(*SCORED_COLUMNS), alert_pipeline(frame(spark, payments), SMALL_MODEL, RUN_TIME), tolerance=0)
+    assert_same_rows(
+        run("mon/1").select(*SCORED_COLUMNS), alert_pipeline(frame(spark, payments), SMALL_MODEL, RUN_TIME), tolerance=0
+    )
 
 
 def test_a_backfill_replaces_its_own_days_and_no_others(spark, tmp_path):
-    payments = [payment(seq, event_time=START + seq * 12 * HOUR, amount=float(seq), device_id=seq % 70) for seq in range(-80, 10)]
+    payments = [
+        payment(seq, event_time=START + seq * 12 * HOUR, amount=float(seq), device_id=seq % 70)
+        for seq in range(-80, 10)
+    ]
     table = str(tmp_path / "scored")
 
     def backfill(rows, first, last):
@@ -143,11 +164,16 @@ class TestPaymentStore:
     @pytest.fixture
     def store(self, spark, tmp_path):
         store = PaymentStore(spark, str(tmp_path / "payments"))
-        store.load(frame(spark, [payment(1), payment(2), payment(3), payment(4, transaction_id="t1"), payment(5, transaction_id=None)]))
+        same_id_and_no_id = [payment(4, transaction_id="t1"), payment(5, transaction_id=None)]
+        store.load(frame(spark, [payment(1), payment(2), payment(3), *same_id_and_no_id]))
         return store
 
     def test_repeated_and_stale_deliveries_change_nothing(self, spark, store):
-        older = [payment(1, transaction_id="t1", amount=1.0), payment(2, transaction_id=None), payment(3, transaction_id="new")]
+        older = [
+            payment(1, transaction_id="t1", amount=1.0),
+            payment(2, transaction_id=None),
+            payment(3, transaction_id="new"),
+        ]
         newer = [payment(9, transaction_id="t1", amount=None)]
         for delivery in (older * 2, newer, older):
             store.merge_delivery(frame(spark, delivery))

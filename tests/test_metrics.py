@@ -41,7 +41,9 @@ def test_areas_are_null_with_one_class(spark, label):
 
 def test_every_two_decimal_score_is_flagged_at_its_own_percentage(spark):
     one_per_step = frame(spark, [(step, step / 100, 1) for step in range(101)], SCHEMA)
-    assert_same_rows(metrics.threshold_sweep(one_per_step).select("threshold_pct", "tp"), [(step, 101 - step) for step in range(101)])
+    assert_same_rows(
+        metrics.threshold_sweep(one_per_step).select("threshold_pct", "tp"), [(step, 101 - step) for step in range(101)]
+    )
 
 
 def test_tiers_can_be_chosen(spark):
@@ -52,5 +54,11 @@ def test_tiers_can_be_chosen(spark):
 
 def test_a_case_continues_after_exactly_the_gap(spark):
     times = (START, START, START + HOUR, START + 2 * HOUR + TICK)
-    burst = frame(spark, [(1, time, 0.9, 2.0) for time in times], "user_id bigint, event_time timestamp_ntz, model_score double, amount double")
-    assert_same_rows(alerts.bundle_cases(burst), [(1, times[0], times[2], 3, 0.9, 6.0), (1, times[3], times[3], 1, 0.9, 2.0)])
+    burst = frame(
+        spark,
+        [(1, time, 0.9, 2.0) for time in times],
+        "user_id bigint, event_time timestamp_ntz, model_score double, amount double",
+    )
+    assert_same_rows(
+        alerts.bundle_cases(burst), [(1, times[0], times[2], 3, 0.9, 6.0), (1, times[3], times[3], 1, 0.9, 2.0)]
+    )

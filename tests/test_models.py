@@ -61,7 +61,10 @@ def test_unusable_models_fail_clearly(spark, tmp_path):
 
 
 def test_a_spark_ml_pipeline_or_a_column_can_be_the_model(spark, features, tmp_path):
-    stages = [VectorAssembler(inputCols=["log_amount", "is_weekend"], outputCol="features"), DecisionTreeClassifier(maxDepth=1)]
+    stages = [
+        VectorAssembler(inputCols=["log_amount", "is_weekend"], outputCol="features"),
+        DecisionTreeClassifier(maxDepth=1),
+    ]
     examples = select_model_features(features).withColumn("label", F.col("is_weekend"))
     Pipeline(stages=stages).fit(examples).save(str(tmp_path / "model"))
 
@@ -88,7 +91,8 @@ def test_importance_is_close_to_that_of_repeated_shuffles(spark, medium_data, mo
         node = tree[position]
         if node.is_leaf:
             return node.leaf_value
-        answer = values[node.feature] == node.category if node.threshold is None else values[node.feature] < node.threshold
+        asked = values[node.feature]
+        answer = asked == node.category if node.threshold is None else asked < node.threshold
         return np.where(answer, leaf_values(tree, node.yes_child, values), leaf_values(tree, node.no_child, values))
 
     def area(values):
@@ -136,12 +140,17 @@ def test_calibration_is_the_least_squares_monotone_fit(spark, tmp_path):
     fitted = sorted(fit_calibration(frame(spark, rows, SCORED), str(tmp_path / "mapping")).collect())
 
     def rate(first, last):
-        return sum(row.frauds for row in fitted[first : last + 1]) / sum(row.row_count for row in fitted[first : last + 1])
+        pooled = fitted[first : last + 1]
+        return sum(row.frauds for row in pooled) / sum(row.row_count for row in pooled)
 
     places = range(len(fitted))
-    expected = [max(min(rate(first, last) for last in places[place:]) for first in places[: place + 1]) for place in places]
+    expected = [
+        max(min(rate(first, last) for last in places[place:]) for first in places[: place + 1]) for place in places
+    ]
     assert [row.calibrated for row in fitted] == pytest.approx(expected)
-    later = apply_calibration(frame(spark, [(-9.0, None), (fitted[20].model_score, None), (9.0, None)], SCORED), str(tmp_path / "mapping"))
+    later = apply_calibration(
+        frame(spark, [(-9.0, None), (fitted[20].model_score, None), (9.0, None)], SCORED), str(tmp_path / "mapping")
+    )
     assert [row.calibrated for row in later.collect()] == pytest.approx([expected[0], expected[20], expected[-1]])
 
 
@@ -165,7 +174,14 @@ def test_anomaly_scores_find_fraud_without_seeing_labels(spark, medium_data):
 
 def test_an_outlier_ranks_first_and_a_missing_value_does_not(spark, tmp_path):
     usual = [payment(seq, user_id=seq, typing_speed=2 + seq / 50) for seq in range(100)]
-    payments = frame(spark, [*usual, payment(100, user_id=100, nav_speed=9.0, geo_distance_km=9e3), payment(101, user_id=None, typing_speed=math.nan)])
+    payments = frame(
+        spark,
+        [
+            *usual,
+            payment(100, user_id=100, nav_speed=9.0, geo_distance_km=9e3),
+            payment(101, user_id=None, typing_speed=math.nan),
+        ],
+    )
     ranked = {row.seq: row for row in rank_anomalies(payments, str(tmp_path / "usual"), RUN_TIME).collect()}
 
     assert (ranked[100].anomaly_rank, ranked[100].main_signal) == (1, "geo_distance_km")

@@ -48,4 +48,6 @@ def test_feature_rows_that_share_a_key_multiply_payments_only_on_request(spark):
 
     collapsed = attach_features(payments, features).select("seq", "logins", "risk")
     assert_same_rows(collapsed, [(1, -1, 1.5), (2, 0, 0.0)])
-    assert_same_rows(attach_features(payments, features, collapse=False).select("seq", "logins"), [(1, -1), (1, -2), (2, 0)])
+    assert_same_rows(
+        attach_features(payments, features, collapse=False).select("seq", "logins"), [(1, -1), (1, -2), (2, 0)]
+    )

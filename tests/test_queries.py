@@ -16,7 +16,9 @@ from tests.made_up import odd_tables, tiny_slices, write_data_folder
 
 def sql_of(query: Query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}

@@ -18,8 +18,10 @@ from tests.made_up import frame, odd_payments, payment, write_parquet
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a b+%.csv").write_text('\namount,"channel",amount\n1," web, ""x"" ",2\n\n"NA"\n3,app,4,\n \namount,"channel",amount\n')
-    (tmp_path / "windows.csv").write_bytes("﻿channel,Amount\r\ncafé\\,5\r\n".encode())
+    (tmp_path / "a b+%.csv").write_text(
+        '\namount,"channel",amount\n1," web, ""x"" ",2\n\n"NA"\n3,app,4,\n \namount,"channel",amount\n'
+    )
+    (tmp_path / "windows.csv").write_bytes("\ufeffchannel,Amount\r\ncafé\\,5\r\n".encode())
     (tmp_path / "header_only.csv").write_text("amount\n")
     (tmp_path / "empty.csv").write_text("")
     for ignored in ("copy.csv.tmp", "upper.CSV", "note.txt"):
@@ -65,7 +67,8 @@ def test_both_formats_come_out_in_one_schema(spark, tmp_path, caplog):
 
 
 def test_a_partitioned_parquet_table_is_an_input(spark, tmp_path):
-    frame(spark, [payment(1), payment(2, country="XB")]).write.partitionBy("country", "channel").parquet(str(tmp_path / "in"))
+    stored = frame(spark, [payment(1), payment(2, country="XB")])
+    stored.write.partitionBy("country", "channel").parquet(str(tmp_path / "in"))
     payments = read_transactions(spark, str(tmp_path / "in"), RUN_TIME).payments
     assert_same_rows(payments.select("seq", "country"), [(1, "XA"), (2, "XB")])
 
@@ -82,7 +85,10 @@ def test_unusable_inputs_fail_clearly(spark, tmp_path):
 
 def test_alert_files_keep_every_value_in_time_order_and_replace_earlier_ones(spark, tmp_path):
     path = str(tmp_path / "alerts")
-    awkward = [payment(1000 + n, channel=text) for n, text in enumerate(("a\r\nb", "a\rb", "\t", '"', '""', "\\", "\0", "x" * 9000))]
+    awkward = [
+        payment(1000 + n, channel=text)
+        for n, text in enumerate(("a\r\nb", "a\rb", "\t", '"', '""', "\\", "\0", "x" * 9000))
+    ]
     alerts = frame(spark, odd_payments(200) + awkward)
     write_alerts(frame(spark, [payment(-1)]), path)
 
@@ -116,7 +122,9 @@ class TestBatchTable:
     def test_a_failed_batch_is_invisible_and_a_stored_one_is_final(self, spark, tmp_path):
         table = BatchTable(spark, str(tmp_path))
         table.write(3, frame(spark, [(1, "a")], self.SCHEMA))
-        write_parquet(tmp_path / "changes" / "batch_no=4" / "part-0.parquet", [(9, "left by a stopped run")], self.SCHEMA)
+        write_parquet(
+            tmp_path / "changes" / "batch_no=4" / "part-0.parquet", [(9, "left by a stopped run")], self.SCHEMA
+        )
         assert_same_rows(table.read(), [(1, "a")])
 
         table.write(4, frame(spark, [(2, "b")], self.SCHEMA))

@@ -36,12 +36,12 @@ def run_with_stops(start, deliveries, table="out"):
 
 @pytest.fixture
 def run_on_payments(spark, tmp_path):
+    parts = (PAYMENTS[:60], PAYMENTS[60:65], PAYMENTS[65:])
+    deliveries = [partial(write_parquet, tmp_path / "in" / f"{n}.parquet", part[::-1]) for n, part in enumerate(parts)]
+    stream = partial(watch_parquet, spark, str(tmp_path / "in"), PAYMENT_COLUMNS)
+
     def run(job, table="out"):
-        parts = (PAYMENTS[:60], PAYMENTS[60:65], PAYMENTS[65:])
-        deliveries = [partial(write_parquet, tmp_path / "in" / f"{n}.parquet", part[::-1]) for n, part in enumerate(parts)]
-        return run_with_stops(
-            lambda: job(watch_parquet(spark, str(tmp_path / "in"), PAYMENT_COLUMNS), output=str(tmp_path / "out")), deliveries, table
-        )
+        return run_with_stops(lambda: job(stream(), output=str(tmp_path / "out")), deliveries, table)
 
     return run
 
@@ -65,7 +65,9 @@ def test_new_devices_are_reported_once(run_on_payments):
 
 def test_each_payment_sees_only_what_arrived_before_it(run_on_payments, whole_or_sliced):
     table = run_on_payments(partial(track_velocity, run_time=RUN_TIME))
-    assert_same_rows(table.select("seq", "seen_1h", "seen_24h", "seen_avg_amount_30d"), brute_force.windows_on_arrival(PAYMENTS))
+    assert_same_rows(
+        table.select("seq", "seen_1h", "seen_24h", "seen_avg_amount_30d"), brute_force.windows_on_arrival(PAYMENTS)
+    )
 
 
 def test_hourly_totals_count_late_rows_and_each_user_once(run_on_payments):
@@ -73,7 +75,13 @@ def test_hourly_totals_count_late_rows_and_each_user_once(run_on_payments):
     for row in brute_force.filled(row for row in PAYMENTS if row["event_time"]):
         hours[row["event_time"].replace(minute=0, second=0, microsecond=0)].append(row)
     expected = [
-        (hour, len(rows), sum(row["is_fraud"] == 1 for row in rows), len({row["user_id"] for row in rows} - {None}), math.fsum(row["amount"] for row in rows))
+        (
+            hour,
+            len(rows),
+            sum(row["is_fraud"] == 1 for row in rows),
+            len({row["user_id"] for row in rows} - {None}),
+            math.fsum(row["amount"] for row in rows),
+        )
         for hour, rows in hours.items()
     ]
     assert_same_rows(run_on_payments(track_hourly_volume), expected)
@@ -83,7 +91,8 @@ def test_late_payments_raise_and_withdraw_live_alerts(spark, run_on_payments):
     alerts = run_on_payments(partial(score_live, model=THIRD_PAYMENT_MODEL, run_time=RUN_TIME), table="alerts")
 
     def alerts_of(payments):
-        return alert_pipeline(frame(spark, payments), THIRD_PAYMENT_MODEL, RUN_TIME).where("selected_flag = 1").select(*alerts.columns).collect()
+        scored = alert_pipeline(frame(spark, payments), THIRD_PAYMENT_MODEL, RUN_TIME)
+        return scored.where("selected_flag = 1").select(*alerts.columns).collect()
 
     assert_same_rows(alerts, alerts_of(PAYMENTS))
     assert {row.seq for row in alerts_of(PAYMENTS[:60])} - {row.seq for row in alerts.collect()}
@@ -92,12 +101,17 @@ def test_late_payments_raise_and_withdraw_live_alerts(spark, run_on_payments):
 def test_a_score_logged_again_in_another_batch_counts_once(spark, tmp_path):
     caught, missed, next_day = (1, START, 0.85, None, 1), (2, START, 0.1, None, 1), (3, START + DAY, 0.9, None, None)
     parts = ([next_day, caught, caught], [caught, (4, START, math.nan, 0.9, 0)], [missed, next_day])
-    deliveries = [partial(write_parquet, tmp_path / "in" / f"{n}.parquet", part, ddl(SCORE_LOG_COLUMNS)) for n, part in enumerate(parts)]
+    deliveries = [
+        partial(write_parquet, tmp_path / "in" / f"{n}.parquet", part, ddl(SCORE_LOG_COLUMNS))
+        for n, part in enumerate(parts)
+    ]
 
     def start():
         return track_alert_rates(watch_parquet(spark, str(tmp_path / "in"), SCORE_LOG_COLUMNS), str(tmp_path / "out"))
 
-    assert_same_rows(run_with_stops(start, deliveries), [(START.date(), 2, 1, 0, 0, 1, 1), ((START + DAY).date(), 1, 1, 0, 0, 0, 0)])
+    assert_same_rows(
+        run_with_stops(start, deliveries), [(START.date(), 2, 1, 0, 0, 1, 1), ((START + DAY).date(), 1, 1, 0, 0, 0, 0)]
+    )
 
 
 def test_outcomes_do_not_depend_on_which_stream_comes_first(spark, tmp_path):
@@ -115,9 +129,27 @@ def test_outcomes_do_not_depend_on_which_stream_comes_first(spark, tmp_path):
         return follow_alert_outcomes(*streams, str(tmp_path / "out"))
 
     deliveries = [
-        partial(deliver, 0, [payment(1), payment(3, transaction_id=None)], [score(1), score(2)], [(1, "t2", START + DAY, 0, None)]),
-        partial(deliver, 1, [payment(2), payment(4), payment(5)], [score(1), score(4, 0.2), score(9)], [(2, None, START, 1, None)]),
-        partial(deliver, 2, [payment(6, transaction_id="t2")], [score(3), score(6), score(5, math.inf)], [(3, "t1", None, 1, None), (4, "t2", START, 1, None)]),
+        partial(
+            deliver,
+            0,
+            [payment(1), payment(3, transaction_id=None)],
+            [score(1), score(2)],
+            [(1, "t2", START + DAY, 0, None)],
+        ),
+        partial(
+            deliver,
+            1,
+            [payment(2), payment(4), payment(5)],
+            [score(1), score(4, 0.2), score(9)],
+            [(2, None, START, 1, None)],
+        ),
+        partial(
+            deliver,
+            2,
+            [payment(6, transaction_id="t2")],
+            [score(3), score(6), score(5, math.inf)],
+            [(3, "t1", None, 1, None), (4, "t2", START, 1, None)],
+        ),
     ]
     expected = [(1, "confirmed", None), (2, "cleared", START + DAY), (3, "open", None), (6, "cleared", START + DAY)]
     assert_same_rows(run_with_stops(start, deliveries, "outcomes").select("seq", "outcome", "decided_at"), expected)
@@ -133,5 +165,7 @@ def test_each_dropped_csv_file_is_taken_once(spark, tmp_path):
     start = partial(ingest_csv_folder, spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_TIME)
     payments = run_with_stops(start, deliveries, "payments").select("file_name", "amount", "user_id", "event_time")
 
-    assert_same_rows(payments, [("a.csv", 1.0, 5, RUN_TIME), ("a.csv", 1.0, 5, RUN_TIME), ("c.csv", 0.0, None, RUN_TIME)])
+    assert_same_rows(
+        payments, [("a.csv", 1.0, 5, RUN_TIME), ("a.csv", 1.0, 5, RUN_TIME), ("c.csv", 0.0, None, RUN_TIME)]
+    )
     assert_same_rows(BatchTable(spark, str(tmp_path / "out" / "surplus_lines")).read(), [("a.csv", "2,6,surplus")])

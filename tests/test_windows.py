@@ -40,7 +40,9 @@ def features_of(spark, payments):
 
 def test_each_operator_on_window_edges_and_ties(spark):
     result = frame(spark, [row for row, _ in EDGES], EDGE_SCHEMA)
-    for operator in (windows.running_count, windows.rolling_mean, windows.rolling_distinct, windows.velocity_1h, windows.velocity_24h):
+    for operator in (
+        windows.running_count, windows.rolling_mean, windows.rolling_distinct, windows.velocity_1h, windows.velocity_24h
+    ):
         result = result.transform(operator)
     assert_same_rows(result.select(*FEATURES), [(row[0], *expected) for row, expected in EDGES])
 
@@ -61,10 +63,21 @@ def test_odd_payments(spark, whole_or_sliced):
 def test_absurd_amounts_affect_only_their_own_windows(spark, whole_or_sliced):
     amounts = [1e300, 3e299, 7e298, 0.1, 0.2, 0.3, 0.01, -0.01, 1 / 3]
     days = [0, 1, 2, 3, 40, 41, 80, 81, 120]
-    payments = [payment(seq, amount=amount, event_time=START + day * DAY) for seq, (amount, day) in enumerate(zip(amounts, days))]
+    payments = [
+        payment(seq, amount=amount, event_time=START + day * DAY)
+        for seq, (amount, day) in enumerate(zip(amounts, days))
+    ]
     assert_same_rows(features_of(spark, payments), brute_force.history_features(payments), tolerance=1e-11)
 
 
+def test_means_that_are_equal_on_paper_are_equal(spark):
+    histories = [[10.1], [10.0, 10.1, 10.2], [50_000.1, 30.5, -50_000.3]]
+    amounts = [(user, amount) for user, history in enumerate(histories) for amount in history]
+    payments = [payment(seq, user_id=user, amount=amount) for seq, (user, amount) in enumerate(amounts)]
+    means = dict(features_of(spark, payments).select("seq", "avg_amount_30d").collect())
+    assert means[0] == means[3] == means[6] == 10.1
+
+
 def test_slicing_and_input_order_change_no_bit(spark):
     payments = [{**row, "amount": row["seq"] * 1.37} for row in odd_payments(300, seed=1)]
     whole = features_of(spark, payments).collect()
