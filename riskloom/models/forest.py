@@ -23,6 +23,8 @@ TREE_SCHEMA = (
     "tree_id bigint, nodes array<struct<feature string, threshold double, category string,"
     " yes_child int, no_child int, leaf_value double>>"
 )
+# Far more than any real model has. It keeps a mistaken path from loading a large table into memory.
+_MAX_TREES = 100_000
 
 
 class Question(NamedTuple):
@@ -75,7 +77,9 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
-        rows = sorted(spark.read.schema(TREE_SCHEMA).parquet(path).collect(), key=lambda row: row.tree_id)
+        rows = spark.read.schema(TREE_SCHEMA).parquet(path).orderBy("tree_id").take(_MAX_TREES + 1)
+        if len(rows) > _MAX_TREES or not all(row.nodes for row in rows):
+            raise ValueError(f"{path} is not a table of up to {_MAX_TREES} trees")
         return cls([[Node(*node) for node in row.nodes] for row in rows])
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -14,7 +14,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.operators.windows import LOOKBACK
 from riskloom.schema import ALERT_THRESHOLD
-from riskloom.sources.workspace import stage
+from riskloom.sources.workspace import pin, stage
 
 _WEIGHT, _WANTED, _FROM = "_stands_for", "_is_wanted", "_rescore_from"
 
@@ -37,7 +37,7 @@ def rescore_affected(
     All three hold cleaned payments; of `removed`, only the user and the time are read.
     """
     changed = stack(*[rows.select("user_id", "event_time") for rows in (added, removed) if rows is not None])
-    earliest = changed.groupBy("user_id").agg(F.min("event_time").alias(_FROM))
+    earliest = pin(changed.groupBy("user_id").agg(F.min("event_time").alias(_FROM)))
     history = _condensed(lookup(unchanged, earliest, ["user_id"], "inner"), F.col(_FROM)).drop(_FROM)
     arrivals = added.selectExpr("*", f"1L AS {_WEIGHT}", f"true AS {_WANTED}")
     return _score_wanted(stack(arrivals, history), model, threshold, ties)

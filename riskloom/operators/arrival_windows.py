@@ -63,7 +63,7 @@ def _history_entries(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     reach = arrivals.groupBy("user_id").agg(
         (F.min("event_time") - F.lit(LOOKBACK)).alias("reach_from"), F.max("event_time").alias("reach_to")
     )
-    visible = lookup(earlier, reach, ["user_id"], "inner").where("event_time BETWEEN reach_from AND reach_to")
+    visible = lookup(earlier, pin(reach), ["user_id"], "inner").where("event_time BETWEEN reach_from AND reach_to")
     return visible.selectExpr(
         *PAYMENT_FACTS, f"{_HISTORY_LEVEL} AS level", "0L AS block", "false AS is_looking", "amount AS offered"
     )

@@ -47,7 +47,7 @@ def delivery_changes(stored: DataFrame, delivery: DataFrame) -> Changes:
     updates = pin(latest.select("update.*"))
     wanted = updates.where("transaction_id IS NOT NULL").selectExpr("transaction_id", "seq AS update_seq")
     candidates = stored.select(*STORED_KEY, "transaction_id", "user_id", "event_time")
-    matches = lookup(candidates, wanted, ["transaction_id"], "inner")
+    matches = lookup(candidates, pin(wanted), ["transaction_id"], "inner")
     matches = pin(matches.withColumn("is_outdated", F.expr("origin = 'kept' OR seq < update_seq")))
 
     matched_ids = matches.groupBy("transaction_id").agg(F.bool_and("is_outdated").alias("replaces"))

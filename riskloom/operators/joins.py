@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.slicing import plan_slices
+from riskloom.sources.workspace import measured_bytes
 
+_BROADCAST_BYTES = 64 * 2**20
 _SALT = "_salt"
 
 
@@ -20,9 +22,13 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a `table` that has few rows per key.
 
-    The rows of a busy key, null included, are spread over several tasks by the column `spread_by`, and
-    only the table's rows for those keys are copied. Whether to broadcast is left to Spark's size check.
+    A pinned table that was measured to be small is broadcast, so `rows` is read once and not shuffled.
+    Otherwise the rows of a busy key, null included, are spread over several tasks by the column
+    `spread_by`, and only the table's rows for those keys are copied.
     """
+    size = measured_bytes(table)
+    if size is not None and size <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
     slices = plan_slices(rows, keys, [spread_by])
     if not slices:
         return rows.join(table, list(keys), how)

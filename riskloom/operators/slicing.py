@@ -25,7 +25,7 @@ _MIN_SLICE_ROWS = 100_000
 # Several slices per shuffle partition let hashing spread them evenly.
 _SLICES_PER_PARTITION = 4
 # This bounds the sample, the cut points and every table with one row per slice, whatever the input's size.
-_MAX_SLICES = 32_768
+_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
 # A group is busy if it fills more slices than this.
 _BUSY_SLICES = 2
@@ -37,12 +37,13 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Slices:
     """The cut points of a table's busy groups. False if there are none.
 
-    A point is a struct of the group's hash and a row's sort columns. `cuts` holds the chosen points as
+    A point is a struct of the SQL `group_hash` and a row's sort columns. `cuts` holds the chosen points as
     pairs of that hash and the point's JSON text.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    group_hash: str = ""
     cuts: Sequence[tuple[int, str]] = ()
     point_type: StructType | None = None
 
@@ -57,7 +58,7 @@ class Slices:
     def is_busy(self) -> Column:
         """True on the rows of busy groups."""
         groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in self.cuts}))
-        return F.expr(f"{_group_hash(self.keys)} IN ({groups})")
+        return F.expr(f"{self.group_hash} IN ({groups})")
 
     def assign(self, df: DataFrame, first_at: str | None = None, bounds: tuple[str, str] | None = None) -> DataFrame:
         """Add the column `SLICE`. It is null in an ordinary group and never falls along a busy one.
@@ -74,7 +75,7 @@ class Slices:
         cuts = F.sort_array(F.from_json(listed, ArrayType(self.point_type), _JSON_OPTIONS))
 
         # A binary search for the number of cuts at or before the row, with one column per step.
-        point = F.when(self.is_busy(), F.expr(_point(self.keys, position)).cast(self.point_type))
+        point = F.when(self.is_busy(), F.expr(_point(self.group_hash, position)).cast(self.point_type))
         steps, passed = {}, "0"
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = f"{passed} | {1 << bit}"
@@ -91,29 +92,29 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts
     """Find the busy groups of `df` by `keys` and cut them along the ascending `order` columns.
 
     This counts `df` and, unless it is small, samples it, so `df` should be cheap to read. Each of `shifts`
-    announces that a row also causes work that much further along the first sort column.
+    announces that a row also causes work that much further along the first sort column, so every cut is
+    repeated there.
     """
     rows = row_count(df)
     size = slice_rows(df.sparkSession, rows)
     if rows <= _BUSY_SLICES * size:
         return Slices(keys, order)
 
-    samples_per_slice = min(_SAMPLES_PER_SLICE, size)
-    sample = df.select(*keys, *order).sample(samples_per_slice / size, seed=0)
-    if shifts:
-        offsets = sorted({0, *shifts})
-        sample = sample.withColumn(order[0], F.explode(F.array(*[column(order[0]) + by for by in offsets])))
-        samples_per_slice *= len(offsets)
-
-    points = sample.selectExpr(f"{_point(keys, [quoted(name) for name in order])} AS point")
-    in_group = Window.partitionBy("point.group").orderBy("point")
+    step = min(_SAMPLES_PER_SLICE, size)
+    group_hash = _group_hash(df, keys)
+    in_group = Window.partitionBy(F.expr(group_hash)).orderBy(*order)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = (
-        points.withColumns({"place": F.row_number().over(in_group), "sampled": F.count("*").over(whole_group)})
-        .where(f"sampled > {_BUSY_SLICES * samples_per_slice} AND place % {samples_per_slice} = 0")
-        .select("point.group", F.to_json("point", _JSON_OPTIONS))
+    chosen = (
+        df.select(*keys, *order)
+        .sample(step / size, seed=0)
+        .withColumns({"_place": F.row_number().over(in_group), "_sampled": F.count("*").over(whole_group)})
+        .where(f"_sampled > {_BUSY_SLICES * step} AND _place % {step} = 0")
     )
-    return Slices(keys, order, sorted(set(map(tuple, cuts.collect()))), points.schema["point"].dataType.toNullable())
+    if shifts:
+        chosen = chosen.withColumn(order[0], F.explode(F.array(*[column(order[0]) + by for by in (0, *shifts)])))
+    points = chosen.selectExpr(f"{_point(group_hash, [quoted(name) for name in order])} AS point")
+    cuts = points.select("point.group", F.to_json("point", _JSON_OPTIONS)).collect()
+    return Slices(keys, order, group_hash, sorted(set(map(tuple, cuts))), points.schema["point"].dataType.toNullable())
 
 
 def slice_rows(spark: SparkSession, rows: int) -> int:
@@ -128,10 +129,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
+def _group_hash(df: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys. The casts make it agree in tables that store them with other types."""
+    typed = [f"try_cast({quoted(key)} AS {df.schema[key].dataType.simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(typed)})" if keys else "0L"
 
 
-def _point(keys: Sequence[str], position: Sequence[str]) -> str:
+def _point(group_hash: str, position: Sequence[str]) -> str:
     fields = ", ".join(f"{sql} AS sort_{index}" for index, sql in enumerate(position))
-    return f"struct({_group_hash(keys)} AS group, {fields})"
+    return f"struct({group_hash} AS group, {fields})"

@@ -66,7 +66,10 @@ class Total:
 
 def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:
     """Add one column per total to `rows`, which hold their time in the column `MICROS`."""
-    slices = plan_slices(rows, keys, [MICROS, *ties], shifts=_ages(totals))
+    # A burst of rows is also a burst of expiries one window later. Ages a microsecond apart share their cuts.
+    ages = _ages(totals)
+    widths = [age for age in ages if age > 1 and age - 1 not in ages]
+    slices = plan_slices(rows, keys, [MICROS, *ties], shifts=widths)
     if not slices:
         return _sum_along(rows, keys, ties, {total: total.value.on_row for total in totals})
 

@@ -14,6 +14,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.schema import ALERT_THRESHOLD
 from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.workspace import pin
 
 # Among a user's payments of one instant, those first loaded come before those from deliveries.
 _TIES = ("_is_update", "seq")
@@ -91,7 +92,7 @@ class AlertBook:
     def _flips(self, before: DataFrame, revised: DataFrame, removed: DataFrame) -> DataFrame:
         """Compare the highest old and new score of every id that has a revised or removed row."""
         touched = stack(revised, removed).selectExpr(*STORED_KEY, "transaction_id", "true AS is_touched")
-        old_rows = lookup(before, touched.select("transaction_id").distinct(), ["transaction_id"], "semi")
+        old_rows = lookup(before, pin(touched.select("transaction_id").distinct()), ["transaction_id"], "semi")
         carried_over = old_rows.join(touched.drop("transaction_id"), STORED_KEY, "left").selectExpr(
             "transaction_id", "model_score AS old_score", "if(is_touched, NULL, model_score) AS new_score"
         )

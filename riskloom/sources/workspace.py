@@ -8,17 +8,28 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from riskloom.functions.values import quoted
 from riskloom.sources.files import locate
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
+# In memory, a row has one word per column and one for its nulls.
+_WORD_BYTES = 8
 
-# The DataFrames that `pin` and `stage` returned, with the number of rows seen while they were written.
-_stored_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+class _Size(NamedTuple):
+    rows: int
+    text_bytes: int
+
+
+# The DataFrames that `pin` and `stage` returned, with the size seen while they were written.
+_stored: WeakKeyDictionary[DataFrame, _Size] = WeakKeyDictionary()
 # The folders that `stage` has created inside the current `staging_scope`.
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
@@ -44,13 +55,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once, as a reliable checkpoint. Suits narrow tables that are read back whole."""
-    if df in _stored_rows:
+    if df in _stored:
         return df
     shared_folder(df.sparkSession)
     # Fresh column identities keep the optimizer from confusing the checkpoint with its source in a join.
-    counted, counter = _counting(df.toDF(*df.columns))
-    pinned = counted.checkpoint()
-    _stored_rows[pinned] = counter.get["rows"]
+    measured, meter = _measuring(df.toDF(*df.columns))
+    pinned = measured.checkpoint()
+    _stored[pinned] = _Size(**meter.get)
     return pinned
 
 
@@ -60,15 +71,15 @@ def stage(df: DataFrame) -> DataFrame:
     Suits wide tables, whose readers then scan only the columns that they need, and loops, where Spark
     should plan each pass from true sizes rather than from estimates built on estimates.
     """
-    if df in _stored_rows:
+    if df in _stored:
         return df
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    counted, counter = _counting(df)
-    counted.write.parquet(path)
+    measured, meter = _measuring(df)
+    measured.write.parquet(path)
     _staged_in_scope.get([]).append(path)
     staged = spark.read.schema(df.schema).parquet(path)
-    _stored_rows[staged] = counter.get["rows"]
+    _stored[staged] = _Size(**meter.get)
     return staged
 
 
@@ -88,9 +99,18 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 def row_count(df: DataFrame) -> int:
     """Return the number of rows, at no cost if `df` came from `pin` or `stage`."""
-    return _stored_rows[df] if df in _stored_rows else df.count()
+    return _stored[df].rows if df in _stored else df.count()
+
+
+def measured_bytes(df: DataFrame) -> int | None:
+    """Return the size in memory of a flat table that came from `pin` or `stage`; None for any other."""
+    if df not in _stored or not all(isinstance(field.dataType, AtomicType) for field in df.schema):
+        return None
+    return _stored[df].rows * _WORD_BYTES * (len(df.schema) + 1) + _stored[df].text_bytes
 
 
-def _counting(df: DataFrame) -> tuple[DataFrame, Observation]:
-    counter = Observation()
-    return df.observe(counter, F.expr("count(*) AS rows")), counter
+def _measuring(df: DataFrame) -> tuple[DataFrame, Observation]:
+    texts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, StringType | BinaryType)]
+    lengths = " + ".join(["0L", *[f"coalesce(octet_length({name}), 0)" for name in texts]])
+    meter = Observation()
+    return df.observe(meter, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({lengths}), 0) AS text_bytes")), meter

@@ -42,7 +42,7 @@ def track_new_devices(payments: DataFrame, output: str, every: str | None = None
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         first_uses = pin(rows)
-        known = lookup(table.read(), first_uses.select("user_id").distinct(), ["user_id"], "semi")
+        known = lookup(table.read(), pin(first_uses.select("user_id").distinct()), ["user_id"], "semi")
         # With no `seq`, the row that counts a user's known devices sorts before the new ones.
         known_counts = known.groupBy("user_id").agg(F.count("*").alias("devices"))
         counted = stack(first_uses.withColumn("devices", F.expr("1L")), known_counts)

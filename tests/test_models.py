@@ -27,7 +27,7 @@ from riskloom.schema import MODEL_INPUTS
 from riskloom.sources.workspace import stage
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.made_up import SMALL_MODEL, frame, odd_payments, payment
+from tests.made_up import SMALL_MODEL, frame, odd_payments, payment, write_parquet
 
 SCORED = "model_score double, is_fraud int"
 
@@ -56,6 +56,8 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path):
 def test_unusable_models_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Model not found"):
         load_model(spark, str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="not a table of"):
+        load_model(spark, write_parquet(tmp_path / "payments.parquet", [payment(1)]))
     with pytest.raises(ValueError, match="is_fraud"):
         Forest([[Node("is_fraud", 0.5, yes_child=1, no_child=2), Node(leaf_value=0.0), Node(leaf_value=1.0)]])
 

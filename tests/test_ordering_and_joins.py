@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import attach_features, lookup
 from riskloom.operators.ordering import running_totals, share_of, top_fraction
+from riskloom.sources.workspace import pin
 from tests.comparison import assert_same_rows
 from tests.made_up import START, frame, payment
 
@@ -41,6 +42,28 @@ def test_a_salted_lookup_equals_the_plain_join(spark, sliced, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_matches_keys_of_another_type(spark, sliced):
+    rows = spark.range(90).selectExpr("id AS seq", "7L AS key")
+    assert lookup(rows, frame(spark, [(7, "found")], "key int, value string"), ["key"], "inner").count() == 90
+
+
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(10).selectExpr("id AS seq", "id AS key")
+
+    def is_broadcast(table):
+        lookup(rows, table, ["key"]).explain()
+        return "Broadcast" in capsys.readouterr().out
+
+    def table_of(text_length):
+        return session.range(100).selectExpr("id AS key", f"repeat(string(id % 10), {text_length}) AS text")
+
+    assert is_broadcast(pin(table_of(10)))
+    assert not is_broadcast(pin(table_of(1_000_000)))
+    assert not is_broadcast(table_of(10))
+
+
 def test_feature_rows_that_share_a_key_multiply_payments_only_on_request(spark):
     payments = frame(spark, [payment(1, event_time=START), payment(2)]).withColumn("logins", F.lit(99))
     schema = "user_id bigint, event_time timestamp_ntz, logins int, risk double"
