@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.scoring import load_model
@@ -58,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

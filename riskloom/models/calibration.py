@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import score_counts
+from riskloom.sources.sinks import check_replaceable
 from riskloom.sources.workspace import pin, row_count
 
 
@@ -21,6 +22,7 @@ def fit_calibration(scored: DataFrame, path: str) -> DataFrame:
         featuresCol="model_score", labelCol="fraud_rate", weightCol="row_count", predictionCol="calibrated"
     )
     mapping = regression.fit(counts.withColumn("fraud_rate", F.expr("frauds / row_count")))
+    check_replaceable(scored.sparkSession, path, ("data", "metadata"))
     mapping.write().overwrite().save(path)
     return mapping.transform(counts)
 

@@ -24,6 +24,8 @@ from riskloom.schema import MODEL_INPUTS, NUMERIC_INPUTS, RULE_SCORE
 VELOCITIES = {"velocity_1h": window_count(HOUR), "velocity_24h": window_count(DAY)}
 MEAN_AMOUNT = {"avg_amount_30d": window_mean("amount", LOOKBACK)}
 DEVICE_COUNT = {"unique_devices_30d": window_distinct("device_id", LOOKBACK)}
+# These look back over a device's history instead of a user's.
+DEVICE_ACTIVITY = {"device_velocity_1h": window_count(HOUR), "device_users_24h": window_distinct("user_id", DAY)}
 
 
 def lifetime_counts(weight: str | None = None) -> Mapping[str, HistoryFeature]:

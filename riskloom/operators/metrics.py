@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import confusion_counts, fraud_count, total
-from riskloom.functions.values import is_labelled
+from riskloom.functions.values import finite, is_labelled
 from riskloom.operators.alerts import is_alert
 from riskloom.operators.ordering import rank_by_score, share_of
 from riskloom.operators.reshape import pad_groups, stack
@@ -165,6 +165,24 @@ def threshold_for_precision(scored: DataFrame, target_pcts: Sequence[int] = (50,
     )
 
 
+def threshold_for_savings(scored: DataFrame, alert_costs: Sequence[int] = (1, 5, 20, 100)) -> DataFrame:
+    """For each cost of handling one alert, the threshold that saves the most money; nulls if none saves any.
+
+    An alert on fraud saves its `amount`, to the cent; refunds and unknown amounts save nothing. Of two
+    thresholds that save the same, the higher one is chosen.
+    """
+    cents = total(F.rint(F.greatest(finite("amount"), F.lit(0.0)) * 100), F.col("is_fraud") == 1).alias("cents")
+    counts = score_counts(scored, more=[cents, F.count("*").alias("alerts")])
+    points = rank_by_score(counts, ["alerts", "frauds", "cents"], ties=())
+    costed = points.withColumn("alert_cost", F.explode(F.lit(list(alert_costs)))).selectExpr(
+        "alert_cost",
+        "struct((cents_so_far - 100 * alert_cost * alerts_so_far) / 100 AS net_savings, model_score AS threshold,"
+        " alerts_so_far AS alerts, frauds_so_far AS tp, cents_so_far / 100 AS caught_amount) AS outcome",
+    )
+    saving = pad_groups(costed.where("outcome.net_savings > 0"), "alert_cost", alert_costs)
+    return saving.groupBy("alert_cost").agg(F.max("outcome").alias("best")).select("alert_cost", "best.*")
+
+
 def precision_at_k(scored: DataFrame, k: int | None = None, fraction: float = 0.01) -> DataFrame:
     """One row with the precision, recall and lowest score of the first `k` rows, or of that `fraction` of all."""
 

@@ -1,13 +1,14 @@
 """Where, when and on what a scorer works: breakdowns of the ranking metrics, and drift."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import amount_sum, label_breakdown, total
 from riskloom.functions.rules import POINT_COLUMNS
-from riskloom.functions.times import date_of
+from riskloom.functions.times import date_of, instant
 from riskloom.functions.values import is_finite, is_labelled
 from riskloom.operators.alerts import is_alert
 from riskloom.operators.features import select_model_features
@@ -21,9 +22,10 @@ from riskloom.operators.metrics import (
     roc_area,
     score_curve,
 )
-from riskloom.operators.ordering import top_fraction
+from riskloom.operators.ordering import running_totals, top_fraction
 from riskloom.operators.reshape import long_values, pad_groups
 from riskloom.schema import ALERT_THRESHOLD, NUMERIC_INPUTS, RULE_SCORE, TEXT_INPUTS
+from riskloom.sources.workspace import pin
 
 _DRIFT_BINS = 10
 
@@ -136,6 +138,26 @@ def weekly_drift(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
     )
 
 
+def input_drift(features: DataFrame, split: datetime) -> DataFrame:
+    """For each numeric model input, how its distribution from `split` on differs from that before it.
+
+    `ks_distance` is the exact Kolmogorov-Smirnov statistic: the greatest gap between the shares of the two
+    periods' rows that lie at or below any value. It needs neither labels nor bins.
+    """
+    dated = features.withColumn("is_recent", F.col("event_time") >= instant(split))
+    values = long_values(select_model_features(dated, keep=["is_recent"]), NUMERIC_INPUTS, ["is_recent"], "feature")
+    counts = values.groupBy("feature", "value").agg(
+        F.expr("count_if(NOT is_recent) AS earlier"), F.expr("count_if(is_recent) AS recent")
+    )
+    cumulative = running_totals(pin(counts), ["value"], ["earlier", "recent"], by=["feature"])
+    gap = "try_divide(earlier_so_far, earlier_in_all) - try_divide(recent_so_far, recent_in_all)"
+    return pad_groups(cumulative, "feature", NUMERIC_INPUTS).groupBy("feature").agg(
+        F.expr("try_divide(sum(value * earlier), sum(earlier)) AS earlier_mean"),
+        F.expr("try_divide(sum(value * recent), sum(recent)) AS recent_mean"),
+        F.expr(f"max(abs({gap})) AS ks_distance"),
+    )
+
+
 def rule_performance(scored: DataFrame, rules: Sequence[str] = (*POINT_COLUMNS, RULE_SCORE)) -> DataFrame:
     """For each rule and level of points: its fraud rate, and precision and recall if it alone raised alerts."""
     points = scored.unpivot(["is_fraud"], list(rules), "rule_name", "points")

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.values import is_finite, quoted
 
@@ -21,6 +22,11 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.selectExpr(*[f"max({name}) AS {name}" for name in map(quoted, stacked.columns)])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A small table, such as a fitted model, as a constant in the plan. Reading it needs no Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})

@@ -99,11 +99,18 @@ def profile_report(payments: DataFrame) -> DataFrame:
     return stack_sections(side_by_side(payments.sparkSession, builders))
 
 
-def write_profile(payments: DataFrame, first_records: DataFrame, reports: str, skip: Collection[str] = ()) -> Profile:
-    """Write one table per section, and the first records, under `reports`, replacing earlier ones."""
-    builders = {name: build for name, build in section_builders(payments).items() if name not in skip}
-    written = write_tables(payments.sparkSession, {**builders, "first_records": lambda: first_records}, reports)
-    return Profile({name: written[name] for name in builders}, written["first_records"])
+def write_profile(
+    payments: DataFrame, reports: str, first_records: DataFrame | None = None, skip: Collection[str] = ()
+) -> Profile:
+    """Write one table per section, and the first records, under `reports`, replacing earlier ones.
+
+    Payments without a `seq` need their `first_records` given.
+    """
+    shown = preview(payments) if first_records is None else first_records
+    builders = section_builders(clean_for_profiling(payments))
+    chosen = {name: build for name, build in builders.items() if name not in skip}
+    written = write_tables(payments.sparkSession, {**chosen, "first_records": lambda: shown}, reports)
+    return Profile({name: written[name] for name in chosen}, written["first_records"])
 
 
 def profile_csv_files(spark: SparkSession, path: str, reports: str, skip_absent: bool = True) -> Profile:
@@ -116,13 +123,13 @@ def profile_csv_files(spark: SparkSession, path: str, reports: str, skip_absent:
     named = set(files.header_names() if skip_absent else RECORD_COLUMNS)
     columns = [name for name in RECORD_COLUMNS if name in named]
     first_records = preview(records, order=["file_name", POSITION]).select(*columns)
-    return write_profile(clean_for_profiling(records.select(*columns)), first_records, reports)
+    return write_profile(records.select(*columns), reports, first_records)
 
 
 def profile_alert_files(spark: SparkSession, path: str, reports: str) -> Profile:
     """Profile exported alerts. Their derived columns are taken as written: alerts alone lack the history."""
-    alerts = stage(clean_for_profiling(read_alerts(spark, path)))
-    return write_profile(alerts, preview(alerts, order=["event_time", "transaction_id"]), reports, _INPUT_CHECKS)
+    alerts = stage(read_alerts(spark, path))
+    return write_profile(alerts, reports, preview(alerts, order=["event_time", "transaction_id"]), _INPUT_CHECKS)
 
 
 def _summary(payments: DataFrame) -> DataFrame:

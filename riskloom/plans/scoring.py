@@ -20,7 +20,7 @@ from riskloom.session import side_by_side
 from riskloom.sources.csv_files import POSITION, expand_extra_fields
 from riskloom.sources.sinks import write_alerts, write_table, write_tables
 from riskloom.sources.transactions import Transactions, read_transactions
-from riskloom.sources.workspace import stage
+from riskloom.sources.workspace import pin, stage
 
 RANGE_COLUMNS = (*MEASURES, RULE_SCORE)
 RUN_DETAILS = ("run_time", "input_path", "model_path", "threshold")
@@ -77,7 +77,8 @@ def evaluation_report(scored: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     Metrics use the labelled rows and are null where undefined. `scored` is read more than once.
     """
     quality = quality_summary(scored, more=[F.expr("count_if(selected_flag = 1) AS alerts")])
-    return one_row(quality, ranking_summary(scored, threshold=threshold)).selectExpr(
+    halves = {"quality": partial(pin, quality), "ranking": lambda: pin(ranking_summary(scored, threshold=threshold))}
+    return one_row(*side_by_side(scored.sparkSession, halves).values()).selectExpr(
         *quality.columns[:-1],
         *("pr_auc", "roc_auc", "precision_at_1pct", "top_k_threshold", "tn", "fp", "fn", "tp", "alerts"),
         "try_divide(tp, tp + fp) AS alert_fraud_rate",

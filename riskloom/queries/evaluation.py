@@ -68,6 +68,12 @@ def threshold_for_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_for_precision(logged_scores(spark, data_dir))
 
 
+def threshold_for_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thresholds that save the most money if handling an alert costs 1, 5, 20 or 100."""
+    amounts = raw_payments(spark, data_dir).select("seq", "amount")
+    return metrics.threshold_for_savings(logged_scores(spark, data_dir).join(amounts, "seq"))
+
+
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gains table: predicted, observed and captured fraud for each tenth of the ranking."""
     return metrics.gains_table(logged_scores(spark, data_dir))

@@ -131,6 +131,19 @@ THRESHOLD_FOR_PRECISION = f"""
     FROM (SELECT unnest([50, 80, 90, 95]) AS target_pct) LEFT JOIN ({_CURVE}) ON 100 * tp >= target_pct * (tp + fp)
     QUALIFY row_number() OVER (PARTITION BY target_pct ORDER BY threshold) = 1"""
 
+THRESHOLD_FOR_SAVINGS = f"""
+    WITH points AS (
+        SELECT DISTINCT model_score AS threshold, count(*) OVER falling AS alerts,
+               count(*) FILTER (s.is_fraud = 1) OVER falling AS tp,
+               sum(greatest({finite_or_zero("amount")} * s.is_fraud, 0)::DECIMAL(30, 2)) OVER falling AS caught
+        FROM ({LABELLED}) s JOIN payments USING (seq)
+        WINDOW falling AS (ORDER BY model_score DESC)
+    )
+    SELECT alert_cost, (caught - alert_cost * alerts)::DOUBLE AS net_savings, threshold, alerts, tp,
+           caught::DOUBLE AS caught_amount
+    FROM (SELECT unnest([1, 5, 20, 100]) AS alert_cost) LEFT JOIN points ON caught > alert_cost * alerts
+    QUALIFY row_number() OVER (PARTITION BY alert_cost ORDER BY net_savings DESC, threshold DESC) = 1"""
+
 SCORE_DECILES = f"""
     SELECT *, sum(frauds) OVER (ORDER BY decile) / nullif(sum(frauds) OVER (), 0) AS captured
     FROM (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.rules import POINT_COLUMNS
 from riskloom.functions.times import DAY
 from riskloom.operators.features import (
+    DEVICE_ACTIVITY,
     VELOCITIES,
     add_amount_anomaly,
     add_calendar,
@@ -51,6 +52,12 @@ def long_velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_history(cleaned_payments(spark, data_dir), velocities).select("seq", "user_id", *velocities)
 
 
+def device_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent payments and distinct users of each payment's device, which expose one device trying many accounts."""
+    seen = add_history(cleaned_payments(spark, data_dir), DEVICE_ACTIVITY, keys=["device_id"])
+    return seen.select("seq", "device_id", *DEVICE_ACTIVITY)
+
+
 def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the six rules, and their sum."""
     return score_by_rules(cleaned_payments(spark, data_dir)).select("seq", *POINT_COLUMNS, RULE_SCORE)

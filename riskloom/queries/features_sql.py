@@ -11,13 +11,13 @@ _HOUR = 3_600_000_000
 _DAY = 24 * _HOUR
 
 
-def _strictly_within(width: int) -> str:
-    return f"(PARTITION BY user_id ORDER BY epoch_us(event_time) RANGE BETWEEN {width - 1} PRECEDING AND 1 PRECEDING)"
+def _strictly_within(width: int, key: str = "user_id") -> str:
+    return f"(PARTITION BY {key} ORDER BY epoch_us(event_time) RANGE BETWEEN {width - 1} PRECEDING AND 1 PRECEDING)"
 
 
-def _velocity(width: int) -> str:
-    tied = "count(*) OVER (PARTITION BY user_id, event_time)"
-    return f"if(user_id IS NULL, 0, count(*) OVER {_strictly_within(width)} + ({tied} + 1) // 2)"
+def _velocity(width: int, key: str = "user_id") -> str:
+    tied = f"count(*) OVER (PARTITION BY {key}, event_time)"
+    return f"if({key} IS NULL, 0, count(*) OVER {_strictly_within(width, key)} + ({tied} + 1) // 2)"
 
 
 def featured(source: str, ties: str = "seq") -> str:
@@ -74,6 +74,12 @@ LONG_VELOCITY_COUNTS = f"""
     SELECT seq, user_id, {_velocity(7 * _DAY)} AS velocity_7d, {_velocity(30 * _DAY)} AS velocity_30d
     FROM ({CLEANED_PAYMENTS})"""
 
+DEVICE_VELOCITY = f"""
+    SELECT seq, device_id, {_velocity(_HOUR, "device_id")} AS device_velocity_1h,
+           if(device_id IS NULL, 0, count(DISTINCT user_id) OVER closed_day) AS device_users_24h
+    FROM ({CLEANED_PAYMENTS})
+    WINDOW closed_day AS (PARTITION BY device_id ORDER BY epoch_us(event_time) RANGE {_DAY} PRECEDING)"""
+
 RULE_SCORES = f"SELECT seq, {POINTS}, fraud_risk_score_weighted FROM ({FEATURED_PAYMENTS})"
 
 TOP_RULE_RISKS = f"""

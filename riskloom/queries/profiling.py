@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import breakdowns, distributions, quality
 from riskloom.operators.cleaning import clean_for_profiling, numeric_columns, select_numeric
 from riskloom.operators.features import DEVICE_COUNT, VELOCITIES, add_amount_anomaly, add_features, score_by_rules
-from riskloom.operators.monitoring import input_separation, rule_performance
+from riskloom.operators.monitoring import input_drift, input_separation, rule_performance
 from riskloom.operators.ordering import preview
-from riskloom.operators.windows import add_history, rolling_mean
+from riskloom.operators.windows import LOOKBACK, add_history, rolling_mean
 from riskloom.plans.profiling import ACTIVITY_COUNTS, correlate, profile_alert_files, profile_report, stack_sections
 from riskloom.plans.scoring import RANGE_COLUMNS
 from riskloom.queries.scoring import scoring_run
-from riskloom.queries.tables import cleaned_payments, raw_payments
+from riskloom.queries.tables import RUN_TIME, cleaned_payments, raw_payments
 from riskloom.schema import MEASURES
 from riskloom.sources.workspace import pin, scratch_path
 
@@ -119,6 +119,11 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_separation(add_features(cleaned_payments(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric model inputs have moved in the last 30 days, to explain drifting scores."""
+    return input_drift(add_features(cleaned_payments(spark, data_dir)), RUN_TIME - LOOKBACK)
+
+
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule fires, and how much fraud lies at each level of points and of the rule score."""
     return rule_performance(score_by_rules(cleaned_payments(spark, data_dir)))

@@ -6,7 +6,7 @@ from riskloom.functions.rules import POINT_COLUMNS
 from riskloom.plans.profiling import ACTIVITY_COUNTS, SECTION_KEYS
 from riskloom.queries.evaluation_sql import AMOUNT_SUM, LABEL_BREAKDOWN, by_segment, measured
 from riskloom.queries.features_sql import CLEANED_PAYMENTS, FEATURED_PAYMENTS, MODEL_INPUTS
-from riskloom.queries.intake_sql import finite_or_zero
+from riskloom.queries.intake_sql import RUN_TIME_SQL, finite_or_zero
 from riskloom.queries.scoring_sql import SCORE_AND_ALERT_JOB, quality
 from riskloom.schema import DERIVED_COLUMNS, ENTITY_IDS, MEASURES, NUMERIC_INPUTS, RECORD_COLUMNS, RULE_SCORE
 
@@ -230,6 +230,21 @@ FEATURE_SEPARATION = _WITH_INPUTS + _each(
     NUMERIC_INPUTS,
 )
 
+_WITH_PERIODS = f"""
+    WITH inputs AS MATERIALIZED (
+        SELECT event_time >= {RUN_TIME_SQL} - INTERVAL 30 DAY AS recent, {MODEL_INPUTS} FROM ({FEATURED_PAYMENTS})
+    )"""
+FEATURE_DRIFT = _WITH_PERIODS + _each(
+    """SELECT '<name>' AS feature, favg(<name>) FILTER (NOT recent) AS earlier_mean,
+              favg(<name>) FILTER (recent) AS recent_mean, max(abs(p - q)) AS ks_distance
+       FROM (
+           SELECT *, count_if(recent) OVER (ORDER BY <name>) / nullif(count_if(recent) OVER (), 0) AS p,
+                  count_if(NOT recent) OVER (ORDER BY <name>) / nullif(count_if(NOT recent) OVER (), 0) AS q
+           FROM inputs
+       )""",
+    NUMERIC_INPUTS,
+)
+
 _RULE_LEVELS = _each(
     f"""SELECT '<name>' AS rule_name, <name> AS points, count(*) AS row_count, {LABEL_BREAKDOWN}
         FROM features GROUP BY points""",

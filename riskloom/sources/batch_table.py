@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from riskloom.operators.reshape import stack
+from riskloom.operators.reshape import empty_table, stack
 from riskloom.sources.files import list_names, touch
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
@@ -112,9 +112,9 @@ class BatchTable:
 
     def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self._columns(), StructField(_REMOVED, BooleanType()), StructField(_BATCH, LongType())])
-        reader = self.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
+        if not batches:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*[self._folder(kind, batch) for batch in batches])
 
     def _columns(self) -> StructType:

@@ -1,4 +1,7 @@
-"""Writing results. Each writer replaces earlier output at its path and returns what it wrote, read back."""
+"""Writing results. Each writer returns what it wrote, read back.
+
+A writer replaces earlier output at its path, but refuses a path that holds anything else.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
@@ -12,9 +15,11 @@ from riskloom.functions.values import quoted
 from riskloom.operators.ordering import sort_by_time
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS
 from riskloom.session import side_by_side
-from riskloom.sources.files import exists
+from riskloom.sources.files import exists, list_names
 from riskloom.sources.workspace import pin
 
+_BOOKKEEPING = ("_", "._", ".part-", ".spark-staging")
+
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {
     **_CSV_DIALECT,
@@ -26,8 +31,16 @@ _CSV_WRITING = {
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\0\0"}
 
 
+def check_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = ("part-",)) -> None:
+    """Fail unless all that lies at `path` has the names that the writer gives, or is Spark's bookkeeping."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own_prefixes + _BOOKKEEPING)]
+    if foreign:
+        raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is not earlier output")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -61,6 +74,7 @@ def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> DataFrame:
 
 def write_alerts(alerts: DataFrame, path: str) -> DataFrame:
     """Write alerts as CSV files with a header. Taken in name order, the files are in time order."""
+    check_replaceable(alerts.sparkSession, path)
     sort_by_time(alerts).write.mode("overwrite").options(**_CSV_WRITING).csv(path)
     return read_alerts(alerts.sparkSession, path, alerts.schema)
 
@@ -75,6 +89,7 @@ def read_alerts(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def _write_days(df: DataFrame, path: str, overwrite_mode: str) -> DataFrame:
+    check_replaceable(df.sparkSession, path, ("event_date=",))
     dated = df.withColumn("event_date", date_of("event_time"))
     # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
     writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")

@@ -43,9 +43,9 @@ def test_a_busy_user_is_shuffled_by_slice_and_without_a_join(spark, plan_of):
     assert not [step for step in operators(plan) if "Join" in step]
 
 
-def test_filtering_on_the_score_does_not_evaluate_the_model_twice(plan_of):
+def test_filtering_on_the_score_does_not_evaluate_the_trees_twice(plan_of, model):
     plan = plan_of(scoring.top_alerts)
-    assert plan.count("EXP(") == 1
+    assert plan.count("if (_answer_") == sum(not node.is_leaf for tree in model.trees for node in tree)
     assert "TakeOrderedAndProject" in operators(plan)
 
 

@@ -10,7 +10,7 @@ import pytest
 from riskloom.queries.tables import RUN_TIME
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
-from riskloom.sources.sinks import read_alerts, write_alerts
+from riskloom.sources.sinks import read_alerts, write_alerts, write_by_day, write_table
 from riskloom.sources.transactions import read_csv, read_transactions
 from riskloom.sources.workspace import pin, scratch_path, shared_folder, stage, staging_scope
 from tests.comparison import assert_same_rows
@@ -102,6 +102,15 @@ def test_alert_files_keep_every_value_in_time_order_and_replace_earlier_ones(spa
     assert times == sorted(times, key=lambda time: (time == "", time))
 
 
+@pytest.mark.parametrize("write", [write_table, write_alerts, write_by_day])
+def test_writers_do_not_replace_other_peoples_files(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(frame(spark, [payment(1)]), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 class TestBatchTable:
     SCHEMA = "id int, text string"
 
