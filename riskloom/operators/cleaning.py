@@ -31,6 +31,8 @@ _PARSERS = {
     **dict.fromkeys(MEASURES, parse_number),
     "is_fraud": parse_label,
 }
+# The payment columns that are not text, and so can be unreadable.
+TYPED_COLUMNS = tuple(_PARSERS)
 
 
 def fill_text(name: str, run_time: datetime) -> str:
@@ -104,24 +106,11 @@ def parse_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: _PARSERS.get(name, marker_to_null)(name) for name in present})
 
 
-def classify_cells(cells: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
-    """One row per cell of the typed columns: its `original_text` and whether it is missing, readable or not."""
-
-    def classified(name: str) -> Column:
-        text = F.col(name)
-        status = (
-            F.when(marker_to_null(text).isNull(), "missing")
-            .when(_PARSERS[name](text).isNull(), "unreadable")
-            .otherwise("readable")
-        )
-        return F.struct(F.lit(name).alias("column_name"), text.alias("original_text"), status.alias("status"))
-
-    return cells.select(*keep, F.inline(F.array(*map(classified, _PARSERS))))
-
-
-def typed_columns() -> list[str]:
-    """Return the payment columns that are not text, and so can be unreadable."""
-    return list(_PARSERS)
+def unreadable_cells(cells: DataFrame) -> DataFrame:
+    """The cells that are neither missing nor readable as their type: `seq`, `column_name` and `original_text`."""
+    rejected = [F.when(parse(name).isNull(), marker_to_null(name)).alias(name) for name, parse in _PARSERS.items()]
+    each_cell = cells.select("seq", *rejected).unpivot("seq", list(TYPED_COLUMNS), "column_name", "original_text")
+    return each_cell.where("original_text IS NOT NULL")
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.slicing import plan_slices
-from riskloom.sources.workspace import measured_bytes
+from riskloom.sources.workspace import fits_broadcast
 
-_BROADCAST_BYTES = 64 * 2**20
 _SALT = "_salt"
 
 
@@ -26,8 +25,7 @@ def lookup(
     Otherwise the rows of a busy key, null included, are spread over several tasks by the column
     `spread_by`, and only the table's rows for those keys are copied.
     """
-    size = measured_bytes(table)
-    if size is not None and size <= _BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     slices = plan_slices(rows, keys, [spread_by])
     if not slices:
@@ -58,14 +56,13 @@ def attach_features(
     keys: Sequence[str] = ("user_id", "event_time"),
     fill: float = 0,
     collapse: bool = True,
-    count_as: str | None = None,
 ) -> DataFrame:
     """Add the numeric columns of a feature table to the payments, with `fill` where nothing matches.
 
     Feature rows that share a key are collapsed first, so no payment is multiplied. With `collapse` off, a
     payment comes once per matching row. Columns that the payments already have are replaced.
     """
-    table = collapse_duplicates(features, keys, count_as) if collapse else features
+    table = collapse_duplicates(features, keys) if collapse else features
     added = [name for name in table.columns if name not in keys]
     rows = payments.drop(*added)
     return lookup(rows, table, keys).select(*rows.columns, *added).fillna(fill, added)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import fraud_share
+from riskloom.functions.parsing import marker_to_null
 from riskloom.functions.times import date_of
 from riskloom.functions.values import finite, quoted
+from riskloom.operators.cleaning import TYPED_COLUMNS
 from riskloom.operators.reshape import pad_groups, stack
 from riskloom.schema import MEASURES
 
@@ -72,10 +74,16 @@ def quality_summary(df: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     )
 
 
-def cell_status_counts(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, how many of its classified cells are missing, unreadable and readable."""
-    counts = [F.expr(f"count_if(status = '{status}') AS {status}") for status in ("missing", "unreadable", "readable")]
-    return pad_groups(classified, "column_name", columns).groupBy("column_name").agg(*counts)
+def cell_status_counts(cells: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """For each typed column of a table of text cells, how many are missing, `unreadable` and readable."""
+    texts = cells.unpivot([], list(TYPED_COLUMNS), "column_name", "text")
+    present, rejected = F.count(marker_to_null("text")), F.count("original_text")
+    both = stack(texts.withColumn("is_cell", F.lit(True)), unreadable)
+    return pad_groups(both, "column_name", TYPED_COLUMNS).groupBy("column_name").agg(
+        (F.count("is_cell") - present).alias("missing"),
+        rejected.alias("unreadable"),
+        (present - rejected).alias("readable"),
+    )
 
 
 def daily_quality(payments: DataFrame, monitored: Sequence[str] = _MONITORED) -> DataFrame:

@@ -53,6 +53,7 @@ class AlertBook:
     """The scores of stored payments, the transaction ids on alert, and the log of changes to those, at `path`.
 
     An id is on alert if any of its rows reaches the threshold. Rows without an id only feed the features.
+    After a change of model, run time or threshold, `build` the book again.
     """
 
     def __init__(
@@ -66,9 +67,9 @@ class AlertBook:
     def build(self, stored: DataFrame) -> None:
         """Score all stored payments and list their alerts."""
         scored = score_payments(self._cleaned(stored), self._model, self._threshold, _TIES)
-        self.scores.replace(scored.select(*_SCORE_COLUMNS))
+        batch = self.scores.replace(scored.select(*_SCORE_COLUMNS))
         flagged = self.scores.read().where(is_alert(self._threshold))
-        self.alerts.replace(flagged.select("transaction_id").dropna().distinct())
+        self.alerts.replace(flagged.select("transaction_id").dropna().distinct(), at_least=batch)
 
     def revise(self, stored: DataFrame, changes: Changes) -> DataFrame:
         """Rescore what the changes to `stored` affect, and return the ids 'raised' and 'withdrawn' by that."""
@@ -77,10 +78,11 @@ class AlertBook:
         revised = rescore_affected(
             self._cleaned(unchanged), self._cleaned(changes.added), self._model, self._threshold, removed, _TIES
         )
+        # A batch counts once the alerts have it. Whatever a stopped run wrote before that is redone.
         batch = self.alerts.next_batch()
-        self.scores.write(batch, revised.select(*_SCORE_COLUMNS), removed)
+        self.scores.write(batch, revised.select(*_SCORE_COLUMNS), removed, redo=True)
         old_scores, new_scores = self.scores.read(before=batch), self.scores.read_batch(batch)
-        self.change_log.write(batch, self._flips(old_scores, new_scores, removed))
+        self.change_log.write(batch, self._flips(old_scores, new_scores, removed), redo=True)
         flips = self.change_log.read_batch(batch)
         is_raised = F.col("alert_change") == "raised"
         self.alerts.write(batch, flips.where(is_raised).select("transaction_id"), flips.where(~is_raised))

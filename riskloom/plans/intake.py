@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import amount_sum
-from riskloom.operators.cleaning import classify_cells, typed_columns
+from riskloom.operators.cleaning import unreadable_cells
 from riskloom.operators.quality import cell_status_counts
 from riskloom.sources.csv_files import POSITION
 from riskloom.sources.sinks import write_by_day, write_table
@@ -36,6 +36,4 @@ def daily_intake(consolidated: DataFrame) -> DataFrame:
 
 def audit_coercion(cells: DataFrame, side_table: str) -> DataFrame:
     """Count per column what typing would replace or lose, and keep the unreadable cells in `side_table`."""
-    classified = classify_cells(cells)
-    write_table(classified.where("status = 'unreadable'").drop("status"), side_table)
-    return cell_status_counts(classified, typed_columns())
+    return cell_status_counts(cells, write_table(unreadable_cells(cells), side_table))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import total
 from riskloom.operators.cleaning import clean_payments, parse_cells, parse_event_time
-from riskloom.operators.duplicates import duplicate_keys, first_per_transaction, repeated_keys
+from riskloom.operators.duplicates import duplicate_keys, first_per_transaction
 from riskloom.operators.joins import attach_features, collapse_duplicates
 from riskloom.plans.exports import export_in_time_order
 from riskloom.plans.intake import audit_coercion
 from riskloom.queries.tables import RUN_TIME, raw_payments, read_table
-from riskloom.sources.workspace import scratch_path
+from riskloom.sources.workspace import pin, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,12 @@ def collapsed_login_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_login_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment once, with the number and the mean of the login signals of its user and instant."""
-    signals = read_table(spark, data_dir, "login_signals")
-    (sharing,) = repeated_keys(signals, _USER_AND_TIME).agg(total("group_size")).first()
+    signals = pin(collapsed_login_signals(spark, data_dir))
+    (sharing,) = signals.where("signal_rows > 1").agg(total("signal_rows")).first()
     level = logging.WARNING if sharing else logging.INFO
     log.log(level, "%d signal rows share their user and time with another", sharing)
     payments = raw_payments(spark, data_dir).select("seq", *_USER_AND_TIME)
-    return attach_features(payments, signals, _USER_AND_TIME, count_as="signal_rows")
+    return attach_features(payments, signals, _USER_AND_TIME, collapse=False)
 
 
 def time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import breakdowns, distributions, quality
+from riskloom.operators.alerts import filter_alerts
 from riskloom.operators.cleaning import clean_for_profiling, numeric_columns, select_numeric
 from riskloom.operators.features import DEVICE_COUNT, VELOCITIES, add_amount_anomaly, add_features, score_by_rules
 from riskloom.operators.monitoring import input_drift, input_separation, rule_performance
@@ -10,9 +11,10 @@ from riskloom.operators.ordering import preview
 from riskloom.operators.windows import LOOKBACK, add_history, rolling_mean
 from riskloom.plans.profiling import ACTIVITY_COUNTS, correlate, profile_alert_files, profile_report, stack_sections
 from riskloom.plans.scoring import RANGE_COLUMNS
-from riskloom.queries.scoring import scoring_run
+from riskloom.queries.scoring import scored_payments
 from riskloom.queries.tables import RUN_TIME, cleaned_payments, raw_payments
 from riskloom.schema import MEASURES
+from riskloom.sources.sinks import write_alerts
 from riskloom.sources.workspace import pin, scratch_path
 
 
@@ -135,9 +137,9 @@ def payments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number of the profile of the alert files that the scoring job exports."""
+    """Every number of the profile of the alerts, exported as CSV and read back."""
     output = scratch_path(spark, "alert-profile")
-    scoring_run(spark, data_dir, output, with_report=False)
+    write_alerts(pin(filter_alerts(scored_payments(spark, data_dir))), f"{output}/alerts")
     return stack_sections(profile_alert_files(spark, f"{output}/alerts", f"{output}/reports").sections)
 
 

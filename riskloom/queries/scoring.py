@@ -28,12 +28,6 @@ SCORED_TABLE_VIEW = (
 )
 
 
-def scoring_run(spark: SparkSession, data_dir: str, output: str, with_report: bool = True) -> ScoringRun:
-    """Run the scoring job on the folder's payments and model."""
-    inputs = table_path(data_dir, "payments"), table_path(data_dir, "model_trees")
-    return run_scoring(spark, *inputs, output, RUN_TIME, with_report=with_report)
-
-
 def scored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment, cleaned, with all 16 derived columns."""
     return alert_pipeline(raw_payments(spark, data_dir), stored_model(spark, data_dir), RUN_TIME)
@@ -56,12 +50,12 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_and_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the scoring job writes, read back from its CSV files."""
-    return scoring_run(spark, data_dir, scratch_path(spark, "scoring")).alerts
+    return _scoring_run(spark, data_dir).alerts
 
 
 def scoring_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that the scoring job saves: data quality, ranking metrics, confusion counts and alerts."""
-    return scoring_run(spark, data_dir, scratch_path(spark, "scoring")).report["summary"].drop(*RUN_DETAILS)
+    return _scoring_run(spark, data_dir).report["summary"].drop(*RUN_DETAILS)
 
 
 def backfill_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +74,8 @@ def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model's ranking quality depends on each of its inputs."""
     return permutation_importance(add_features(cleaned_payments(spark, data_dir)), stored_model(spark, data_dir))
+
+
+def _scoring_run(spark: SparkSession, data_dir: str) -> ScoringRun:
+    payments, model = table_path(data_dir, "payments"), table_path(data_dir, "model_trees")
+    return run_scoring(spark, payments, model, scratch_path(spark, "scoring"), RUN_TIME)

@@ -40,14 +40,14 @@ class BatchTable:
         """Return the number that follows the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store a batch, unless it is stored already.
+    def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None, redo: bool = False) -> None:
+        """Store a batch. If it is stored already, do nothing, or with `redo` write it anew.
 
         `removed` lists keys to take out of the table. A key may occur once in a batch.
         """
         self._schema = rows.schema
         stored = self.batches()
-        if batch in stored:
+        if batch in stored and not redo:
             return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {stored[-1]} in {self.path}")
@@ -57,10 +57,12 @@ class BatchTable:
         if self.key and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
             self.compact()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, as one new batch."""
+    def replace(self, rows: DataFrame, at_least: int = 0) -> int:
+        """Make `rows` the whole table, as one new batch numbered `at_least` or higher, and return its number."""
         self._schema = rows.schema
-        self._store(rows, _SNAPSHOTS, self.next_batch())
+        batch = max(self.next_batch(), at_least)
+        self._store(rows, _SNAPSHOTS, batch)
+        return batch
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, so that readers need not merge the batches before it.

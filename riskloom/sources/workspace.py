@@ -18,7 +18,10 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from riskloom.functions.values import quoted
 from riskloom.sources.files import locate
 
+MAX_BROADCAST_BYTES_SETTING = "spark.riskloom.maxBroadcastBytes"
+
 _FOLDER_SETTING = "spark.checkpoint.dir"
+_MAX_BROADCAST_BYTES = 64 * 2**20
 # In memory, a row has one word per column and one for its nulls.
 _WORD_BYTES = 8
 
@@ -102,11 +105,12 @@ def row_count(df: DataFrame) -> int:
     return _stored[df].rows if df in _stored else df.count()
 
 
-def measured_bytes(df: DataFrame) -> int | None:
-    """Return the size in memory of a flat table that came from `pin` or `stage`; None for any other."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Tell whether `df` is a flat table that `pin` or `stage` measured to be small enough for every executor."""
     if df not in _stored or not all(isinstance(field.dataType, AtomicType) for field in df.schema):
-        return None
-    return _stored[df].rows * _WORD_BYTES * (len(df.schema) + 1) + _stored[df].text_bytes
+        return False
+    size = _stored[df].rows * _WORD_BYTES * (len(df.schema) + 1) + _stored[df].text_bytes
+    return size <= int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
 
 
 def _measuring(df: DataFrame) -> tuple[DataFrame, Observation]:

@@ -18,6 +18,7 @@ from riskloom.operators.components import MAX_TASK_LINKS_SETTING
 from riskloom.operators.slicing import MIN_SLICE_ROWS_SETTING
 from riskloom.queries.tables import RUN_TIME, TABLE_COLUMNS, table_path
 from riskloom.schema import PAYMENT_COLUMNS, ddl
+from riskloom.sources.workspace import MAX_BROADCAST_BYTES_SETTING
 
 START = datetime(2024, 1, 1)
 TICK, HOUR, DAY = timedelta(microseconds=1), timedelta(hours=1), timedelta(days=1)
@@ -179,7 +180,7 @@ def write_data_folder(spark: SparkSession, folder: Path, tables: dict[str, list[
 @contextmanager
 def tiny_slices(spark: SparkSession, task_links: int = 12) -> Iterator[None]:
     """Lower the size limits, so that a few rows take the paths that are meant for billions."""
-    settings = {MIN_SLICE_ROWS_SETTING: 1, MAX_TASK_LINKS_SETTING: task_links}
+    settings = {MIN_SLICE_ROWS_SETTING: 1, MAX_BROADCAST_BYTES_SETTING: 0, MAX_TASK_LINKS_SETTING: task_links}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

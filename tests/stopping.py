@@ -25,10 +25,10 @@ def stop_after_writing(table: str) -> AbstractContextManager:
 def _stop(name: str, after_writing: bool) -> Iterator[None]:
     write = BatchTable.write
 
-    def stopping(table: BatchTable, *arguments: object) -> None:
+    def stopping(table: BatchTable, *arguments: object, **options: object) -> None:
         is_chosen = table.path.endswith(f"/{name}")
         if after_writing or not is_chosen:
-            write(table, *arguments)
+            write(table, *arguments, **options)
         if is_chosen:
             raise Stopped
 

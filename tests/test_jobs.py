@@ -201,6 +201,7 @@ class TestPaymentStore:
         assert store.read().count() == 5
         assert_same_rows(book.alerts.read(), [("t3",)])
 
+        assert store.merge_delivery(frame(spark, [payment(7, user_id=2)]), book).collect() == []
         changes = store.merge_delivery(delivery, book)
         assert_same_rows(changes.select("transaction_id", "alert_change"), [("t2", "raised"), ("t3", "withdrawn")])
         assert store.merge_delivery(delivery, book).collect() == []

@@ -36,12 +36,13 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(content.surplus, [("a b+%.csv", "3,app,4,")])
 
 
-def test_a_csv_file_is_read_in_many_splits(spark, tmp_path):
+def test_a_csv_file_is_read_in_splits_that_differ_from_scan_to_scan(spark, tmp_path):
     (tmp_path / "large.csv").write_text("\n" * 300 + "user_id,amount\n" + "".join(f"{n},1\n" for n in range(500)))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 256)
 
     files = CsvFiles.open(splitting, str(tmp_path / "large.csv"))
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 333)
 
     assert_same_rows(files.read_cells().records.select("user_id"), [(str(n),) for n in range(500)])
     assert {row.data_lines for row in files.absent_columns(RUN_TIME).collect()} == {500}
