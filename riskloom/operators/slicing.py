@@ -7,7 +7,7 @@ cuts only balance the work: every operator that uses them gives the same result
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.values import column, quoted
-from riskloom.sources.workspace import row_count
+from riskloom.sources.workspace import pin, row_count
 
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
@@ -29,36 +29,35 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
 # A group is busy if it fills more slices than this.
 _BUSY_SLICES = 2
+# More cuts than this would bloat the plan as constants, so they are read through a subquery.
+_MAX_INLINE_CUTS = 200
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Slices:
-    """The cut points of a table's busy groups. False if there are none.
+    """How the busy groups of a table are cut.
 
-    A point is a struct of the SQL `group_hash` and a row's sort columns. `cuts` holds the chosen points as
-    pairs of that hash and the point's JSON text.
+    A point is a struct of a row's `group`, which is the SQL `group_hash`, and its `order` columns. `cuts`
+    is the sorted array of the chosen points, and `cuts_per_group` counts them for each busy group.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    group_hash: str = ""
-    cuts: Sequence[tuple[int, str]] = ()
-    point_type: StructType | None = None
-
-    def __bool__(self) -> bool:
-        return bool(self.cuts)
+    group_hash: str
+    point_type: StructType
+    cuts: Column
+    cuts_per_group: Mapping[int, int]
 
     @property
     def most_per_group(self) -> int:
         """The number of slices of the largest group."""
-        return 1 + max(Counter(group for group, _ in self.cuts).values(), default=0)
+        return 1 + max(self.cuts_per_group.values())
 
     def is_busy(self) -> Column:
         """True on the rows of busy groups."""
-        groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in self.cuts}))
-        return F.expr(f"{self.group_hash} IN ({groups})")
+        return F.expr(f"{self.group_hash} IN ({', '.join(f'{group}L' for group in self.cuts_per_group)})")
 
     def assign(self, df: DataFrame, first_at: str | None = None, bounds: tuple[str, str] | None = None) -> DataFrame:
         """Add the column `SLICE`. It is null in an ordinary group and never falls along a busy one.
@@ -69,27 +68,23 @@ class Slices:
         """
         position = [quoted(name) for name in self.order]
         if first_at is not None:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.point_type.fields[2:]]
-            position = [first_at, *nulls]
-        listed = F.lit("[" + ",".join(text for _, text in self.cuts) + "]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self.point_type), _JSON_OPTIONS))
+            position = [first_at, *["NULL"] * (len(position) - 1)]
+        own_point = F.when(self.is_busy(), F.expr(_point(self.group_hash, position)).cast(self.point_type))
 
         # A binary search for the number of cuts at or before the row, with one column per step.
-        point = F.when(self.is_busy(), F.expr(_point(self.group_hash, position)).cast(self.point_type))
-        steps, passed = {}, "0"
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"{passed} | {1 << bit}"
-            steps[f"_passed_{bit}"] = f"if(try_element_at(_cuts, {further}) <= _point, {further}, {passed})"
-            passed = f"_passed_{bit}"
-        results = {SLICE: f"if(_point IS NULL, NULL, {passed})"}
-        for name, cut in zip(bounds or (), (f"get(_cuts, {passed} - 1)", f"get(_cuts, {passed})")):
-            results[name] = f"if({cut}.group = _point.group, {cut}.sort_0, NULL)"
-        added = [f"{sql} AS {name}" for name, sql in {**steps, **results}.items()]
-        return df.withColumns({"_cuts": cuts, "_point": point}).selectExpr("*", *added).drop("_cuts", "_point", *steps)
-
-
-def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Sequence[int] = ()) -> Slices:
-    """Find the busy groups of `df` by `keys` and cut them along the ascending `order` columns.
+        steps, point, passed = {"_point": own_point}, F.col("_point"), F.lit(0)
+        for bit in reversed(range(sum(self.cuts_per_group.values()).bit_length())):
+            further = passed.bitwiseOR(1 << bit)
+            steps[f"_passed_{bit}"] = F.when(F.try_element_at(self.cuts, further) <= point, further).otherwise(passed)
+            passed = F.col(f"_passed_{bit}")
+        results = {SLICE: F.when(point.isNotNull(), passed)}
+        for name, cut in zip(bounds or (), (F.get(self.cuts, passed - 1), F.get(self.cuts, passed))):
+            results[name] = F.when(cut["group"] == point["group"], cut["sort_0"])
+        return df.select("*", *[value.alias(name) for name, value in {**steps, **results}.items()]).drop(*steps)
+
+
+def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Sequence[int] = ()) -> Slices | None:
+    """Find the busy groups of `df` by `keys` and cut them along the ascending `order` columns; None without any.
 
     This counts `df` and, unless it is small, samples it, so `df` should be cheap to read. Each of `shifts`
     announces that a row also causes work that much further along the first sort column, so every cut is
@@ -98,7 +93,7 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts
     rows = row_count(df)
     size = slice_rows(df.sparkSession, rows)
     if rows <= _BUSY_SLICES * size:
-        return Slices(keys, order)
+        return None
 
     step = min(_SAMPLES_PER_SLICE, size)
     group_hash = _group_hash(df, keys)
@@ -113,8 +108,12 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts
     if shifts:
         chosen = chosen.withColumn(order[0], F.explode(F.array(*[column(order[0]) + by for by in (0, *shifts)])))
     points = chosen.selectExpr(f"{_point(group_hash, [quoted(name) for name in order])} AS point")
-    cuts = points.select("point.group", F.to_json("point", _JSON_OPTIONS)).collect()
-    return Slices(keys, order, group_hash, sorted(set(map(tuple, cuts))), points.schema["point"].dataType.toNullable())
+    cuts = sorted(set(points.select("point.group", F.to_json("point", _JSON_OPTIONS)).collect()))
+    if not cuts:
+        return None
+    groups, texts = zip(*cuts)
+    point_type = points.schema["point"].dataType.toNullable()
+    return Slices(keys, order, group_hash, point_type, _cut_array(df.sparkSession, texts, point_type), Counter(groups))
 
 
 def slice_rows(spark: SparkSession, rows: int) -> int:
@@ -129,6 +128,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cut_array(spark: SparkSession, points_as_json: Sequence[str], point_type: StructType) -> Column:
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points_as_json)}]"), ArrayType(point_type), _JSON_OPTIONS))
+    if len(points_as_json) <= _MAX_INLINE_CUTS:
+        return cuts
+    return pin(spark.range(0, 1, 1, 1).select(cuts.alias("cuts"))).scalar()
+
+
 def _group_hash(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash of the keys. The casts make it agree in tables that store them with other types."""
     typed = [f"try_cast({quoted(key)} AS {df.schema[key].dataType.simpleString()})" for key in keys]

@@ -51,11 +51,11 @@ class BatchTable:
             return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {stored[-1]} in {self.path}")
+        if self.key and batch not in stored and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
+            self.compact()
         if removed is not None:
             rows = stack(rows, removed.select(*self.key, F.lit(True).alias(_REMOVED)))
         self._store(rows, _CHANGES, batch)
-        if self.key and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
-            self.compact()
 
     def replace(self, rows: DataFrame, at_least: int = 0) -> int:
         """Make `rows` the whole table, as one new batch numbered `at_least` or higher, and return its number."""
@@ -105,7 +105,7 @@ class BatchTable:
     def _complete(self, kind: str) -> list[int]:
         return sorted(map(int, list_names(self.spark, f"{self.path}/commits/{kind}")))
 
-    def _folder(self, kind: str, batch: int | str) -> str:
+    def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/{_BATCH}={batch}"
 
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:

@@ -9,7 +9,7 @@ from riskloom.operators.joins import attach_features, lookup
 from riskloom.operators.ordering import running_totals, share_of, top_fraction
 from riskloom.sources.workspace import pin
 from tests.comparison import assert_same_rows
-from tests.made_up import START, frame, payment
+from tests.made_up import START, frame, payment, tiny_slices
 
 # A third of the rows have no key, a third share one, and the rest are spread thinly.
 ROWS = [(seq, (None, "busy", f"key-{seq % 40}")[seq % 3], seq % 7 - 3) for seq in range(300)]
@@ -25,6 +25,14 @@ def test_running_totals(spark, whole_or_sliced):
     assert_same_rows(running_totals(frame(spark, ROWS, SCHEMA), ["value", "seq"], ["value"], by=["key"]), expected)
 
 
+def test_numbering_in_hundreds_of_slices(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 60)
+    with tiny_slices(wide):
+        numbered = running_totals(wide.range(240), ["id"])
+    assert [tuple(row) for row in numbered.collect()] == [(number, number + 1, 240) for number in range(240)]
+
+
 def test_ties_at_the_cut_do_not_enlarge_the_top(spark, whole_or_sliced):
     scored = frame(spark, [(seq, 0.5 if seq else 0.1) for seq in range(100)], "seq bigint, model_score double")
     assert_same_rows(top_fraction(scored, 0.29).select("seq", "place"), [(seq, seq) for seq in range(1, 30)])

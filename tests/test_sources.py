@@ -129,6 +129,14 @@ class TestBatchTable:
         assert_same_rows(table.read(), expected)
         assert {Path(file).parent.parent.name for file in table.read().inputFiles()} == {"snapshots"}
 
+    def test_a_keyed_table_compacts_itself(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("riskloom.sources.batch_table._BATCHES_PER_SNAPSHOT", 2)
+        table = BatchTable(spark, str(tmp_path), ["id"])
+        for batch in range(3):
+            table.write(batch, frame(spark, [(batch % 2, str(batch))], self.SCHEMA))
+        assert_same_rows(table.read(), [(0, "2"), (1, "1")])
+        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_no=1", "batch_no=2"}
+
     def test_a_failed_batch_is_invisible_and_a_stored_one_is_final(self, spark, tmp_path):
         table = BatchTable(spark, str(tmp_path))
         table.write(3, frame(spark, [(1, "a")], self.SCHEMA))

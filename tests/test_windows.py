@@ -60,6 +60,14 @@ def test_odd_payments(spark, whole_or_sliced):
     assert_same_rows(features_of(spark, payments), brute_force.history_features(payments))
 
 
+def test_hundreds_of_slices(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 100)
+    payments = odd_payments(400, seed=2)
+    with tiny_slices(wide):
+        assert_same_rows(features_of(wide, payments), brute_force.history_features(payments))
+
+
 def test_absurd_amounts_affect_only_their_own_windows(spark, whole_or_sliced):
     amounts = [1e300, 3e299, 7e298, 0.1, 0.2, 0.3, 0.01, -0.01, 1 / 3]
     days = [0, 1, 2, 3, 40, 41, 80, 81, 120]
