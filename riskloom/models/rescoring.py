@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import date_of
 from riskloom.models.scoring import Model, score_payments
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
@@ -21,7 +22,7 @@ _WEIGHT, _WANTED, _FROM = "_stands_for", "_is_wanted", "_rescore_from"
 
 def score_from(payments: DataFrame, start: Column, model: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Score the cleaned payments at or after `start`, with all earlier ones as their history."""
-    return _score_wanted(_condensed(payments, start), model, threshold, ("seq",))
+    return _score_wanted(stack(*_recent_and_older(payments, start)), model, threshold, ("seq",))
 
 
 def rescore_affected(
@@ -34,22 +35,25 @@ def rescore_affected(
 ) -> DataFrame:
     """Score the `added` payments, and the `unchanged` ones whose features they or the `removed` ones alter.
 
-    All three hold cleaned payments; of `removed`, only the user and the time are read.
+    All three hold cleaned payments; of `removed`, only the user and the time are read. Store `unchanged`
+    with an `event_date`: Parquet scans can skip older files by a date, but not by a time without a zone.
     """
     changed = stack(*[rows.select("user_id", "event_time") for rows in (added, removed) if rows is not None])
-    earliest = pin(changed.groupBy("user_id").agg(F.min("event_time").alias(_FROM)))
-    history = _condensed(lookup(unchanged, earliest, ["user_id"], "inner"), F.col(_FROM)).drop(_FROM)
+    earliest = pin(changed.where("user_id IS NOT NULL").groupBy("user_id").agg(F.min("event_time").alias(_FROM)))
+    recent, older = _recent_and_older(lookup(unchanged, earliest, ["user_id"], "inner"), F.col(_FROM))
+    if "event_date" in recent.columns:
+        recent = recent.where(F.col("event_date") >= earliest.agg(date_of(F.min(_FROM) - F.lit(LOOKBACK))).scalar())
     arrivals = added.selectExpr("*", f"1L AS {_WEIGHT}", f"true AS {_WANTED}")
-    return _score_wanted(stack(arrivals, history), model, threshold, ties)
+    return _score_wanted(stack(arrivals, recent.drop(_FROM), older), model, threshold, ties)
 
 
-def _condensed(payments: DataFrame, start: Column) -> DataFrame:
+def _recent_and_older(payments: DataFrame, start: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that windows from `start` on can reach, and one row per user that stands for all older ones."""
     time = F.col("event_time")
     in_reach = time >= start - F.lit(LOOKBACK)
     recent = payments.where(in_reach).withColumns({_WEIGHT: F.expr("1L"), _WANTED: time >= start})
     older = payments.where(~in_reach).groupBy("user_id")
-    return stack(recent, older.agg(F.max(time).alias("event_time"), F.count("*").alias(_WEIGHT)))
+    return recent, older.agg(F.max(time).alias("event_time"), F.count("*").alias(_WEIGHT))
 
 
 def _score_wanted(rows: DataFrame, model: Model, threshold: float, ties: Sequence[str]) -> DataFrame:

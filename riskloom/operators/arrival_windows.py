@@ -9,7 +9,7 @@ and adds up what it finds, so a user with n arrivals costs n log n rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import DAY, HOUR
+from riskloom.functions.times import DAY, HOUR, date_of
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import stack
@@ -32,6 +32,7 @@ def windows_on_arrival(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give each cleaned arrival `seen_1h`, `seen_24h` and `seen_avg_amount_30d`; all 0 without a user.
 
     A payment sees all `earlier` payments of its user, and the arrivals with a `seq` up to its own.
+    `earlier` also has an `event_date`.
     """
     facts = pin(arrivals.select(*PAYMENT_FACTS))
     with_user = facts.where("user_id IS NOT NULL")
@@ -60,10 +61,11 @@ def _block_entries(arrivals: DataFrame) -> DataFrame:
 
 def _history_entries(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The earlier payments that lie in some window of their user's arrivals."""
-    reach = arrivals.groupBy("user_id").agg(
-        (F.min("event_time") - F.lit(LOOKBACK)).alias("reach_from"), F.max("event_time").alias("reach_to")
-    )
-    visible = lookup(earlier, pin(reach), ["user_id"], "inner").where("event_time BETWEEN reach_from AND reach_to")
+    first, last = F.min("event_time") - F.lit(LOOKBACK), F.max("event_time")
+    reach = pin(arrivals.groupBy("user_id").agg(first.alias("reach_from"), last.alias("reach_to")))
+    # One bound for all users lets the scan skip older files.
+    recent = earlier.where(F.col("event_date") >= reach.agg(date_of(F.min("reach_from"))).scalar())
+    visible = lookup(recent, reach, ["user_id"], "inner").where("event_time BETWEEN reach_from AND reach_to")
     return visible.selectExpr(
         *PAYMENT_FACTS, f"{_HISTORY_LEVEL} AS level", "0L AS block", "false AS is_looking", "amount AS offered"
     )

@@ -16,7 +16,7 @@ from riskloom.functions.parsing import (
     parse_time,
     parse_time_as,
 )
-from riskloom.functions.times import clock_text, instant, utc_clock
+from riskloom.functions.times import clock_text, date_of, instant, utc_clock
 from riskloom.functions.values import column, finite
 from riskloom.schema import ENTITY_IDS, MEASURES, RECORD_COLUMNS, REQUIRED_COLUMNS
 
@@ -92,6 +92,11 @@ def clean_payments(df: DataFrame, run_time: datetime) -> DataFrame:
     return cast_id_and_label(coerce_numeric(parse_event_time(conform_schema(df, run_time), run_time)))
 
 
+def add_event_date(df: DataFrame) -> DataFrame:
+    """Add `event_date`, by which stored payments are partitioned and their files are skipped."""
+    return df.withColumn("event_date", date_of("event_time"))
+
+
 def clean_for_profiling(df: DataFrame) -> DataFrame:
     """Type the time, the amount and the label. Only the amount is filled, so that other gaps stay visible."""
     lacking = [name for name in ("event_time", "amount", "is_fraud") if name not in df.columns]

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import fraud_share
 from riskloom.functions.parsing import marker_to_null
-from riskloom.functions.times import date_of
 from riskloom.functions.values import finite, quoted
-from riskloom.operators.cleaning import TYPED_COLUMNS
+from riskloom.operators.cleaning import TYPED_COLUMNS, add_event_date
 from riskloom.operators.reshape import pad_groups, stack
 from riskloom.schema import MEASURES
 
@@ -91,7 +90,7 @@ def daily_quality(payments: DataFrame, monitored: Sequence[str] = _MONITORED) ->
 
     Repeats are a day's rows with an id, less the ids that first arrived on it, which needs no join.
     """
-    dated = payments.withColumn("event_date", date_of("event_time"))
+    dated = add_event_date(payments)
     values = {name: finite(name) if name in MEASURES else F.col(name) for name in monitored}
     gaps = {f"missing_{name}": F.count_if(value.isNull()) for name, value in values.items()}
     counts = {"row_count": F.count("*"), **gaps, "repeated_ids": F.count("transaction_id")}

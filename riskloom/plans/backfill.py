@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import DAY, instant
 from riskloom.models.rescoring import score_from
 from riskloom.models.scoring import Model
-from riskloom.operators.cleaning import clean_payments, conform_schema, parse_event_time
+from riskloom.operators.cleaning import clean_payments
 from riskloom.schema import ALERT_THRESHOLD
 from riskloom.sources.sinks import replace_days
 
@@ -29,9 +29,6 @@ def backfill_days(
     if last_day < first_day:
         raise ValueError(f"The last day, {last_day}, lies before the first, {first_day}")
     start, end = (instant(datetime.combine(day, time.min)) for day in (first_day, last_day + DAY))
-    before_end = F.col("event_time") < end
-    # Filtering before missing times are filled lets the scan skip later data.
-    timed = parse_event_time(conform_schema(payments, run_time)).where(before_end | F.isnull("event_time"))
-    scored = score_from(clean_payments(timed, run_time).where(before_end), start, model, threshold)
+    scored = score_from(clean_payments(payments, run_time).where(F.col("event_time") < end), start, model, threshold)
     days = [first_day + offset * DAY for offset in range((last_day - first_day).days + 1)]
     return replace_days(scored, table, days).where(F.col("event_date").between(first_day, last_day))

@@ -5,10 +5,9 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.times import date_of
 from riskloom.models.rescoring import rescore_affected
 from riskloom.models.scoring import Model
-from riskloom.operators.cleaning import clean_payments
+from riskloom.operators.cleaning import add_event_date, clean_payments
 from riskloom.schema import ALERT_THRESHOLD
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.files import list_names, touch
@@ -29,7 +28,7 @@ def score_load(
     first finishes what a stopped one left undone. All runs should give the same model and run time.
     """
     spark = load.sparkSession
-    cleaned = clean_payments(load, run_time)
+    cleaned = add_event_date(clean_payments(load, run_time))
     payments = BatchTable(spark, f"{state}/payments", schema=cleaned.schema)
     _store_once(cleaned, load_id, payments, f"{state}/loads")
 
@@ -40,7 +39,7 @@ def score_load(
             continue
         with staging_scope(spark):
             revised = rescore_affected(payments.read(before=batch), payments.read_batch(batch), model, threshold)
-            scored.write(batch, revised.withColumn("event_date", date_of("event_time")))
+            scored.write(batch, revised)
     return scored.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.times import date_of
 from riskloom.functions.values import quoted
+from riskloom.operators.cleaning import add_event_date
 from riskloom.operators.ordering import sort_by_time
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS
 from riskloom.session import side_by_side
@@ -90,7 +91,7 @@ def read_alerts(spark: SparkSession, path: str, schema: StructType | None = None
 
 def _write_days(df: DataFrame, path: str, overwrite_mode: str) -> DataFrame:
     check_replaceable(df.sparkSession, path, ("event_date=",))
-    dated = df.withColumn("event_date", date_of("event_time"))
+    dated = add_event_date(df)
     # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
     writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
     writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(path)

@@ -9,7 +9,7 @@ from riskloom.functions.values import is_finite
 from riskloom.models.rescoring import rescore_affected
 from riskloom.models.scoring import Model
 from riskloom.operators.alerts import is_alert
-from riskloom.operators.cleaning import clean_payments
+from riskloom.operators.cleaning import add_event_date, clean_payments
 from riskloom.operators.corrections import attach_verdicts, winning_verdicts
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
@@ -40,7 +40,7 @@ def score_live(
     alerts = BatchTable(spark, f"{output}/alerts", ["seq"], ddl({name: types[name] for name in _ALERT_COLUMNS}))
 
     def write_batch(arrivals: DataFrame, batch: int) -> None:
-        history.write(batch, arrivals)
+        history.write(batch, add_event_date(arrivals))
         rescored = rescore_affected(history.read(before=batch), history.read_batch(batch), model, threshold)
         revised, flagged = pin(rescored.select(*_ALERT_COLUMNS)), is_alert(threshold)
         alerts.write(batch, revised.where(flagged), revised.where(~flagged).join(alerts.read(), "seq", "semi"))

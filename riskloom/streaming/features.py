@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.arrival_windows import windows_on_arrival
-from riskloom.operators.cleaning import coerce_numeric, parse_event_time
+from riskloom.operators.cleaning import add_event_date, coerce_numeric, parse_event_time
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import stack
@@ -17,7 +17,7 @@ from riskloom.streaming.core import LiveTable, first_arrivals, keep_current
 
 _VELOCITY_SCHEMA = (
     "seq bigint, user_id bigint, event_time timestamp_ntz, amount double,"
-    " seen_1h bigint, seen_24h bigint, seen_avg_amount_30d double"
+    " seen_1h bigint, seen_24h bigint, seen_avg_amount_30d double, event_date date"
 )
 _DEVICE_SCHEMA = "user_id bigint, device_id bigint, seq bigint, event_time timestamp_ntz, devices_so_far bigint"
 
@@ -30,7 +30,7 @@ def track_velocity(payments: DataFrame, output: str, run_time: datetime, every:
     table = BatchTable(payments.sparkSession, output, schema=_VELOCITY_SCHEMA)
 
     def write_batch(arrivals: DataFrame, batch: int) -> None:
-        table.write(batch, windows_on_arrival(arrivals, table.read()))
+        table.write(batch, add_event_date(windows_on_arrival(arrivals, table.read())))
 
     facts = payments.select("seq", "user_id", "event_time", "amount")
     return keep_current(coerce_numeric(parse_event_time(facts, run_time), ["amount"]), table, write_batch, every)
