@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import amount_sum
 from riskloom.operators.cleaning import unreadable_cells
 from riskloom.operators.quality import cell_status_counts
-from riskloom.sources.csv_files import POSITION
 from riskloom.sources.sinks import write_by_day, write_table
 from riskloom.sources.transactions import read_transactions
 
@@ -17,12 +16,12 @@ def consolidate(spark: SparkSession, input_path: str, output: str, run_time: dat
     """Clean all Parquet and CSV payments at `input_path` into one table stored by day, and return it.
 
     The table is `payments` under `output`, and CSV lines with too many fields go to `surplus_lines`.
-    A rerun replaces both. No repeats are removed.
+    A rerun replaces both. No repeats are removed, so the table scores just as the input would.
     """
     source = read_transactions(spark, input_path, run_time)
     if source.surplus is not None:
         write_table(source.surplus, f"{output}/surplus_lines")
-    return write_by_day(source.payments.drop(POSITION), f"{output}/payments")
+    return write_by_day(source.payments, f"{output}/payments")
 
 
 def daily_intake(consolidated: DataFrame) -> DataFrame:

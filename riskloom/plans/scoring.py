@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import instant
@@ -92,7 +92,7 @@ def _score_source(source: Transactions, model: Model, threshold: float) -> DataF
     order of files and lines does not matter. A record number tells identical ones apart.
     """
     payments, ties = source.payments.drop("source_format"), ["seq"]
-    if source.header_names is not None:
+    if POSITION in payments.columns:
         payments = payments.withColumn(_RECORD_NO, F.col(f"{POSITION}.record_no")).drop(POSITION, "file_name")
     elif "seq" not in payments.columns:
         payments = stage(payments.withColumn(_RECORD_NO, F.monotonically_increasing_id()))
@@ -105,10 +105,11 @@ def _score_source(source: Transactions, model: Model, threshold: float) -> DataF
 
 def _with_seq(scored: DataFrame) -> DataFrame:
     """Let the record number stand in for `seq`, which breaks ties between equal scores."""
-    return scored.drop("seq").withColumnRenamed(_RECORD_NO, "seq") if _RECORD_NO in scored.columns else scored
+    numbers = [F.col(name).try_cast("bigint") for name in (_RECORD_NO, "seq") if name in scored.columns]
+    return scored.withColumn("seq", F.coalesce(*numbers)).drop(_RECORD_NO)
 
 
-def _write_report(scored: DataFrame, threshold: float, details: dict, folder: str) -> dict[str, DataFrame]:
+def _write_report(scored: DataFrame, threshold: float, details: dict[str, Column], folder: str) -> dict[str, DataFrame]:
     tables = {
         "summary": lambda: evaluation_report(scored, threshold).withColumns(details),
         "feature_ranges": lambda: feature_ranges(scored, RANGE_COLUMNS),

@@ -3,6 +3,7 @@
 They go through Hadoop's file-system layer, so they work for every path that Spark can read.
 """
 
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -15,6 +16,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def escape_glob(path: str) -> str:
+    """Return the glob that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any file or folder matches a path or glob."""
     return len(_statuses(spark, pattern)) > 0

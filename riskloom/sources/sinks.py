@@ -8,10 +8,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from riskloom.functions.times import date_of
-from riskloom.functions.values import quoted
+from riskloom.functions.values import column, quoted
 from riskloom.operators.cleaning import add_event_date
 from riskloom.operators.ordering import sort_by_time
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS
@@ -74,10 +75,15 @@ def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> DataFrame:
 
 
 def write_alerts(alerts: DataFrame, path: str) -> DataFrame:
-    """Write alerts as CSV files with a header. Taken in name order, the files are in time order."""
+    """Write alerts as CSV files with a header. Taken in name order, the files are in time order.
+
+    Nested columns, which CSV cannot hold, are written as JSON text.
+    """
     check_replaceable(alerts.sparkSession, path)
-    sort_by_time(alerts).write.mode("overwrite").options(**_CSV_WRITING).csv(path)
-    return read_alerts(alerts.sparkSession, path, alerts.schema)
+    nested = [field.name for field in alerts.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    flat = alerts.withColumns({name: F.to_json(column(name)) for name in nested})
+    sort_by_time(flat).write.mode("overwrite").options(**_CSV_WRITING).csv(path)
+    return read_alerts(alerts.sparkSession, path, flat.schema)
 
 
 def read_alerts(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

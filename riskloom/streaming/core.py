@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from riskloom.schema import ddl
 from riskloom.sources.batch_table import BatchTable
-from riskloom.sources.csv_files import locate_lines
 from riskloom.sources.workspace import staging_scope
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class LiveTable(NamedTuple):
     """A running stream and the table that it keeps current."""
@@ -32,13 +33,17 @@ class LiveTable(NamedTuple):
 def watch_parquet(
     spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, oldest first, with a declared schema."""
+    """Stream the Parquet files that appear in a folder, oldest first, with a declared schema.
+
+    Keep glob characters such as `[` out of their names: Spark reads the other files of that batch twice.
+    """
     return _file_reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 
 
-def watch_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of the `.csv` files that appear in a folder. A batch always holds whole files."""
-    return locate_lines(_file_reader(spark, files_per_batch).text(folder, pathGlobFilter="*.csv"))
+def watch_paths(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the `path` of each file that appears in a folder and matches the pattern, without opening it."""
+    reader = _file_reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(folder, pathGlobFilter=pattern).select("path")
 
 
 def keep_current(

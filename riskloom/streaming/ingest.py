@@ -8,7 +8,7 @@ from riskloom.operators.duplicates import transaction_identity
 from riskloom.schema import RECORD_COLUMNS, ddl
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
-from riskloom.streaming.core import LiveTable, first_arrivals, keep_current, watch_csv_lines
+from riskloom.streaming.core import LiveTable, first_arrivals, keep_current, watch_paths
 
 
 def ingest_csv_folder(
@@ -16,7 +16,7 @@ def ingest_csv_folder(
     folder: str,
     output: str,
     run_time: datetime,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 10_000,
     every: str | None = None,
 ) -> LiveTable:
     """Append the cleaned records of each `.csv` file that appears in `folder`, once, to `payments` under `output`.
@@ -26,12 +26,14 @@ def ingest_csv_folder(
     payments = BatchTable(spark, f"{output}/payments", schema=ddl({"file_name": "string", **RECORD_COLUMNS}))
     surplus = BatchTable(spark, f"{output}/surplus_lines")
 
-    def write_batch(lines: DataFrame, batch: int) -> None:
-        content = CsvFiles(lines).read_payments(run_time)
+    def write_batch(new_files: DataFrame, batch: int) -> None:
+        # The stream yields names rather than lines because Spark lists files twice if a name has a glob character.
+        paths = {path for (path,) in new_files.collect()}
+        content = CsvFiles.named(spark, sorted(paths)).read_payments(run_time)
         surplus.write(batch, content.surplus)
         payments.write(batch, content.records)
 
-    return keep_current(watch_csv_lines(spark, folder, files_per_batch), payments, write_batch, every)
+    return keep_current(watch_paths(spark, folder, "*.csv", files_per_batch), payments, write_batch, every)
 
 
 def drop_resent_payments(payments: DataFrame, output: str, every: str | None = None) -> LiveTable:

@@ -103,6 +103,20 @@ def test_consolidating_again_replaces_the_table(spark, tmp_path):
     assert_same_rows(written, [(START.date(), "parquet", 1, 1, 20.0), (RUN_TIME.date(), "csv", 2, 1, 10.0)])
 
 
+def test_a_consolidated_table_scores_like_its_input(spark, model_path, tmp_path):
+    write_parquet(tmp_path / "in" / "a.parquet", [payment(1)])
+    (tmp_path / "in" / "b.csv").write_text("transaction_id,user_id,memo\nz,1,\ny,1,hello\nx,1,\n")
+    consolidate(spark, str(tmp_path / "in"), str(tmp_path), RUN_TIME)
+
+    direct, via_table = (
+        run_scoring(spark, str(tmp_path / name), model_path, str(tmp_path / f"from_{name}"), RUN_TIME)
+        for name in ("in", "payments")
+    )
+
+    assert_same_rows(via_table.scored.select(*SCORED_COLUMNS), direct.scored.select(*SCORED_COLUMNS))
+    assert_same_rows(via_table.alerts.select("transaction_id", "extra_fields"), [("y", '{"memo":"hello"}')])
+
+
 def test_unreadable_cells_are_kept_for_inspection(spark, tmp_path):
     cells = frame(
         spark,

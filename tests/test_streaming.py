@@ -169,3 +169,12 @@ def test_each_dropped_csv_file_is_taken_once(spark, tmp_path):
         payments, [("a.csv", 1.0, 5, RUN_TIME), ("a.csv", 1.0, 5, RUN_TIME), ("c.csv", 0.0, None, RUN_TIME)]
     )
     assert_same_rows(BatchTable(spark, str(tmp_path / "out" / "surplus_lines")).read(), [("a.csv", "2,6,surplus")])
+
+
+def test_a_glob_character_in_one_name_repeats_no_other_file(spark, tmp_path):
+    names = ("plain.csv", "copy [1] {a}*?.csv", "100%+.csv")
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_text("amount\n1\n")
+    payments = ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_TIME).finish()
+    assert_same_rows(payments.select("file_name"), [(name,) for name in names])
