@@ -20,14 +20,16 @@ from riskloom.plans.profiling import Profile, profile_alert_files, profile_csv_f
 from riskloom.plans.scoring import run_scoring
 from riskloom.plans.training import run_training, run_tuning, run_walk_forward
 from riskloom.queries.catalog import all_queries
-from riskloom.schema import ALERT_THRESHOLD, PAYMENT_COLUMNS
+from riskloom.schema import ALERT_THRESHOLD, PAYMENT_COLUMNS, SCORE_LOG_COLUMNS, VERDICT_COLUMNS
 from riskloom.session import build_session
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.sinks import write_table
 from riskloom.sources.transactions import read_parquet
-from riskloom.streaming.alerts import score_live
+from riskloom.streaming.alerts import follow_alert_outcomes, score_live
 from riskloom.streaming.core import watch_parquet
-from riskloom.streaming.ingest import ingest_csv_folder
+from riskloom.streaming.features import track_new_devices, track_velocity
+from riskloom.streaming.ingest import drop_resent_payments, ingest_csv_folder
+from riskloom.streaming.totals import track_alert_rates, track_hourly_volume
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
@@ -39,6 +41,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder for the results"},
     "--model": {"required": True, "help": "table of boosted trees, or saved Spark ML pipeline"},
     "--score-log": {"required": True, "help": "Parquet log of an outside scorer"},
+    "--verdicts": {"required": True, "help": "folder in which Parquet files of verdicts arrive"},
     "--threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "lowest alerting score (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time for payments without one (default: now)"},
     "--load-id": {"required": True, "help": "name of the load; a load is taken only once"},
@@ -95,6 +98,10 @@ def _show_profile(profile: Profile) -> None:
         _show(name, table)
 
 
+def _arriving_payments(spark: SparkSession, options: Options) -> DataFrame:
+    return watch_parquet(spark, options.input, PAYMENT_COLUMNS)
+
+
 def _alert_book(spark: SparkSession, options: Options) -> AlertBook:
     model = load_model(spark, options.model)
     return AlertBook(spark, f"{options.output}/alert_book", model, options.run_time, options.threshold)
@@ -207,13 +214,53 @@ def _watch_csv(spark: SparkSession, options: Options) -> None:
     ingest_csv_folder(spark, options.input, options.output, options.run_time, every=options.every).finish()
 
 
-@_command("watch-payments", *_SCORING, "--every")
+@_command("watch-alerts", *_SCORING, "--every")
 def _watch_payments(spark: SparkSession, options: Options) -> None:
     """Keep a live alert table from the Parquet files that arrive in a folder."""
-    payments, model = watch_parquet(spark, options.input, PAYMENT_COLUMNS), load_model(spark, options.model)
+    payments, model = _arriving_payments(spark, options), load_model(spark, options.model)
     score_live(payments, model, options.output, options.run_time, options.threshold, options.every).finish()
 
 
+@_command("watch-velocity", "input", "--output", "--run-time", "--every")
+def _watch_velocity(spark: SparkSession, options: Options) -> None:
+    """Append each arriving payment with the velocities and mean amount known by then."""
+    track_velocity(_arriving_payments(spark, options), options.output, options.run_time, options.every).finish()
+
+
+@_command("watch-devices", "input", "--output", "--every")
+def _watch_devices(spark: SparkSession, options: Options) -> None:
+    """Append each user's first use of a device."""
+    track_new_devices(_arriving_payments(spark, options), options.output, options.every).finish()
+
+
+@_command("watch-unique", "input", "--output", "--every")
+def _watch_unique(spark: SparkSession, options: Options) -> None:
+    """Append arriving payments, without resent transactions."""
+    drop_resent_payments(_arriving_payments(spark, options), options.output, options.every).finish()
+
+
+@_command("watch-volume", "input", "--output", "--every")
+def _watch_volume(spark: SparkSession, options: Options) -> None:
+    """Keep live totals of payments, money and known fraud per hour."""
+    track_hourly_volume(_arriving_payments(spark, options), options.output, options.every).finish()
+
+
+@_command("watch-scores", "input", "--output", "--threshold", "--every")
+def _watch_scores(spark: SparkSession, options: Options) -> None:
+    """Keep live daily alert and confusion counts from an arriving score log."""
+    score_log = watch_parquet(spark, options.input, SCORE_LOG_COLUMNS)
+    track_alert_rates(score_log, options.output, options.threshold, options.every).finish()
+
+
+@_command("watch-outcomes", "input", "--score-log", "--verdicts", "--output", "--threshold", "--every")
+def _watch_outcomes(spark: SparkSession, options: Options) -> None:
+    """Follow each logged alert until a verdict confirms or clears it."""
+    payments = _arriving_payments(spark, options)
+    score_log = watch_parquet(spark, options.score_log, SCORE_LOG_COLUMNS)
+    verdicts = watch_parquet(spark, options.verdicts, VERDICT_COLUMNS)
+    follow_alert_outcomes(payments, score_log, verdicts, options.output, options.threshold, options.every).finish()
+
+
 @_command("query", "name", "input", "--output")
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder, and write its result as a table of that name."""

@@ -52,7 +52,7 @@ def delivery_changes(stored: DataFrame, delivery: DataFrame) -> Changes:
 
     matched_ids = matches.groupBy("transaction_id").agg(F.bool_and("is_outdated").alias("replaces"))
     added_without_id = stored.where("origin != 'kept' AND transaction_id IS NULL")
-    fresh = updates.join(matched_ids, "transaction_id", "left").where("replaces IS NOT false")
+    fresh = lookup(updates, matched_ids, ["transaction_id"]).where("replaces IS NOT false")
     added = as_stored(fresh.join(added_without_id, "seq", "anti"), origin="if(replaces, 'updated', 'inserted')")
     return Changes(added, matches.where("is_outdated").drop("update_seq", "is_outdated"))
 

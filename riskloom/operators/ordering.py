@@ -9,7 +9,9 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from riskloom.functions.values import quoted
 from riskloom.operators.slicing import SLICE, Slices, plan_slices
 from riskloom.sources.workspace import pin
 
@@ -90,8 +92,13 @@ def top_rows(df: DataFrame, n: int, score: str, rank: str) -> DataFrame:
 
 
 def sort_by_time(df: DataFrame) -> DataFrame:
-    """Order payments by time, with unknown times last and equal times in order of arrival."""
-    return df.orderBy(F.asc_nulls_last("event_time"), *(["seq"] if "seq" in df.columns else []))
+    """Order payments by time, with unknown times last and equal times in order of arrival.
+
+    Rows without a `seq` follow a hash of their content, so that a crowded instant still spreads over tasks.
+    """
+    arrival = ["seq"] if "seq" in df.columns else []
+    content = ", ".join(quoted(field.name) for field in df.schema if isinstance(field.dataType, AtomicType))
+    return df.orderBy(F.asc_nulls_last("event_time"), *arrival, F.expr(f"xxhash64({content})"))
 
 
 def preview(df: DataFrame, n: int = 5, order: Sequence[str] = ("seq",)) -> DataFrame:

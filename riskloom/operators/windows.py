@@ -86,8 +86,8 @@ def window_sum(value: str, width: timedelta, closed: Closed = "right", divisor:
     """The sum of the values that `window_size` counts, exact to twelve decimals, over the SQL `divisor`.
 
     Whole units and fractions are summed apart, both as whole numbers, so the order of summation does not
-    matter and an expired value leaves no error behind. Outsized values have a sum of their own, which
-    counts only while the window holds one of them.
+    matter and an expired value leaves no error behind. Values of a billion or more have a plain
+    floating-point sum of their own, which counts only while the window holds one of them.
     """
     number = f"double({quoted(value)})"
     rest = f"({number} - rint({number}))"
