@@ -3,12 +3,15 @@
 They go through Hadoop's file-system layer, so they work for every path that Spark can read.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system for a path, and the path in its terms."""
@@ -63,6 +66,9 @@ def find_data_files(spark: SparkSession, path: str, formats: Sequence[str]) -> d
         return {suffix: path}
     if is_file(spark, path):
         raise ValueError(f"Unsupported file format, expected {wanted}: {path}")
+    for name in formats:
+        if exists(spark, f"{path}/[._]*.{name}"):
+            log.warning("Spark skips the .%s files in %s whose names start with '_' or '.'", name, path)
     found = {name: f"{path}/*.{name}" for name in formats if exists(spark, f"{path}/*.{name}")}
     if not found and "parquet" in formats and _is_partitioned_parquet(spark, path):
         found = {"parquet": path}

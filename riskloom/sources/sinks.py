@@ -7,18 +7,17 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from riskloom.functions.times import date_of
 from riskloom.functions.values import column, quoted
 from riskloom.operators.cleaning import add_event_date
 from riskloom.operators.ordering import sort_by_time
+from riskloom.operators.reshape import empty_table
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS
 from riskloom.session import side_by_side
 from riskloom.sources.files import exists, list_names
-from riskloom.sources.workspace import pin
 
 _BOOKKEEPING = ("_", "._", ".part-", ".spark-staging")
 
@@ -60,18 +59,20 @@ def write_tables(
 
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
     """Write payments as a Parquet table partitioned by `event_date`."""
-    return _write_days(df, path, "static")
+    dated = add_event_date(df)
+    _write_days(dated, path, "static")
+    return df.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> DataFrame:
     """Make `df` the content of the given days in a table partitioned by `event_date`. Other days stay."""
-    rows = pin(df)
-    filled = {day for (day,) in rows.select(date_of("event_time")).distinct().collect()}
+    spark, dated = df.sparkSession, add_event_date(df)
+    written = _write_days(dated, path, "dynamic")
     # A dynamic overwrite touches only days that have rows, so a day that lost them all is emptied here.
-    for day in set(days) - filled:
-        if exists(df.sparkSession, f"{path}/event_date={day}"):
-            write_table(rows.limit(0), f"{path}/event_date={day}")
-    return _write_days(rows, path, "dynamic")
+    for day in set(days) - written:
+        if exists(spark, f"{path}/event_date={day}"):
+            write_table(empty_table(spark, dated.drop("event_date").schema), f"{path}/event_date={day}")
+    return spark.read.schema(dated.schema).parquet(path)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> DataFrame:
@@ -95,10 +96,12 @@ def read_alerts(spark: SparkSession, path: str, schema: StructType | None = None
     return spark.read.options(**_CSV_READING).schema(schema).csv(path)
 
 
-def _write_days(df: DataFrame, path: str, overwrite_mode: str) -> DataFrame:
-    check_replaceable(df.sparkSession, path, ("event_date=",))
-    dated = add_event_date(df)
+def _write_days(dated: DataFrame, path: str, overwrite_mode: str) -> set[date]:
+    """Write rows into one folder per day, and return the days that had any."""
+    check_replaceable(dated.sparkSession, path, ("event_date=",))
+    seen = Observation()
     # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-    writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(dated.schema).parquet(path)
+    gathered = dated.hint("rebalance", "event_date").observe(seen, F.collect_set("event_date").alias("days"))
+    writer = gathered.write.partitionBy("event_date").option("partitionOverwriteMode", overwrite_mode)
+    writer.mode("overwrite").parquet(path)
+    return set(seen.get["days"])

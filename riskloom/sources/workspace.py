@@ -40,15 +40,18 @@ _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate results. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(_FOLDER_SETTING, None) or in_use
-    if folder is None:
+    named, in_use = spark.conf.get(_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named:
+        # Spark checkpoints into a subfolder of the one that was named when it started, which may be another.
+        file_system, location = locate(spark, named)
+        if in_use is None or in_use.rpartition("/")[0] != file_system.makeQualified(location).toString():
+            context.setCheckpointDir(named)
+        return named
+    if in_use is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -10,6 +10,7 @@ import pytest
 from riskloom.queries.tables import RUN_TIME
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
+from riskloom.sources.files import find_data_files
 from riskloom.sources.sinks import read_alerts, write_alerts, write_by_day, write_table
 from riskloom.sources.transactions import read_csv, read_transactions
 from riskloom.sources.workspace import pin, scratch_path, shared_folder, stage, staging_scope
@@ -74,6 +75,13 @@ def test_a_partitioned_parquet_table_is_an_input(spark, tmp_path):
     assert_same_rows(payments.select("seq", "country"), [(1, "XA"), (2, "XB")])
 
 
+def test_files_that_spark_takes_for_hidden_are_not_skipped_silently(spark, tmp_path, caplog):
+    for name in ("a.csv", "_late.csv"):
+        (tmp_path / name).write_text("amount\n1\n")
+    find_data_files(spark, str(tmp_path), ["csv"])
+    assert "Spark skips" in caplog.text
+
+
 def test_unusable_inputs_fail_clearly(spark, tmp_path):
     (tmp_path / "note.txt").write_text("amount\n1\n")
     with pytest.raises(FileNotFoundError, match="not found"):
@@ -156,12 +164,16 @@ class TestBatchTable:
             BatchTable(spark, str(tmp_path)).read()
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     folder = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     before = set(Path(folder).glob("*/rdd-*"))
-    pinned = pin(spark.range(5))
-    assert set(Path(folder).glob("*/rdd-*")) - before
-    assert pinned.count() == 5
+
+    pinned = [pin(spark.range(rows)) for rows in (4, 5)]
+
+    first, second = set(Path(folder).glob("*/rdd-*")) - before
+    assert first.parent == second.parent
+    assert [table.count() for table in pinned] == [4, 5]
     assert scratch_path(spark, "test").startswith(folder)
 
 
