@@ -20,6 +20,16 @@ def _velocity(width: int, key: str = "user_id") -> str:
     return f"if({key} IS NULL, 0, count(*) OVER {_strictly_within(width, key)} + ({tied} + 1) // 2)"
 
 
+def _month_sum(value: str) -> str:
+    return f"(coalesce(fsum({value}) OVER earlier, 0) + fsum({value}) OVER tied)"
+
+
+# Whole millionths add up exactly, so means that are equal on paper tie. Ordinary money leaves no remainder.
+_MILLIONTHS = "if(abs(amount) < 1e9, round_even(amount * 1e6, 0), 0)"
+_REMAINDER = f"amount - {_MILLIONTHS} / 1e6"
+_MEAN_AMOUNT = f"{_month_sum(_MILLIONTHS)} / {_month_sum('1e6')} + {_month_sum(_REMAINDER)} / {_month_sum('1')}"
+
+
 def featured(source: str, ties: str = "seq") -> str:
     """All features, rule points and the rule score of the cleaned payments in `source`."""
     return f"""
@@ -28,8 +38,7 @@ def featured(source: str, ties: str = "seq") -> str:
                    (isodow(event_time) > 5)::INT AS is_weekend,
                    if(user_id IS NULL, NULL, row_number() OVER (PARTITION BY user_id ORDER BY event_time, {ties}))
                        AS tx_count_1d,
-                   if(user_id IS NULL, 0, (coalesce(fsum(amount) OVER earlier, 0) + fsum(amount) OVER tied)
-                                          / (count(*) OVER earlier + count(*) OVER tied)) AS avg_amount_30d,
+                   if(user_id IS NULL, 0, {_MEAN_AMOUNT}) AS avg_amount_30d,
                    if(user_id IS NULL, 0, count(DISTINCT device_id) OVER closed_month) AS unique_devices_30d,
                    {_velocity(_HOUR)} AS velocity_1h, {_velocity(_DAY)} AS velocity_24h
             FROM ({source})

@@ -1,6 +1,6 @@
 """What the streaming jobs share: sources, exactly-once delivery to tables, and first-arrival state.
 
-No job sets a watermark. Payments come up to 40 days late and resent ones later still, and none may be
+No job sets a watermark. Payments can come weeks late and resent ones later still, and none may be
 dropped for it. State therefore grows with the data; keep it in RocksDB, as `build_session` does.
 """
 

@@ -23,10 +23,6 @@ def sql_of(query: Query) -> str | None:
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-# This query ranks rolling means. Two means that are equal on paper can differ in their last bit in either
-# engine, which turns one tied pair into an ordered one.
-TOLERANCES = {"feature_separation": 1e-4}
-
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
 def comparisons(request, spark, small_data, tmp_path_factory) -> Iterator[dict[str, Future]]:
@@ -36,7 +32,7 @@ def comparisons(request, spark, small_data, tmp_path_factory) -> Iterator[dict[s
         folder = write_data_folder(spark, tmp_path_factory.mktemp(request.param), tables)
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder, TOLERANCES.get(name, 1e-9))
+        assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
 
     selected = [
         item.callspec.params["name"]
