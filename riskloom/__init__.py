@@ -1,3 +1,10 @@
 """Riskloom: score payments for fraud risk, raise alerts and measure how well that works, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run inside tasks travel with those tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

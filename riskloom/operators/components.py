@@ -1,17 +1,20 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass, every node takes the name of the node with the least hash among itself and its neighbours.
-That shrinks any graph by a constant factor, long chains included, so the passes are logarithmic in number.
-Once the contracted graph is counted to be small, one task finishes it.
+In each pass, every task merges the links that it reads, a bounded batch at a time, and offers each node the
+member of its piece with the least hash. A node takes the name of its best offer, and links within one name
+vanish. That shrinks any graph by a constant factor, long chains included, so the passes until no link is
+left are logarithmic in number.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.sources.workspace import row_count, stage
+from riskloom.sources.workspace import fits_broadcast, renamed, row_count, stage, staging_scope
 
 MAX_TASK_LINKS_SETTING = "spark.riskloom.maxTaskLinks"
 _MAX_TASK_LINKS = 250_000
@@ -24,42 +27,50 @@ def max_task_links(spark: SparkSession) -> int:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` of the links between the integer columns `a` and `b` its `component`, one of its nodes."""
-    links = stage(links.select("a", "b"))
-    renamings = []
-    while row_count(links) > max_task_links(links.sparkSession):
-        renamings.append(stage(_leaders(links, seed=len(renamings))))
-        links = stage(_contract(links, renamings[-1]))
-    components = _solve_in_one_task(links)
-    for renaming in reversed(renamings):
-        of_leaders = components.withColumnRenamed("node", "leader")
-        joined = lookup(renaming, of_leaders, ["leader"], spread_by="node")
-        components = stage(joined.selectExpr("node", "coalesce(component, leader) AS component"))
-    return components
+    with staging_scope(links.sparkSession):
+        links = stage(links.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+        renamings = []
+        while not renamings or row_count(links):
+            renamings.append(stage(_leaders(links, seed=len(renamings))))
+            links = stage(_contract(links, renamings[-1]))
+        components = renamed(renamings.pop(), "node", "component")
+        for renaming in reversed(renamings):
+            joined = lookup(renaming, renamed(stage(components), "leader", "component"), ["leader"], spread_by="node")
+            components = joined.selectExpr("node", "coalesce(component, leader) AS component")
+        return stage(components, outlive_scope=True)
+
+
+def merge_links(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given the least node of each node's piece, return the same after adding the links in the columns of `ends`."""
+    roots = roots.copy()
+    while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+    return roots
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    better_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
-    offers = links.selectExpr("explode(array(a, b)) AS node", better_end)
-    return offers.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS leader"))
-
+    at_once = max_task_links(links.sparkSession)
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    def renamed(rows: DataFrame, end: str, other_end: str) -> DataFrame:
-        return lookup(rows, leaders.toDF(end, f"leader_{end}"), [end], "inner", spread_by=other_end)
+    def make_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), at_once):
+                a, b, rank_a, rank_b = (column.to_numpy() for column in batch.slice(start, at_once))
+                ranks, first, ends = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
+                nodes, best = np.append(a, b)[first], merge_links(np.arange(len(ranks)), ends.reshape(2, -1))
+                yield pa.record_batch({"node": nodes, "candidate": nodes[best], "rank": ranks[best]})
 
-    between_leaders = renamed(stage(renamed(links, "a", "b")), "b", "a").where("leader_a != leader_b")
-    return between_leaders.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
+    ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
+    offers = ranked.mapInArrow(make_offers, "node bigint, candidate bigint, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("candidate", "rank").alias("leader"))
 
 
-def _solve_in_one_task(links: DataFrame) -> DataFrame:
-    def solve(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.stack([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        root = np.arange(len(nodes))
-        while ((roots := root[ends.reshape(2, -1)])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    def with_leader(rows: DataFrame, end: str, other_end: str) -> DataFrame:
+        return lookup(rows, renamed(leaders, end, f"leader_{end}"), [end], "inner", spread_by=other_end)
 
-    as_one_group = links.selectExpr("bigint(a) AS a", "bigint(b) AS b", "true AS whole").groupBy("whole")
-    return as_one_group.applyInArrow(solve, "node bigint, component bigint")
+    halfway = with_leader(links, "a", "b")
+    # Unless it can broadcast, `lookup` reads its rows more than once.
+    both = with_leader(halfway if fits_broadcast(leaders) else stage(halfway), "b", "a").where("leader_a != leader_b")
+    return both.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()

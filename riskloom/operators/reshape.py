@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,10 +27,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
+def literal_rows(rows: Sequence[Mapping], schema: str) -> Column:
+    """A constant list of structs, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A small table, such as a fitted model, as a constant in the plan. Reading it needs no Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_rows(rows, schema)))
 
 
 def pad_groups(df: DataFrame, key: str, values: Sequence) -> DataFrame:

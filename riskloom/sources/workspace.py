@@ -13,7 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
 from riskloom.functions.values import quoted
 from riskloom.sources.files import locate
@@ -28,13 +28,13 @@ _WORD_BYTES = 8
 
 class _Size(NamedTuple):
     rows: int
-    text_bytes: int
+    content_bytes: int
 
 
 # The DataFrames that `pin` and `stage` returned, with the size seen while they were written.
 _stored: WeakKeyDictionary[DataFrame, _Size] = WeakKeyDictionary()
-# The folders that `stage` has created inside the current `staging_scope`.
-_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+# For each open `staging_scope`, from the outermost in, the folders that `stage` has created for it.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,19 +71,21 @@ def pin(df: DataFrame) -> DataFrame:
     return pinned
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, outlive_scope: bool = False) -> DataFrame:
     """Compute `df` once, as a Parquet table.
 
     Suits wide tables, whose readers then scan only the columns that they need, and loops, where Spark
-    should plan each pass from true sizes rather than from estimates built on estimates.
+    should plan each pass from true sizes rather than from estimates built on estimates. The table lasts
+    until the innermost `staging_scope` ends or, with `outlive_scope`, the one around that.
     """
-    if df in _stored:
+    if df in _stored and not outlive_scope:
         return df
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     measured, meter = _measuring(df)
     measured.write.parquet(path)
-    _staged_in_scope.get([]).append(path)
+    if owners := _scopes.get()[: -1 if outlive_scope else None]:
+        owners[-1].append(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _stored[staged] = _Size(**meter.get)
     return staged
@@ -93,11 +95,11 @@ def stage(df: DataFrame) -> DataFrame:
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that `stage` created in it. A stream would otherwise pile them up."""
     created: list[str] = []
-    token = _staged_in_scope.set(created)
+    token = _scopes.set((*_scopes.get(), created))
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
+        _scopes.reset(token)
     for path in created:
         file_system, location = locate(spark, path)
         file_system.delete(location, True)
@@ -108,16 +110,34 @@ def row_count(df: DataFrame) -> int:
     return _stored[df].rows if df in _stored else df.count()
 
 
+def renamed(df: DataFrame, *names: str) -> DataFrame:
+    """Give all columns new names, without forgetting the size that `pin` or `stage` measured."""
+    result = df.toDF(*names)
+    if df in _stored:
+        _stored[result] = _stored[df]
+    return result
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether `df` is a flat table that `pin` or `stage` measured to be small enough for every executor."""
-    if df not in _stored or not all(isinstance(field.dataType, AtomicType) for field in df.schema):
+    """Tell whether `pin` or `stage` measured `df`, which holds only plain values and lists of numbers, to be small."""
+    types = [field.dataType for field in df.schema]
+    if df not in _stored or not all(isinstance(kind, AtomicType) or _is_number_list(kind) for kind in types):
         return False
-    size = _stored[df].rows * _WORD_BYTES * (len(df.schema) + 1) + _stored[df].text_bytes
+    size = _stored[df].rows * _WORD_BYTES * (len(types) + 1) + _stored[df].content_bytes
     return size <= int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
 
 
+def _is_number_list(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)
+
+
 def _measuring(df: DataFrame) -> tuple[DataFrame, Observation]:
-    texts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, StringType | BinaryType)]
-    lengths = " + ".join(["0L", *[f"coalesce(octet_length({name}), 0)" for name in texts]])
+    sizes = ["0L"]
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif _is_number_list(field.dataType):
+            sizes.append(f"{_WORD_BYTES}L * coalesce(array_size({quoted(field.name)}) + 2, 0)")
     meter = Observation()
-    return df.observe(meter, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({lengths}), 0) AS text_bytes")), meter
+    content_bytes = F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS content_bytes")
+    return df.observe(meter, F.expr("count(*) AS rows"), content_bytes), meter
