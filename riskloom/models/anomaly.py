@@ -3,6 +3,7 @@
 Each signal is measured by how far out in its own distribution it lies, as in ECOD (Li et al., TKDE 2022).
 A value beyond which only one payment in 2^b lies carries b bits of surprise, and a payment's anomaly score
 is the sum over its signals. Quantiles are robust, so the fraud in the data hardly moves what counts as usual.
+Beyond the last quantile, the bits keep growing with the logarithm of the distance, so extremes never tie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -80,4 +81,10 @@ class UsualBehaviour:
         low, high = map(number_array, self.limits[signal])
         value = finite(signal)
         passed = F.concat(F.filter(low, lambda limit: value < limit), F.filter(high, lambda limit: value > limit))
-        return F.size(passed) * _BITS_PER_STEP
+        bits = F.size(passed) * _BITS_PER_STEP
+        for limits, outwards in zip(self.limits[signal], (-1, 1)):
+            if limits:
+                scale = abs(limits[-1] - limits[0]) or abs(limits[-1]) or 1.0
+                excess = F.greatest((value - limits[-1]) * outwards, F.lit(0.0))
+                bits += F.log2(excess + scale) - F.log2(F.lit(scale))
+        return bits

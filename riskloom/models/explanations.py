@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import is_labelled
-from riskloom.models.forest import LEAVES, MARGIN, Forest, Tree
+from riskloom.models.forest import LEAVES, Forest, Tree
 from riskloom.operators.alerts import is_alert
 from riskloom.operators.features import select_model_features
 from riskloom.operators.metrics import roc_area, score_curve
@@ -17,8 +17,6 @@ from riskloom.schema import ALERT_THRESHOLD, MODEL_INPUTS
 from riskloom.sources.workspace import pin, row_count
 
 _SHUFFLE_GROUP_ROWS = 2_000
-_TYPICAL_MARGIN_RANGE = 16.0
-_MARGIN_STEPS = 4096
 _UNCHANGED = "none"
 
 
@@ -52,8 +50,7 @@ def permutation_importance(features: DataFrame, model: Forest, seed: int = 0) ->
     """For each model input: the model's ROC area, and how far it drops when that input is shuffled.
 
     Labelled rows are dealt at random into small groups, and each borrows the input of the next row in its
-    group. That is a random permutation which needs no global order. The model's own area is exact. Shuffled
-    margins are put on a fine grid, so that they combine before the shuffle instead of being sorted once per input.
+    group. That is a random permutation which needs no global order. All areas are exact for it.
     """
     labelled = pin(select_model_features(features.where(is_labelled()), keep=["seq", "is_fraud"]))
     lot = F.xxhash64("seq", F.lit(seed))
@@ -65,10 +62,7 @@ def permutation_importance(features: DataFrame, model: Forest, seed: int = 0) ->
     variants = paired.withColumn("feature", F.explode(F.lit([_UNCHANGED, *used]))).selectExpr(
         "feature", "is_fraud", *[f"if(feature = '{name}', donor.{name}, {name}) AS {name}" for name in used]
     )
-    step = min(model.margin_range() or 1.0, _TYPICAL_MARGIN_RANGE) / _MARGIN_STEPS
-    on_grid = F.when(F.col("feature") == _UNCHANGED, F.col("model_score")).otherwise(F.rint(F.col(MARGIN) / step))
-    rescored = model.trace(variants).withColumn("model_score", on_grid)
-    curves = pad_groups(score_curve(rescored, ["feature"]), "feature", MODEL_INPUTS)
+    curves = pad_groups(score_curve(model.trace(variants), ["feature"]), "feature", MODEL_INPUTS)
     areas = curves.groupBy("feature").agg(roc_area())
     compared = areas.selectExpr("*", f"max(if(feature = '{_UNCHANGED}', roc_auc, NULL)) OVER () AS base_auc")
     return compared.where(F.col("feature") != _UNCHANGED).selectExpr(

@@ -2,7 +2,8 @@
 
 The table has one row per tree: `tree_id` and its `nodes`, the root first. A split on a number goes to
 `yes_child` if the input is strictly below `threshold`; a split on text goes there if the input equals
-`category`. Text therefore needs no separate encoder, and null or unseen text always takes `no_child`.
+`category`, or is one of `categories`. Text therefore needs no separate encoder, and null or unseen text
+always takes `no_child`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,7 +22,7 @@ from riskloom.sources.sinks import write_table
 MARGIN, LEAVES = "_margin", "_leaves"
 TREE_SCHEMA = (
     "tree_id bigint, nodes array<struct<feature string, threshold double, category string,"
-    " yes_child int, no_child int, leaf_value double>>"
+    " yes_child int, no_child int, leaf_value double, categories array<string>>>"
 )
 # Far more than any real model has. It keeps a mistaken path from loading a large table into memory.
 _MAX_TREES = 100_000
@@ -32,13 +33,14 @@ class Question(NamedTuple):
 
     feature: str
     threshold: float | None
-    category: str | None
+    categories: tuple[str, ...]
 
     def sql(self) -> str:
         """Return the question as an SQL condition that is never null."""
         if self.threshold is not None:
             return f"({model_input_sql(self.feature)} < {double_sql(self.threshold)}) <=> true"
-        return f"{self.feature} <=> string(X'{self.category.encode().hex()}')"
+        listed = ", ".join(f"string(X'{category.encode().hex()}')" for category in self.categories)
+        return f"({self.feature} IN ({listed})) <=> true"
 
 
 class Node(NamedTuple):
@@ -50,6 +52,7 @@ class Node(NamedTuple):
     yes_child: int | None = None
     no_child: int | None = None
     leaf_value: float | None = None
+    categories: Sequence[str] | None = None
 
     @property
     def is_leaf(self) -> bool:
@@ -57,7 +60,8 @@ class Node(NamedTuple):
 
     @property
     def question(self) -> Question:
-        return Question(self.feature, self.threshold, self.category)
+        listed = self.categories or ([] if self.category is None else [self.category])
+        return Question(self.feature, self.threshold, tuple(listed))
 
 
 Tree = Sequence[Node]
@@ -94,11 +98,6 @@ class Forest:
         distinct = dict.fromkeys(node.question for tree in self.trees for node in tree if not node.is_leaf)
         return {question: f"_answer_{index}" for index, question in enumerate(distinct)}
 
-    def margin_range(self) -> float:
-        """Return how far apart the margins of two rows can be at most."""
-        leaves = [[node.leaf_value for node in tree if node.is_leaf] for tree in self.trees]
-        return sum(max(values) - min(values) for values in leaves)
-
     def score(self, df: DataFrame) -> DataFrame:
         """Add the fraud probability as `model_score` to rows that have the model inputs."""
         return self.trace(df).drop(MARGIN)
