@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.values import quoted
 from riskloom.operators.reshape import stack
 from riskloom.operators.slicing import SLICE, Slices, plan_slices
+from riskloom.sources.workspace import stage
 
 MICROS = "_micros"
 # Stands for the columns of the window partition in the SQL of a value that looks at other rows.
@@ -37,11 +38,15 @@ class Value:
     The expression may look at other rows through a window over `PARTITION`. That cannot work across the
     slices of a busy key, so such a value also has `marks`: a function that takes the rows of busy keys and
     the key columns, and returns the same contributions as entries with the keys, `MICROS` and `name`.
+
+    `reads` names the columns that both need. A value that `is_rare` is summed only if some row has it.
     """
 
     name: str
     sql: str
     marks: Marks | None = None
+    reads: tuple[str, ...] = ()
+    is_rare: bool = False
 
     @property
     def on_row(self) -> str:
@@ -66,6 +71,20 @@ class Total:
 
 def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:
     """Add one column per total to `rows`, which hold their time in the column `MICROS`."""
+    unused = _unused_totals(rows, totals)
+    summed = _add_used_totals(rows, keys, ties, [total for total in totals if total not in unused])
+    return summed.selectExpr("*", *[f"0 AS {total}" for total in unused])
+
+
+def _unused_totals(rows: DataFrame, totals: Sequence[Total]) -> list[Total]:
+    rare = list(dict.fromkeys(total.value for total in totals if total.value.is_rare))
+    if not rare:
+        return []
+    occurs = dict(zip(rare, rows.selectExpr(*[f"bool_or({value.sql} != 0)" for value in rare]).first()))
+    return [total for total in totals if total.value.is_rare and not occurs[total.value]]
+
+
+def _add_used_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:
     # A burst of rows is also a burst of expiries one window later. Ages a microsecond apart share their cuts.
     ages = _ages(totals)
     widths = [age for age in ages if age > 1 and age - 1 not in ages]
@@ -74,9 +93,10 @@ def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals
         return _sum_along(rows, keys, ties, {total: total.value.on_row for total in totals})
 
     placed = slices.assign(rows, bounds=_SLICE_BOUNDS)
-    handed = _handed_over(placed.where(slices.is_busy()), slices, totals).select(
-        *keys, SLICE, MICROS, F.struct(*map(str, totals)).alias(_HANDED)
-    )
+    # All that is handed over comes from one narrow table of the busy rows, rather than from more scans of the source.
+    needed = dict.fromkeys([*keys, *(name for total in totals for name in total.value.reads)])
+    busy = stage(placed.where(slices.is_busy()).select(*map(quoted, needed), SLICE, MICROS, *_SLICE_BOUNDS))
+    handed = _handed_over(busy, slices, totals).select(*keys, SLICE, MICROS, F.struct(*map(str, totals)).alias(_HANDED))
     shares = {total: f"if({_HANDED} IS NULL, {_own_share(total)}, {_HANDED}.{total})" for total in totals}
     summed = _sum_along(stack(placed, handed), [*keys, SLICE], ties, shares)
     return summed.where(f"{_HANDED} IS NULL").drop(_HANDED, SLICE, *_SLICE_BOUNDS)

@@ -25,8 +25,8 @@ Closed = Literal["right", "both"]
 
 _ONE = Value("_one", "1L")
 _OUTSIZED = "1e9D"
-# Outsized values are divided by this power of two while they are summed, which rules out overflow.
-_OUTSIZED_SCALE = f"{2.0**64}D"
+# Outsized values are cut at these powers of two, from their last bit up. A band's sums fit a decimal exactly.
+_BAND_UNITS = [f"{2.0**exponent!r}D" for exponent in range(-24, 1024, 90)]
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,16 @@ def lifetime_count(weight: str | None = None) -> HistoryFeature:
 
     If `weight` names a column, each row stands for that many rows.
     """
-    place = Total(_ONE if weight is None else Value("_row_weight", quoted(weight)))
+    place = Total(_ONE if weight is None else Value("_row_weight", quoted(weight), reads=(weight,)))
     return HistoryFeature(str(place), (place,), without_key="NULL")
 
 
+def earlier_sum(value: str) -> HistoryFeature:
+    """The sum of a column over all of the key's rows of strictly earlier times."""
+    before_now = Total(Value(f"_{value}_itself", quoted(value), reads=(value,)), age=1)
+    return HistoryFeature(str(before_now), (before_now,))
+
+
 def window_count(width: timedelta) -> HistoryFeature:
     """The number of rows in (t - width, t].
 
@@ -79,15 +85,16 @@ def window_count(width: timedelta) -> HistoryFeature:
 
 def window_size(value: str, width: timedelta, closed: Closed = "right") -> HistoryFeature:
     """The number of finite values in the window. Of its own instant, a row sees only the rows up to itself."""
-    return _in_window(Value(f"_{value}_count", f"if(abs({quoted(value)}) < double('inf'), 1L, 0L)"), width, closed)
+    counted = Value(f"_{value}_count", f"if(abs({quoted(value)}) < double('inf'), 1L, 0L)", reads=(value,))
+    return _in_window(counted, width, closed)
 
 
 def window_sum(value: str, width: timedelta, closed: Closed = "right", divisor: str = "1") -> HistoryFeature:
     """The sum of the values that `window_size` counts, exact to twelve decimals, over the SQL `divisor`.
 
     Whole units and fractions are summed apart, both as whole numbers, so the order of summation does not
-    matter and an expired value leaves no error behind. Values of a billion or more have a plain
-    floating-point sum of their own, which counts only while the window holds one of them.
+    matter and an expired value leaves no error behind. So are the bands of bits into which values of a
+    billion or more are cut.
     """
     number = f"double({quoted(value)})"
     rest = f"({number} - rint({number}))"
@@ -95,18 +102,21 @@ def window_sum(value: str, width: timedelta, closed: Closed = "right", divisor:
     fraction = f"if(rint({number} * 1e6D) / 1e6D = {number}, rint({rest} * 1e6D) * 1e6D, rint({rest} * 1e12D))"
     is_ordinary = f"abs({number}) < {_OUTSIZED}"
     is_outsized = f"abs({number}) >= {_OUTSIZED} AND abs({number}) < double('inf')"
-    parts = {
-        "whole": f"if({is_ordinary}, rint({number}), 0D)",
-        "fraction": f"if({is_ordinary}, {fraction}, 0D)",
-        "outsized": f"if({is_outsized}, {number} / {_OUTSIZED_SCALE}, 0D)",
-        "outsized_count": f"if({is_outsized}, 1L, 0L)",
-    }
-    sums = [_in_window(Value(f"_{value}_{part}", sql), width, closed) for part, sql in parts.items()]
-    wholes, fractions, outsized, outsized_count = (part.formula for part in sums)
-    ordinary_part = f"({wholes} * 1e12D + {fractions}) / ({divisor} * 1e12D)"
-    outsized_part = f"if({outsized_count} > 0, {outsized} / {divisor} * {_OUTSIZED_SCALE}, 0D)"
-    totals = tuple(total for part in sums for total in part.totals)
-    return HistoryFeature(f"({ordinary_part} + {outsized_part})", totals)
+
+    def summed(part: str, sql: str, is_rare: bool = False) -> HistoryFeature:
+        return _in_window(Value(f"_{value}_{part}", sql, reads=(value,), is_rare=is_rare), width, closed)
+
+    wholes = summed("whole", f"if({is_ordinary}, rint({number}), 0D)")
+    fractions = summed("fraction", f"if({is_ordinary}, {fraction}, 0D)")
+    terms = [f"({wholes.formula} * 1e12D + {fractions.formula}) / ({divisor} * 1e12D)"]
+    totals = wholes.totals + fractions.totals
+    below = [*(f"{number} % {unit}" for unit in _BAND_UNITS), number]
+    for band, unit in enumerate(_BAND_UNITS):
+        bits = f"CAST(({below[band + 1]} - {below[band]}) / {unit} AS decimal(28, 0))"
+        in_band = summed(f"band_{band}", f"if({is_outsized}, {bits}, NULL)", is_rare=True)
+        terms.append(f"if({in_band.formula} = 0, 0D, double({in_band.formula}) / {divisor} * {unit})")
+        totals += in_band.totals
+    return HistoryFeature(f"({' + '.join(reversed(terms))})", totals)
 
 
 def window_mean(value: str, width: timedelta, closed: Closed = "right") -> HistoryFeature:
@@ -128,7 +138,8 @@ def window_distinct(value: str, width: timedelta, closed: Closed = "both") -> Hi
 
     def run_border(name: str, neighbour: str) -> Value:
         other_use = f"{neighbour}({MICROS}) OVER (PARTITION BY {PARTITION}, {quoted(value)} ORDER BY {MICROS})"
-        return Value(name, f"if({quoted(value)} IS NULL OR abs({MICROS} - {other_use}) <= {expiry}L, 0L, 1L)", marks)
+        is_inside = f"{quoted(value)} IS NULL OR abs({MICROS} - {other_use}) <= {expiry}L"
+        return Value(name, f"if({is_inside}, 0L, 1L)", marks, reads=(value,))
 
     started, ended = Total(run_border(names[0], "lag"), 0), Total(run_border(names[1], "lead"), expiry)
     return HistoryFeature(f"{started} - {ended}", (started, ended))

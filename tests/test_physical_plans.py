@@ -43,6 +43,11 @@ def test_a_busy_user_is_shuffled_by_slice_and_without_a_join(spark, plan_of):
     assert not [step for step in operators(plan) if "Join" in step]
 
 
+def test_the_sliced_plan_scans_the_payments_once(spark, plan_of):
+    with tiny_slices(spark):
+        assert len(re.findall(r"Location: .*payments\.parquet", plan_of(scoring.scored_payments))) == 1
+
+
 def test_filtering_on_the_score_does_not_evaluate_the_trees_twice(plan_of, model):
     plan = plan_of(scoring.top_alerts)
     assert plan.count("if (_answer_") == sum(not node.is_leaf for tree in model.trees for node in tree)

@@ -78,6 +78,12 @@ def test_absurd_amounts_affect_only_their_own_windows(spark, whole_or_sliced):
     assert_same_rows(features_of(spark, payments), brute_force.history_features(payments), tolerance=1e-11)
 
 
+def test_an_expired_giant_leaves_nothing_in_a_later_huge_mean(spark, whole_or_sliced):
+    amounts = [1e30, 2e9, 9.2e18, 2_000_000_400.25, -1.7e308, -3e12, 5.0]
+    payments = [payment(seq, amount=amount, event_time=START + 90 * seq * DAY) for seq, amount in enumerate(amounts)]
+    assert_same_rows(features_of(spark, payments).select("seq", "avg_amount_30d"), enumerate(amounts), tolerance=1e-15)
+
+
 def test_means_that_are_equal_on_paper_are_equal(spark):
     histories = [[10.1], [10.0, 10.1, 10.2], [50_000.1, 30.5, -50_000.3]]
     amounts = [(user, amount) for user, history in enumerate(histories) for amount in history]
