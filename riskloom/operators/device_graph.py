@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.components import connected_components, max_task_links
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
+from riskloom.operators.slicing import shuffle_partitions
 from riskloom.sources.workspace import pin, row_count, stage
 
 _DISTANCES = "user_id bigint, hops int, nearest_source bigint"
@@ -53,7 +54,7 @@ def distance_to_fraud(payments: DataFrame) -> DataFrame:
             small, links = _split_off_small_pieces(links, limit)
             settled.append(_search_in_tasks(small, hops))
     else:
-        settled.append(_search_in_tasks(links.withColumn("task", F.lit(0)), hops))
+        settled.append(_search_in_tasks(_split_off_small_pieces(links, limit)[0], hops))
     return users.join(stack(*settled), "user_id", "left").select("user_id", "hops", "nearest_source")
 
 
@@ -97,7 +98,8 @@ def _split_off_small_pieces(links: DataFrame, limit: int) -> tuple[DataFrame, Da
     """Return the links of connected pieces within the limit, packed into `task` groups, and all other links."""
     users = pin(_with_components(links.groupBy("user_id").agg(F.count("*").alias("links")), _shared_links(links)))
     small = users.groupBy("component").agg(F.sum("links").alias("size")).where(F.col("size") <= limit)
-    tasks = small.select("component", F.pmod(F.hash("component"), math.ceil(row_count(links) / limit)).alias("task"))
+    n_tasks = max(math.ceil(row_count(links) / limit), shuffle_partitions(links.sparkSession))
+    tasks = small.select("component", F.pmod(F.hash("component"), n_tasks).alias("task"))
     user_tasks = lookup(users, tasks, ["component"], "inner", spread_by="user_id").select("user_id", "task")
     packed = stage(lookup(links, user_tasks, ["user_id"], spread_by="device_id"))
     return packed.where("task IS NOT NULL"), stage(packed.where("task IS NULL").drop("task"))
