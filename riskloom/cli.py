@@ -16,7 +16,7 @@ from riskloom.plans.corrections import AlertBook, PaymentStore
 from riskloom.plans.exports import export_alerts_from_log
 from riskloom.plans.incremental import score_load
 from riskloom.plans.intake import consolidate, daily_intake
-from riskloom.plans.profiling import Profile, profile_alert_files, profile_csv_files
+from riskloom.plans.profiling import Profile, profile_alert_files, profile_csv_extras, profile_csv_files
 from riskloom.plans.scoring import run_scoring
 from riskloom.plans.training import run_training, run_tuning, run_walk_forward
 from riskloom.queries.catalog import all_queries
@@ -25,6 +25,7 @@ from riskloom.session import build_session
 from riskloom.sources.csv_files import CsvFiles
 from riskloom.sources.sinks import write_table
 from riskloom.sources.transactions import read_parquet
+from riskloom.sources.workspace import staging_scope
 from riskloom.streaming.alerts import follow_alert_outcomes, score_live
 from riskloom.streaming.core import watch_parquet
 from riskloom.streaming.features import track_new_devices, track_velocity
@@ -44,6 +45,8 @@ _ARGUMENTS = {
     "--verdicts": {"required": True, "help": "folder in which Parquet files of verdicts arrive"},
     "--threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "lowest alerting score (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time for payments without one (default: now)"},
+    "--time-format": {"action": "append", "default": [], "help": "pattern of non-ISO times, such as dd/MM/yyyy"},
+    "--numeric": {"action": "append", "default": [], "help": "extra column to read as numbers in any case"},
     "--load-id": {"required": True, "help": "name of the load; a load is taken only once"},
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "required": True},
@@ -61,7 +64,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
-        options.run(SparkSession.getActiveSession() or build_session(), options)
+        spark = SparkSession.getActiveSession() or build_session()
+        with staging_scope(spark):
+            options.run(spark, options)
     except (AnalysisException, OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -111,18 +116,27 @@ def _payment_store(spark: SparkSession, options: Options) -> PaymentStore:
     return PaymentStore(spark, f"{options.output}/payments")
 
 
-@_command("score", *_SCORING)
+@_command("score", *_SCORING, "--time-format")
 def _score(spark: SparkSession, options: Options) -> None:
     """Score Parquet or CSV payments, and write the alerts and a report."""
-    run = run_scoring(spark, options.input, options.model, options.output, options.run_time, options.threshold)
+    paths = options.input, options.model, options.output
+    run = run_scoring(spark, *paths, options.run_time, options.threshold, time_formats=options.time_format)
     for name, table in run.report.items():
         _show(name, table, vertical=name == "summary")
 
 
-@_command("profile", "input", "--output")
+@_command("profile", "input", "--output", "--time-format")
 def _profile(spark: SparkSession, options: Options) -> None:
     """Profile raw CSV payments."""
-    _show_profile(profile_csv_files(spark, options.input, options.output))
+    _show_profile(profile_csv_files(spark, options.input, options.output, options.time_format))
+
+
+@_command("profile-extras", "input", "--output", "--numeric", "--time-format")
+def _profile_extras(spark: SparkSession, options: Options) -> None:
+    """Type and profile the columns that CSV files hold beyond the payment columns."""
+    sections = profile_csv_extras(spark, options.input, options.output, options.numeric, options.time_format)
+    for name, table in sections.items():
+        _show(name, table)
 
 
 @_command("profile-alerts", "input", "--output")
@@ -139,10 +153,11 @@ def _check_columns(spark: SparkSession, options: Options) -> None:
     _show("Absent columns", files.absent_columns(options.run_time))
 
 
-@_command("consolidate", "input", "--output", "--run-time")
+@_command("consolidate", "input", "--output", "--run-time", "--time-format")
 def _consolidate(spark: SparkSession, options: Options) -> None:
     """Clean a folder of Parquet and CSV payments into one table stored by day."""
-    _show("Written", daily_intake(consolidate(spark, options.input, options.output, options.run_time)))
+    written = consolidate(spark, options.input, options.output, options.run_time, options.time_format)
+    _show("Written", daily_intake(written))
 
 
 @_command("export-alerts", "input", "--score-log", "--output", "--threshold")
@@ -208,10 +223,11 @@ def _tune(spark: SparkSession, options: Options) -> None:
     _show("Trials", run_tuning(read_parquet(spark, options.input), options.output, options.run_time))
 
 
-@_command("watch-csv", "input", "--output", "--run-time", "--every")
+@_command("watch-csv", "input", "--output", "--run-time", "--every", "--time-format")
 def _watch_csv(spark: SparkSession, options: Options) -> None:
     """Append each new CSV file of a drop folder to a table of cleaned payments."""
-    ingest_csv_folder(spark, options.input, options.output, options.run_time, every=options.every).finish()
+    paths = options.input, options.output
+    ingest_csv_folder(spark, *paths, options.run_time, every=options.every, time_formats=options.time_format).finish()
 
 
 @_command("watch-alerts", *_SCORING, "--every")

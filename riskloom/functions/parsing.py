@@ -66,8 +66,10 @@ def parse_time(text: ColumnOrName) -> Column:
 
 def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
     """A time written in a Spark datetime pattern, on the UTC clock. Text without a zone is read as UTC."""
-    as_utc = F.try_to_timestamp(F.concat(column(text), F.lit(" Z")), F.lit(f"{pattern} X"))
-    return utc_clock(F.coalesce(as_utc, F.try_to_timestamp(column(text), F.lit(pattern))))
+    text = F.trim(column(text))
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = utc_clock(F.coalesce(as_utc, F.try_to_timestamp(text, F.lit(pattern))))
+    return F.when(F.year(time).between(1, 9999), time)
 
 
 def split_csv_line(line: ColumnOrName) -> Column:

@@ -15,6 +15,8 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.operators.windows import LOOKBACK
 from riskloom.schema import ALERT_THRESHOLD
+from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.key_counts import rows_per_key
 from riskloom.sources.workspace import pin, stage
 
 _WEIGHT, _WANTED, _FROM = "_stands_for", "_is_wanted", "_rescore_from"
@@ -32,21 +34,38 @@ def rescore_affected(
     threshold: float = ALERT_THRESHOLD,
     removed: DataFrame | None = None,
     ties: Sequence[str] = ("seq",),
+    user_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Score the `added` payments, and the `unchanged` ones whose features they or the `removed` ones alter.
 
     All three hold cleaned payments; of `removed`, only the user and the time are read. Store `unchanged`
     with an `event_date`: Parquet scans can skip older files by a date, but not by a time without a zone.
+    Given `user_rows`, the number of `rows` of each user in `unchanged`, older files are not read at all.
     """
     changed = stack(*[rows.select("user_id", "event_time") for rows in (added, removed) if rows is not None])
     earliest = pin(changed.where("user_id IS NOT NULL").groupBy("user_id").agg(F.min("event_time").alias(_FROM)))
     recent, older = _recent_and_older(lookup(unchanged, earliest, ["user_id"], "inner"), F.col(_FROM))
     if "event_date" in recent.columns:
         recent = recent.where(F.col("event_date") >= earliest.agg(date_of(F.min(_FROM) - F.lit(LOOKBACK))).scalar())
+    if user_rows is not None:
+        recent = stage(recent)
+        older = _all_but_recent(user_rows.join(earliest, "user_id"), recent)
     arrivals = added.selectExpr("*", f"1L AS {_WEIGHT}", f"true AS {_WANTED}")
     return _score_wanted(stack(arrivals, recent.drop(_FROM), older), model, threshold, ties)
 
 
+def rescore_batch(history: BatchTable, batch: int, model: Model, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Score one batch of a growing table of cleaned payments, and the earlier rows that it affects."""
+    user_rows = rows_per_key(history, "user_id", before=batch)
+    return rescore_affected(history.read(batch), history.read_batch(batch), model, threshold, user_rows=user_rows)
+
+
+def _all_but_recent(users: DataFrame, recent: DataFrame) -> DataFrame:
+    """One row per user, dated out of reach of the rescored windows, that stands for all rows that are not recent."""
+    counted = stack(users, recent.selectExpr("user_id", "-1L AS rows")).groupBy("user_id")
+    return counted.agg((F.max(_FROM) - F.lit(2 * LOOKBACK)).alias("event_time"), F.sum("rows").alias(_WEIGHT))
+
+
 def _recent_and_older(payments: DataFrame, start: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that windows from `start` on can reach, and one row per user that stands for all older ones."""
     time = F.col("event_time")

@@ -1,9 +1,11 @@
 """Trailing windows as they looked when each payment arrived.
 
-A payment sees only those that arrived up to itself, and arrival order differs from time order. Rather than
-compare all pairs, the arrivals before a payment are split into aligned blocks, one for each bit set in its
-place, as in a Fenwick tree. The payment looks into each of those blocks with an ordinary trailing window
-and adds up what it finds, so a user with n arrivals costs n log n rows.
+A payment sees only those that arrived up to itself, and arrival order differs from time order. A user's
+arrivals are therefore cut into runs wherever time steps back. Within a run, an ordinary trailing window is
+right, and the first run simply continues the stored history, so arrivals in time order cost one row each.
+
+The runs before a later one are split into aligned blocks, one for each bit set in its number, as in a Fenwick
+tree. A payment looks into each of those blocks and adds up what it finds, so r runs cost log r rows per payment.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +20,8 @@ from riskloom.sources.workspace import pin, stage
 
 PAYMENT_FACTS = ("seq", "user_id", "event_time", "amount")
 
-# The level at which arrivals look into the payments of earlier batches.
-_HISTORY_LEVEL = -1
+# The level at which arrivals look into the payments of earlier batches, and that at which they see their run.
+_HISTORY_LEVEL, _OWN_RUN_LEVEL = -1, -2
 _FOUND = {
     "in_1h": window_size("offered", HOUR),
     "in_24h": window_size("offered", DAY),
@@ -36,26 +38,33 @@ def windows_on_arrival(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     facts = pin(arrivals.select(*PAYMENT_FACTS))
     with_user = facts.where("user_id IS NOT NULL")
-    entries = stage(stack(_block_entries(with_user), _history_entries(earlier, with_user)))
+    entries = stage(stack(arrival_entries(with_user), _history_entries(earlier, with_user)))
     looked = add_history(entries, _FOUND, keys=["user_id", "level", "block"], ties=["is_looking", "seq"])
     seen = looked.where("is_looking").groupBy(*PAYMENT_FACTS).agg(
-        F.expr("sum(in_1h) + 1 AS seen_1h"),
-        F.expr("sum(in_24h) + 1 AS seen_24h"),
-        F.expr("(sum(sum_30d) + amount) / (sum(in_30d) + 1) AS seen_avg_amount_30d"),
+        F.expr("sum(in_1h) AS seen_1h"),
+        F.expr("sum(in_24h) AS seen_24h"),
+        F.expr("sum(sum_30d) / sum(in_30d) AS seen_avg_amount_30d"),
     )
     return stack(seen, facts.where("user_id IS NULL")).fillna(0, ["seen_1h", "seen_24h", "seen_avg_amount_30d"])
 
 
-def _block_entries(arrivals: DataFrame) -> DataFrame:
-    """At each level, the first half of a block offers its amounts and the second half looks at them."""
-    placed = running_totals(arrivals, ["seq"], by=["user_id"])
-    levels = placed.selectExpr("*", f"explode(sequence({_HISTORY_LEVEL}, length(bin(group_rows - 1)) - 1)) AS level")
+def arrival_entries(arrivals: DataFrame) -> DataFrame:
+    """At each level from 0, the first half of a block of runs offers its amounts and the second half looks at them."""
+    placed = stage(running_totals(arrivals, ["seq"], by=["user_id"]))
+    previous = placed.selectExpr("user_id", "place + 1 AS place", "event_time AS previous_time")
+    steps = placed.join(previous, ["user_id", "place"], "left").selectExpr(
+        *PAYMENT_FACTS, "if(event_time < previous_time, 1, 0) AS run"
+    )
+    runs = running_totals(stage(steps), ["seq"], ["run"], by=["user_id"])
+    later_levels = f"sequence({_OWN_RUN_LEVEL}, if(run_in_all > 1, length(bin(run_in_all - 1)), 0) - 1)"
+    levels = runs.selectExpr("*", f"explode(if(run_so_far = 0, array({_HISTORY_LEVEL}), {later_levels})) AS level")
     return levels.selectExpr(
         *PAYMENT_FACTS,
         "level",
-        f"if(level = {_HISTORY_LEVEL}, 0, shiftright(place - 1, level + 1)) AS block",
-        f"if(level = {_HISTORY_LEVEL}, true, getbit(place - 1, level) = 1) AS is_looking",
-        "if(is_looking, NULL, amount) AS offered",
+        f"CASE level WHEN {_HISTORY_LEVEL} THEN 0 WHEN {_OWN_RUN_LEVEL} THEN run_so_far"
+        " ELSE shiftright(run_so_far - 1, level + 1) END AS block",
+        "if(level < 0, true, getbit(run_so_far - 1, level) = 1) AS is_looking",
+        f"if(run_so_far = 0 OR level = {_OWN_RUN_LEVEL} OR NOT is_looking, amount, NULL) AS offered",
     )
 
 

@@ -1,8 +1,9 @@
 """Bringing raw payments to the expected columns and types."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ log = logging.getLogger(__name__)
 
 # Stands in for a missing transaction id, so that every exported alert has one.
 MISSING_ID = "nan"
+# Tells how a payment got its time: 'standard', 'declared' by a further format, or 'filled' with the run time.
+TIME_SOURCE = "_time_source"
 
+_FILES_NAMED = 20
 _PARSERS = {
     "event_time": parse_time,
     **dict.fromkeys(ENTITY_IDS, parse_integer),
@@ -57,14 +61,14 @@ def conform_schema(df: DataFrame, run_time: datetime) -> DataFrame:
     return df.withColumns({name: F.lit(text).cast(REQUIRED_COLUMNS[name]) for name, text in fills.items()})
 
 
-def parse_event_time(df: DataFrame, fill: datetime | None = None, pattern: str | None = None) -> DataFrame:
+def parse_event_time(df: DataFrame, fill: datetime | None = None, time_formats: Sequence[str] = ()) -> DataFrame:
     """Make `event_time` a time on the UTC clock, with `fill` in place of missing and unreadable ones.
 
-    Text is read as ISO 8601 unless a Spark datetime `pattern` is given.
+    Text is read as ISO 8601, or else by the first of the Spark datetime patterns in `time_formats` that fits.
     """
     stored = dict(df.dtypes)["event_time"]
     if stored == "string":
-        time = parse_time("event_time") if pattern is None else parse_time_as("event_time", pattern)
+        time = _time_from_text(time_formats)
     elif stored == "timestamp":
         time = utc_clock("event_time")
     else:
@@ -105,10 +109,33 @@ def clean_for_profiling(df: DataFrame) -> DataFrame:
     return coerce_numeric(parse_event_time(df), ["amount"]).withColumn("is_fraud", _label(df))
 
 
-def parse_cells(cells: DataFrame) -> DataFrame:
+def parse_cells(cells: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Turn the payment columns of a table of text cells into typed values, null where missing or unreadable."""
     present = [name for name in cells.columns if name in RECORD_COLUMNS]
-    return cells.withColumns({name: _PARSERS.get(name, marker_to_null)(name) for name in present})
+    parsers = {**_PARSERS, "event_time": lambda _: _time_from_text(time_formats)}
+    return cells.withColumns({name: parsers.get(name, marker_to_null)(name) for name in present})
+
+
+def clean_with_time_source(
+    df: DataFrame, run_time: datetime, time_formats: Sequence[str] = (), from_cells: bool = False
+) -> DataFrame:
+    """Like `clean_payments`, for typed payments or text cells that have an `event_time`, and add `TIME_SOURCE`."""
+    source = F.lit("standard")
+    if time_formats and dict(df.dtypes)["event_time"] == "string":
+        source = F.when(parse_time("event_time").isNull(), "declared").otherwise(source)
+    marked = df.withColumn(TIME_SOURCE, source)
+    timed = parse_cells(marked, time_formats) if from_cells else parse_event_time(marked, time_formats=time_formats)
+    source = F.when(F.col("event_time").isNull(), "filled").otherwise(F.col(TIME_SOURCE))
+    return clean_payments(timed.withColumn(TIME_SOURCE, source), run_time)
+
+
+def warn_of_file_gaps(gaps: Mapping[str, Sequence[str]], run_time: datetime) -> None:
+    """Given the required columns that each file lacks, log one warning per column."""
+    for name in REQUIRED_COLUMNS:
+        if files := sorted(file for file, absent in gaps.items() if name in absent):
+            named = ", ".join(unquote(file.rpartition("/")[2]) for file in files[:_FILES_NAMED])
+            message = "Required column %s is absent from %d file(s), such as %s; its fill is %s"
+            log.warning(message, name, len(files), named, fill_text(name, run_time))
 
 
 def unreadable_cells(cells: DataFrame) -> DataFrame:
@@ -128,5 +155,10 @@ def select_numeric(df: DataFrame, exclude: Sequence[str] = ENTITY_IDS) -> DataFr
     return df.select(*map(column, numeric_columns(df, exclude)))
 
 
+def _time_from_text(time_formats: Sequence[str]) -> Column:
+    patterns = [time_formats] if isinstance(time_formats, str) else time_formats
+    return F.coalesce(parse_time("event_time"), *[parse_time_as("event_time", pattern) for pattern in patterns])
+
+
 def _label(df: DataFrame) -> Column:
     return parse_label("is_fraud") if dict(df.dtypes)["is_fraud"] == "string" else F.col("is_fraud").try_cast("int")

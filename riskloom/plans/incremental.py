@@ -5,7 +5,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.rescoring import rescore_affected
+from riskloom.models.rescoring import rescore_batch
 from riskloom.models.scoring import Model
 from riskloom.operators.cleaning import add_event_date, clean_payments
 from riskloom.schema import ALERT_THRESHOLD
@@ -38,8 +38,7 @@ def score_load(
         if batch < first_unscored:
             continue
         with staging_scope(spark):
-            revised = rescore_affected(payments.read(before=batch), payments.read_batch(batch), model, threshold)
-            scored.write(batch, revised)
+            scored.write(batch, rescore_batch(payments, batch, model, threshold))
     return scored.read()
 
 

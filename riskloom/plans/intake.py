@@ -1,27 +1,30 @@
 """Jobs that take in raw payment data: consolidating an input folder, and auditing text before it is typed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import amount_sum
-from riskloom.operators.cleaning import unreadable_cells
+from riskloom.operators.cleaning import TIME_SOURCE, unreadable_cells
 from riskloom.operators.quality import cell_status_counts
 from riskloom.sources.sinks import write_by_day, write_table
 from riskloom.sources.transactions import read_transactions
 
 
-def consolidate(spark: SparkSession, input_path: str, output: str, run_time: datetime) -> DataFrame:
+def consolidate(
+    spark: SparkSession, input_path: str, output: str, run_time: datetime, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean all Parquet and CSV payments at `input_path` into one table stored by day, and return it.
 
     The table is `payments` under `output`, and CSV lines with too many fields go to `surplus_lines`.
     A rerun replaces both. No repeats are removed, so the table scores just as the input would.
     """
-    source = read_transactions(spark, input_path, run_time)
+    source = read_transactions(spark, input_path, run_time, time_formats)
     if source.surplus is not None:
         write_table(source.surplus, f"{output}/surplus_lines")
-    return write_by_day(source.payments, f"{output}/payments")
+    return write_by_day(source.payments.drop(TIME_SOURCE), f"{output}/payments")
 
 
 def daily_intake(consolidated: DataFrame) -> DataFrame:

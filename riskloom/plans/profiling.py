@@ -17,8 +17,8 @@ from riskloom.operators.quality import column_profile, columns_with_missing_valu
 from riskloom.operators.reshape import stack
 from riskloom.schema import ENTITY_IDS, MEASURES, RECORD_COLUMNS, RULE_SCORE
 from riskloom.session import side_by_side
-from riskloom.sources.csv_files import EXTRA_FIELDS, POSITION, CsvFiles
-from riskloom.sources.sinks import read_alerts, write_tables
+from riskloom.sources.csv_files import EXTRA_FIELDS, POSITION, CsvFiles, extra_field, infer_numeric_extras
+from riskloom.sources.sinks import read_alerts, write_table, write_tables
 from riskloom.sources.workspace import stage
 
 ACTIVITY_COUNTS = ("velocity_1h", "velocity_24h", "unique_devices_30d")
@@ -39,6 +39,7 @@ SECTION_KEYS = {
 }
 # These describe the state of an input, which says little about alerts: they have been cleaned.
 _INPUT_CHECKS = ("summary", "column_profile", "describe_numeric")
+_CALENDAR = ("hour", "dayofweek", "is_weekend")
 
 Builders = dict[str, Callable[[], DataFrame]]
 
@@ -113,19 +114,56 @@ def write_profile(
     return Profile({name: written[name] for name in chosen}, written["first_records"])
 
 
-def profile_csv_files(spark: SparkSession, path: str, reports: str, skip_absent: bool = True) -> Profile:
-    """Profile the payment columns of raw CSV files.
+def profile_csv_files(spark: SparkSession, path: str, reports: str, time_formats: Sequence[str] = ()) -> Profile:
+    """Profile the payment columns of raw CSV files. An optional column that no file has is left out.
 
-    An optional column that no file has is left out, or, with `skip_absent` off, reported as all missing.
+    Lines with too many fields go to the table `surplus_lines` under `reports`.
     """
     files = CsvFiles.open(spark, path)
-    records = files.read(lambda cells: parse_cells(cells.drop(EXTRA_FIELDS))).records
-    named = set(files.header_names() if skip_absent else RECORD_COLUMNS)
+    records, surplus = files.read(lambda cells: parse_cells(cells.drop(EXTRA_FIELDS), time_formats))
+    write_table(surplus, f"{reports}/surplus_lines")
+    named = {*files.header_names(), "event_time", "amount", "is_fraud"}
     columns = [name for name in RECORD_COLUMNS if name in named]
     first_records = preview(records, order=["file_name", POSITION]).select(*columns)
     return write_profile(records.select(*columns), reports, first_records)
 
 
+def profile_csv_extras(
+    spark: SparkSession, path: str, reports: str, numeric: Collection[str] = (), time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Profile the columns that CSV files hold beyond the payment columns, and return the sections as written.
+
+    Such a column is numeric if it is named in `numeric`, or if it has values and all are numbers. Stored features
+    are taken as they are. The section `column_profile` tells each type; lines with too many fields are set aside.
+    """
+    files = CsvFiles.open(spark, path)
+    records, surplus = files.read(lambda cells: parse_cells(cells, time_formats))
+    write_table(surplus, f"{reports}/surplus_lines")
+    numeric = {*numeric, *infer_numeric_extras(records)}
+    # Header names can differ in case alone, or hold any character, so the work is done under plain ones.
+    extras = [name for name in files.header_names() if name and name not in (*RECORD_COLUMNS, *_CALENDAR)]
+    alias = {name: f"extra_{number}" for number, name in enumerate(extras)}
+    typed = [extra_field(name, "double" if name in numeric else "string").alias(alias[name]) for name in extras]
+    payments = stage(clean_for_profiling(records.select(*RECORD_COLUMNS, *typed)))
+
+    def numbers(names: Sequence[str]) -> list[str]:
+        return [alias[name] for name in names if name in alias and name in numeric]
+
+    def of_extras(section: DataFrame, *keys: str) -> DataFrame:
+        chosen = section.where(" OR ".join(f"startswith({key}, 'extra_')" for key in keys))
+        return chosen.replace({plain: name for name, plain in alias.items()}, subset=list(keys))
+
+    builders = {"column_profile": lambda: of_extras(column_profile(payments), "column_name")}
+    if numbers(extras):
+        builders["describe_numeric"] = lambda: of_extras(describe(payments, numbers(extras)), "column_name")
+        builders["correlation_matrix"] = lambda: of_extras(correlate(payments), "column_a", "column_b")
+    if counts := numbers(ACTIVITY_COUNTS):
+        builders["velocity_histograms"] = lambda: of_extras(histogram(payments, counts), "feature")
+    if ratio := numbers(["amount_over_user_avg"]):
+        builders["amount_ratio_box_stats"] = lambda: box_stats(payments, ratio).drop("column_name")
+    return write_tables(spark, builders, reports)
+
+
 def profile_alert_files(spark: SparkSession, path: str, reports: str) -> Profile:
     """Profile exported alerts. Their derived columns are taken as written: alerts alone lack the history."""
     alerts = stage(read_alerts(spark, path))

@@ -1,5 +1,8 @@
 """The scoring job: from payment files to alert files and a report on the run."""
 
+import logging
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -8,30 +11,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import instant
-from riskloom.models.scoring import Model, load_model, score_payments
+from riskloom.functions.values import column
+from riskloom.models.scoring import Model, load_model, score_payments, score_transactions
 from riskloom.operators.alerts import filter_alerts, top_alerts
-from riskloom.operators.cleaning import clean_payments
+from riskloom.operators.cleaning import TIME_SOURCE, clean_payments, clean_with_time_source
 from riskloom.operators.distributions import feature_ranges
+from riskloom.operators.features import rule_score
+from riskloom.operators.habits import SENSED, impute_from_habits
 from riskloom.operators.metrics import ranking_summary
 from riskloom.operators.quality import quality_summary
 from riskloom.operators.reshape import one_row
-from riskloom.schema import ALERT_THRESHOLD, MEASURES, REQUIRED_COLUMNS, RULE_SCORE
+from riskloom.schema import ALERT_THRESHOLD, ENTITY_IDS, MEASURES, REQUIRED_COLUMNS, RULE_SCORE
 from riskloom.session import side_by_side
 from riskloom.sources.csv_files import POSITION, expand_extra_fields
 from riskloom.sources.sinks import write_alerts, write_table, write_tables
 from riskloom.sources.transactions import Transactions, read_transactions
-from riskloom.sources.workspace import pin, stage
+from riskloom.sources.workspace import pin, stage, staging_scope
+
+log = logging.getLogger(__name__)
 
 RANGE_COLUMNS = (*MEASURES, RULE_SCORE)
 RUN_DETAILS = ("run_time", "input_path", "model_path", "threshold")
 
 _RECORD_NO = "_record_no"
+# The columns whose values the report reads. Of the others, it only counts the gaps.
+_REPORTED = (
+    "seq", "transaction_id", *ENTITY_IDS, *RANGE_COLUMNS, "is_fraud", "model_score", "selected_flag",
+    _RECORD_NO, TIME_SOURCE,
+)
+_BLANKS = {"string": "", "int": "0", "bigint": "0", "double": "0", "timestamp_ntz": "1970-01-01"}
 
 
 class ScoringRun(NamedTuple):
-    """Every scored payment, the alerts as written, and the tables of the report by name."""
+    """Every scored payment if those were kept, the alerts as written, and the tables of the report by name."""
 
-    scored: DataFrame
+    scored: DataFrame | None
     alerts: DataFrame
     report: dict[str, DataFrame]
 
@@ -51,24 +65,65 @@ def run_scoring(
     run_time: datetime,
     threshold: float = ALERT_THRESHOLD,
     with_report: bool = True,
+    time_formats: Sequence[str] = (),
+    keep_scored: bool = False,
 ) -> ScoringRun:
     """Score all payments at `input_path` and write the results under `output`, replacing earlier ones.
 
     `alerts` gets the flagged rows with all their columns as CSV, `report` the summary, the feature ranges
     and the top alerts, and `surplus_lines` the CSV lines that have too many fields. Payments without a
-    usable time are dated `run_time`. Labels feed only the report, so they may be missing.
+    usable time, in ISO 8601 or one of the `time_formats`, are dated `run_time`, with a warning. Labels feed only
+    the report, so they may be missing. The job removes its intermediate tables, unless `keep_scored` asks it to
+    return every scored payment.
     """
     model = load_model(spark, model_path)
-    source = read_transactions(spark, input_path, run_time)
-    scored = _score_source(source, model, threshold)
-    steps = {"alerts": partial(write_alerts, filter_alerts(scored).drop(_RECORD_NO), f"{output}/alerts")}
-    if source.surplus is not None:
-        steps["surplus"] = partial(write_table, source.surplus, f"{output}/surplus_lines")
-    if with_report:
-        details = dict(zip(RUN_DETAILS, (instant(run_time), F.lit(input_path), F.lit(model_path), F.lit(threshold))))
-        steps["report"] = partial(_write_report, _with_seq(scored), threshold, details, f"{output}/report")
-    written = side_by_side(spark, steps)
-    return ScoringRun(scored.drop(_RECORD_NO), written["alerts"], written.get("report", {}))
+    details = dict(zip(RUN_DETAILS, (instant(run_time), F.lit(input_path), F.lit(model_path), F.lit(threshold))))
+    with nullcontext() if keep_scored else staging_scope(spark):
+        source = read_transactions(spark, input_path, run_time, time_formats)
+        staged = _score_source(source, model, threshold, keep_scored)
+        scored = staged.drop(TIME_SOURCE)
+        steps = {
+            "alerts": partial(write_alerts, filter_alerts(scored).drop(_RECORD_NO), f"{output}/alerts"),
+            "warning": partial(_warn_of_filled_times, staged),
+        }
+        if source.surplus is not None:
+            steps["surplus"] = partial(write_table, source.surplus, f"{output}/surplus_lines")
+        if with_report:
+            steps["report"] = partial(_write_report, _with_seq(scored), threshold, details, f"{output}/report")
+        written = side_by_side(spark, steps)
+    return ScoringRun(scored.drop(_RECORD_NO) if keep_scored else None, written["alerts"], written.get("report", {}))
+
+
+def score_text_export(
+    cells: DataFrame,
+    model: Model,
+    output: str,
+    run_time: datetime,
+    time_formats: Sequence[str] = (),
+    threshold: float = ALERT_THRESHOLD,
+) -> DataFrame:
+    """Score a table of text cells, write its `alerts` under `output`, and return every row with its `time_source`."""
+    payments = stage(clean_with_time_source(cells, run_time, time_formats, from_cells=True))
+    scored = stage(score_payments(payments, model, threshold))
+    _warn_of_filled_times(scored)
+    write_alerts(filter_alerts(scored).drop(TIME_SOURCE), f"{output}/alerts")
+    return scored.withColumnRenamed(TIME_SOURCE, "time_source")
+
+
+def rescore_with_imputed_gaps(
+    payments: DataFrame, model: Model, run_time: datetime, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Score raw payments with missing speeds and distances taken from their users' habits, and with 0 in their place.
+
+    `alert_change` tells whether imputing 'raised' or has 'withdrawn' an alert. No window reads those columns, so
+    one pass over the histories serves both scores.
+    """
+    zero_filled = alert_pipeline(stage(impute_from_habits(payments)), model, run_time)
+    filled = zero_filled.withColumns({name: F.col(f"{name}_filled") for name in SENSED})
+    rescored = score_transactions(rule_score(filled.withColumnRenamed("model_score", "zero_fill_score")), model)
+    is_on, was_on = F.col("model_score") >= threshold, F.col("zero_fill_score") >= threshold
+    change = F.when(is_on == was_on, "none").when(is_on, "raised").otherwise("withdrawn").alias("alert_change")
+    return rescored.select("seq", *SENSED, "imputed", RULE_SCORE, "model_score", "zero_fill_score", change)
 
 
 def evaluation_report(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -85,7 +140,24 @@ def evaluation_report(scored: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     )
 
 
-def _score_source(source: Transactions, model: Model, threshold: float) -> DataFrame:
+def _warn_of_filled_times(scored: DataFrame) -> None:
+    if filled := scored.where(F.col(TIME_SOURCE) == "filled").count():
+        log.warning("%d payment(s) have no readable time and are dated with the run time", filled)
+
+
+def _blanked_unless_alert(scored: DataFrame) -> DataFrame:
+    """Outside the alerts, replace the values that nothing reads by a constant, which Parquet stores in no room."""
+    blanked = {}
+    for name, data_type in scored.dtypes:
+        if name not in _REPORTED and data_type in _BLANKS:
+            value = column(name)
+            is_gap = value.isNull() | F.isnan(value) if data_type == "double" else value.isNull()
+            blank = F.lit(_BLANKS[data_type]).cast(data_type)
+            blanked[name] = F.when((F.col("selected_flag") == 1) | is_gap, value).otherwise(blank)
+    return scored.withColumns(blanked)
+
+
+def _score_source(source: Transactions, model: Model, threshold: float, keep_scored: bool) -> DataFrame:
     """Score an input once for all outputs.
 
     Where rows have no `seq`, a user's payments of one instant are ordered by their content, so that the
@@ -99,8 +171,10 @@ def _score_source(source: Transactions, model: Model, threshold: float) -> DataF
     if _RECORD_NO in payments.columns:
         content = [name for name in REQUIRED_COLUMNS if name not in ("user_id", "event_time")]
         ties = [name for name in ("seq", *content, _RECORD_NO) if name in payments.columns]
-    scored = stage(score_payments(payments, model, threshold, ties))
-    return scored if source.header_names is None else expand_extra_fields(scored, source.header_names)
+    scored = score_payments(payments, model, threshold, ties)
+    if source.header_names is not None:
+        scored = expand_extra_fields(scored, source.header_names)
+    return stage(scored if keep_scored else _blanked_unless_alert(scored))
 
 
 def _with_seq(scored: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.rules import POINT_COLUMNS
 from riskloom.functions.times import DAY
+from riskloom.operators.cleaning import parse_event_time
 from riskloom.operators.features import (
     DEVICE_ACTIVITY,
     VELOCITIES,
@@ -13,9 +14,10 @@ from riskloom.operators.features import (
     score_by_rules,
     select_model_features,
 )
+from riskloom.operators.habits import habit_deviation, known_fraud_counts
 from riskloom.operators.ordering import top_rows
 from riskloom.operators.windows import add_history, rolling_distinct, rolling_mean, running_count, window_count
-from riskloom.queries.tables import cleaned_payments
+from riskloom.queries.tables import RUN_TIME, cleaned_payments, raw_payments, read_table
 from riskloom.schema import RULE_SCORE
 
 
@@ -73,3 +75,14 @@ def top_rule_risks(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 inputs of the fraud model."""
     return select_model_features(add_features(cleaned_payments(spark, data_dir)), keep=["seq"])
+
+
+def user_habit_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each payment's speeds depart from its user's earlier ones, which hints at someone else typing."""
+    return habit_deviation(parse_event_time(raw_payments(spark, data_dir), RUN_TIME))
+
+
+def known_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed fraud of each payment's user and device, as known when it was made."""
+    payments = parse_event_time(raw_payments(spark, data_dir), RUN_TIME)
+    return known_fraud_counts(payments, read_table(spark, data_dir, "label_updates"))

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `features`, with plain sliding frames in place of running totals."""
 
 from riskloom.functions.rules import POINT_COLUMNS
-from riskloom.queries.intake_sql import cleaned, finite_or_zero
+from riskloom.queries.intake_sql import RUN_TIME_SQL, cleaned, finite_or_zero
 from riskloom.schema import NUMERIC_INPUTS, TEXT_INPUTS
 
 POINTS = ", ".join(POINT_COLUMNS)
@@ -98,3 +98,35 @@ TOP_RULE_RISKS = f"""
     QUALIFY risk_rank <= 20"""
 
 MODEL_FEATURES = f"SELECT seq, {MODEL_INPUTS} FROM ({FEATURED_PAYMENTS})"
+
+_TIMED_PAYMENTS = f"SELECT * REPLACE (coalesce(event_time, {RUN_TIME_SQL}) AS event_time) FROM payments"
+
+
+def _habit(name: str) -> str:
+    value = f"if(user_id IS NOT NULL AND isfinite({name}_speed), {name}_speed, NULL)"
+    return f"""
+        count({value}) OVER earlier AS {name}_count, avg({value}) OVER earlier AS {name}_mean,
+        if(min({value}) OVER earlier < max({value}) OVER earlier,
+           ({value} - {name}_mean) / stddev_samp({value}) OVER earlier, NULL) AS {name}_z"""
+
+
+USER_HABIT_DEVIATION = f"""
+    SELECT seq, {_habit("typing")}, {_habit("nav")} FROM ({_TIMED_PAYMENTS})
+    WINDOW earlier AS (
+        PARTITION BY user_id ORDER BY epoch_us(event_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+KNOWN_FRAUD_HISTORY = f"""
+    WITH timed AS ({_TIMED_PAYMENTS}), verdicts AS (
+        SELECT transaction_id, decided_at, is_fraud AS verdict,
+               lead(decided_at) OVER (PARTITION BY transaction_id ORDER BY decided_at, update_id) AS replaced_at
+        FROM label_updates WHERE decided_at IS NOT NULL AND is_fraud IN (0, 1)
+    ), frauds AS (
+        SELECT user_id, device_id, greatest(event_time, decided_at) AS since, coalesce(replaced_at, 'infinity') AS till
+        FROM timed JOIN verdicts USING (transaction_id) WHERE verdict = 1
+    )
+    SELECT seq,
+           (SELECT count(*) FROM frauds WHERE user_id = p.user_id AND since < p.event_time AND p.event_time <= till)
+               AS user_known_frauds,
+           (SELECT count(*) FROM frauds WHERE device_id = p.device_id AND since < p.event_time AND p.event_time <= till)
+               AS device_known_frauds
+    FROM timed AS p"""

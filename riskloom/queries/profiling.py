@@ -29,8 +29,8 @@ def first_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric columns of the payments, without the user and device ids."""
-    return select_numeric(_profiled(spark, data_dir))
+    """The numeric columns of the payments, without the arrival number and the user and device ids."""
+    return select_numeric(_profiled(spark, data_dir).drop("seq"))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

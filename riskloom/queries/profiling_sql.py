@@ -166,7 +166,7 @@ TABLE_SHAPE = """
 
 FIRST_PAYMENTS = "SELECT * FROM payments ORDER BY seq LIMIT 5"
 
-NUMERIC_PAYMENTS = f"SELECT seq, {', '.join(MEASURES)}, is_fraud FROM {_PROFILED}"
+NUMERIC_PAYMENTS = f"SELECT {', '.join(MEASURES)}, is_fraud FROM {_PROFILED}"
 
 DATA_QUALITY_SUMMARY = f"SELECT {quality(list(RECORD_COLUMNS))} FROM ({CLEANED_PAYMENTS})"
 

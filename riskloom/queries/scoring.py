@@ -8,11 +8,20 @@ from riskloom.models.explanations import explain_alerts, permutation_importance
 from riskloom.operators import alerts
 from riskloom.operators.features import add_features
 from riskloom.plans.backfill import backfill_days
-from riskloom.plans.scoring import RUN_DETAILS, ScoringRun, alert_pipeline, run_scoring
-from riskloom.queries.tables import RUN_TIME, cleaned_payments, raw_payments, stored_model, table_path
+from riskloom.plans.scoring import (
+    RUN_DETAILS,
+    ScoringRun,
+    alert_pipeline,
+    rescore_with_imputed_gaps,
+    run_scoring,
+    score_text_export,
+)
+from riskloom.queries.tables import RUN_TIME, cleaned_payments, raw_payments, read_table, stored_model, table_path
 from riskloom.schema import RULE_SCORE
 from riskloom.sources.workspace import scratch_path
 
+DAY_FIRST_FORMATS = ("dd/MM/yyyy", "dd/MM/yyyy HH:mm", "dd/MM/yyyy HH:mm:ss")
+
 # The columns by which a stored scored table is shown.
 SCORED_TABLE_VIEW = (
     "seq",
@@ -76,6 +85,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_importance(add_features(cleaned_payments(spark, data_dir)), stored_model(spark, data_dir))
 
 
+def score_with_time_formats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text export, scored with day-first dates accepted, and how each payment got its time."""
+    cells, model = read_table(spark, data_dir, "payments_text"), stored_model(spark, data_dir)
+    scored = score_text_export(cells, model, scratch_path(spark, "text-scoring"), RUN_TIME, DAY_FIRST_FORMATS)
+    counts = ("tx_count_1d", "velocity_1h", "velocity_24h")
+    return scored.select("seq", "event_time", "time_source", *counts, RULE_SCORE, "model_score", "selected_flag")
+
+
+def impute_and_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores with gaps in speeds and distances filled from each user's habits, and the alerts that this changes."""
+    return rescore_with_imputed_gaps(raw_payments(spark, data_dir), stored_model(spark, data_dir), RUN_TIME)
+
+
 def _scoring_run(spark: SparkSession, data_dir: str) -> ScoringRun:
     payments, model = table_path(data_dir, "payments"), table_path(data_dir, "model_trees")
     return run_scoring(spark, payments, model, scratch_path(spark, "scoring"), RUN_TIME)

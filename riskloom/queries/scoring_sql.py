@@ -1,8 +1,9 @@
 """DuckDB SQL for the results of `scoring`. A recursive query walks the stored trees node by node."""
 
+from riskloom.operators.habits import SENSED
 from riskloom.queries.evaluation_sql import measured
-from riskloom.queries.features_sql import FEATURED_PAYMENTS
-from riskloom.queries.intake_sql import finite_or_zero
+from riskloom.queries.features_sql import FEATURED_PAYMENTS, featured
+from riskloom.queries.intake_sql import cleaned, finite_or_zero, typed
 from riskloom.queries.scoring import SCORED_TABLE_VIEW
 from riskloom.schema import DERIVED_COLUMNS, MODEL_INPUTS, NUMERIC_INPUTS, PAYMENT_COLUMNS, TEXT_INPUTS
 
@@ -94,3 +95,38 @@ ALERT_EXPLANATIONS = f"""
            (SELECT fsum(mean) FROM means WHERE node = 0) AS base_margin
     FROM (SELECT seq, row_key, unnest({list(MODEL_INPUTS)}) AS feature FROM scored WHERE selected_flag = 1)
     LEFT JOIN credits USING (row_key, feature)"""
+
+_DAY_FIRST_TIMES = r"""
+    SELECT seq, if(regexp_full_match(event_time, ' *\d\d/\d\d/\d{4}( ([01]\d|2[0-3])(:[0-5]\d){1,2})? *'),
+                   try_strptime(trim(event_time), ['%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S']), NULL)
+               AS declared
+    FROM payments_text"""
+
+_WITH_DECLARED_TIMES = f"""
+    SELECT * REPLACE (coalesce(event_time, declared) AS event_time),
+           CASE WHEN event_time NOTNULL THEN 'standard' WHEN declared NOTNULL THEN 'declared'
+                ELSE 'filled' END AS origin
+    FROM ({typed("FROM payments_text")}) JOIN ({_DAY_FIRST_TIMES}) USING (seq)"""
+
+SCORE_WITH_TIME_FORMATS_JOB = f"""
+    SELECT seq, event_time, origin AS time_source, tx_count_1d, velocity_1h, velocity_24h, fraud_risk_score_weighted,
+           model_score, selected_flag
+    FROM ({scored(featured(cleaned(_WITH_DECLARED_TIMES)))})"""
+
+
+def _imputed(name: str) -> str:
+    value = f"if(isfinite({name}), {name}, NULL)"
+    of_user = f"if(user_id IS NULL, NULL, quantile_disc({value}, 0.5) OVER (PARTITION BY user_id))"
+    return f"coalesce({value}, {of_user}, quantile_disc({value}, 0.5) OVER (), 0) AS {name}"
+
+
+_IMPUTED_PAYMENTS = f"""
+    SELECT * REPLACE ({", ".join(map(_imputed, SENSED))}),
+           {" + ".join(f"if(isfinite(payments.{name}), 0, 1)" for name in SENSED)} AS imputed
+    FROM payments"""
+
+IMPUTE_AND_RESCORE_JOB = f"""
+    SELECT seq, {", ".join(SENSED)}, imputed, fraud_risk_score_weighted, filled.model_score,
+           plain.model_score AS zero_fill_score,
+           ['withdrawn', 'none', 'raised'][2 + filled.selected_flag - plain.selected_flag] AS alert_change
+    FROM ({scored(featured(cleaned(_IMPUTED_PAYMENTS)))}) AS filled JOIN ({STORED_MODEL_SCORES}) AS plain USING (seq)"""

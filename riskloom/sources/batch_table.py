@@ -16,7 +16,7 @@ from riskloom.sources.files import list_names, touch
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _BATCH, _REMOVED = "batch_no", "is_removed"
-# A keyed table is compacted after this many batches, which bounds the versions of a row that a reader merges.
+# A table is compacted after this many batches, which bounds the folders and the versions that a reader merges.
 _BATCHES_PER_SNAPSHOT = 32
 
 
@@ -51,7 +51,7 @@ class BatchTable:
             return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {stored[-1]} in {self.path}")
-        if self.key and batch not in stored and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
+        if batch not in stored and len(self._current_folders(None)[1]) >= _BATCHES_PER_SNAPSHOT:
             self.compact()
         if removed is not None:
             rows = stack(rows, removed.select(*self.key, F.lit(True).alias(_REMOVED)))
@@ -71,7 +71,9 @@ class BatchTable:
         """
         _, changes = self._current_folders(None)
         if changes:
-            self._store(self.read(), _SNAPSHOTS, changes[-1])
+            rows = self.read()
+            # Keeping days apart lets scans go on skipping the files of old ones.
+            self._store(rows.orderBy("event_date") if "event_date" in rows.columns else rows, _SNAPSHOTS, changes[-1])
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before the given batch."""

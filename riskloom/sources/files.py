@@ -3,14 +3,21 @@
 They go through Hadoop's file-system layer, so they work for every path that Spark can read.
 """
 
-import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
+# Spark's readers skip files whose names start with '_' or '.'. Copies of those get this prefix.
+REVEALED = "riskloom-revealed-"
+
+_OPEN_FILES = 16
+_COLON_ADVICE = "Hadoop cannot open a file whose name has a colon; rename that file in {}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,10 +41,56 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # Joining the paths in the JVM saves a call per name.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted(map(base_name, _paths(spark, file_system.listStatus(location))))
+
+
+def base_name(path: str) -> str:
+    """Return the last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def reveal_hidden_files(spark: SparkSession, pattern: str, folder: Callable[[], str]) -> list[str]:
+    """Copy the matching files that Spark would skip to where `folder` says, each once, and return the copies."""
+    matches = _paths(spark, statuses) if (statuses := _statuses(spark, pattern)) else []
+    if any(":" in base_name(path) for path in matches):
+        raise ValueError(_COLON_ADVICE.format(pattern))
+    hidden = [path for path in matches if base_name(path).startswith(("_", "."))]
+    copies = [f"{folder()}/{REVEALED}{base_name(path)}" for path in hidden]
+    for path, copy in zip(hidden, copies):
+        if not is_file(spark, copy):
+            file_system, draft = locate(spark, f"{copy}.part")
+            arguments = (*locate(spark, path), file_system, draft, False, file_system.getConf())
+            _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*arguments)
+            if not file_system.rename(draft, locate(spark, copy)[1]):
+                raise OSError(f"Could not copy {path} to {copy}")
+    return copies
+
+
+def for_each_file[T](scan: DataFrame, peek: Callable[[SparkSession, str], T]) -> dict[str, T]:
+    """Look into each file of a scan, several at a time. The keys are as in Spark's `_metadata.file_path`."""
+    uris = [re.sub("^([^/]*)///", r"\1/", uri) for uri in scan.inputFiles()]
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return dict(zip(uris, pool.map(lambda uri: peek(scan.sparkSession, unquote(uri)), uris)))
+
+
+def first_line_and_size(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """Return a text file's first line that is not empty, reading no further, and the file's bytes."""
+    file_system, location = locate(spark, path)
+    characters = _java_class(spark, "java.io.InputStreamReader")(file_system.open(location), "UTF-8")
+    with closing(_java_class(spark, "java.io.BufferedReader")(characters)) as lines:
+        line = (lines.readLine() or "").removeprefix("\ufeff")
+        while line == "":
+            line = lines.readLine()
+    return line, file_system.getFileStatus(location).getLen()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """Return the names of a Parquet file's plain columns, from its footer."""
+    file_system, location = locate(spark, path)
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(inputs.fromPath(location, file_system.getConf()))) as reader:
+        return set(re.findall(r"^  \w+ \S+ (\w+)(?:;| [(=])", reader.getFileMetaData().getSchema().toString(), re.M))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -66,9 +119,6 @@ def find_data_files(spark: SparkSession, path: str, formats: Sequence[str]) -> d
         return {suffix: path}
     if is_file(spark, path):
         raise ValueError(f"Unsupported file format, expected {wanted}: {path}")
-    for name in formats:
-        if exists(spark, f"{path}/[._]*.{name}"):
-            log.warning("Spark skips the .%s files in %s whose names start with '_' or '.'", name, path)
     found = {name: f"{path}/*.{name}" for name in formats if exists(spark, f"{path}/*.{name}")}
     if not found and "parquet" in formats and _is_partitioned_parquet(spark, path):
         found = {"parquet": path}
@@ -86,7 +136,19 @@ def _is_partitioned_parquet(spark: SparkSession, path: str) -> bool:
 
 def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, location = locate(spark, pattern)
-    return file_system.globStatus(location) or ()
+    try:
+        return file_system.globStatus(location) or ()
+    except IllegalArgumentException as error:
+        if "URISyntaxException" not in str(error):
+            raise
+        raise ValueError(_COLON_ADVICE.format(pattern)) from error
+
+
+def _paths(spark: SparkSession, statuses: Sequence[JavaObject]) -> list[str]:
+    # Joining the paths in the JVM saves a call per name.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path for path in listing.split("\0") if path]
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:

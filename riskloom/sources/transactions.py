@@ -1,22 +1,30 @@
 """Reading payments from Parquet and CSV files."""
 
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.cleaning import clean_payments, parse_cells
-from riskloom.operators.reshape import stack
-from riskloom.schema import RECORD_COLUMNS
-from riskloom.sources.csv_files import POSITION, CsvFiles, expand_extra_fields
-from riskloom.sources.files import find_data_files
+from riskloom.operators.cleaning import clean_with_time_source, parse_cells, warn_of_file_gaps
+from riskloom.operators.joins import lookup
+from riskloom.operators.reshape import literal_table, stack
+from riskloom.schema import RECORD_COLUMNS, REQUIRED_COLUMNS
+from riskloom.sources.csv_files import POSITION, CsvFiles, expand_extra_fields, infer_numeric_extras
+from riskloom.sources.files import find_data_files, for_each_file, parquet_columns
+from riskloom.sources.workspace import pin, readable_paths
+
+log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
+# The required columns that a payment's Parquet file lacks, joined by commas.
+ABSENT_COLUMNS = "_absent_columns"
 
 
 class Transactions(NamedTuple):
-    """The cleaned payments of an input, each with its `source_format`.
+    """The cleaned payments of an input, each with its `source_format` and `TIME_SOURCE`.
 
     If the input has CSV files, `surplus` holds the lines that were set aside and `header_names` every
     column name of those files; their payments also have `file_name`, `EXTRA_FIELDS` and `POSITION`.
@@ -29,19 +37,59 @@ class Transactions(NamedTuple):
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read every row and column of Parquet files. A column that only some files have is null in the others."""
-    return spark.read.parquet(path, mergeSchema=True)
+    return spark.read.parquet(*readable_paths(spark, path), mergeSchema=True)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files, each by its own header, with typed payment columns and no filling.
+def read_parquet_payments(
+    spark: SparkSession, path: str, run_time: datetime, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read and clean Parquet files whose columns may differ, adding `ABSENT_COLUMNS` and `TIME_SOURCE`.
 
-    Missing and unreadable values are null. Other columns stay text.
+    Each file's footer is checked. A required column that it lacks is filled, for its rows only, with a warning.
+    """
+    stored = read_parquet(spark, path)
+    columns = for_each_file(stored, parquet_columns)
+    from_folders = set(stored.columns).difference(*columns.values())
+    needed = [name for name in REQUIRED_COLUMNS if name not in from_folders]
+    gaps = {file: [name for name in needed if name not in present] for file, present in columns.items()}
+    warn_of_file_gaps(gaps, run_time)
+
+    marked = stored.withColumn(ABSENT_COLUMNS, F.lit(""))
+    if incomplete := [{"_file": file, ABSENT_COLUMNS: ",".join(absent)} for file, absent in gaps.items() if absent]:
+        files = pin(literal_table(spark, incomplete, f"_file string, {ABSENT_COLUMNS} string"))
+        located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+        marked = lookup(located, files, ["_file"], spread_by="_row").drop("_file", "_row").fillna("", [ABSENT_COLUMNS])
+    types = {**REQUIRED_COLUMNS, **dict(stored.dtypes)}
+    marked = marked.withColumns({name: F.lit(None).cast(types[name]) for name in needed if name not in stored.columns})
+    # An absent time stays null here, so that it counts as filled with the run time.
+    zeros = {
+        name: F.expr(f"if(find_in_set('{name}', {ABSENT_COLUMNS}) > 0, CAST('0' AS {types[name]}), {name})")
+        for name in set().union(*gaps.values()) - {"event_time"}
+    }
+    return clean_with_time_source(marked.withColumns(zeros), run_time, time_formats)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read CSV files, each by its own header, with typed columns and no filling.
+
+    `schema` maps the names of other than payment columns to their types. Without an entry, such a column is a
+    double if all its values are numbers, and else text. Missing and unreadable values are null. Lines with more
+    fields than their header are left out, with a warning; `CsvFiles` returns them.
     """
     files = CsvFiles.open(spark, path)
-    return expand_extra_fields(files.read(parse_cells).records.drop(POSITION), files.header_names())
+    records, surplus = files.read(lambda cells: parse_cells(cells, time_formats))
+    lines, example = surplus.agg(F.count("*"), F.min("file_name")).first()
+    if lines:
+        log.warning("Left out %d line(s) with more fields than their header, such as in %s", lines, example)
+    types = {**dict.fromkeys(infer_numeric_extras(records), "double"), **(schema or {})}
+    return expand_extra_fields(records.drop(POSITION), files.header_names(), types)
 
 
-def read_transactions(spark: SparkSession, path: str, run_time: datetime) -> Transactions:
+def read_transactions(
+    spark: SparkSession, path: str, run_time: datetime, time_formats: Sequence[str] = ()
+) -> Transactions:
     """Read and clean a file, a glob, or the Parquet and CSV files of a folder, as one table.
 
     Fails on a missing path, a folder without such files and a file of another format.
@@ -49,10 +97,10 @@ def read_transactions(spark: SparkSession, path: str, run_time: datetime) -> Tra
     found = find_data_files(spark, path, FORMATS)
     parts, surplus, header_names = {}, None, None
     if "parquet" in found:
-        parts["parquet"] = clean_payments(read_parquet(spark, found["parquet"]), run_time)
+        parts["parquet"] = read_parquet_payments(spark, found["parquet"], run_time, time_formats).drop(ABSENT_COLUMNS)
     if "csv" in found:
         files = CsvFiles.open(spark, found["csv"])
-        parts["csv"], surplus = files.read_payments(run_time, keep_extras=True)
+        parts["csv"], surplus = files.read_payments(run_time, keep_extras=True, time_formats=time_formats)
         header_names = files.header_names()
     if len(parts) > 1:
         parts["parquet"] = _with_payment_types(parts["parquet"])

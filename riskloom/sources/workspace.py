@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
 from riskloom.functions.values import quoted
-from riskloom.sources.files import locate
+from riskloom.sources.files import escape_glob, locate, reveal_hidden_files
 
 MAX_BROADCAST_BYTES_SETTING = "spark.riskloom.maxBroadcastBytes"
 
@@ -59,6 +59,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def readable_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths from which Spark reads all that a pattern matches, names that start with '_' or '.' included."""
+    return [pattern, *map(escape_glob, reveal_hidden_files(spark, pattern, lambda: scratch_path(spark, "revealed")))]
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once, as a reliable checkpoint. Suits narrow tables that are read back whole."""
     if df in _stored:

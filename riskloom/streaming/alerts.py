@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import is_finite
-from riskloom.models.rescoring import rescore_affected
+from riskloom.models.rescoring import rescore_batch
 from riskloom.models.scoring import Model
 from riskloom.operators.alerts import is_alert
 from riskloom.operators.cleaning import add_event_date, clean_payments
@@ -16,7 +16,7 @@ from riskloom.operators.reshape import stack
 from riskloom.schema import ALERT_THRESHOLD, DERIVED_COLUMNS, PAYMENT_COLUMNS, RULE_SCORE, ddl
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.workspace import pin
-from riskloom.streaming.core import LiveTable, keep_current
+from riskloom.streaming.core import LiveTable, each_once, keep_current
 
 _ALERT_COLUMNS = ("seq", "transaction_id", "user_id", "event_time", RULE_SCORE, "model_score")
 _OUTCOME_SCHEMA = "seq bigint, transaction_id string, model_score double, outcome string, decided_at timestamp_ntz"
@@ -40,8 +40,8 @@ def score_live(
     alerts = BatchTable(spark, f"{output}/alerts", ["seq"], ddl({name: types[name] for name in _ALERT_COLUMNS}))
 
     def write_batch(arrivals: DataFrame, batch: int) -> None:
-        history.write(batch, add_event_date(arrivals))
-        rescored = rescore_affected(history.read(before=batch), history.read_batch(batch), model, threshold)
+        history.write(batch, add_event_date(each_once(arrivals)))
+        rescored = rescore_batch(history, batch, model, threshold)
         revised, flagged = pin(rescored.select(*_ALERT_COLUMNS)), is_alert(threshold)
         alerts.write(batch, revised.where(flagged), revised.where(~flagged).join(alerts.read(), "seq", "semi"))
 

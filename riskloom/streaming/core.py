@@ -7,14 +7,18 @@ dropped for it. State therefore grows with the data; keep it in RocksDB, as `bui
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from riskloom.operators.reshape import stack
 from riskloom.schema import ddl
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.workspace import staging_scope
 
+# Null on the rows of a stream, and set on those that `with_key_totals` adds.
+KEY_TOTAL = "_key_total"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,7 +39,8 @@ def watch_parquet(
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, oldest first, with a declared schema.
 
-    Keep glob characters such as `[` out of their names: Spark reads the other files of that batch twice.
+    If a name has a glob character such as `[`, Spark reads the other files of that batch twice. All jobs here
+    give the same result then; in your own, pass each batch through `each_once`.
     """
     return _file_reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 
@@ -68,16 +73,32 @@ def keep_current(
     return LiveTable(timed.foreachBatch(deliver).start(), table)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Pass on only the row with the least `seq` of each key, once, in the batch in which it arrives.
+def each_once(payments: DataFrame) -> DataFrame:
+    """The payments of one batch, without the copies that `watch_parquet` may have made of them."""
+    return payments.distinct()
+
+
+def with_key_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each batch one row per non-null key in it, with the number of rows that the key has had in all batches.
+
+    The state is just those keys and numbers. Unlike `dropDuplicates`, counting combines copies before the shuffle.
+    """
+    return stack(stream, stream.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(KEY_TOTAL)))
+
+
+def first_arrivals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a batch of `with_key_totals`, the row with the least `seq` of each new key, and all rows with a null key.
 
-    `dropDuplicates` would keep an arbitrary row of a batch and shuffle every copy to one task. An
-    aggregation picks the right row and combines copies first; its batch time tells whether it is new.
+    A key is new if all the rows that it has ever had are in this batch.
     """
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    candidate = F.struct("seq", "_arrived", F.struct(*stream.columns).alias("row"))
-    firsts = stamped.groupBy(*keys).agg(F.min(candidate).alias("first"))
-    return firsts.where(F.col("first._arrived") == F.current_timestamp()).select("first.row.*")
+    columns = [name for name in batch.columns if name != KEY_TOTAL]
+    is_row = F.col(KEY_TOTAL).isNull()
+    alone = F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in keys)), F.col("seq"))
+    judged = batch.groupBy(*keys, alone).agg(
+        F.min_by(F.struct(*columns), F.when(is_row, F.col("seq"))).alias("first"),
+        (F.max(KEY_TOTAL) == F.count_if(is_row)).alias("is_new"),
+    )
+    return judged.where("is_new IS NOT false").select("first.*")
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

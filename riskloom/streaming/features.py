@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.arrival_windows import windows_on_arrival
 from riskloom.operators.cleaning import add_event_date, coerce_numeric, parse_event_time
-from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import stack
 from riskloom.schema import ENTITY_IDS
 from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.key_counts import rows_per_key
 from riskloom.sources.workspace import pin
-from riskloom.streaming.core import LiveTable, first_arrivals, keep_current
+from riskloom.streaming.core import LiveTable, each_once, first_arrivals, keep_current, with_key_totals
 
 _VELOCITY_SCHEMA = (
     "seq bigint, user_id bigint, event_time timestamp_ntz, amount double,"
@@ -30,7 +30,7 @@ def track_velocity(payments: DataFrame, output: str, run_time: datetime, every:
     table = BatchTable(payments.sparkSession, output, schema=_VELOCITY_SCHEMA)
 
     def write_batch(arrivals: DataFrame, batch: int) -> None:
-        table.write(batch, add_event_date(windows_on_arrival(arrivals, table.read())))
+        table.write(batch, add_event_date(windows_on_arrival(each_once(arrivals), table.read())))
 
     facts = payments.select("seq", "user_id", "event_time", "amount")
     return keep_current(coerce_numeric(parse_event_time(facts, run_time), ["amount"]), table, write_batch, every)
@@ -41,13 +41,13 @@ def track_new_devices(payments: DataFrame, output: str, every: str | None = None
     table = BatchTable(payments.sparkSession, output, schema=_DEVICE_SCHEMA)
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        first_uses = pin(rows)
-        known = lookup(table.read(), pin(first_uses.select("user_id").distinct()), ["user_id"], "semi")
+        first_uses = pin(first_arrivals(rows, ENTITY_IDS))
+        known = rows_per_key(table, "user_id", batch).join(first_uses.select("user_id").distinct(), "user_id", "semi")
         # With no `seq`, the row that counts a user's known devices sorts before the new ones.
-        known_counts = known.groupBy("user_id").agg(F.count("*").alias("devices"))
+        known_counts = known.withColumnRenamed("rows", "devices")
         counted = stack(first_uses.withColumn("devices", F.expr("1L")), known_counts)
         numbered = running_totals(pin(counted), ["seq"], ["devices"], by=["user_id"])
         table.write(batch, numbered.where("seq IS NOT NULL").select(*first_uses.columns, "devices_so_far"))
 
     uses = payments.dropna(subset=list(ENTITY_IDS)).select(*ENTITY_IDS, "seq", "event_time")
-    return keep_current(first_arrivals(uses, ENTITY_IDS), table, write_batch, every)
+    return keep_current(with_key_totals(uses, ENTITY_IDS), table, write_batch, every)

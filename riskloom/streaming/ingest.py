@@ -1,14 +1,19 @@
 """Streams that take payments in: from a drop folder of CSV files, and without resent transactions."""
 
+import time
+from collections.abc import Sequence
 from datetime import datetime
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.duplicates import transaction_identity
 from riskloom.schema import RECORD_COLUMNS, ddl
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
-from riskloom.streaming.core import LiveTable, first_arrivals, keep_current, watch_paths
+from riskloom.sources.files import reveal_hidden_files, touch
+from riskloom.streaming.core import LiveTable, first_arrivals, keep_current, watch_paths, with_key_totals
+
+_HIDDEN_FILE_POLL_SECONDS = 10
 
 
 def ingest_csv_folder(
@@ -18,10 +23,12 @@ def ingest_csv_folder(
     run_time: datetime,
     files_per_batch: int = 10_000,
     every: str | None = None,
+    time_formats: Sequence[str] = (),
 ) -> LiveTable:
     """Append the cleaned records of each `.csv` file that appears in `folder`, once, to `payments` under `output`.
 
     Files must appear whole, as by a rename. Lines with too many fields go to the table `surplus_lines`.
+    Spark does not see names that start with '_' or '.', so such files are first copied to `revealed`.
     """
     payments = BatchTable(spark, f"{output}/payments", schema=ddl({"file_name": "string", **RECORD_COLUMNS}))
     surplus = BatchTable(spark, f"{output}/surplus_lines")
@@ -29,15 +36,32 @@ def ingest_csv_folder(
     def write_batch(new_files: DataFrame, batch: int) -> None:
         # The stream yields names rather than lines because Spark lists files twice if a name has a glob character.
         paths = {path for (path,) in new_files.collect()}
-        content = CsvFiles.named(spark, sorted(paths)).read_payments(run_time)
+        content = CsvFiles.named(spark, sorted(paths)).read_payments(run_time, time_formats=time_formats)
         surplus.write(batch, content.surplus)
         payments.write(batch, content.records)
 
-    return keep_current(watch_paths(spark, folder, "*.csv", files_per_batch), payments, write_batch, every)
+    def reveal() -> None:
+        reveal_hidden_files(spark, f"{folder}/[._]*.csv", lambda: f"{output}/revealed")
+
+    def keep_revealing() -> None:
+        while live.query.isActive:
+            reveal()
+            time.sleep(_HIDDEN_FILE_POLL_SECONDS)
+
+    touch(spark, f"{output}/revealed/_watched")
+    reveal()
+    visible, revealed = (watch_paths(spark, path, "*.csv", files_per_batch) for path in (folder, f"{output}/revealed"))
+    live = keep_current(visible.union(revealed), payments, write_batch, every)
+    if every is not None:
+        Thread(target=keep_revealing, daemon=True).start()
+    return live
 
 
 def drop_resent_payments(payments: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Append the first arrival of each transaction id, and every row without an id, to the table at `output`."""
     table = BatchTable(payments.sparkSession, output, schema=payments.schema)
-    firsts = first_arrivals(payments, transaction_identity())
-    return keep_current(firsts, table, lambda rows, batch: table.write(batch, rows), every)
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        table.write(batch, first_arrivals(rows, ["transaction_id"]))
+
+    return keep_current(with_key_totals(payments, ["transaction_id"]), table, write_batch, every)

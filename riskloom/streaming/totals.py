@@ -1,6 +1,6 @@
 """Streams that keep live totals per hour or day, however late their rows come."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +12,28 @@ from riskloom.operators.alerts import is_alert
 from riskloom.operators.reshape import stack
 from riskloom.schema import ALERT_THRESHOLD
 from riskloom.sources.batch_table import BatchTable
-from riskloom.streaming.core import LiveTable, first_arrivals, keep_current
+from riskloom.sources.workspace import stage
+from riskloom.streaming.core import KEY_TOTAL, LiveTable, each_once, first_arrivals, keep_current, with_key_totals
 
 
 def track_hourly_volume(payments: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Keep the rows, frauds, exact distinct users and money of each clock hour in the table at `output`."""
     timed = payments.where("event_time IS NOT NULL").withColumn("hour_start", start_of_hour("event_time"))
-    # With one `seq` for all, a user's first visit of an hour is decided by its batch alone.
-    visits = timed.where("user_id IS NOT NULL").selectExpr("hour_start", "user_id", "0L AS seq")
-    first_visits = first_arrivals(visits, ["hour_start", "user_id"]).drop("seq")
+    visit = ["hour_start", "user_id"]
+
+    def payments_and_first_visits(rows: DataFrame) -> DataFrame:
+        rows = stage(rows)
+        arrivals = each_once(rows.where(f"{KEY_TOTAL} IS NULL").drop("user_id"))
+        return stack(arrivals, first_arrivals(rows.where("user_id IS NOT NULL"), visit).select(*visit))
+
     sums = [
         F.count("seq").alias("row_count"),
         fraud_count().alias("frauds"),
         F.count("user_id").alias("unique_users"),
         amount_sum().alias("amount_sum"),
     ]
-    events = stack(timed.select("hour_start", "seq", "is_fraud", "amount"), first_visits)
-    return _keep_totals(events, "hour_start", sums, output, every)
+    events = with_key_totals(timed.select(*visit, "seq", "is_fraud", "amount"), visit)
+    return _keep_totals(events, payments_and_first_visits, "hour_start", sums, output, every)
 
 
 def track_alert_rates(
@@ -39,17 +44,25 @@ def track_alert_rates(
     dated = usable.select("seq", date_of("scored_at").alias("score_date"), "model_score", "is_fraud")
     flagged = is_alert(threshold)
     sums = [F.count("*").alias("row_count"), F.count_if(flagged).alias("alerts"), *confusion_counts(flagged)]
-    return _keep_totals(first_arrivals(dated, ["seq"]), "score_date", sums, output, every)
+    events = with_key_totals(dated, ["seq"])
+    return _keep_totals(events, lambda rows: first_arrivals(rows, ["seq"]), "score_date", sums, output, every)
 
 
-def _keep_totals(events: DataFrame, period: str, sums: Sequence[Column], output: str, every: str | None) -> LiveTable:
-    """Add each batch's `sums` to the stored totals, and upsert the periods that it touches."""
+def _keep_totals(
+    events: DataFrame,
+    counted: Callable[[DataFrame], DataFrame],
+    period: str,
+    sums: Sequence[Column],
+    output: str,
+    every: str | None,
+) -> LiveTable:
+    """Add the `sums` over what is `counted` of each batch to the stored totals, and upsert those periods."""
     schema = events.groupBy(period).agg(*sums).schema
     table = BatchTable(events.sparkSession, output, [period], schema)
     added_up = [F.sum(name).alias(name) for name in schema.names if name != period]
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        increments = rows.groupBy(period).agg(*sums, F.lit(True).alias("is_touched"))
+        increments = counted(rows).groupBy(period).agg(*sums, F.lit(True).alias("is_touched"))
         old_and_new = stack(increments, table.read()).groupBy(period)
         totals = old_and_new.agg(*added_up, F.bool_or("is_touched").alias("is_touched"))
         table.write(batch, totals.where("is_touched").drop("is_touched"))

@@ -7,16 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.cli import main
+from riskloom.models.rescoring import rescore_batch
+from riskloom.operators.cleaning import add_event_date
 from riskloom.plans.backfill import backfill_days
 from riskloom.plans.corrections import AlertBook, PaymentStore
 from riskloom.plans.exports import export_in_time_order
 from riskloom.plans.incremental import score_load
 from riskloom.plans.intake import audit_coercion, consolidate, daily_intake
-from riskloom.plans.profiling import profile_csv_files
+from riskloom.plans.profiling import profile_csv_extras, profile_csv_files, stack_sections
 from riskloom.plans.scoring import alert_pipeline, run_scoring
 from riskloom.queries.tables import RUN_TIME, TABLE_COLUMNS
 from riskloom.schema import DERIVED_COLUMNS, PAYMENT_COLUMNS, RECORD_COLUMNS, VERDICT_COLUMNS, ddl
+from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.sinks import read_alerts
+from riskloom.sources.workspace import shared_folder
 from tests.comparison import assert_same_rows
 from tests.made_up import (
     DAY,
@@ -74,7 +78,7 @@ def test_csv_records_of_one_instant_are_ordered_by_content(spark, model_path, tm
     (tmp_path / "in" / "a.csv").write_text('transaction_id,memo,tx_count_1d\nd,,0\nc," so, it is ",0\nx,y,z,surplus\n')
     (tmp_path / "in" / "b.csv").write_text("transaction_id\n" + "e\n" * 9 + "a\na\n")
 
-    run = run_scoring(spark, str(tmp_path / "in"), model_path, str(tmp_path), RUN_TIME)
+    run = run_scoring(spark, str(tmp_path / "in"), model_path, str(tmp_path), RUN_TIME, keep_scored=True)
 
     assert_same_rows(run.scored.select("tx_count_1d", "transaction_id"), enumerate("aacd" + "e" * 9, start=1))
     assert_same_rows(run.alerts.select("transaction_id", "memo"), [("c", " so, it is ")])
@@ -87,12 +91,51 @@ def test_profiling_skips_optional_columns_that_no_file_has(spark, tmp_path):
 
     profile = profile_csv_files(spark, str(tmp_path / "in.csv"), str(tmp_path / "reports"))
 
-    assert {path.name for path in (tmp_path / "reports").iterdir()} == {*profile.sections, "first_records"}
+    written = {path.name for path in (tmp_path / "reports").iterdir()}
+    assert written == {*profile.sections, "first_records", "surplus_lines"}
     assert_same_rows(profile.sections["summary"], [(8, 0.5, ["nav_speed"])])
     assert {row.column_name for row in profile.sections["box_stats_by_label"].collect()} == {"amount", "nav_speed"}
     assert [row.amount for row in profile.first_records.collect()] == [0, 1, 2, 3, 4]
 
 
+def test_extra_columns_are_typed_and_profiled(spark, tmp_path):
+    lines = ["amount,Amount,velocity_1h,km,memo,hour", "1,9,2,far,a,1", "2,6,4,5,7,1", "3,3,NA,7,,1"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+
+    sections = profile_csv_extras(spark, str(tmp_path / "in.csv"), str(tmp_path / "reports"), numeric=["km"])
+
+    types = [("Amount", "double", 3, 0), ("velocity_1h", "double", 2, 1), ("km", "double", 2, 1)]
+    assert_same_rows(sections["column_profile"], [*types, ("memo", "string", 2, 1)])
+    cells = {row[:3]: row.stat_value for row in stack_sections(sections).collect()}
+    assert cells["describe_numeric", "km", "mean_value"] == 6
+    assert cells["correlation_matrix", "amount|Amount", "correlation"] == pytest.approx(-1)
+    assert cells["velocity_histograms", "velocity_1h|29", "row_count"] == 1
+    assert ("correlation_matrix", "amount|amount", "correlation") not in cells
+
+
+def test_scoring_takes_time_formats_warns_of_filled_times_and_tidies_up(spark, model_path, tmp_path, caplog):
+    times = ("03/01/2024", "2024-01-01", " 02/01/2024 ", "31/02/2024", "3/1/2024")
+    (tmp_path / "in.csv").write_text("\n".join(["event_time", *times]))
+    before = set(Path(shared_folder(spark)).glob("stage-*"))
+
+    run = run_scoring(spark, str(tmp_path / "in.csv"), model_path, str(tmp_path), RUN_TIME, time_formats=["dd/MM/yyyy"])
+
+    assert_same_rows(run.alerts.select("event_time"), [(START + 2 * DAY,)])
+    assert "2 payment(s) have no readable time" in caplog.text
+    assert set(Path(shared_folder(spark)).glob("stage-*")) == before
+
+
+def test_a_batch_is_rescored_without_the_rows_of_old_ones(spark, tmp_path):
+    history = BatchTable(spark, str(tmp_path))
+    for batch, seqs in enumerate((range(40), [5000], [5001])):
+        history.write(batch, add_event_date(frame(spark, map(payment, seqs))))
+    rescore_batch(history, 1, SMALL_MODEL)
+    for file in (tmp_path / "changes" / "batch_no=0").glob("*.parquet"):
+        file.unlink()
+    rescored = rescore_batch(history, 2, SMALL_MODEL)
+    assert_same_rows(rescored.select("seq", "tx_count_1d", "velocity_24h"), [(5001, 42, 2)])
+
+
 def test_consolidating_again_replaces_the_table(spark, tmp_path):
     write_parquet(tmp_path / "in" / "a.parquet", [payment(1), payment(30)])
     consolidate(spark, str(tmp_path / "in"), str(tmp_path), RUN_TIME)
@@ -109,7 +152,7 @@ def test_a_consolidated_table_scores_like_its_input(spark, model_path, tmp_path)
     consolidate(spark, str(tmp_path / "in"), str(tmp_path), RUN_TIME)
 
     direct, via_table = (
-        run_scoring(spark, str(tmp_path / name), model_path, str(tmp_path / f"from_{name}"), RUN_TIME)
+        run_scoring(spark, str(tmp_path / name), model_path, str(tmp_path / f"from_{name}"), RUN_TIME, keep_scored=True)
         for name in ("in", "payments")
     )
 

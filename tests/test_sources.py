@@ -10,7 +10,6 @@ import pytest
 from riskloom.queries.tables import RUN_TIME
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import CsvFiles
-from riskloom.sources.files import find_data_files
 from riskloom.sources.sinks import read_alerts, write_alerts, write_by_day, write_table
 from riskloom.sources.transactions import read_csv, read_transactions
 from riskloom.sources.workspace import pin, scratch_path, shared_folder, stage, staging_scope
@@ -75,11 +74,56 @@ def test_a_partitioned_parquet_table_is_an_input(spark, tmp_path):
     assert_same_rows(payments.select("seq", "country"), [(1, "XA"), (2, "XB")])
 
 
-def test_files_that_spark_takes_for_hidden_are_not_skipped_silently(spark, tmp_path, caplog):
-    for name in ("a.csv", "_late.csv"):
+def test_files_that_spark_takes_for_hidden_are_read(spark, tmp_path):
+    names = ("a.csv", "_late [1].csv", ".late.csv")
+    for name in names:
         (tmp_path / name).write_text("amount\n1\n")
-    find_data_files(spark, str(tmp_path), ["csv"])
-    assert "Spark skips" in caplog.text
+    write_parquet(tmp_path / "_late.parquet", [payment(1)])
+
+    assert_same_rows(read_csv(spark, str(tmp_path)).select("file_name"), [(name,) for name in names])
+    assert read_csv(spark, str(tmp_path / ".late.csv")).count() == 1
+    assert read_transactions(spark, str(tmp_path), RUN_TIME).payments.count() == 4
+    absent = CsvFiles.open(spark, str(tmp_path)).absent_columns(RUN_TIME)
+    assert {(row.file_name, row.data_lines) for row in absent.collect()} == {(name, 1) for name in names}
+
+
+def test_a_colon_in_a_file_name_is_explained(spark, tmp_path):
+    (tmp_path / "export 10:30.csv").write_text("amount\n1\n")
+    with pytest.raises(ValueError, match="colon; rename"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_quoted_line_breaks_make_no_false_payments(spark, tmp_path):
+    texts = ["two\nlines", "\n", 'a,"b"\n\n"c",', "windows\r\nbreak", "lone\rreturn", "plain"]
+    rows = [(f"t{number}", texts[number % 6], texts[number % 5]) for number in range(60)]
+    with (tmp_path / "memos.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("transaction_id", "channel", "country"), *rows, ("x", "too\nmany", "a", "b")])
+    (tmp_path / "cut.csv").write_text('transaction_id,channel\nc1,"cut\nc2,web\nc3,"app"\nc4,"cut\n')
+    (tmp_path / "plain.csv").write_text("transaction_id\np1\n")
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 200)
+
+    records, surplus = CsvFiles.open(splitting, str(tmp_path)).read_cells()
+
+    others = [("c1", '"cut'), ("c2", "web"), ("c3", "app"), ("c4", '"cut'), ("p1", None)]
+    assert_same_rows(records.select("transaction_id", "channel", "country"), rows + [(*row, None) for row in others])
+    assert_same_rows(surplus, [("memos.csv", 'x,"too\nmany",a,b')])
+
+
+def test_extra_columns_are_typed_by_schema_or_inference_and_surplus_lines_reported(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("event_time,fee,items,code\n01/02/2024 10:00,1.5,2,7\nsoon,NA,many,7b\n1,2,3,4,5\n")
+    typed = read_csv(spark, str(tmp_path), {"items": "int"}, ["dd/MM/yyyy HH:mm"])
+    expected = [(RUN_TIME.replace(hour=10), 1.5, 2, "7"), (None, None, None, "7b")]
+    assert_same_rows(typed.select("event_time", "fee", "items", "code"), expected)
+    assert "Left out 1 line(s)" in caplog.text
+
+
+def test_a_column_that_only_some_parquet_files_lack_is_filled_there(spark, tmp_path, caplog):
+    write_parquet(tmp_path / "whole.parquet", [payment(1, device_id=None)])
+    write_parquet(tmp_path / "short é 1%.parquet", [(2, 5.0)], "seq bigint, amount double")
+    payments = read_transactions(spark, str(tmp_path), RUN_TIME).payments
+    assert_same_rows(payments.select("seq", "device_id", "country"), [(1, None, "XA"), (2, 0, "0")])
+    assert "typing_speed is absent from 1 file(s), such as short é 1%.parquet" in caplog.text
 
 
 def test_unusable_inputs_fail_clearly(spark, tmp_path):
@@ -145,6 +189,14 @@ class TestBatchTable:
         assert_same_rows(table.read(), [(0, "2"), (1, "1")])
         assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_no=1", "batch_no=2"}
 
+    def test_a_growing_table_compacts_itself(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("riskloom.sources.batch_table._BATCHES_PER_SNAPSHOT", 2)
+        table = BatchTable(spark, str(tmp_path))
+        for batch in range(3):
+            table.write(batch, frame(spark, [(0, str(batch))], self.SCHEMA))
+        assert_same_rows(table.read(), [(0, "0"), (0, "1"), (0, "2")])
+        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_no=1", "batch_no=2"}
+
     def test_a_failed_batch_is_invisible_and_a_stored_one_is_final(self, spark, tmp_path):
         table = BatchTable(spark, str(tmp_path))
         table.write(3, frame(spark, [(1, "a")], self.SCHEMA))

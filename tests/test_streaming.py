@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.operators.arrival_windows import arrival_entries
 from riskloom.plans.scoring import alert_pipeline
 from riskloom.queries.tables import RUN_TIME
 from riskloom.schema import PAYMENT_COLUMNS, SCORE_LOG_COLUMNS, VERDICT_COLUMNS, ddl
@@ -171,10 +172,29 @@ def test_each_dropped_csv_file_is_taken_once(spark, tmp_path):
     assert_same_rows(BatchTable(spark, str(tmp_path / "out" / "surplus_lines")).read(), [("a.csv", "2,6,surplus")])
 
 
-def test_a_glob_character_in_one_name_repeats_no_other_file(spark, tmp_path):
-    names = ("plain.csv", "copy [1] {a}*?.csv", "100%+.csv")
+def test_csv_files_with_awkward_names_are_each_taken_once(spark, tmp_path):
+    names = ("plain.csv", "copy [1] {a}*?.csv", "100%+.csv", "_late.csv", ".late.csv")
     (tmp_path / "in").mkdir()
     for name in names:
         (tmp_path / "in" / name).write_text("amount\n1\n")
-    payments = ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_TIME).finish()
-    assert_same_rows(payments.select("file_name"), [(name,) for name in names])
+    for _ in range(2):
+        payments = ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_TIME).finish()
+        assert_same_rows(payments.select("file_name"), [(name,) for name in names])
+
+
+def test_a_glob_character_in_a_parquet_name_doubles_nothing(spark, tmp_path):
+    for seq, name in enumerate(("plain", "copy [1]", "other")):
+        write_parquet(tmp_path / "in" / f"{name}.parquet", [payment(seq, transaction_id=None)])
+
+    def run(job, name, **options):
+        stream = watch_parquet(spark, str(tmp_path / "in"), PAYMENT_COLUMNS)
+        return job(stream, output=str(tmp_path / name), **options).finish()
+
+    assert run(drop_resent_payments, "unique").count() == 3
+    assert_same_rows(run(track_hourly_volume, "volume").select("row_count", "unique_users"), [(1, 1)] * 3)
+    assert_same_rows(run(track_velocity, "velocity", run_time=RUN_TIME).select("seen_24h"), [(1,), (2,), (3,)])
+    assert_same_rows(run(score_live, "alerts", model=THIRD_PAYMENT_MODEL, run_time=RUN_TIME).select("seq"), [(2,)])
+
+
+def test_arrivals_in_time_order_are_not_multiplied(spark):
+    assert arrival_entries(frame(spark, map(payment, range(100)))).count() == 100
