@@ -17,6 +17,8 @@ from riskloom.operators.slicing import shuffle_partitions
 from riskloom.sources.workspace import pin, row_count, stage
 
 _DISTANCES = "user_id bigint, hops int, nearest_source bigint"
+# A piece that is still too large for a task after this many hops is taken to consist of long chains.
+_HOPS_BEFORE_DOUBLING = 16
 
 
 def sharing_rings(payments: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def distance_to_fraud(payments: DataFrame) -> DataFrame:
     """For each user: the fewest `hops` to a user with known fraud, and the least such `nearest_source`.
 
     The search spreads from all sources at once. Reached users leave the graph, which falls into pieces;
-    pieces that are small enough are searched inside a task, so a long chain does not cost a job per hop.
+    pieces that are small enough are searched inside a task, and the chains of those that stay large are
+    shortened by pointer doubling, so a long chain does not cost a job per hop.
     """
     users, links = _users_and_links(payments)
     sources = users.where("has_fraud").selectExpr("user_id", "user_id AS nearest_source")
@@ -53,6 +56,9 @@ def distance_to_fraud(payments: DataFrame) -> DataFrame:
         if hops > 1 and hops.bit_count() == 1 and row_count(links) > limit:
             small, links = _split_off_small_pieces(links, limit)
             settled.append(_search_in_tasks(small, hops))
+        if hops == _HOPS_BEFORE_DOUBLING and row_count(links) > limit:
+            settled.append(_search_along_chains(links, hops))
+            break
     else:
         settled.append(_search_in_tasks(_split_off_small_pieces(links, limit)[0], hops))
     return users.join(stack(*settled), "user_id", "left").select("user_id", "hops", "nearest_source")
@@ -105,6 +111,46 @@ def _split_off_small_pieces(links: DataFrame, limit: int) -> tuple[DataFrame, Da
     return packed.where("task IS NOT NULL"), stage(packed.where("task IS NULL").drop("task"))
 
 
+def _search_along_chains(links: DataFrame, hops_so_far: int) -> DataFrame:
+    """Finish the search with one pass per junction on a path, rather than one per link."""
+    steps = links.selectExpr(
+        "stack(2, concat('u', user_id), concat('d', device_id), nearest_source,"
+        " concat('d', device_id), concat('u', user_id), NULL) AS (node, first, source)"
+    )
+    is_passage = F.expr("count(*) = 2 AND count(source) = 0 AS is_passage")
+    nodes = stage(steps.groupBy("node").agg(F.min("source").alias("source"), is_passage))
+    walks = _walks_to_junctions(lookup(steps.drop("source"), nodes, ["node"], "inner", spread_by="first"))
+    best = improved = stage(nodes.where("source IS NOT NULL").selectExpr("node AS end", "0L AS distance", "source"))
+    while row_count(improved):
+        reached = lookup(walks, improved, ["end"], "inner", spread_by="node")
+        offers = reached.selectExpr("node AS end", "distance + length AS distance", "source", "true AS is_new")
+        # Known distances have a null `is_new`, and so win ties.
+        least = stack(best, offers).groupBy("end").agg(F.min(F.struct("distance", "source", "is_new")).alias("best"))
+        merged = stage(least.select("end", "best.*"))
+        best, improved = merged.drop("is_new"), stage(merged.where("is_new").drop("is_new"))
+    return best.where("startswith(end, 'u') AND distance > 0").selectExpr(
+        "bigint(substr(end, 2)) AS user_id", f"int({hops_so_far} + distance DIV 2) AS hops", "source AS nearest_source"
+    )
+
+
+def _walks_to_junctions(steps: DataFrame) -> DataFrame:
+    """Follow each step from its `node` through all passages to its `end`. Every pass doubles the `length` covered."""
+    own = ("node", "is_passage", "first")
+    walks = stage(steps.selectExpr(*own, "node AS previous", "first AS end", "1L AS length"))
+    for _ in range(row_count(walks).bit_length() - 1):
+        ways = F.collect_list(F.struct("first", "previous", "end", "length")).alias("ways")
+        onward = walks.where("is_passage").groupBy("node").agg(ways).withColumnRenamed("node", "end")
+        ahead = F.expr("get(filter(ways, way -> way.first != previous), 0)")
+        extended = lookup(walks, onward, ["end"], spread_by="node").withColumn("ahead", ahead).selectExpr(
+            *own,
+            "coalesce(ahead.previous, previous) AS previous",
+            "coalesce(ahead.end, end) AS end",
+            "length + coalesce(ahead.length, 0) AS length",
+        )
+        walks = stage(extended)
+    return walks
+
+
 def _search_in_tasks(links: DataFrame, hops_so_far: int) -> DataFrame:
     """Finish the breadth-first search inside each `task` group of links."""
 

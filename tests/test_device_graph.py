@@ -53,6 +53,25 @@ def test_distances(spark, task_links):
     assert_same_rows(distance_to_fraud(frame(limited, payments)), expected_rings_and_distances(payments)[1])
 
 
+def test_a_chain_too_long_for_a_task_takes_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.device_graph._HOPS_BEFORE_DOUBLING", 1)
+    limited = spark.newSession()
+    limited.conf.set(MAX_TASK_LINKS_SETTING, 500)
+    chain = [
+        payment(0, user_id=10_000 + at, device_id=10_000 + at + step, is_fraud=int(at in (0, 5000)))
+        for at in range(5001)
+        for step in (0, 1)
+    ]
+    along_chain = [(10_000 + at, *min((at, 10_000), (5000 - at, 15_000))) for at in range(5001)]
+    tracker = spark.sparkContext.statusTracker()
+    first_job = max(tracker.getJobIdsForGroup(), default=0)
+
+    distances = distance_to_fraud(frame(limited, chain + tangled_payments()))
+
+    assert_same_rows(distances, along_chain + expected_rings_and_distances(tangled_payments())[1])
+    assert max(tracker.getJobIdsForGroup()) - first_job < 200
+
+
 def test_a_large_graph_without_fraud_reaches_nobody(spark, sliced):
     payments = [payment(seq, user_id=seq) for seq in range(30)]
     assert_same_rows(distance_to_fraud(frame(spark, payments)), [(seq, None, None) for seq in range(30)])
