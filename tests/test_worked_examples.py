@@ -7,14 +7,14 @@ import pytest
 from riskloom.models.anomaly import SIGNALS, UsualBehaviour
 from riskloom.models.explanations import permutation_importance
 from riskloom.models.forest import Forest, Node
-from riskloom.operators import metrics
+from riskloom.operators import metrics, monitoring
 from riskloom.operators.duplicates import duplicate_keys, first_per_transaction
 from riskloom.operators.features import DEVICE_ACTIVITY, add_features
 from riskloom.operators.habits import habit_deviation, impute_from_habits, known_fraud_counts
 from riskloom.operators.windows import add_history
 from riskloom.schema import VERDICT_COLUMNS, ddl
 from tests.comparison import assert_same_rows
-from tests.made_up import HOUR, START, frame, payment
+from tests.made_up import DAY, HOUR, START, frame, payment
 
 SCORED = "seq bigint, model_score double, is_fraud int, amount double"
 ROWS = [(1, 0.9, 1, 30.0), (2, 0.7, 1, 4.0), (3, 0.7, 0, 9.0), (4, 0.5, None, 9.0), (5, 0.2, 0, 9.0), (6, 0.1, 1, None)]
@@ -48,6 +48,50 @@ def test_deciles_break_ties_by_arrival(spark):
     assert_same_rows(found, [(1, 1, 1 / 3), (3, 1, 2 / 3), (5, 0, 2 / 3), (7, 0, 2 / 3), (9, 1, 1.0)])
 
 
+def test_drift_is_measured_against_the_first_month(spark):
+    rows = [(START, 0.1)] * 5 + [(START + 35 * DAY, 0.85)] * 5
+    found = monitoring.weekly_drift(frame(spark, rows, "scored_at timestamp_ntz, model_score double"))
+    # Two bins swap the shares 0.55 and 0.05.
+    assert_same_rows(found, [(START.date(), 5, 0.0, 0.0), ((START + 35 * DAY).date(), 5, 1.0, math.log(11))])
+
+
+def test_metrics_per_day_and_per_segment(spark):
+    rows = [(*row, START, "web") for row in ROWS] + [(7, 0.95, 0, 1.0, START + DAY, None)]
+    scored = frame(spark, rows, f"{SCORED}, scored_at timestamp_ntz, channel string")
+    pr_area = (1 + (1 + 2 / 3) / 2 + (0.5 + 0.6) / 2) / 3
+    days = [(START.date(), 5, 3, 1, 3.5 / 6, pr_area, 1.0, 0.9), ((START + DAY).date(), 1, 0, 1, None, None, 0.0, 0.95)]
+    assert_same_rows(monitoring.daily_metrics(scored), days)
+    segments = [("channel", "web", 5, 3, 1, 1.0, 1 / 3, 3.5 / 6), ("channel", None, 1, 0, 1, 0.0, None, None)]
+    assert_same_rows(monitoring.segment_metrics(scored, ["channel"]), segments)
+
+
+def test_two_scorers_are_compared_on_the_rows_that_both_scored(spark):
+    rows = [(0.9, 0.1, 1), (0.9, 0.9, 1), (0.2, 0.9, 0), (0.9, None, 0)]
+    found = monitoring.compare_scorers(frame(spark, rows, "model_score double, challenger_score double, is_fraud int"))
+    assert_same_rows(found.drop("pr_auc"), [("champion", 3, 2, 2, 1, 1, 1.0), ("challenger", 3, 2, 1, 1, 0, 0.25)])
+
+
+def test_recall_by_kind_of_fraud_leaves_out_what_was_not_scored(spark):
+    rows = [("theft", 1, 0.85, 5.0), ("theft", 1, 0.2, 7.0), ("theft", 1, None, 1.0), (None, 1, None, math.nan)]
+    scored = frame(spark, rows, "fraud_type string, is_fraud int, model_score double, amount double")
+    expected = [("theft", 3, 2, 1, 0.5, 5.0, 8.0), (None, 1, 0, 0, None, 0.0, 0.0)]
+    assert_same_rows(monitoring.fraud_type_recall(scored), expected)
+
+
+def test_a_rule_as_the_only_alert(spark):
+    scored = frame(spark, [(2, 1), (1, 1), (1, 0), (1, None), (0, 0)], "geo_points int, is_fraud int")
+    expected = [(2, 1, 1, 1, 1.0, 1.0, 0.5), (1, 3, 2, 1, 0.5, 2 / 3, 1.0), (0, 1, 1, 0, 0.0, 0.5, 1.0)]
+    assert_same_rows(monitoring.rule_performance(scored, ["geo_points"]).drop("rule_name"), expected)
+
+
+def test_separation_and_drift_of_an_input(spark):
+    values = enumerate(((1.0, 0), (2.0, 0), (2.0, 1), (4.0, 1)))
+    features = add_features(frame(spark, [payment(seq, nav_speed=x, is_fraud=label) for seq, (x, label) in values]))
+    separation, drift = monitoring.input_separation(features), monitoring.input_drift(features, START + 2 * HOUR)
+    assert_same_rows(separation.where("feature = 'nav_speed'"), [("nav_speed", 3.0, 1.5, 0.875)])
+    assert_same_rows(drift.where("feature = 'nav_speed'"), [("nav_speed", 1.5, 3.0, 0.5)])
+
+
 def test_all_rows_of_a_shared_user_and_instant_but_none_with_a_gap(spark):
     keys = [(1, START)] * 3 + [(2, START), (None, START), (None, START), (1, None), (1, None)]
     payments = frame(spark, [payment(seq, user_id=user, event_time=time) for seq, (user, time) in enumerate(keys)])
@@ -76,7 +120,7 @@ def test_a_speed_against_earlier_ones(spark):
 
 
 def test_fraud_is_known_only_between_its_verdict_and_the_reversal(spark):
-    verdicts = [(1, "t0", START + HOUR, 0, None), (2, "t0", START + HOUR, 1, None), (3, "t0", START + 3 * HOUR, 0, None)]
+    verdicts = [(number, "t0", START + at * HOUR, number % 2, None) for number, at in enumerate((1, 1, 3))]
     payments = frame(spark, [payment(seq, user_id=2 if seq == 3 else 1) for seq in range(5)])
     found = known_fraud_counts(payments, frame(spark, verdicts, ddl(VERDICT_COLUMNS)))
     assert_same_rows(found, [(0, 0, 0), (1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 0, 0)])
