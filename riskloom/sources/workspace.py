@@ -24,6 +24,8 @@ _FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_BROADCAST_BYTES = 64 * 2**20
 # In memory, a row has one word per column and one for its nulls.
 _WORD_BYTES = 8
+# The hash table of a broadcast join adds up to about this many words per row, as it grows by doubling.
+_HASH_TABLE_WORDS = 12
 
 
 class _Size(NamedTuple):
@@ -128,7 +130,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     types = [field.dataType for field in df.schema]
     if df not in _stored or not all(isinstance(kind, AtomicType) or _is_number_list(kind) for kind in types):
         return False
-    size = _stored[df].rows * _WORD_BYTES * (len(types) + 1) + _stored[df].content_bytes
+    size = _stored[df].rows * _WORD_BYTES * (len(types) + 1 + _HASH_TABLE_WORDS) + _stored[df].content_bytes
     return size <= int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
 
 
