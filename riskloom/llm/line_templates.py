@@ -56,7 +56,9 @@ class TemplateRules:
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Return each recurring `template`, with `<*>` for its fields, and `n_documents`, the different texts with it."""
-    return _recurring(_parsed_lines(docs, rules), rules).select("template", "n_documents")
+    lines, templates = _parsed_lines(docs, rules)
+    named = _recurring(lines, rules).join(templates.drop("wording").distinct(), "template_hash")
+    return named.select("template", "n_documents")
 
 
 def drop_recurring_lines(
@@ -73,7 +75,7 @@ def drop_recurring_lines(
     columns named like the added ones are replaced. Equal texts stay equal.
     """
     with staging_scope(docs.sparkSession):
-        lines = _parsed_lines(docs, rules)
+        lines, _ = _parsed_lines(docs, rules)
         recurring = stage(_recurring(lines, rules).select("template_hash", "first_text"))
         doomed = lookup(lines, recurring, ["template_hash"], "inner", spread_by="text_hash")
         doomed = doomed.where("text_hash != first_text") if keep_first else doomed
@@ -94,8 +96,8 @@ def drop_recurring_lines(
     )
 
 
-def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines on crowded twigs: their text's key, its least `doc_id`, their `number` and their `template`."""
+def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """The lines on crowded twigs, with their text's key, `doc_id`, `number` and `template_hash`; and `_templates`."""
     texts = docs.where("text IS NOT NULL").select("doc_id", "text", *_keys())
     twigs = stage(_twigs(texts, rules))
     crowded = stage(twigs.groupBy("twig").count().where(F.col("count") >= rules.min_documents).select("twig"))
@@ -105,10 +107,10 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     picked = split.withColumn("number", F.explode("numbers")).withColumn("line", F.expr("get(lines, number)"))
     lines = stage(picked.select(*_TEXT_KEY, "doc_id", "number", F.array_join(_tokens(), " ").alias("wording")))
     wordings = stage(lines.groupBy("wording").agg(F.count_distinct("text_hash").alias("n_texts")))
-    templates = stage(_templates(wordings, rules))
+    templates = _templates(wordings, rules).withColumn("template_hash", F.xxhash64("template"))
     by_hash = lines.withColumn("wording", F.xxhash64("wording"))
-    parsed = lookup(by_hash, templates, ["wording"], "inner", spread_by="text_hash")
-    return stage(parsed.drop("wording").withColumn("template_hash", F.xxhash64("template")))
+    parsed = lookup(by_hash, stage(templates.drop("template")), ["wording"], "inner", spread_by="text_hash")
+    return stage(parsed.drop("wording")), templates
 
 
 def _twigs(texts: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -145,9 +147,7 @@ def _templates(wordings: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"].alias("first_text")
-    counted = lines.groupBy("template_hash").agg(
-        F.min("template").alias("template"), F.count_distinct("text_hash").alias("n_documents"), first
-    )
+    counted = lines.groupBy("template_hash").agg(F.count_distinct("text_hash").alias("n_documents"), first)
     return counted.where(F.col("n_documents") >= rules.min_documents)
 
 
