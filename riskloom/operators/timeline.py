@@ -39,14 +39,15 @@ class Value:
     slices of a busy key, so such a value also has `marks`: a function that takes the rows of busy keys and
     the key columns, and returns the same contributions as entries with the keys, `MICROS` and `name`.
 
-    `reads` names the columns that both need. A value that `is_rare` is summed only if some row has it.
+    `reads` names the columns that both need. A value with `only_from`, an SQL measure and a limit, is 0 below
+    that limit, and is summed only if some row reaches it.
     """
 
     name: str
     sql: str
     marks: Marks | None = None
     reads: tuple[str, ...] = ()
-    is_rare: bool = False
+    only_from: tuple[str, float] | None = None
 
     @property
     def on_row(self) -> str:
@@ -77,11 +78,10 @@ def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals
 
 
 def _unused_totals(rows: DataFrame, totals: Sequence[Total]) -> list[Total]:
-    rare = list(dict.fromkeys(total.value for total in totals if total.value.is_rare))
-    if not rare:
-        return []
-    occurs = dict(zip(rare, rows.selectExpr(*[f"bool_or({value.sql} != 0)" for value in rare]).first()))
-    return [total for total in totals if total.value.is_rare and not occurs[total.value]]
+    rare = {total: total.value.only_from for total in totals if total.value.only_from}
+    measures = {measure for measure, _ in rare.values()}
+    greatest = {measure: rows.selectExpr(f"max({measure})").first()[0] or 0 for measure in measures}
+    return [total for total, (measure, limit) in rare.items() if greatest[measure] < limit]
 
 
 def _add_used_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:

@@ -24,9 +24,9 @@ LOOKBACK = 30 * DAY
 Closed = Literal["right", "both"]
 
 _ONE = Value("_one", "1L")
-_OUTSIZED = "1e9D"
+_OUTSIZED = 1e9
 # Outsized values are cut at these powers of two, from their last bit up. A band's sums fit a decimal exactly.
-_BAND_UNITS = [f"{2.0**exponent!r}D" for exponent in range(-24, 1024, 90)]
+_BAND_UNITS = [2.0**exponent for exponent in range(-24, 1024, 90)]
 
 
 @dataclass(frozen=True)
@@ -100,21 +100,21 @@ def window_sum(value: str, width: timedelta, closed: Closed = "right", divisor:
     rest = f"({number} - rint({number}))"
     # Money has few decimals. Reading just those keeps the binary error of a large amount out of its fraction.
     fraction = f"if(rint({number} * 1e6D) / 1e6D = {number}, rint({rest} * 1e6D) * 1e6D, rint({rest} * 1e12D))"
-    is_ordinary = f"abs({number}) < {_OUTSIZED}"
-    is_outsized = f"abs({number}) >= {_OUTSIZED} AND abs({number}) < double('inf')"
+    is_ordinary = f"abs({number}) < {_OUTSIZED}D"
+    size = f"if(abs({number}) < double('inf'), abs({number}), 0D)"
 
-    def summed(part: str, sql: str, is_rare: bool = False) -> HistoryFeature:
-        return _in_window(Value(f"_{value}_{part}", sql, reads=(value,), is_rare=is_rare), width, closed)
+    def summed(part: str, sql: str, only_from: tuple[str, float] | None = None) -> HistoryFeature:
+        return _in_window(Value(f"_{value}_{part}", sql, reads=(value,), only_from=only_from), width, closed)
 
     wholes = summed("whole", f"if({is_ordinary}, rint({number}), 0D)")
     fractions = summed("fraction", f"if({is_ordinary}, {fraction}, 0D)")
     terms = [f"({wholes.formula} * 1e12D + {fractions.formula}) / ({divisor} * 1e12D)"]
     totals = wholes.totals + fractions.totals
-    below = [*(f"{number} % {unit}" for unit in _BAND_UNITS), number]
+    below = [*(f"{number} % {unit}D" for unit in _BAND_UNITS), number]
     for band, unit in enumerate(_BAND_UNITS):
-        bits = f"CAST(({below[band + 1]} - {below[band]}) / {unit} AS decimal(28, 0))"
-        in_band = summed(f"band_{band}", f"if({is_outsized}, {bits}, NULL)", is_rare=True)
-        terms.append(f"if({in_band.formula} = 0, 0D, double({in_band.formula}) / {divisor} * {unit})")
+        bits = f"CAST(({below[band + 1]} - {below[band]}) / {unit}D AS decimal(28, 0))"
+        in_band = summed(f"band_{band}", f"if({size} >= {_OUTSIZED}D, {bits}, NULL)", (size, max(unit, _OUTSIZED)))
+        terms.append(f"if({in_band.formula} = 0, 0D, double({in_band.formula}) / {divisor} * {unit}D)")
         totals += in_band.totals
     return HistoryFeature(f"({' + '.join(reversed(terms))})", totals)
 
