@@ -7,12 +7,12 @@
 3. The joined counts go back to their blocks, which back off where a count is 0 and sum the scores per document.
 
 No n-gram is pruned, and no table has to fit one machine. To spare Spark billions of tiny rows, the n-grams that
-one block has for one partition travel as a compressed column in a single row. N-grams are told apart by 64-bit
-hashes.
+one block has for one partition travel as a compressed column in a single row. So that these columns stay
+long however many blocks there are, a block writes to a bounded number of partitions; beyond that, groups of
+blocks are merged and partitioned further. N-grams are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import ngram_hashes, split_words, text_slices, text_udf
 from riskloom.llm.documents import whole_text
+from riskloom.operators.reshape import stack
 
-_EXPLODED = "n int, bucket int, block int, ngrams binary, counts binary"
+_EXPLODED = "n int, bucket int, block int, asks boolean, ngrams binary, counts binary"
 _JOINED = "n int, bucket int, block int, counts binary"
 # For the size of a block, a row counts this much besides its text.
 _ROW_BYTES = 32
@@ -40,6 +41,7 @@ def backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 8 * 2**20,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Score every row of `docs` with the n-gram counts of `corpus`, or else with those of all other rows of `docs`.
 
@@ -51,19 +53,20 @@ def backoff_scores(
     Returns `doc_id`, `n_words`, `n_backoffs`, `log10_score` summed over the words, and `perplexity`, which is
     10 ** (-log10_score / n_words). Null and empty texts have no words, a score of 0 and a null perplexity.
     Each row gives one row, whatever its `doc_id`; repeated rows count for each other. Other columns are ignored.
-    A task holds about `block_bytes` of text, or one longer text. The result does not depend on that size.
+    A task holds about `block_bytes` of text, or one longer text, and writes to at most `fan_out` partitions.
+    The result depends on neither.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    blocks, buckets = _dealt_into_blocks(docs, block_bytes)
+    if order < 1 or fan_out < 2 or not 0 < backoff <= 1:
+        raise ValueError("order must be at least 1, fan_out at least 2, and backoff above 0 and at most 1")
+    blocks, n_blocks = _dealt_into_blocks(docs, block_bytes)
     if leave_out_own := corpus is None:
-        exploded = _exploded(blocks, order, buckets)
+        exploded = _exploded(blocks, order, min(n_blocks, fan_out))
     else:
-        corpus_blocks, corpus_buckets = _dealt_into_blocks(corpus, block_bytes)
-        buckets += corpus_buckets
-        asked = _exploded(blocks, order, buckets).drop("counts")
-        exploded = asked.unionByName(_exploded(corpus_blocks, order, buckets).drop("block"), allowMissingColumns=True)
-    joined = exploded.groupBy("n", "bucket").applyInArrow(_count_and_join, _JOINED)
+        counted, n_counted = _dealt_into_blocks(corpus, block_bytes)
+        counted, n_blocks = counted.withColumn("block", F.col("block") + n_blocks), n_blocks + n_counted
+        asking, counting = (_exploded(side, order, min(n_blocks, fan_out)) for side in (blocks, counted))
+        exploded = stack(asking.drop("counts"), counting.withColumn("asks", F.lit(False)))
+    joined = _joined_to_counts(exploded, n_blocks, min(n_blocks, fan_out), fan_out)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, backoff, leave_out_own)
@@ -84,50 +87,89 @@ def _dealt_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, in
 
 
 def _exploded(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
+    """Each block's n-grams and their counts in it. Order 0 has one n-gram, whose count is the number of words."""
+
     def explode(block: pa.Table) -> pa.Table:
-        rows = list(_explode_block(block, order, buckets))
-        types = {"n": "int32", "bucket": "int32", "block": "int32", "ngrams": "binary", "counts": "binary"}
-        return pa.Table.from_pylist(rows, pa.schema(types))
+        number, orders = block["block"][0].as_py(), ngram_hashes(*_words(block), range(order + 1))
+        counted = (np.unique(hashes, return_counts=True) for hashes, _ in orders)
+        return pa.concat_tables([_partitioned(n, number, True, *table, buckets) for n, table in enumerate(counted)])
 
     return blocks.groupBy("block").applyInArrow(explode, _EXPLODED)
 
 
-def _explode_block(block: pa.Table, order: int, buckets: int) -> Iterator[dict]:
-    """A bucket is a range of hashes. Order 0 has one n-gram, whose count is the number of words."""
-    number = block["block"][0].as_py()
-    for n, (hashes, _) in enumerate(ngram_hashes(*_words(block), range(order + 1))):
-        ngrams, counts = np.unique(hashes, return_counts=True)
-        bucket_of = (ngrams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(bucket_of.view(np.int64), prepend=-1))
-        for start, stop in zip(starts, [*starts[1:], len(ngrams)]):
-            gaps = np.diff(ngrams[start:stop], prepend=np.uint64(0))
-            place = {"n": n, "bucket": int(bucket_of[start]), "block": number}
-            yield {**place, "ngrams": _pack(gaps), "counts": _pack(counts[start:stop])}
+def _partitioned(n: int, block: int, asks: bool, ngrams: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+    """Cut sorted n-grams into one row for each bucket, which is a range of hashes."""
+    bucket_of = ((ngrams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
+    gaps = (np.diff(some, prepend=np.uint64(0)) for some in np.split(ngrams, starts)[1:])
+    return pa.table(
+        {
+            "n": np.full(len(starts), n, np.int32),
+            "bucket": bucket_of[starts],
+            "block": np.full(len(starts), block, np.int32),
+            "asks": np.full(len(starts), asks),
+            "ngrams": pa.array(list(map(_pack, gaps)), pa.binary()),
+            "counts": pa.array(list(map(_pack, np.split(counts, starts)[1:])), pa.binary()),
+        }
+    )
+
+
+def _joined_to_counts(exploded: DataFrame, blocks: int, buckets: int, fan_out: int) -> DataFrame:
+    """For each row that `asks`, the counts of its n-grams summed over all rows."""
+    if blocks <= fan_out:
+        return exploded.groupBy("n", "bucket").applyInArrow(_count_and_join, _JOINED)
+    groups = math.ceil(blocks / fan_out)
+    finer = min(groups, fan_out)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        ngrams, counts, _ = _count_table(rows)
+        asks = pc.any(rows["asks"]).as_py()
+        return _partitioned(rows["n"][0].as_py(), rows["merged"][0].as_py(), asks, ngrams, counts, buckets * finer)
+
+    def hand_back(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return _looked_up(rows, _count_table(rows)[2], _counts_in_order(totals))
+
+    grouped = exploded.withColumn("merged", F.col("block") % groups).groupBy("n", "bucket", "merged")
+    of_groups = _joined_to_counts(grouped.applyInArrow(merge, _EXPLODED), groups, buckets * finer, fan_out)
+    returning = of_groups.selectExpr("*", f"int(bucket DIV {finer}) AS parent").groupBy("n", "parent", "block")
+    return grouped.cogroup(returning).applyInArrow(hand_back, _JOINED)
 
 
 def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Sum the rows that have `counts` into a count table, and look up the n-grams of the rows that have a `block`."""
-    ngrams = [np.cumsum(_unpack(gaps), dtype=np.uint64) for gaps in partition["ngrams"].to_pylist()]
-    entries, distinct = pd.factorize(np.concatenate(ngrams))
-    entries_of_row = np.split(entries, np.cumsum([len(row) for row in ngrams[:-1]], dtype=np.int64))
-    table = np.zeros(len(distinct), np.uint64)
-    for entries, counts in zip(entries_of_row, partition["counts"].to_pylist()):
+    _, counts, entries_of_row = _count_table(partition)
+    return _looked_up(partition, entries_of_row, counts)
+
+
+def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Return the rows' sorted distinct n-grams, their summed counts, and where each row's n-grams stand in them."""
+    of_row = [np.cumsum(_unpack(gaps), dtype=np.uint64) for gaps in rows["ngrams"].to_pylist()]
+    ngrams, entries = np.unique(np.concatenate(of_row), return_inverse=True)
+    entries_of_row = np.split(entries, np.cumsum([len(some) for some in of_row[:-1]], dtype=np.int64))
+    totals = np.zeros(len(ngrams), np.uint64)
+    for entries, counts in zip(entries_of_row, rows["counts"].to_pylist()):
         if counts is not None:
-            table[entries] += _unpack(counts)
-    asking = np.flatnonzero(partition["block"].is_valid().to_numpy())
-    found = pa.array([_pack(table[entries_of_row[row]]) for row in asking], pa.binary())
-    return partition.select(["n", "bucket", "block"]).take(asking).append_column("counts", found)
+            totals[entries] += _unpack(counts)
+    return ngrams, totals, entries_of_row
+
+
+def _looked_up(rows: pa.Table, entries_of_row: list[np.ndarray], counts: np.ndarray) -> pa.Table:
+    asking = np.flatnonzero(rows["asks"].to_numpy())
+    found = pa.array([_pack(counts[entries_of_row[row]]) for row in asking], pa.binary())
+    return rows.select(["n", "bucket", "block"]).take(asking).append_column("counts", found)
+
+
+def _counts_in_order(joined: pa.Table) -> np.ndarray:
+    """The counts that came back to one sender, in the order of the sorted n-grams that it sent."""
+    return np.concatenate([np.zeros(0, np.uint64), *map(_unpack, joined.sort_by("bucket")["counts"].to_pylist())])
 
 
 def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float, leave_out_own: bool) -> pa.Table:
     words, rows = _words(block)
-    joined = joined.sort_by("bucket")
     ratios, backoffs, shorter = np.ones(len(words)), np.zeros(len(words), np.int16), None
     for n, (hashes, ends) in enumerate(ngram_hashes(words, rows, range(order + 1))):
         counts = np.zeros(len(words), np.int64)
         if len(hashes):
-            totals = np.concatenate(list(map(_unpack, joined.filter(pc.field("n") == n)["counts"].to_pylist())))
-            # The totals are in the order of the block's sorted distinct n-grams, as those were sent.
+            totals = _counts_in_order(joined.filter(pc.field("n") == n))
             entries = np.unique(hashes, return_inverse=True)[1] if n else hashes.view(np.int64)
             counts[ends] = totals[entries]
             if leave_out_own:

@@ -43,19 +43,23 @@ def test_hand_worked_backoff(spark):
     assert (scored.n_words, scored.n_backoffs, 10**scored.log10_score) == (5, 4, pytest.approx(expected))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(3, 10_000), (5, 10**9), (1, 50_000)])
-def test_each_odd_row_is_scored_by_all_others(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(3, 10_000, 100), (3, 10_000, 3), (5, 10**9, 2), (1, 50_000, 100)]
+)
+def test_each_odd_row_is_scored_by_all_others(spark, order, block_bytes, fan_out):
     rows = odd_rows()
     counts = ngram_counts([row[1] for row in rows], order)
     expected = [(row[0], *brute_force(row[1], counts - ngram_counts([row[1]], order), order)) for row in rows]
     docs = with_clashes(documents(spark, rows), "block", "n", "counts", "n_words")
-    assert_same_rows(backoff_scores(docs, order=order, block_bytes=block_bytes), expected)
+    assert_same_rows(backoff_scores(docs, order=order, block_bytes=block_bytes, fan_out=fan_out), expected)
 
 
-def test_scoring_with_another_corpus(spark):
+@pytest.mark.parametrize("fan_out", [4, 100])
+def test_scoring_with_another_corpus(spark, fan_out):
     corpus, texts = [prose(seed) for seed in range(40)], [prose(3), prose("new"), prose(1, lang="xb"), None]
     expected = [(number, *brute_force(text, ngram_counts(corpus, 3), 3)) for number, text in enumerate(texts)]
-    assert_same_rows(backoff_scores(documents(spark, texts), documents(spark, corpus), block_bytes=2000), expected)
+    scores = backoff_scores(documents(spark, texts), documents(spark, corpus), block_bytes=2000, fan_out=fan_out)
+    assert_same_rows(scores, expected)
     assert expected[0][-1] < expected[1][-1] < expected[2][-1]
 
 
