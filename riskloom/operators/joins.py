@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.key_filter import key_filter
+from riskloom.operators.reshape import stack
 from riskloom.operators.slicing import plan_slices
 from riskloom.sources.workspace import fits_broadcast
 
@@ -36,6 +38,17 @@ def lookup(
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = "seq") -> DataFrame:
+    """A left `lookup` of a staged table, for wide `rows` of which many match nothing.
+
+    Where the table is too large to broadcast, those rows still bypass the shuffle, at the cost of a second scan.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys)
+    known = key_filter(table, keys)
+    return stack(lookup(known.possible_matches(rows), table, keys, spread_by=spread_by), known.certain_misses(rows))
+
+
 def collapse_duplicates(features: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per non-null key, with the mean of every other column. Means of integers lose their fraction.
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import confusion_counts, fraud_count, total
 from riskloom.functions.values import finite, is_labelled
 from riskloom.operators.alerts import is_alert
-from riskloom.operators.ordering import rank_by_score, share_of
+from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import rank_by_score, running_totals, share_of
 from riskloom.operators.reshape import pad_groups, stack
+from riskloom.operators.slicing import JSON_OPTIONS
 from riskloom.schema import ALERT_THRESHOLD
+from riskloom.sources.workspace import pin, row_count
 
 # What the running totals at the last of the first k rows say about all k.
 _AT_LAST_PLACE = (
@@ -208,16 +211,16 @@ def precision_by_budget(scored: DataFrame, per_milles: Sequence[int] = (1, 5, 10
 
 
 def ranking_summary(scored: DataFrame, by: Sequence[str] = (), threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One row per group: sizes, confusion counts, both areas, and precision and lowest score of its top 1%."""
-    in_top = F.col("place") <= share_of(F.col("group_rows"), 0.01)
-    ranked = rank_by_score(_ranking_input(scored, by), ["is_fraud"], by)
-    at_score = [
-        F.expr("max(is_fraud_so_far) AS frauds_so_far"),
-        F.expr("max(place - is_fraud_so_far) AS others_so_far"),
-        F.count_if(in_top).alias("top_rows"),
-        total("is_fraud", in_top).alias("top_frauds"),
-    ]
-    return score_counts(ranked, by, at_score).groupBy(*by).agg(
+    """One row per group: sizes, confusion counts, both areas, and precision and lowest score of its top 1%.
+
+    Only the counts per score are ranked. `scored` is read a second time for the rows that tie at the end of the top.
+    """
+    budget = share_of(F.expr("frauds_in_all + others_in_all"), 0.01)
+    room = F.greatest(budget - F.expr("frauds_so_far + others_so_far - frauds - others"), F.lit(0))
+    curve = pin(score_curve(scored, by).withColumn("top_rows", F.least(room, F.expr("frauds + others"))))
+    order_matters = F.expr("top_rows BETWEEN 1 AND frauds + others - 1 AND least(frauds, others) > 0")
+    counted = curve.withColumn("top_frauds", F.when(~order_matters, F.least("frauds", "top_rows")))
+    return stack(counted, _frauds_at_cuts(scored, curve.where(order_matters), by)).groupBy(*by).agg(
         *curve_sizes(),
         *curve_confusion(threshold),
         roc_area(),
@@ -240,5 +243,17 @@ def gains_table(scored: DataFrame) -> DataFrame:
     )
 
 
+def _frauds_at_cuts(scored: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The labels, as `top_frauds`, of the first `top_rows` rows by `seq` that have the group and score of a cut."""
+    # As text, groups with a null in them match too.
+    group = F.to_json(F.struct(*by), JSON_OPTIONS).alias("_group")
+    wanted = pin(cuts.select(group, "model_score", "top_rows"))
+    if not row_count(wanted):
+        return cuts.select(*by, F.lit(0).alias("top_frauds"))
+    tied = lookup(_ranking_input(scored, by).select("*", group), wanted, ["_group", "model_score"], "inner")
+    first = running_totals(pin(tied), ["seq"], by=by).where("place <= top_rows")
+    return first.select(*by, F.col("is_fraud").alias("top_frauds"))
+
+
 def _ranking_input(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.where(is_labelled()).select(*by, "seq", "model_score", "is_fraud")

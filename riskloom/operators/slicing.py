@@ -32,7 +32,8 @@ _BUSY_SLICES = 2
 # More cuts than this would bloat the plan as constants, so they are read through a subquery.
 _MAX_INLINE_CUTS = 200
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# With these, JSON keeps the microseconds of a time.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts
     if shifts:
         chosen = chosen.withColumn(order[0], F.explode(F.array(*[column(order[0]) + by for by in (0, *shifts)])))
     points = chosen.selectExpr(f"{_point(group_hash, [quoted(name) for name in order])} AS point")
-    cuts = sorted(set(points.select("point.group", F.to_json("point", _JSON_OPTIONS)).collect()))
+    cuts = sorted(set(points.select("point.group", F.to_json("point", JSON_OPTIONS)).collect()))
     if not cuts:
         return None
     groups, texts = zip(*cuts)
@@ -129,7 +130,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _cut_array(spark: SparkSession, points_as_json: Sequence[str], point_type: StructType) -> Column:
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points_as_json)}]"), ArrayType(point_type), _JSON_OPTIONS))
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(points_as_json)}]"), ArrayType(point_type), JSON_OPTIONS))
     if len(points_as_json) <= _MAX_INLINE_CUTS:
         return cuts
     return pin(spark.range(0, 1, 1, 1).select(cuts.alias("cuts"))).scalar()

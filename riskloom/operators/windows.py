@@ -23,6 +23,7 @@ LOOKBACK = 30 * DAY
 # "right" is the window (t - width, t]; "both" is [t - width, t].
 Closed = Literal["right", "both"]
 
+_ALONE = "_alone"
 _ONE = Value("_one", "1L")
 _OUTSIZED = 1e9
 # Outsized values are cut at these powers of two, from their last bit up. A band's sums fit a decimal exactly.
@@ -54,8 +55,10 @@ def add_history(
     results = {
         name: F.expr(f"if({has_key}, {feature.formula}, {feature.without_key})") for name, feature in features.items()
     }
-    summed = add_totals(df.withColumn(MICROS, epoch_micros(time)), keys, ties, totals)
-    return summed.withColumns(results).drop(MICROS, *map(str, totals))
+    # Rows without a key need no neighbours. Each is a group of its own, so that they never make up a busy one.
+    alone = F.expr(f"if({has_key}, 0, hash({', '.join(map(quoted, [time, *ties]))}))")
+    summed = add_totals(df.withColumns({MICROS: epoch_micros(time), _ALONE: alone}), [*keys, _ALONE], ties, totals)
+    return summed.withColumns(results).drop(MICROS, _ALONE, *map(str, totals))
 
 
 def lifetime_count(weight: str | None = None) -> HistoryFeature:
