@@ -38,15 +38,22 @@ def lookup(
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = "seq") -> DataFrame:
-    """A left `lookup` of a staged table, for wide `rows` of which many match nothing.
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner", "semi"] = "left",
+    spread_by: str = "seq",
+) -> DataFrame:
+    """A `lookup` of a staged table, for `rows` of which many match nothing. Both hold their keys in the same types.
 
-    Where the table is too large to broadcast, those rows still bypass the shuffle, at the cost of a second scan.
+    Where the table is too large to broadcast, those rows still bypass the shuffle. A left join then reads them twice.
     """
     if fits_broadcast(table):
-        return lookup(rows, table, keys)
+        return lookup(rows, table, keys, how)
     known = key_filter(table, keys)
-    return stack(lookup(known.possible_matches(rows), table, keys, spread_by=spread_by), known.certain_misses(rows))
+    joined = lookup(known.possible_matches(rows), table, keys, how, spread_by)
+    return stack(joined, known.certain_misses(rows)) if how == "left" else joined
 
 
 def collapse_duplicates(features: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:

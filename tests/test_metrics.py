@@ -62,3 +62,16 @@ def test_a_case_continues_after_exactly_the_gap(spark):
     assert_same_rows(
         alerts.bundle_cases(burst), [(1, times[0], times[2], 3, 0.9, 6.0), (1, times[3], times[3], 1, 0.9, 2.0)]
     )
+
+
+def test_rows_that_tie_at_the_end_of_the_top_percent_enter_by_arrival(spark, whole_or_sliced):
+    heads = {
+        None: [(0.9, 1), (0.5, 0), (0.5, 1), (0.5, 1), (0.5, 1)],
+        "all fraud": [(0.5, 1)] * 5,
+        "clean cut": [(0.9, 0), (0.7, 1), (0.7, 0), (0.5, 1), (0.5, 1)],
+    }
+    rows = [(seq, *row, group) for group, head in heads.items() for seq, row in enumerate(head + [(0.1, 0)] * 295)]
+    scored, top = frame(spark, rows, f"{SCHEMA}, segment string"), ("precision_at_1pct", "top_k_threshold")
+    expected = [(None, 2 / 3, 0.5), ("all fraud", 1.0, 0.5), ("clean cut", 1 / 3, 0.7)]
+    assert_same_rows(metrics.ranking_summary(scored, ["segment"]).select("segment", *top), expected)
+    assert_same_rows(metrics.ranking_summary(scored.where("segment IS NULL")).select(*top), [(2 / 3, 0.5)])

@@ -5,7 +5,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import attach_features, lookup
+from riskloom.operators.joins import attach_features, lookup, sparse_lookup
+from riskloom.operators.key_filter import key_filter
 from riskloom.operators.ordering import running_totals, share_of, top_fraction
 from riskloom.sources.workspace import pin
 from tests.comparison import assert_same_rows
@@ -82,3 +83,20 @@ def test_feature_rows_that_share_a_key_multiply_payments_only_on_request(spark):
     assert_same_rows(
         attach_features(payments, features, collapse=False).select("seq", "logins"), [(1, -1), (1, -2), (2, 0)]
     )
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, sliced, how):
+    rows = frame(spark, ROWS, SCHEMA)
+    table = pin(frame(spark, [("busy", 1), ("key-5", 2), ("absent", 3), (None, 4)], "key string, found int"))
+    assert_same_rows(sparse_lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.parametrize(("keys", "max_pages", "most_strays"), [(0, 9, 0), (5000, 9, 500), (5000, 1, 8000)])
+def test_a_key_filter_loses_no_key_however_full_it_is(spark, keys, max_pages, most_strays):
+    known, rows = key_filter(pin(spark.range(keys)), ["id"], max_pages), spark.range(30_000)
+    passed = [row.id for row in known.possible_matches(rows).collect()]
+    stopped = [row.id for row in known.certain_misses(rows).collect()]
+    assert sorted(passed + stopped) == list(range(30_000))
+    assert min(stopped) >= keys and len(passed) <= keys + most_strays
+    assert known.pages.count() <= max_pages

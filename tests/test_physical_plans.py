@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from riskloom.operators.windows import velocity_1h
 from riskloom.queries import evaluation, features, scoring
-from tests.made_up import tiny_slices
+from tests.made_up import frame, payment, tiny_slices
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def test_no_window_frame_slides(plan_of):
 def test_a_busy_user_is_shuffled_by_slice_and_without_a_join(spark, plan_of):
     with tiny_slices(spark):
         plan = plan_of(features.model_features)
-    assert re.search(r"hashpartitioning\(user_id#\d+L, _slice#\d+, 8\), REPARTITION", plan)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, _alone#\d+, _slice#\d+, 8\), REPARTITION", plan)
     assert not [step for step in operators(plan) if "Join" in step]
 
 
@@ -56,3 +57,9 @@ def test_filtering_on_the_score_does_not_evaluate_the_trees_twice(plan_of, model
 
 def test_the_alert_threshold_reaches_the_scan_of_the_score_log(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(model_score,0.85\)", plan_of(evaluation.alert_cases))
+
+
+def test_payments_without_a_user_never_need_slices(spark, plan_of):
+    payments = frame(spark, [payment(seq, user_id=None if seq % 2 else seq) for seq in range(400)])
+    with tiny_slices(spark):
+        assert "_slice" not in plan_of(lambda *_: velocity_1h(payments))
