@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import WORD, unwrapped, wrapped
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import lookup, sparse_lookup
 from riskloom.sources.workspace import stage, staging_scope
 
 WILDCARD = "<*>"
@@ -81,7 +81,7 @@ def drop_recurring_lines(
         doomed = doomed.where("text_hash != first_text") if keep_first else doomed
         doomed = stage(_line_numbers(doomed), outlive_scope=True)
 
-    rows = lookup(wrapped(docs, *_keys()), doomed, _TEXT_KEY, spread_by="spread")
+    rows = sparse_lookup(wrapped(docs, *_keys()), doomed, _TEXT_KEY, spread_by="spread")
     text, numbers = F.col("document.text"), F.col("numbers")
     # Passing the lines through a list of one makes Spark split the text once, not once per line.
     kept = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, numbers))
@@ -99,12 +99,13 @@ def drop_recurring_lines(
 def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
     """The lines on crowded twigs, with their text's key, `doc_id`, `number` and `template_hash`; and `_templates`."""
     texts = docs.where("text IS NOT NULL").select("doc_id", "text", *_keys())
-    twigs = stage(_twigs(texts, rules))
+    split = texts.select(*_TEXT_KEY, "doc_id", "spread", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    twigs = stage(_twigs(split, rules))
     crowded = stage(twigs.groupBy("twig").count().where(F.col("count") >= rules.min_documents).select("twig"))
-    wanted = stage(_line_numbers(lookup(twigs, crowded, ["twig"], "semi", spread_by="text_hash")))
+    place = F.xxhash64(*_TEXT_KEY, "number").alias("place")
+    wanted = stage(sparse_lookup(twigs, crowded, ["twig"], "semi", spread_by="text_hash").select(place).distinct())
 
-    split = lookup(texts, wanted, _TEXT_KEY, "inner", spread_by="spread").withColumn("lines", F.split("text", "\n"))
-    picked = split.withColumn("number", F.explode("numbers")).withColumn("line", F.expr("get(lines, number)"))
+    picked = sparse_lookup(split.select("*", place), wanted, ["place"], "semi", spread_by="spread")
     lines = stage(picked.select(*_TEXT_KEY, "doc_id", "number", F.array_join(_tokens(), " ").alias("wording")))
     wordings = stage(lines.groupBy("wording").agg(F.count_distinct("text_hash").alias("n_texts")))
     templates = _templates(wordings, rules).withColumn("template_hash", F.xxhash64("template"))
@@ -113,9 +114,8 @@ def _parsed_lines(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, Dat
     return stage(parsed.drop("wording")), templates
 
 
-def _twigs(texts: DataFrame, rules: TemplateRules) -> DataFrame:
+def _twigs(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each line with a token, and each of its stretches, a hash of its leaf and that stretch."""
-    lines = texts.select(*_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     tokenized = lines.where(F.col("line").rlike(WORD)).select(*_TEXT_KEY, "number", _tokens().alias("tokens"))
     stretches = tokenized.withColumn("stretch", F.explode(F.sequence(F.lit(0), rules.fields())))
     trailing = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("bigint")
