@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import ngram_hashes, split_words, text_slices, text_udf
 from riskloom.llm.documents import whole_text
+from riskloom.llm.repeats import number_repeats
 from riskloom.operators.reshape import stack
 
 _EXPLODED = "n int, bucket int, block int, asks boolean, ngrams binary, counts binary"
@@ -81,9 +82,10 @@ def _dealt_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, in
     """Return the `words` with their `block`, which follows from their content alone, and the number of blocks."""
     size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
-    block = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"), F.lit(0))
+    block = F.coalesce(F.pmod(F.xxhash64("doc_id", "text", "repeat"), blocks).cast("int"), F.lit(0))
     words = text_udf(_compress_words, "binary")(whole_text())
-    return docs.select(block.alias("block"), "doc_id", words.alias("words")), blocks
+    rows = number_repeats(docs.select("doc_id", "text"))
+    return rows.select(block.alias("block"), "doc_id", words.alias("words")), blocks
 
 
 def _exploded(blocks: DataFrame, order: int, buckets: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import ROW_KEY, row_key
 from riskloom.llm.license_signatures import SIGNATURES, Signature
+from riskloom.llm.repeats import number_repeats
 from riskloom.operators.reshape import literal_rows
 
 # Phrases that are reported wherever they stand, whatever the rules make of them.
@@ -37,9 +38,9 @@ def scan_licenses(
     - `detections`, those that are not suppressed, in order, with their `first_word`, `last_word` and `label`.
 
     A null text counts as empty. Each row gives one row, even if it or its id is repeated or the id is null. Other
-    columns are ignored. Texts are not shuffled, and the time is linear in their length.
+    columns are ignored. The time is linear in a text's length, and only texts of a much repeated id are shuffled.
     """
-    hits = _hits(docs.select("doc_id", "text"), signatures, phrases)
+    hits = _hits(number_repeats(docs.select("doc_id", "text")), signatures, phrases)
     resolved = hits.withColumn("stands", ~_is_suppressed({signature.priority for signature in signatures}))
     # Each copy of a row brings one entry without a rule, and all its hits.
     copies = F.count_if(F.col("rule").isNull())

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import random_bits
 from riskloom.llm.documents import ROW_KEY, SPACE, WORD, one_per_key, row_key, unwrapped
+from riskloom.llm.repeats import number_repeats
+from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import literal_table
 from riskloom.operators.slicing import shuffle_partitions
 from riskloom.sources.workspace import stage
@@ -60,7 +62,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix itself: `shard`, `slot` within it, `source`, and the block's `words`."""
         wanted = F.collect_list(F.struct("shard", "slot", "source", "start", "first_word", "n_words")).alias("spans")
-        rows = one_per_key(self.docs).join(self.spans.groupBy(*ROW_KEY).agg(wanted), ROW_KEY)
+        rows = self._with_documents(self.spans.groupBy(*ROW_KEY, "start").agg(wanted))
         split = rows.select(F.regexp_extract_all("document.text", F.lit(WORD), 0).alias("words"), "spans")
         spans = split.select("words", F.inline("spans"))
         cut = spans.withColumn("words", F.expr("slice(words, first_word + 1, n_words)"))
@@ -84,7 +86,11 @@ class Mix:
         )
         part = F.array_join(F.flatten(stretches[0]), "")
         text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(part)
-        return unwrapped(one_per_key(self.docs).join(takes, ROW_KEY), {"text": text})
+        return unwrapped(self._with_documents(takes), {"text": text})
+
+    def _with_documents(self, takes: DataFrame) -> DataFrame:
+        """Add each row's `document`. The repeats of one row share a key, but each has its own `start`."""
+        return lookup(stage(takes), one_per_key(self.docs), ROW_KEY, "inner", spread_by="start")
 
 
 def mix_sources(
@@ -124,7 +130,7 @@ def mix_sources(
     ]
     sources = literal_table(spark, settings, "name string, number int, source_size bigint, target double")
     numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    packed = stage(_packed(numbered, seed))
+    packed = stage(_packed(number_repeats(numbered), seed))
 
     wanted = [math.floor(min(target + 0.5, max_epochs * sizes[source])) for source, target in targets.items()]
     slots = _slots(spark, list(sizes.values()), wanted, block_words, shard_blocks, seed)
@@ -182,7 +188,7 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
 def _packed(rows: DataFrame, seed: int) -> DataFrame:
     """Add `start`, the words before a row in its source. Stripes are ranges of the order, so they do not affect it."""
     stripe_bits = (_STRIPES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    order = F.xxhash64(F.lit(seed), "doc_key")
+    order = F.xxhash64(F.lit(seed), "doc_key", "repeat")
     striped = rows.withColumn("stripe", F.shiftright(order, 64 - stripe_bits))
     earlier_stripes = F.sum("words").over(Window.partitionBy("number").orderBy("stripe")) - F.col("words")
     stripes = striped.groupBy("number", "stripe").agg(F.sum("size").alias("words"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import is_finite
+from riskloom.llm.repeats import number_repeats
 from riskloom.sources.workspace import row_count, stage
 
 # Non-essential bounds may add up to this share of the threshold. Any share up to 1 gives the same result. A probe
@@ -59,7 +60,7 @@ def top_k_search(
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         place = [f"int(pmod(key, {parts})) AS {own}", f"explode(sequence(0, {copies - 1})) AS {other}"]
-        return rows.withColumn("key", F.xxhash64("vec_id", "weights")).selectExpr("*", *place)
+        return rows.withColumn("key", F.xxhash64(*rows.columns)).selectExpr("*", *place)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -70,7 +71,7 @@ def top_k_search(
         return pa.table([*asking.columns, ids[places[found]], scores[found]], ["query_id", "key", "vec_id", "score"])
 
     by_block = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    by_shard = dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard")
+    by_shard = dealt(number_repeats(candidates, "vec_id"), "shard", shards, "block", blocks).groupBy("block", "shard")
     best = by_block.cogroup(by_shard).applyInArrow(search, "query_id bigint, key bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
