@@ -9,8 +9,10 @@ from riskloom.models.explanations import permutation_importance
 from riskloom.models.forest import Forest, Node
 from riskloom.operators import metrics, monitoring
 from riskloom.operators.duplicates import duplicate_keys, first_per_transaction
+from riskloom.operators.entities import device_history, user_baselines
 from riskloom.operators.features import DEVICE_ACTIVITY, add_features
 from riskloom.operators.habits import habit_deviation, impute_from_habits, known_fraud_counts
+from riskloom.operators.quality import daily_quality
 from riskloom.operators.windows import add_history
 from riskloom.schema import VERDICT_COLUMNS, ddl
 from tests.comparison import assert_same_rows
@@ -150,3 +152,30 @@ def test_the_more_extreme_of_two_far_outliers_scores_higher(spark):
     usual = UsualBehaviour.fit(signals(map(float, range(100))))
     scores = dict(usual.score(signals([-1e9, -500.0, 50.0, 500.0, 501.0])).select("amount", "anomaly_score").collect())
     assert scores[-1e9] > scores[-500] > scores[50] < scores[500] < scores[501]
+
+
+def test_a_baseline_counts_the_device_but_not_the_amount_of_exactly_thirty_days_ago(spark):
+    uses = enumerate([(-31, 1, 90.0), (-30, 2, 70.0), (-1, 3, 4.0), (0, 3, 2.0), (1, 4, 50.0)])
+    rows = [payment(seq, event_time=START + at * DAY, device_id=device, amount=x) for seq, (at, device, x) in uses]
+    payments = frame(spark, [*rows, payment(5, user_id=None, event_time=START), payment(6, event_time=None)])
+    assert_same_rows(user_baselines(payments, START), [(1, 4, START, 1, 2, 3.0, 2)])
+
+
+def test_devices_are_numbered_by_first_use_with_undated_ones_last(spark):
+    later = START + DAY
+    uses = enumerate([(1, 9, START, 0), (1, 9, later, 1), (1, 8, later, None), (1, 7, None, 0), (2, 9, later, 0)])
+    rows = [payment(seq, user_id=u, device_id=d, event_time=at, is_fraud=label) for seq, (u, d, at, label) in uses]
+    expected = [
+        (1, 9, 1, START, later, 2, 1, 2),
+        (1, 8, 2, later, later, 1, 0, 1),
+        (1, 7, 3, None, None, 1, 0, 1),
+        (2, 9, 1, later, later, 1, 0, 2),
+    ]
+    assert_same_rows(device_history(frame(spark, [*rows, payment(5, user_id=None, device_id=9)])), expected)
+
+
+def test_a_repeat_counts_on_the_day_of_the_row_that_arrived_later(spark):
+    facts = enumerate([("a", START + DAY, 1.0), ("a", START, math.nan), (None, START, None), (None, None, 1.0)])
+    rows = [payment(seq, transaction_id=name, event_time=at, amount=x) for seq, (name, at, x) in facts]
+    expected = [(START.date(), 2, 2, 1), ((START + DAY).date(), 1, 0, 0), (None, 1, 0, 0)]
+    assert_same_rows(daily_quality(frame(spark, rows), ["amount"]), expected)
