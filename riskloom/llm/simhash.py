@@ -81,15 +81,17 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 <= max_distance < _SEGMENTS:
         raise ValueError(f"shingle_words must be at least 1, and max_distance from 0 to {_SEGMENTS - 1}")
     own_fingerprint = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = stage(docs.select("doc_id", own_fingerprint, *row_key(docs)))
+    # The numbers spread even wholly equal rows over tasks. Once stored, they are the same for a task that runs again.
+    number = F.monotonically_increasing_id().alias("number")
+    prints = stage(docs.select("doc_id", own_fingerprint, *row_key(docs), number))
     with staging_scope(docs.sparkSession):
         links = fingerprint_links(stage(prints.select("fingerprint").distinct()), max_distance, max_cell_points)
         linked = renamed(connected_components(links), "fingerprint", "component")
-        members = lookup(prints, linked, ["fingerprint"], spread_by="row_key")
+        members = lookup(prints, linked, ["fingerprint"], spread_by="number")
         members = stage(members.withColumn("component", F.coalesce("component", "fingerprint")), outlive_scope=True)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     firsts = members.groupBy("component").agg(first["doc_id"].alias("component_id"), first["row_key"].alias("first"))
-    grouped = lookup(members, stage(firsts), ["component"], "inner", spread_by="row_key")
+    grouped = lookup(members, stage(firsts), ["component"], "inner", spread_by="number")
     return grouped.selectExpr("doc_id", "fingerprint", "component_id", *ROW_KEY, "row_key = first AS is_first")
 
 

@@ -8,9 +8,10 @@ from riskloom.llm.language_model import backoff_scores
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.repeats import number_repeats
+from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.top_k_search import top_k_search
 from tests.comparison import assert_same_rows
-from tests.llm import test_language_model, test_top_k_search
+from tests.llm import test_language_model, test_simhash, test_top_k_search
 from tests.llm.made_up import documents, prose, words_of
 from tests.made_up import frame
 
@@ -62,3 +63,14 @@ def test_each_repeat_of_a_vector_takes_a_rank(spark):
     queries, candidates = (frame(spark, some, test_top_k_search.VECTORS) for some in (asked, rows))
     expected = test_top_k_search.brute_force(asked, rows, 50)
     assert_same_rows(top_k_search(queries, candidates, k=50, shard_rows=20), expected)
+
+
+def test_repeats_join_their_group_of_near_duplicates_in_several_tasks(spark, docs, sliced):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        groups = near_duplicate_groups(docs).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups]
+    assert_same_rows(found, test_simhash.brute_force(ROWS))
+    assert len({row.task for row in groups if row.fingerprint % 2**64 == test_simhash.simhash(NOTICE)}) > 2
