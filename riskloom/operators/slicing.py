@@ -84,14 +84,16 @@ class Slices:
         return df.select("*", *[value.alias(name) for name, value in {**steps, **results}.items()]).drop(*steps)
 
 
-def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Sequence[int] = ()) -> Slices | None:
+def plan_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], shifts: Sequence[int] = (), rows: int | None = None
+) -> Slices | None:
     """Find the busy groups of `df` by `keys` and cut them along the ascending `order` columns; None without any.
 
-    This counts `df` and, unless it is small, samples it, so `df` should be cheap to read. Each of `shifts`
-    announces that a row also causes work that much further along the first sort column, so every cut is
-    repeated there.
+    This counts `df`, unless its `rows` are given, and samples it, unless it is small, so `df` should be cheap to
+    read. Each of `shifts` announces that a row also causes work that much further along the first sort column, so
+    every cut is repeated there.
     """
-    rows = row_count(df)
+    rows = row_count(df) if rows is None else rows
     size = slice_rows(df.sparkSession, rows)
     if rows <= _BUSY_SLICES * size:
         return None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.values import quoted
 from riskloom.operators.reshape import stack
 from riskloom.operators.slicing import SLICE, Slices, plan_slices
-from riskloom.sources.workspace import stage
+from riskloom.sources.workspace import row_count, stage
 
 MICROS = "_micros"
 # Stands for the columns of the window partition in the SQL of a value that looks at other rows.
@@ -72,23 +72,29 @@ class Total:
 
 def add_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:
     """Add one column per total to `rows`, which hold their time in the column `MICROS`."""
-    unused = _unused_totals(rows, totals)
-    summed = _add_used_totals(rows, keys, ties, [total for total in totals if total not in unused])
+    count, unused = _count_and_unused_totals(rows, totals)
+    summed = _add_used_totals(rows, count, keys, ties, [total for total in totals if total not in unused])
     return summed.selectExpr("*", *[f"0 AS {total}" for total in unused])
 
 
-def _unused_totals(rows: DataFrame, totals: Sequence[Total]) -> list[Total]:
+def _count_and_unused_totals(rows: DataFrame, totals: Sequence[Total]) -> tuple[int, list[Total]]:
+    """The number of rows, and the totals to which no row adds anything, from one pass."""
     rare = {total: total.value.only_from for total in totals if total.value.only_from}
-    measures = {measure for measure, _ in rare.values()}
-    greatest = {measure: rows.selectExpr(f"max({measure})").first()[0] or 0 for measure in measures}
-    return [total for total, (measure, limit) in rare.items() if greatest[measure] < limit]
+    if not rare:
+        return row_count(rows), []
+    measures = sorted({measure for measure, _ in rare.values()})
+    count, *maxima = rows.selectExpr("count(*)", *[f"coalesce(max({measure}), 0)" for measure in measures]).first()
+    greatest = dict(zip(measures, maxima))
+    return count, [total for total, (measure, limit) in rare.items() if greatest[measure] < limit]
 
 
-def _add_used_totals(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]) -> DataFrame:
+def _add_used_totals(
+    rows: DataFrame, count: int, keys: Sequence[str], ties: Sequence[str], totals: Sequence[Total]
+) -> DataFrame:
     # A burst of rows is also a burst of expiries one window later. Ages a microsecond apart share their cuts.
     ages = _ages(totals)
     widths = [age for age in ages if age > 1 and age - 1 not in ages]
-    slices = plan_slices(rows, keys, [MICROS, *ties], shifts=widths)
+    slices = plan_slices(rows, keys, [MICROS, *ties], shifts=widths, rows=count)
     if not slices:
         return _sum_along(rows, keys, ties, {total: total.value.on_row for total in totals})
 
