@@ -7,12 +7,12 @@ import pytest
 from riskloom.models.anomaly import SIGNALS, UsualBehaviour
 from riskloom.models.explanations import permutation_importance
 from riskloom.models.forest import Forest, Node
-from riskloom.operators import metrics, monitoring
+from riskloom.operators import breakdowns, metrics, monitoring, quality
+from riskloom.operators.corrections import with_current_labels
 from riskloom.operators.duplicates import duplicate_keys, first_per_transaction
 from riskloom.operators.entities import device_history, user_baselines
 from riskloom.operators.features import DEVICE_ACTIVITY, add_features
 from riskloom.operators.habits import habit_deviation, impute_from_habits, known_fraud_counts
-from riskloom.operators.quality import daily_quality
 from riskloom.operators.windows import add_history
 from riskloom.schema import VERDICT_COLUMNS, ddl
 from tests.comparison import assert_same_rows
@@ -178,4 +178,39 @@ def test_a_repeat_counts_on_the_day_of_the_row_that_arrived_later(spark):
     facts = enumerate([("a", START + DAY, 1.0), ("a", START, math.nan), (None, START, None), (None, None, 1.0)])
     rows = [payment(seq, transaction_id=name, event_time=at, amount=x) for seq, (name, at, x) in facts]
     expected = [(START.date(), 2, 2, 1), ((START + DAY).date(), 1, 0, 0), (None, 1, 0, 0)]
-    assert_same_rows(daily_quality(frame(spark, rows), ["amount"]), expected)
+    assert_same_rows(quality.daily_quality(frame(spark, rows), ["amount"]), expected)
+
+
+def test_the_review_queue_breaks_ties_by_arrival_and_keeps_a_score_without_a_payment(spark):
+    later = START + DAY
+    scores = [(3, START, 0.7), (2, START, 0.7), (9, START, 0.9), (1, START, 0.1), (5, later, 0.2), (4, later, 0.2)]
+    scored = frame(spark, scores, "seq bigint, scored_at timestamp_ntz, model_score double")
+    expected = [
+        (START.date(), 1, 9, 0.9, None, None, None, None),
+        (START.date(), 2, 2, 0.7, "t2", 1, 20.0, "books"),
+        (later.date(), 1, 4, 0.2, "t4", 1, 20.0, "books"),
+    ]
+    assert_same_rows(monitoring.review_queue(scored, frame(spark, map(payment, range(6))), 0.5), expected)
+
+
+def test_only_the_latest_decided_verdict_replaces_a_logged_label(spark):
+    facts = [("t1", START, 1), ("t1", START, 0), ("t2", START, None), ("t4", START, 1), ("t4", None, 0)]
+    verdicts = frame(spark, [(number, *fact, None) for number, fact in enumerate(facts)], ddl(VERDICT_COLUMNS))
+    labelled = with_current_labels(frame(spark, ROWS, SCORED), frame(spark, map(payment, range(6))), verdicts)
+    expected = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 1), (5, 0, 0), (6, 1, 1)]
+    assert_same_rows(labelled.select("seq", "logged", "current"), expected)
+    areas = monitoring.compare_label_sets(labelled, ["logged", "current"]).select("roc_auc")
+    assert_same_rows(areas, [(3.5 / 6,), (2.5 / 9,)])
+
+
+def test_plain_counts_leave_out_what_is_unknown(spark):
+    facts = enumerate([(1, START, 1, 5.0), (1, START + DAY, 0, math.nan), (2, START + HOUR, 0, None), (None,) * 4])
+    rows = [payment(seq, user_id=u, event_time=at, is_fraud=label, amount=x) for seq, (u, at, label, x) in facts]
+    payments = frame(spark, rows)
+    assert_same_rows(breakdowns.class_balance(payments), [(0, 2, 2 / 3), (1, 1, 1 / 3)])
+    assert_same_rows(breakdowns.hourly_volume(payments), [(0, 2), (1, 1)])
+    assert_same_rows(quality.table_shape(payments), [(4, 15)])
+    assert_same_rows(quality.distinct_entities(payments), [(2, 1)])
+    assert_same_rows(quality.fraud_rate(payments), [(1 / 3,)])
+    gaps = {"user_id": 1, "event_time": 1, "is_fraud": 1, "amount": 3, "fraud_type": 4}
+    assert_same_rows(quality.missing_by_column(payments), gaps.items())
