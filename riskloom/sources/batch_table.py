@@ -5,12 +5,13 @@ Nothing is changed in place: a reader sees a table before or after a batch, neve
 costs only as much as the rows that it changes. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from riskloom.operators.joins import sparse_lookup
 from riskloom.operators.reshape import empty_table, stack
 from riskloom.sources.files import list_names, touch
 
@@ -77,10 +78,25 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before the given batch."""
+        return self._merged(before, lambda rows: rows)
+
+    def read_matching(self, wanted: DataFrame, spread_by: str) -> DataFrame:
+        """Return the rows that match a staged table of `wanted` values. The others are dropped as they are scanned.
+
+        That happens before versions are merged, so all versions and removals of a key must agree in those columns.
+        The rows of a very common value are spread over tasks by the column `spread_by`.
+        """
+        return self._merged(None, lambda rows: sparse_lookup(rows, wanted, wanted.columns, "semi", spread_by))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """Return the rows that one batch added or replaced."""
+        return self._load(_CHANGES, [batch]).where(f"{_REMOVED} IS NULL").drop(_BATCH, _REMOVED)
+
+    def _merged(self, before: int | None, picked: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshots, batches = self._current_folders(before)
-        parts = [self._load(_SNAPSHOTS, snapshots)] if snapshots else []
+        parts = [picked(self._load(_SNAPSHOTS, snapshots))] if snapshots else []
         if batches or not snapshots:
-            changes = self._load(_CHANGES, batches)
+            changes = picked(self._load(_CHANGES, batches))
             if self.key:
                 parts = [part.join(changes, self.key, "anti") for part in parts]
                 changes = self._latest(changes) if len(batches) > 1 else changes
@@ -88,10 +104,6 @@ class BatchTable:
             parts.append(changes)
         return stack(*parts).select(*self._columns().names)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """Return the rows that one batch added or replaced."""
-        return self._load(_CHANGES, [batch]).where(f"{_REMOVED} IS NULL").drop(_BATCH, _REMOVED)
-
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_BATCH))
         return changes.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")

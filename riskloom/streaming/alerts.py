@@ -11,11 +11,10 @@ from riskloom.models.scoring import Model
 from riskloom.operators.alerts import is_alert
 from riskloom.operators.cleaning import add_event_date, clean_payments
 from riskloom.operators.corrections import attach_verdicts, winning_verdicts
-from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import stack
 from riskloom.schema import ALERT_THRESHOLD, DERIVED_COLUMNS, PAYMENT_COLUMNS, RULE_SCORE, ddl
 from riskloom.sources.batch_table import BatchTable
-from riskloom.sources.workspace import pin
+from riskloom.sources.workspace import pin, stage
 from riskloom.streaming.core import LiveTable, each_once, keep_current
 
 _ALERT_COLUMNS = ("seq", "transaction_id", "user_id", "event_time", RULE_SCORE, "model_score")
@@ -59,7 +58,8 @@ def follow_alert_outcomes(
     """Keep every logged alert, with its outcome so far, in `outcomes` under `output`.
 
     The outcome is 'confirmed' or 'cleared' by the latest verdict on the transaction id, and 'open' without
-    one. The three streams may run ahead of or behind each other by any amount.
+    one. The three streams may run ahead of or behind each other by any amount. A payment that is scored more
+    than once has its highest score. Of the stored rows, a batch shuffles only those of its own transactions.
     """
     spark = payments.sparkSession
     verdict_log = BatchTable(spark, f"{output}/verdicts")
@@ -68,10 +68,10 @@ def follow_alert_outcomes(
     def write_batch(rows: DataFrame, batch: int) -> None:
         events = pin(rows)
         verdict_log.write(batch, winning_verdicts(events))
-        newly_decided = lookup(outcomes.read(), verdict_log.read_batch(batch), ["transaction_id"], "semi")
+        newly_decided = outcomes.read_matching(_transaction_ids(verdict_log.read_batch(batch)), spread_by="seq")
         candidates = stack(events.where("seq IS NOT NULL"), newly_decided)
-        alerts = pin(candidates.select("seq", "transaction_id", "model_score").distinct())
-        relevant = verdict_log.read().join(alerts.select("transaction_id").distinct(), "transaction_id", "semi")
+        alerts = pin(candidates.groupBy("seq", "transaction_id").agg(F.max("model_score").alias("model_score")))
+        relevant = stage(verdict_log.read_matching(_transaction_ids(alerts), spread_by="update_id"))
         decided = attach_verdicts(alerts, relevant).selectExpr(
             *alerts.columns,
             "CASE verdict.is_fraud WHEN 1 THEN 'confirmed' WHEN 0 THEN 'cleared' ELSE 'open' END AS outcome",
@@ -82,6 +82,10 @@ def follow_alert_outcomes(
     return keep_current(stack(_matched_alerts(payments, score_log, threshold), verdicts), outcomes, write_batch, every)
 
 
+def _transaction_ids(rows: DataFrame) -> DataFrame:
+    return stage(rows.select("transaction_id").dropna().distinct())
+
+
 def _matched_alerts(payments: DataFrame, score_log: DataFrame, threshold: float) -> DataFrame:
     """Yield an alert when both its payment and its score have come. Unlike a join, this keeps one row per `seq`."""
     high_scores = score_log.where(is_finite("model_score") & is_alert(threshold)).select("seq", "model_score")

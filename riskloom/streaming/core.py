@@ -4,6 +4,7 @@ No job sets a watermark. Payments can come weeks late and resent ones later stil
 dropped for it. State therefore grows with the data; keep it in RocksDB, as `build_session` does.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,8 +15,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from riskloom.operators.reshape import stack
 from riskloom.schema import ddl
 from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.files import exists
 from riskloom.sources.workspace import staging_scope
 
+log = logging.getLogger(__name__)
+
 # Null on the rows of a stream, and set on those that `with_key_totals` adds.
 KEY_TOTAL = "_key_total"
 
@@ -41,7 +45,12 @@ def watch_parquet(
 
     If a name has a glob character such as `[`, Spark reads the other files of that batch twice. All jobs here
     give the same result then; in your own, pass each batch through `each_once`.
+
+    A name that starts with '_' or '.' marks a file that is still being written. It is taken once it is renamed,
+    and a warning tells if any such file is waiting at the start.
     """
+    if exists(spark, f"{folder}/[._]*.parquet"):
+        log.warning("Parquet files in %s whose names start with '_' or '.' are not read until renamed", folder)
     return _file_reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 
 

@@ -12,6 +12,7 @@ from riskloom.plans.scoring import alert_pipeline
 from riskloom.queries.tables import RUN_TIME
 from riskloom.schema import PAYMENT_COLUMNS, SCORE_LOG_COLUMNS, VERDICT_COLUMNS, ddl
 from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.workspace import stage
 from riskloom.streaming.alerts import follow_alert_outcomes, score_live
 from riskloom.streaming.core import watch_parquet
 from riskloom.streaming.features import track_new_devices, track_velocity
@@ -198,3 +199,41 @@ def test_a_glob_character_in_a_parquet_name_doubles_nothing(spark, tmp_path):
 
 def test_arrivals_in_time_order_are_not_multiplied(spark):
     assert arrival_entries(frame(spark, map(payment, range(100)))).count() == 100
+
+
+def test_a_higher_score_that_comes_with_a_verdict_leaves_one_outcome(spark, tmp_path):
+    columns = {"payments": PAYMENT_COLUMNS, "scores": SCORE_LOG_COLUMNS, "verdicts": VERDICT_COLUMNS}
+    deliveries = [
+        ([payment(1)], [(1, START, 0.9, None, None)], []),
+        ([], [(1, START, 0.95, None, None)], [(1, "t1", START, 1, None)]),
+    ]
+    for number, delivery in enumerate(deliveries):
+        for name, rows in zip(columns, delivery):
+            write_parquet(tmp_path / name / f"{number}.parquet", rows, ddl(columns[name]))
+        streams = [watch_parquet(spark, str(tmp_path / name), schema) for name, schema in columns.items()]
+        live = follow_alert_outcomes(*streams, str(tmp_path / "out"))
+        live.finish()
+    for rows in (live.table.read(), live.table.read_batch(1)):
+        assert_same_rows(rows, [(1, "t1", 0.95, "confirmed", START)])
+
+
+def test_matching_rows_come_in_their_latest_version(spark, tmp_path, whole_or_sliced):
+    schema = "seq bigint, transaction_id string, outcome string"
+    table = BatchTable(spark, str(tmp_path / "table"), ["seq"], schema)
+    table.write(0, frame(spark, [(1, "a", "open"), (2, "a", "open"), (3, "b", "open"), (4, None, "open")], schema))
+    table.compact()
+    table.write(1, frame(spark, [(1, "a", "cleared"), (3, "b", "cleared")], schema))
+    table.write(2, frame(spark, [(1, "a", "confirmed")], schema))
+    wanted = stage(frame(spark, [("a",), ("unknown",)], "transaction_id string"))
+    assert_same_rows(table.read_matching(wanted, spread_by="seq"), [(1, "a", "confirmed"), (2, "a", "open")])
+
+
+def test_a_parquet_file_with_a_hidden_name_is_reported_and_taken_once_renamed(spark, tmp_path, caplog):
+    def run():
+        stream = watch_parquet(spark, str(tmp_path / "in"), PAYMENT_COLUMNS)
+        return drop_resent_payments(stream, str(tmp_path / "out")).finish().select("seq")
+
+    write_parquet(tmp_path / "in" / "_late.parquet", [payment(1)])
+    assert run().collect() == [] and "not read until renamed" in caplog.text
+    (tmp_path / "in" / "_late.parquet").rename(tmp_path / "in" / "late.parquet")
+    assert_same_rows(run(), [(1,)])
